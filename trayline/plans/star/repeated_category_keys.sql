@@ -1,0 +1,9 @@
+-- uses: dim_categories
+SELECT cat_level1, cat_level2, cat_cost_center,
+       count(*) AS listings,
+       min(category_id) AS used_category_id,
+       count(DISTINCT coalesce(margin, -1)) > 1 AS margins_differ
+FROM dim_categories
+WHERE cat_level1 IS NOT NULL AND cat_level2 IS NOT NULL AND cat_cost_center IS NOT NULL
+GROUP BY ALL
+HAVING listings > 1
