@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.operators import pairs
 from trayline.plans.baskets import associations, combos, contents, end_to_end, network, revenue
+from trayline.plans.star.load import LoadSettings
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import open_store
 
@@ -134,8 +135,7 @@ def raw_to_combo_scenarios(
 ) -> DataFrame:
     """Load the landed lines into a star, export its basket reports and return its scenarios."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    paths = map(inputs.path, ("pos_lines", "menu_categories", "grade_replies"))
-    end_to_end.load_and_analyse(store, *paths)
+    end_to_end.load_and_analyse(store, inputs.path("pos_lines"), LoadSettings.from_inputs(inputs))
     return store.read_table("scenario_lift")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.plans.cleaning.lines import (
+    CROWDED_CHECK_ROWS,
     DEDUPED_COLUMNS,
     LINE_KEY,
     SALE_KEY,
@@ -29,7 +30,9 @@ def applied_deliveries(store: TableStore) -> list[str]:
     return store.notes.get("deliveries", [])
 
 
-def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
+def merge_delivery(
+    store: TableStore, name: str, delivery: DataFrame, crowded_rows: int = CROWDED_CHECK_ROWS
+) -> bool:
     """Merge a delivery of raw lines unless one of that name was; return whether it was new.
 
     The lines and the record of the delivery are one commit, so a stop loses or repeats nothing.
@@ -37,7 +40,7 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     if name in applied_deliveries(store):
         return False
     spans = delivery.withColumns({column: F.col("exported_at") for column in _export_span()})
-    tallies = tally_sales(spans, **_export_span())
+    tallies = tally_sales(spans, crowded_rows, **_export_span())
     if LINES_TABLE in store:
         touched = store.lookup(LINES_TABLE, tallies.select("sale_date", "check_id", "item_name"))
         earlier = touched.drop("category", "day_part", "copies").select("*", F.inline("votes"))

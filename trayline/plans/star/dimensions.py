@@ -80,10 +80,9 @@ def costed_items(lines: DataFrame, categories: DataFrame) -> DataFrame:
     return fill_defaults(costed, dict.fromkeys(from_sheet, 0))
 
 
-def dim_items(lines: DataFrame, categories: DataFrame, replies: DataFrame | None) -> DataFrame:
-    """The item dimension, graded from the grader's log. Without a log every item has the fallback."""
-    graded = attach_grades(costed_items(lines, categories), replies)
-    return conform_schema(graded, schemas.DIM_ITEMS)
+def dim_items(costed: DataFrame, replies: DataFrame | None) -> DataFrame:
+    """The item dimension: costed items with their grade from a log of the grader's replies."""
+    return conform_schema(attach_grades(costed, replies), schemas.DIM_ITEMS)
 
 
 def margin_gaps(lines: DataFrame, categories: DataFrame) -> DataFrame:

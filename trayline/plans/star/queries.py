@@ -36,7 +36,8 @@ def modal_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item dimension: price, margin, unit cost and nutrition grade per item and site."""
     inputs = Inputs(spark, data_dir)
-    return dimensions.dim_items(_unnumbered_lines(inputs), _categories(inputs), inputs.grade_replies)
+    items = dimensions.costed_items(_unnumbered_lines(inputs), _categories(inputs))
+    return dimensions.dim_items(items, inputs.grade_replies)
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +72,15 @@ def margin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landed lines into a stored star, and report the size and total of each table."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    load.load_star(store, *map(inputs.path, ("pos_lines", "menu_categories", "grade_replies")))
+    load.load_star(store, inputs.path("pos_lines"), load.LoadSettings.from_inputs(inputs))
     return store.read_table("load_summary")
 
 
 def workbook_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the spreadsheet exports into a stored star, and return its lines with check and item."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
-    paths = map(inputs.path, ("pos_workbooks", "menu_categories", "grade_replies"))
-    load.load_star_from_workbooks(store, *paths)
+    settings = load.LoadSettings.from_inputs(inputs)
+    load.load_star_from_workbooks(store, inputs.path("pos_workbooks"), settings)
     return load.described_lines(store)
 
 

@@ -17,6 +17,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at this path."""
         return self._fs.exists(self._path)
@@ -37,12 +40,12 @@ class SharedPath:
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
 
     def create_for_this_run(self) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trayline.sources import schemas
+from trayline.sources.store import TableStore
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,7 +20,11 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 @dataclass(frozen=True)
 class Inputs:
-    """A data folder that holds each input table as ``<name>.parquet``, a file or a folder."""
+    """A data folder that holds each input table as ``<name>.parquet``, a file or a folder.
+
+    The folder may instead be a table store. A star that was loaded into it then serves as the
+    archive, so every report on the archive also runs on a fresh load.
+    """
 
     spark: SparkSession
     folder: str
@@ -31,29 +36,39 @@ class Inputs:
     @cached_property
     def pos_lines(self) -> DataFrame:
         """Raw sales lines as landed from the tills."""
-        return read_checked(self.spark, self.path("pos_lines"), schemas.POS_LINES)
+        return self._read("pos_lines", schemas.POS_LINES)
 
     @cached_property
     def menu_categories(self) -> DataFrame:
         """The hand-kept sheet that gives each category a margin group."""
-        return read_checked(self.spark, self.path("menu_categories"), schemas.MENU_CATEGORIES)
+        return self._read("menu_categories", schemas.MENU_CATEGORIES, "dim_categories")
 
     @cached_property
     def grade_replies(self) -> DataFrame:
         """The log of calls to the nutrition grader."""
-        return read_checked(self.spark, self.path("grade_replies"), schemas.GRADE_REPLIES)
+        return self._read("grade_replies", schemas.GRADE_REPLIES)
 
     @cached_property
     def booked_items(self) -> DataFrame:
         """The archived item dimension."""
-        return read_checked(self.spark, self.path("booked_items"), schemas.BOOKED_ITEMS)
+        return self._read("booked_items", schemas.BOOKED_ITEMS, "dim_items")
 
     @cached_property
     def booked_checks(self) -> DataFrame:
         """The archived check fact."""
-        return read_checked(self.spark, self.path("booked_checks"), schemas.BOOKED_CHECKS)
+        return self._read("booked_checks", schemas.BOOKED_CHECKS, "fact_transactions")
 
     @cached_property
     def booked_lines(self) -> DataFrame:
         """The archived line fact."""
-        return read_checked(self.spark, self.path("booked_lines"), schemas.BOOKED_LINES)
+        return self._read("booked_lines", schemas.BOOKED_LINES, "fact_line_items")
+
+    @cached_property
+    def _store(self) -> TableStore:
+        return TableStore(self.spark, self.folder)
+
+    def _read(self, name: str, schema: StructType, star_name: str | None = None) -> DataFrame:
+        for stored_name in (name, star_name):
+            if stored_name in self._store:
+                return self._store.read_table(stored_name).select(*schema.names)
+        return read_checked(self.spark, self.path(name), schema)
