@@ -101,8 +101,13 @@ def _tables(args: argparse.Namespace) -> None:
         print("superseded", folder)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a table that many commits have added to. Run it while no job writes to the store."""
+    TableStore(_session(), args.store).compact(args.table)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trayline", description="Point-of-sale analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="trayline", description="Point-of-sale analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command, *positionals: str, settings: str | None = None) -> argparse.ArgumentParser:
@@ -118,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_list)
     add(_tables, "store")
+    add(_compact, "store", "table")
     add(_analyse, "store", settings="pair_count=100")
 
     run = add(_run, settings="pair_count=20")

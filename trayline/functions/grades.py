@@ -14,10 +14,10 @@ HEALTHY_GRADES = ("A", "B")
 UNHEALTHY_GRADES = ("D", "E")
 
 PROMPT_TEMPLATE = (
-    "Rate how healthy one product sold in a hospital dining outlet is, from A (best) to E (worst).\n"
+    "Rate how healthy one product of a hospital dining outlet is, from A (best) to E (worst).\n"
     "A is for water, unsweetened tea or coffee, fruit, vegetables and lean protein.\n"
     "E is for soda, energy and sugary drinks, candy and deep-fried food.\n"
-    "Judge an unclear item by its typical ingredients.\n"
+    "An unclear item is judged by its typical ingredients.\n"
     "\n"
     "Product: %s\n"
     "Category: %s\n"

@@ -15,6 +15,9 @@ from trayline.sources.scratch import materialize
 # A basket with more lines than this is never gathered in one place.
 MAX_GATHERED_LINES = 512
 
+# About four million pairs.
+_TILES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -39,7 +42,7 @@ class Baskets:
         key: Sequence[str],
         item: str,
         measures: Sequence[str] = (),
-        limit: int | None = None,
+        limit: int = MAX_GATHERED_LINES,
     ) -> Baskets:
         """Form a basket per ``key``; ``measures`` are summed over an item's lines in a basket."""
 
@@ -47,7 +50,6 @@ class Baskets:
             sums = [F.sum(measure).alias(measure) for measure in measures]
             return rows.groupBy(*key, "item").agg(*sums) if sums else rows.distinct()
 
-        limit = limit or MAX_GATHERED_LINES
         lines = lines.select(*key, F.col(item).alias("item"), *measures)
         usual, crowded = split_crowded(lines, key, limit)
         with_repeats = cls(usual.repartition(*key), crowded, limit, tuple(key), tuple(measures))
@@ -87,8 +89,8 @@ class Baskets:
 
     def usual_pairs(self) -> DataFrame:
         """The pairs of the usual baskets: fewer than half the limit for each line."""
-        gathered = self.usual.groupBy(*self._basket).agg(self._gather(F.lit(True)).alias("_members"))
-        return self._pairs_within(gathered)
+        members = self._gather(F.lit(True)).alias("_members")
+        return self._pairs_within(self.usual.groupBy(*self._basket).agg(members))
 
     def crowded_pairs(self) -> DataFrame:
         """The pairs of the crowded baskets, worked out in tiles that any task can take.
@@ -98,18 +100,21 @@ class Baskets:
         """
         members = materialize(self.crowded)
         block_count = F.ceil(F.count("*") * 2 / self.limit).alias("_blocks")
-        sized = members.join(materialize(members.groupBy(*self.key).agg(block_count)), [*self.key])
-        block = F.col("_block")
-        copies = sized.select(
-            "*",
-            F.pmod(F.xxhash64("item"), "_blocks").alias("_block"),
-            F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
-        ).withColumns({"_low": F.least(block, "_other"), "_high": F.greatest(block, "_other")})
-
-        # Tiles are few bytes and much work, so their partitions must not be merged by size.
+        sizes = materialize(members.groupBy(*self.key).agg(block_count))
+        block, other = F.col("_block"), F.col("_other")
+        copies = (
+            members.join(sizes, list(self.key))
+            .withColumn("_block", F.pmod(F.xxhash64("item"), "_blocks"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .withColumns({"_low": F.least(block, other), "_high": F.greatest(block, other)})
+        )
+
+        # Tiles are few bytes and much work, so their number decides the tasks, not their size.
+        tile_count = sizes.agg(F.expr("sum(_blocks * (_blocks + 1) DIV 2)")).first()[0] or 0
+        tasks = max(task_slots(members.sparkSession), tile_count // _TILES_PER_TASK)
         tile = [*self._basket, "_low", "_high"]
         tiles = (
-            copies.repartition(task_slots(members.sparkSession), *tile)
+            copies.repartition(tasks, *tile)
             .groupBy(*tile)
             .agg(
                 self._gather(block == F.col("_low")).alias("_members"),

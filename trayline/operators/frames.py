@@ -37,7 +37,7 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def conform_schema(
     df: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Rename columns (old to new), then keep exactly those of ``schema``, in its order and types."""
+    """Rename columns (old to new), then keep those of ``schema``, in its order and types."""
     renamed = df.withColumnsRenamed(dict(renames)) if renames else df
     return renamed.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 

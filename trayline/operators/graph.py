@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.sources.scratch import materialize
 
+# A node's score takes about fifty bytes to broadcast.
+MAX_BROADCAST_NODES = 1_000_000
+
+_USUAL_MOMENTUM = 0.1
 # PageRank writes its scores down, and tests them, after this many steps.
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 7
 
 
 def both_directions(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -31,47 +37,66 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Per ``node``: its ``partners``, its ``strength`` (summed ``weight``) and its PageRank ``score``.
+    """Per ``node``: its ``partners``, its ``strength`` (summed ``weight``) and its ``score``.
 
-    Stops once a step moves no score by more than ``tolerance`` times the mean score.
+    Stops once a plain step would change no score by more than the share ``tolerance``. Each step
+    also repeats part of the one before, which is safe on an undirected graph and saves a third of
+    the passes, or two thirds if the graph mixes slowly.
     """
     arcs = both_directions(materialize(edges))
     nodes = materialize(
-        arcs.groupBy(F.col("a").alias("node")).agg(
-            F.count("*").alias("partners"), F.sum("weight").alias("strength")
-        )
+        arcs.groupBy(F.col("a").alias("node"))
+        .agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     node_count = max(nodes.count(), 1)
-    # A loop that carries nothing hands each node its own last score, which saves a second join.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = arcs.join(nodes, F.col("a") == F.col("node")).select(
-        "node", F.col("b").alias("target"), (F.col("weight") / F.col("strength")).alias("share")
-    )
-    shares = materialize(shares.unionByName(loops))
-
-    inflow = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = (
-                shares.join(scores, "node")
-                .groupBy("target")
-                .agg(
-                    ((1 - damping) / node_count + damping * inflow).alias("score"),
-                    F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("last"),
-                )
-                .withColumnRenamed("target", "node")
-            )
-        scores = materialize(scores)
-        if scores.where(F.abs(F.col("score") - F.col("last")) * node_count > tolerance).isEmpty():
-            return nodes.join(scores.drop("last"), "node")
+    few_nodes = node_count <= MAX_BROADCAST_NODES
+    # The arcs stay where they are. If the scores can be broadcast, a step shuffles nothing at all.
+    shares = _arc_shares(arcs, nodes).repartition("target" if few_nodes else "id").persist()
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("id") == F.col("target"), F.col(column)))
+
+    plain = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
+    surest_rate = damping / (1 + math.sqrt(1 - damping**2))
+    scores = nodes.select("id").withColumns(dict.fromkeys(("score", "last"), F.lit(1 / node_count)))
+    momentum, error = _USUAL_MOMENTUM, math.inf
+    try:
+        while error > tolerance:
+            step = [
+                (plain + momentum * (plain - own("last"))).alias("score"),
+                own("score").alias("last"),
+                F.abs(1 - own("score") / plain).alias("error"),
+            ]
+            for _ in range(_STEPS_PER_CHECK):
+                flows = shares.join(F.broadcast(scores) if few_nodes else scores, "id")
+                scores = flows.groupBy("target").agg(*step).withColumnRenamed("target", "id")
+            scores = materialize(scores)
+            earlier_error, error = error, scores.agg(F.max("error")).first()[0] or 0
+            if error > earlier_error * surest_rate**_STEPS_PER_CHECK:
+                momentum = surest_rate**2
+    finally:
+        shares.unpersist()
+    return nodes.join(scores.select("id", "score"), "id").drop("id")
+
+
+def _arc_shares(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that node ``id`` passes to ``target``.
+
+    Every node also passes nothing to itself, by which a step sees its old score without a join.
+    """
+    sources = nodes.select(F.col("node").alias("a"), "id", "strength")
+    targets = nodes.select(F.col("node").alias("b"), F.col("id").alias("target"))
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    shares = arcs.join(sources, "a").join(targets, "b").select("id", "target", share)
+    return shares.union(nodes.select("id", "id", F.lit(0.0)))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour at all."""
     neighbours = both_directions(links, "node", "root").groupBy("node")
-    tangled = neighbours.agg(((F.min("root") < F.col("node")) & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+    nodes = neighbours.agg(F.min("root").alias("smallest"), F.count("*").alias("degree"))
+    return nodes.where("smallest < node AND degree > 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.skew import spread
+
 
 def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
-    """Every two distinct texts one insertion, deletion or replacement apart, as ``left``, ``right``.
+    """Every two texts one insertion, deletion or replacement apart, as ``left`` and ``right``.
 
     Each text is listed under its patterns: itself with a hole at one character or in one gap. Two
     texts share a pattern exactly when they are one edit apart, and a pattern is shared by at most
     one text per character of the alphabet, plus one. So no group is large, however alike the texts
     are. Only hashes are shuffled, and each match is confirmed on the whole texts.
 
-    ``texts`` is read three times and must hold each text once.
+    ``texts`` must be a written table that holds each text once.
     """
     text = F.col(column)
-    length = F.length(text)
     # Even holes lie between characters; odd holes swallow one.
     before_hole = F.floor(F.col("_hole") / 2).cast("int")
     after_hole = before_hole + F.col("_hole") % 2 + 1
     pattern = F.xxhash64(before_hole, F.left(text, before_hole), F.substr(text, after_hole))
     identified = texts.select(column, F.xxhash64(text).alias("_id"))
-    patterns = identified.withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * length))).select(
-        pattern.alias("_pattern"), "_id"
+    patterns = (
+        spread(identified, "_id")
+        .withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+        .select(pattern.alias("_pattern"), "_id")
     )
     candidates = (
         patterns.toDF("_pattern", "_left_id")

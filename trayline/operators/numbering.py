@@ -23,19 +23,17 @@ def assign_surrogate_key(
     ``order`` should tell all rows apart. That makes the numbers repeatable, and it lets Spark cut
     a frequent leading value across several partitions.
     """
-    return number_ranges(df.repartitionByRange(*sort_order(order)), order, name, start)
+    order = sort_order(order)
+    return number_sorted(df.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
-def number_ranges(
-    ranged: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Number rows that are already range-partitioned by ``order`` or by a leading part of it.
+def number_sorted(in_order: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number rows that are already range-partitioned and sorted within their partitions.
 
-    Each partition sorts and counts its own rows. The result is written down before the counts are
-    added up, because range bounds are sampled and a second evaluation could cut elsewhere. Only
-    one count per partition is collected.
+    Each partition counts its own rows. They are written down before the counts are added up,
+    because range bounds are sampled and a second evaluation could cut elsewhere. Only one count per
+    partition is collected.
     """
-    in_order = ranged.sortWithinPartitions(*sort_order(order))
     stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     within_partition = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
@@ -43,7 +41,8 @@ def number_ranges(
     sizes = dict(stored.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
-    return stored.select((first_numbers[partition] + within_partition).alias(name), *ranged.columns)
+    number = first_numbers[partition] + within_partition
+    return stored.select(number.alias(name), *in_order.columns)
 
 
 def largest_id(df: DataFrame, name: str) -> int:

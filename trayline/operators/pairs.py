@@ -16,8 +16,8 @@ from trayline.sources.scratch import materialize
 def pair_frequency(baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``by`` group and pair, ``item_a`` before ``item_b``.
 
-    ``frequency`` counts the baskets that hold both and ``first_basket`` is the lowest of them by the
-    last key column. Each measure is summed over both items in those baskets.
+    ``frequency`` counts the baskets that hold both and ``first_basket`` is the lowest of them by
+    the last key column. Each measure is summed over both items in those baskets.
     """
     return add_up_pairs(as_pair_counts(baskets.basket_pairs(), baskets, by), baskets.measures, by)
 
@@ -72,7 +72,8 @@ def add_up_pairs(
 def _items_below(item_counts: DataFrame, floors: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         group = F.struct(*by).alias("_group")
-        with_floor = item_counts.select("*", group).join(floors.select(group, "frequency"), "_group")
+        floors = floors.select(group, "frequency")
+        with_floor = item_counts.select("*", group).join(floors, "_group")
     else:
         with_floor = item_counts.withColumn("frequency", floors.scalar())
     return materialize(with_floor.where("baskets < frequency").select(*by, "item"))

@@ -25,7 +25,7 @@ def top_k(
 
 
 def modal_value(df: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per key, its most frequent ``value`` as ``name``, ties to the smallest, and its ``row_count``.
+    """Per key, its commonest ``value`` as ``name``, ties to the smallest, and its ``row_count``.
 
     Values are counted first and compared afterwards, so a hot key is reduced in every task and no
     task holds a whole histogram in memory. ``value`` must not be null.

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.session import task_slots
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import local_table, materialize
+
+# More crowded keys than this are written to a table and joined like any other.
+MAX_BROADCAST_KEYS = 10_000
 
 
 def split_crowded(
@@ -22,9 +25,13 @@ def split_crowded(
     """
     key = list(key)
     crowded = df.groupBy(*key).count().where(F.col("count") > limit).select(*key)
-    if crowded.isEmpty():
+    found = crowded.take(MAX_BROADCAST_KEYS + 1)
+    if not found:
         return df, None
-    crowded = materialize(crowded)
+    if len(found) <= MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(local_table(df.sparkSession, found, crowded.schema))
+    else:
+        crowded = materialize(crowded)
     return df.join(crowded, key, "left_anti"), df.join(crowded, key, "left_semi")
 
 

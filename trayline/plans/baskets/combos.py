@@ -57,10 +57,19 @@ def solo_sales(lines: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> Da
     return per_item.groupBy(*by, "item_name").agg(F.sum("count").alias("single_frequency"))
 
 
+def relevant_solo_baskets(lines: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
+    """The one-line baskets whose item belongs to one of the most frequent pairs."""
+    named = name_line_items(lines, items)
+    _, solo = split_baskets(named)
+    wanted = top_pair_items(top_pairs(named, pair_count))
+    solo_names = solo.join(items, "item_id").join(wanted, "item_name", "left_semi")
+    return solo_names.select("transaction_id", "item_name")
+
+
 def solo_counts(lines: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
     """How often each item of the most frequent pairs is bought alone."""
-    wanted = top_pair_items(top_pairs(name_line_items(lines, items), pair_count))
-    return solo_sales(lines, items).join(wanted, "item_name", "left_semi")
+    audience = relevant_solo_baskets(lines, items, pair_count)
+    return audience.groupBy("item_name").agg(F.count("*").alias("single_frequency"))
 
 
 def combo_lift(

@@ -16,6 +16,7 @@ from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.baskets import Baskets
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.ranking import top_k
+from trayline.sources.scratch import materialize
 
 
 def name_line_items(lines: DataFrame, items: DataFrame, *attributes: str) -> DataFrame:
@@ -59,6 +60,12 @@ def split_baskets(named: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame,
     return sizes.where("line_count > 1").drop("item_id"), sizes.where("line_count = 1")
 
 
+def multi_basket_lines(named: DataFrame) -> DataFrame:
+    """The lines of the baskets that have several."""
+    multi, _ = split_baskets(named)
+    return named.join(materialize(multi.select("transaction_id")), "transaction_id", "left_semi")
+
+
 def basket_item_revenue(named: DataFrame) -> DataFrame:
     """The revenue of each name in each basket of several lines, even if they all have one name."""
     baskets = baskets_of(named.withColumn("lines", F.lit(1)), "gross_revenue", "lines")

@@ -7,11 +7,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.cover import greedy_cover
 from trayline.operators.graph import both_directions, connected_components, page_rank
 from trayline.operators.pairs import pair_frequency
 from trayline.plans.baskets.contents import basket_count, baskets_of
 from trayline.session import side_by_side
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import local_table, materialize
+
+_COVER_SCHEMA = """
+    pick_number int, item_name string, new_baskets bigint, reached_baskets bigint,
+    reached_share double
+"""
 
 
 def item_centrality(named: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -25,8 +31,8 @@ def item_clusters(
 ) -> DataFrame:
     """Each name with its family: all names that a chain of strong links leads to.
 
-    A link is strong if the two share ``min_shared`` baskets, and ``min_overlap`` of the baskets that
-    hold either. A family is called after its smallest name.
+    A link is strong if the two share ``min_shared`` baskets, and ``min_overlap`` of the baskets
+    that hold either. A family is called after its smallest name.
     """
     baskets = baskets_of(named)
     holding = materialize(baskets.item_counts())
@@ -58,40 +64,15 @@ def item_clusters(
 
 
 def core_menu_cover(named: DataFrame, picks: int = 10) -> DataFrame:
-    """A greedy cover: again and again, the name in most baskets that hold no earlier pick.
-
-    The lines are shuffled once, into distinct item sets with weights. Each pick is then a scan of
-    those sets that brings back a single row.
-    """
-    baskets = baskets_of(named)
-    contents = baskets.usual.groupBy(*baskets.key).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    item_sets, crowded, all_baskets = side_by_side(
-        named.sparkSession,
-        lambda: materialize(contents.groupBy("items").count()),
-        lambda: None if baskets.crowded is None else materialize(baskets.crowded),
+    """The names that reach the most baskets between them, picked greedily, with running totals."""
+    spark = named.sparkSession
+    gains, all_baskets = side_by_side(
+        spark,
+        lambda: greedy_cover(baskets_of(named), picks),
         lambda: basket_count(named).first()[0],
     )
-
-    picked, rows, reached = [], [], 0
-    while len(picked) < picks and reached < all_baskets:
-        gains = _unreached(item_sets, crowded, picked).groupBy("item").agg(F.sum("count").alias("gain"))
-        name, gain = gains.orderBy(F.desc("gain"), "item").first()
-        picked.append(name)
+    rows, reached = [], 0
+    for number, (name, gain) in enumerate(gains.items(), start=1):
         reached += gain
-        rows.append((len(picked), name, gain, reached, reached / all_baskets))
-    return named.sparkSession.createDataFrame(
-        rows,
-        "pick_number int, item_name string, new_baskets bigint, reached_baskets bigint,"
-        " reached_share double",
-    )
-
-
-def _unreached(item_sets: DataFrame, crowded: DataFrame | None, picked: list[str]) -> DataFrame:
-    """The items of the baskets that hold no picked name, each with a ``count`` of baskets."""
-    is_reached = F.arrays_overlap("items", F.lit(picked).cast("array<string>"))
-    members = item_sets.where(~is_reached).select(F.explode("items").alias("item"), "count")
-    if crowded is None:
-        return members
-    reached = crowded.where(F.col("item").isin(picked))
-    waiting = crowded.join(reached, "transaction_id", "left_anti")
-    return members.unionByName(waiting.select("item", F.lit(1).alias("count")))
+        rows.append((number, name, gain, reached, reached / all_baskets))
+    return local_table(spark, rows, _COVER_SCHEMA)

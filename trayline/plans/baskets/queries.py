@@ -16,6 +16,16 @@ def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.build_baskets(_named_lines(spark, data_dir))
 
 
+def multi_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named lines of all baskets of several lines: the sales behind the pair reports."""
+    return contents.multi_basket_lines(_named_lines(spark, data_dir))
+
+
+def item_frequency_in_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each item is bought with something else, whatever it earned."""
+    return contents.item_frequency_in_multi(_named_lines(spark, data_dir))
+
+
 def basket_item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each item earned in each basket of several lines, for drilling into the reports."""
     return contents.basket_item_revenue(_named_lines(spark, data_dir))
@@ -43,6 +53,11 @@ def day_part_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return contents.day_part_top_pairs(_named_lines(spark, data_dir), checks, k)
 
 
+def relevant_solo_baskets(spark: SparkSession, data_dir: str, pair_count: int = 10) -> DataFrame:
+    """The solo purchases at which one of the top combos could have been offered."""
+    return combos.relevant_solo_baskets(*_lines_and_items(spark, data_dir), pair_count)
+
+
 def solo_counts(spark: SparkSession, data_dir: str, pair_count: int = 10) -> DataFrame:
     """How often the items of the top pairs are bought alone: the audience for a combo."""
     return combos.solo_counts(*_lines_and_items(spark, data_dir), pair_count)

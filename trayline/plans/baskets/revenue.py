@@ -38,7 +38,8 @@ def same_cost_center_pairs(lines: DataFrame, items: DataFrame) -> DataFrame:
 
     Baskets are split by center first, so pairs across centers are never formed.
     """
-    homed = materialize(items.select("item_id", "item_name").join(item_cost_center(items), "item_name"))
+    homes = item_cost_center(items)
+    homed = materialize(items.select("item_id", "item_name").join(homes, "item_name"))
     return _earning_pairs(name_line_items(lines, homed, "cost_center"), by=["cost_center"])
 
 

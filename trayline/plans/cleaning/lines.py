@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trayline.functions.aggregates import weighted_mode
 from trayline.functions.text import fold_accents, parse_yes_flag, split_category, split_item_name
 from trayline.functions.times import combine_timestamp
-from trayline.operators.numbering import number_ranges
+from trayline.operators.numbering import number_sorted
 from trayline.operators.skew import split_crowded
 
 SALE_KEY = (
@@ -28,12 +28,24 @@ SALE_KEY = (
 )
 LINE_KEY = (*SALE_KEY, "category_key")
 DEDUPED_COLUMNS = (*LINE_KEY, "gross_revenue", "category", "day_part", "item_group", "copies")
+CLEAN_COLUMNS = (
+    "check_id",
+    "item_name",
+    "item_group",
+    "category",
+    "sub_category",
+    "cost_center",
+    "day_part",
+    "sold_at",
+    "has_beverage",
+    "gross_revenue",
+)
 
 # The category key of a row without a category, which keeps the row in the load.
 MISSING_CATEGORY_KEY = "nan"
 
-# No real receipt comes near this many rows; beyond it a check is thinned before the shuffle.
-CROWDED_CHECK_ROWS = 2000
+# Even catering checks stay below this many rows. A check with more gets a plan of its own.
+CROWDED_CHECK_ROWS = 512
 
 
 def has_sale_key() -> Column:
@@ -58,9 +70,7 @@ def with_category_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("category_key", key)
 
 
-def tally_sales(
-    raw: DataFrame, crowded_rows: int = CROWDED_CHECK_ROWS, **carried: Column
-) -> DataFrame:
+def tally_sales(raw: DataFrame, **carried: Column) -> DataFrame:
     """Identified sales in which each row stands for a number of ``copies``, and no key is hot.
 
     Nine lines in ten have no copy, so combining every row before the shuffle would cost much and
@@ -75,7 +85,8 @@ def tally_sales(
         "copies": F.count("*"),
         **carried,
     }
-    usual, crowded = split_crowded(raw.where("check_id IS NOT NULL"), ["check_id"], crowded_rows)
+    numbered = raw.where("check_id IS NOT NULL")
+    usual, crowded = split_crowded(numbered, ["check_id"], CROWDED_CHECK_ROWS)
     tallies = identified_sales(usual).withColumn("copies", F.lit(1).cast("bigint"))
     tallies = tallies.select(*alike, *combined)
     if crowded is None:
@@ -103,21 +114,20 @@ def merge_copies(tallies: DataFrame, **carried: Column) -> DataFrame:
         with_category_key(tallies)
         .withColumns({**columns, "_copy": F.row_number().over(in_source_order)})
         .where("_copy = 1")
-        .withColumns(
-            {name: weighted_mode(F.col("votes"), name, "copies") for name in ("category", "day_part")}
-        )
+        .withColumn("category", weighted_mode(F.col("votes"), "category", "copies"))
+        .withColumn("day_part", weighted_mode(F.col("votes"), "day_part", "copies"))
         .drop("_copy")
     )
 
 
-def dedupe_lines(raw: DataFrame, crowded_rows: int = CROWDED_CHECK_ROWS) -> DataFrame:
+def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One row per line key, with the number of raw rows it stands for."""
-    tallies = tally_sales(raw, crowded_rows).repartition(*SALE_KEY)
+    tallies = tally_sales(raw).repartition(*SALE_KEY)
     return merge_copies(tallies).select(*DEDUPED_COLUMNS)
 
 
 def typed_lines(deduped: DataFrame) -> DataFrame:
-    """Split the category, and parse the time into ``sold_at`` and the flag into ``has_beverage``."""
+    """Split the category; parse the time into ``sold_at`` and the flag into ``has_beverage``."""
     category, sub_category = split_category(F.col("category"))
     return deduped.withColumns(
         {
@@ -129,24 +139,12 @@ def typed_lines(deduped: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame, crowded_rows: int = CROWDED_CHECK_ROWS) -> DataFrame:
+def clean_lines(raw: DataFrame) -> DataFrame:
     """Deduplicated, typed lines, numbered from 1 in line key order.
 
     One range shuffle serves both the deduplication and the numbering. The result is a written
     table, so reading it several times repeats neither.
     """
-    tallies = tally_sales(raw, crowded_rows).repartitionByRange(*SALE_KEY)
-    lines = typed_lines(merge_copies(tallies).select(*DEDUPED_COLUMNS))
-    return number_ranges(lines, [F.asc(name) for name in LINE_KEY], "line_item_id").select(
-        "line_item_id",
-        "check_id",
-        "item_name",
-        "item_group",
-        "category",
-        "sub_category",
-        "cost_center",
-        "day_part",
-        "sold_at",
-        "has_beverage",
-        "gross_revenue",
-    )
+    tallies = tally_sales(raw).repartitionByRange(*SALE_KEY)
+    lines = typed_lines(merge_copies(tallies).sortWithinPartitions(*LINE_KEY))
+    return number_sorted(lines.select(*CLEAN_COLUMNS), "line_item_id")

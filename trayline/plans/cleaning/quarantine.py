@@ -28,7 +28,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_lines(raw: DataFrame, store: TableStore) -> None:
-    """Store each raw row in ``accepted_lines`` or ``quarantined_lines``, and all ``line_faults``."""
+    """Store each row in ``accepted_lines`` or ``quarantined_lines``, and all ``line_faults``."""
     judged = with_faults(raw)
     store.write_tables(
         {

@@ -13,6 +13,7 @@ from trayline.functions.times import WHOLE_SECONDS, combine_timestamp
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.plans.star.facts import summarize_checks
 from trayline.session import side_by_side
+from trayline.sources.scratch import scratch_scope
 from trayline.sources.store import TableStore
 
 # For each flat table, the column whose sum serves as its control total.
@@ -75,7 +76,7 @@ def category_catalog(raw: DataFrame) -> DataFrame:
 
 def load_flat_model(raw: DataFrame, store: TableStore) -> None:
     """Replace the four flat tables in ``store``, all in one commit."""
-    with store.commit() as commit:
+    with scratch_scope(), store.commit() as commit:
         side_by_side(
             store.spark,
             lambda: commit.replace("flat_line_items", flat_line_items(raw)),
@@ -102,6 +103,7 @@ def flat_summary(store: TableStore) -> DataFrame:
 def _split(raw: DataFrame) -> DataFrame:
     item_group, item_name = split_item_name(F.col("item_name"))
     category, sub_category = split_category_leaf(F.col("category"))
+    sold_at = combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"), WHOLE_SECONDS)
     return raw.withColumns(
         {
             "check_id": F.col("check_id").cast("string"),
@@ -109,7 +111,7 @@ def _split(raw: DataFrame) -> DataFrame:
             "item_group": item_group,
             "category": category,
             "sub_category": sub_category,
-            "sold_at": combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"), WHOLE_SECONDS),
+            "sold_at": sold_at,
             "is_beverage_on_check": parse_yes_flag(F.col("is_beverage_on_check")),
         }
     )

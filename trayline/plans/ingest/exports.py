@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.session import side_by_side
 from trayline.sources import workbooks
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import materialize, scratch_scope
 from trayline.sources.store import Commit, TableStore
 from trayline.sources.workbooks import POS_SHEET, SheetLayout
 
@@ -45,18 +45,18 @@ def audit_exports(files: DataFrame, layout: SheetLayout = POS_SHEET) -> DataFram
 
 def ingest_exports(store: TableStore, folder: str, layout: SheetLayout = POS_SHEET) -> None:
     """Replace ``raw_lines`` and ``rejected_files`` in ``store`` with the contents of ``folder``."""
-    with store.commit() as commit:
+    with scratch_scope(), store.commit() as commit:
         write_ingested_lines(commit, folder, layout)
 
 
 def write_ingested_lines(commit: Commit, folder: str, layout: SheetLayout) -> DataFrame:
-    """Write and return the folder's rows, numbered by file name and row; list the rejected files."""
+    """Write and return the folder's rows, numbered by file name and row; list rejected files."""
     spark = commit.store.spark
     files = workbooks.read_export_folder(spark, folder)
     opened = materialize(workbooks.open_workbooks(files, layout))
 
     def write_lines() -> DataFrame:
-        rows = workbooks.sheet_rows(opened, layout)
+        rows = workbooks.sheet_rows(opened)
         numbered = assign_surrogate_key(rows, ["file_name", "sheet_row"], "src_row")
         return commit.replace(RAW_LINES, numbered)
 

@@ -15,9 +15,10 @@ _OFFER = ("item_name", "cost_center")
 
 def cross_site_prices(deduped: DataFrame) -> DataFrame:
     """For each name sold at several sites, its lowest and highest price and where they apply."""
-    prices = modal_value(filter_positive(deduped, "gross_revenue"), _OFFER, "gross_revenue", "price")
+    paid = filter_positive(deduped, "gross_revenue")
     return (
-        prices.groupBy("item_name")
+        modal_value(paid, _OFFER, "gross_revenue", "price")
+        .groupBy("item_name")
         .agg(
             F.count("*").alias("centers"),
             F.min("price").alias("min_price"),

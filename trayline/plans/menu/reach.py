@@ -12,9 +12,9 @@ from trayline.functions.times import month_start
 def approx_item_reach(raw: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Rows and estimated distinct checks per name, for each month and for "all".
 
-    A theta sketch ignores repeats, so no deduplication is needed, and the monthly sketches merge into
-    the overall one without a second scan. Counts up to ``2 ** log2_entries`` are exact; above that
-    the standard error is one over the square root of it, 0.8% by default.
+    A theta sketch ignores repeats, so no deduplication is needed, and the monthly sketches merge
+    into the overall one without a second scan. Counts up to ``2 ** log2_entries`` are exact; above
+    that the standard error is one over the square root of it, 0.8% by default.
     """
     _, name = split_item_name(F.col("item_name"))
     months = (
@@ -26,11 +26,9 @@ def approx_item_reach(raw: DataFrame, log2_entries: int = 14) -> DataFrame:
         )
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("checks", log2_entries))
     return (
         months.withColumn("sale_period", F.explode(periods))
         .groupBy("item_name", "sale_period")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("checks", log2_entries)).alias("approx_checks"),
-        )
+        .agg(F.sum("raw_rows").alias("raw_rows"), estimate.alias("approx_checks"))
     )

@@ -20,6 +20,8 @@ MEAL_STARTS = (5, 11, 16, 21)
 
 # A cue is trusted as if it had been seen this many more times without result.
 _DOUBT = 10
+# This much of each count is put down to chance, so a single sighting says next to nothing.
+_CHANCE = 0.9
 # The occasion says less than an item does, and overall popularity less again.
 _CUE_WEIGHTS = {"item": 1.0, "occasion": 0.5, "any": 0.1}
 
@@ -56,7 +58,8 @@ def basket_completion(
     return (
         baskets.where("is_test")
         .join(suggestions, "transaction_id", "left")
-        .select("transaction_id", "hidden_item", F.coalesce("names", F.array()).alias("suggestions"))
+        .withColumn("suggestions", F.coalesce("names", F.array()))
+        .select("transaction_id", "hidden_item", "suggestions")
     )
 
 
@@ -78,11 +81,11 @@ def _cues(baskets: DataFrame, visible: DataFrame) -> DataFrame:
 
 
 def _learn_rules(cues: DataFrame) -> DataFrame:
-    """Per cue and add-on ``item``, a cautious estimate of the chance that one leads to the other."""
+    """Per cue and add-on ``item``, a cautious estimate of how often one leads to the other."""
     counts = cues.groupBy("kind", "cue", F.col("hidden_item").alias("item")).count()
     seen = F.sum("count").over(Window.partitionBy("kind", "cue"))
     weight = F.coalesce(*(F.when(F.col("kind") == kind, w) for kind, w in _CUE_WEIGHTS.items()))
-    return counts.withColumn("score", weight * (F.col("count") - 0.9) / (seen + _DOUBT))
+    return counts.withColumn("score", weight * (F.col("count") - _CHANCE) / (seen + _DOUBT))
 
 
 def _suggest(

@@ -46,7 +46,8 @@ def forecast_days(daily: DataFrame, first_day: Column, horizon_days: int) -> Dat
     weeks = history.groupBy("cost_center", "age").agg(
         total("revenue").alias("week"), F.array(*by_weekday).alias("days")
     )
-    weeks = weeks.withColumn("lag", F.col("age") - F.min("age").over(Window.partitionBy("cost_center")))
+    latest_week = F.min("age").over(Window.partitionBy("cost_center"))
+    weeks = weeks.withColumn("lag", F.col("age") - latest_week)
 
     def smoothed(value: Column, half_life: int) -> Column:
         weight = F.pow(F.lit(0.5), F.col("lag") / half_life)
@@ -61,7 +62,8 @@ def forecast_days(daily: DataFrame, first_day: Column, horizon_days: int) -> Dat
         F.max(F.when(F.col("age") == 0, F.col("days"))).alias("last_days"),
     )
     weekday = F.col("ahead") % _WEEK
-    days = sites.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))).select(
+    each_day = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
+    days = sites.withColumn("ahead", each_day).select(
         "cost_center",
         F.date_add(first_day, "ahead").alias("sale_date"),
         F.col("last_days")[weekday].alias("baseline"),

@@ -11,6 +11,7 @@ from trayline.functions.grades import FALLBACK_GRADE, GRADES
 from trayline.functions.text import fold_accents, match_form
 from trayline.operators.ranking import modal_value
 from trayline.plans.nutrition.log import GRADE_KEY, distinct_calls
+from trayline.sources.scratch import local_table
 
 MODEL_TABLE = "grade_model"
 
@@ -32,20 +33,28 @@ def labelled_items(replies: DataFrame) -> DataFrame:
 def train_grader(examples: DataFrame, max_terms: int = 1 << 16, penalty: float = 0.1) -> DataFrame:
     """Fit a logistic regression on the words and categories of labelled items.
 
-    The model is a plain table of at most ``max_terms`` terms, each with a weight per grade, so it
-    is stored, versioned and inspected like any other table.
+    The model is a plain table of the ``max_terms`` commonest terms, each with a weight per grade,
+    so it is stored, versioned and inspected like any other table. The L2 ``penalty`` is set against
+    the summed loss, and matters less as the log grows.
     """
     spark = examples.sparkSession
-    rows = examples.select(
-        _terms().alias("terms"), (F.array_position(F.lit(list(GRADES)), F.col("label")) - 1).alias("label")
-    )
-    if rows.isEmpty():
-        return spark.createDataFrame([], _MODEL_SCHEMA)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms).fit(rows)
-    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=30, tol=1e-4)
-    fitted = regression.fit(vectorizer.transform(rows))
-    weights = [*fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()]
-    return spark.createDataFrame(list(zip([*vectorizer.vocabulary, _ALWAYS], weights)), _MODEL_SCHEMA)
+    example_count = examples.count()
+    if not example_count:
+        return local_table(spark, [], _MODEL_SCHEMA)
+
+    label = F.array_position(F.lit(list(GRADES)), F.col("label")) - 1
+    rows = examples.select(_terms().alias("terms"), label.alias("label"))
+    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms).fit(rows)
+    fitted = LogisticRegression(
+        family="multinomial",
+        regParam=penalty / example_count,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+    ).fit(terms.transform(rows))
+    weights = dict(zip(terms.vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
+    weights[_ALWAYS] = fitted.interceptVector.toArray().tolist()
+    return local_table(spark, weights.items(), _MODEL_SCHEMA)
 
 
 def predict_grades(items: DataFrame, model: DataFrame) -> DataFrame:

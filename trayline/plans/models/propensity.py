@@ -21,13 +21,12 @@ def beverage_propensity(
 ) -> DataFrame:
     """For each order of the latest ``test_days``, its probability of a drink, learned before them.
 
-    The model is a logistic regression on the site, hour, month, day part and kinds of food. It never
-    sees a check's drink lines. ``penalty`` shrinks a weight about as much as that many undecided
-    orders would, so it matters less as the history grows.
+    The model is a logistic regression on the site, hour, month, day part and kinds of food. It
+    never sees a check's drink lines. The L2 ``penalty`` is set against the summed loss, and matters
+    less as the history grows.
     """
-    orders = _orders(lines, items, checks).withColumn("is_test", in_latest_days(checks, test_days))
-    vectorize = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    orders = materialize(orders)
+    is_test = in_latest_days(checks, test_days)
+    orders = materialize(_orders(lines, items, checks).withColumn("is_test", is_test))
     tested = orders.where("is_test")
 
     # Orders that look alike are one weighted example, so training does not grow with the sales.
@@ -37,6 +36,7 @@ def beverage_propensity(
     if not seen:
         return tested.select("transaction_id", "has_beverage", F.lit(0.5).alias("probability"))
 
+    vectorize = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS)
     model = LogisticRegression(
         family="binomial",
         weightCol="count",
@@ -65,9 +65,8 @@ def _orders(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
     return (
         timed_checks(checks)
         .join(kinds, "transaction_id")
-        .select(
-            "transaction_id", "has_beverage", "sale_date", F.concat(occasion, "kinds").alias("traits")
-        )
+        .withColumn("traits", F.concat(occasion, "kinds"))
+        .select("transaction_id", "has_beverage", "sale_date", "traits")
     )
 
 

@@ -20,8 +20,8 @@ def basket_segments(
 ) -> DataFrame:
     """Each basket's line counts and its ``segment``, by k-means on the logarithms of the counts.
 
-    Nearly all baskets repeat a few hundred mixes, so k-means runs on the distinct mixes, weighted by
-    their baskets. The seeding respects those weights too, which keeps rare catering orders from
+    Nearly all baskets repeat a few hundred mixes, so k-means runs on the distinct mixes, weighted
+    by their baskets. The seeding respects those weights too, which keeps rare catering orders from
     claiming segments and makes the result repeatable.
     """
     category = F.col("category")

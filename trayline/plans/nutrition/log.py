@@ -53,7 +53,7 @@ def logged_item_grades(replies: DataFrame) -> DataFrame:
 
 
 def attach_grades(items: DataFrame, replies: DataFrame | None) -> DataFrame:
-    """Add each item's ``nutri_score``, and ``is_fallback`` where the log has no valid grade for it."""
+    """Add each item's ``nutri_score``, and ``is_fallback`` where the log has no valid grade."""
     if replies is None:
         return items.withColumns({"nutri_score": F.lit(FALLBACK_GRADE), "is_fallback": F.lit(True)})
     valid = replies.withColumn("letter", reply_letter(F.col("reply"))).where("letter IS NOT NULL")

@@ -77,7 +77,7 @@ def wellness_price_plan(
 def _demand(
     lines: DataFrame, graded: DataFrame, checks: DataFrame, limits: PriceLimits
 ) -> DataFrame:
-    """Each item's recent units, unit cost, elasticity and best allowed price at or above its own."""
+    """Each item's recent units, unit cost, elasticity and most profitable allowed rise."""
     recent = timed_checks(checks).where(in_latest_days(checks, limits.history_days))
     sales = lines.join(recent, "transaction_id", "left_semi").groupBy("item_id")
     sales = sales.agg(F.sum("gross_revenue").alias("sales"))

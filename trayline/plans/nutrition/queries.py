@@ -33,8 +33,8 @@ def hosted_model_grading(
 ) -> DataFrame:
     """Grade every item with the language model that the session's settings name.
 
-    While the model cannot be reached, or none is set, each item gets C with status "failed"; a later
-    run with the same ``output`` asks again.
+    While the model cannot be reached, or none is set, each item gets C with status "failed"; a
+    later run with the same ``output`` asks again.
     """
     grader = HostedModelGrader.from_session(spark)
     if not grader.url:

@@ -76,7 +76,8 @@ def category_seasonality(lines: DataFrame, items: DataFrame, checks: DataFrame)
 def profit_rollup(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Units, revenue, cost and profit by site, category and sub-category, with all subtotals.
 
-    Lines of one item and amount are counted first, so the decimal arithmetic runs once for them all.
+    Lines of one item and amount are counted first, so the decimal arithmetic runs once for them
+    all.
     """
     levels = ("cost_center", *_CATEGORY)
     sales = (F.col("gross_revenue") * F.col("count")).cast(AMOUNT_TOTAL)

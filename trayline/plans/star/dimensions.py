@@ -6,7 +6,7 @@ for, and its cost from the margin of its category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
@@ -86,13 +86,13 @@ def dim_items(costed: DataFrame, replies: DataFrame | None) -> DataFrame:
 
 
 def margin_gaps(lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """The sales that get no margin, per category and cost center, with what to mend in the sheet."""
+    """The sales that get no margin, per category and site, with what to mend in the sheet."""
     sold = lines.groupBy(
         "category", "sub_category", F.col("cost_center").alias("item_cost_center")
     ).agg(F.count("*").alias("line_count"), total("gross_revenue").alias("revenue"))
     gaps = attach_category_margin(sold, categories).where("margin IS NULL")
 
-    def accent_free(level1: str, level2: str, center: str) -> dict:
+    def accent_free(level1: str, level2: str, center: str) -> dict[str, Column]:
         return {
             "_level1": fold_accents(F.col(level1)),
             "_level2": fold_accents(F.col(level2)),

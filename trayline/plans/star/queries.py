@@ -23,11 +23,6 @@ def dim_categories(
     return categories
 
 
-def repeated_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that the sheet lists more than once, and whether their margins differ."""
-    return dimensions.repeated_category_keys(_categories(Inputs(spark, data_dir)))
-
-
 def modal_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's unit price per cost center, inferred as its commonest line total."""
     return dimensions.modal_price(_unnumbered_lines(Inputs(spark, data_dir)))
@@ -126,7 +121,7 @@ def database_publish(spark: SparkSession, data_dir: str, jdbc_url: str | None =
         archive.ITEMS: inputs.booked_items,
         archive.CHECKS: inputs.booked_checks,
     }
-    database = Database(jdbc_url) if jdbc_url else embedded_database(spark)
+    database = Database(jdbc_url) if jdbc_url else embedded_database(spark, data_dir)
     return publish.item_sales(*publish.publish_tables(spark, tables, database).values())
 
 

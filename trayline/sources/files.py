@@ -42,13 +42,23 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
-    def create_for_this_run(self) -> None:
-        """Make a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+
+class TemporaryFolder(SharedPath):
+    """A newly made folder with a random name, which goes away when the application ends.
+
+    It is the only kind of path that this package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a file under ``paths`` is added, removed or rewritten."""

@@ -7,20 +7,39 @@ join against it is broadcast only if it has been measured to be small.
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trayline.sources.files import SharedPath
+from trayline.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty shared folder that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/trayline-{purpose}-{uuid4().hex}"
-    SharedPath(spark, folder).create_for_this_run()
-    return folder
+    """Make an empty shared folder that lasts until the scratch scope or the application ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"trayline-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block as soon as it ends.
+
+    For jobs that have stored all they need by then. Without it, a stream would pile them up.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,10 +50,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a table that is part of the plan, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root
     if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -58,9 +58,10 @@ class TableStore:
         columns only.
         """
         leading = keys.columns[0]
-        low, high = keys.agg(F.min(leading), F.max(leading)).first()
-        in_range = self._scan(name).where(F.col(leading).between(F.lit(low), F.lit(high)))
-        return self._current(name, in_range.join(keys, keys.columns, "left_semi"))
+        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        low, high = (F.lit(bound).cast(keys.schema[leading].dataType) for bound in bounds)
+        in_range = self._scan(name).where(F.col(leading).between(low, high))
+        return self._current(name, in_range.join(keys.distinct(), keys.columns, "left_semi"))
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up a table, for tools that read the files directly."""
@@ -184,6 +185,6 @@ class Commit:
         table = self.store.tables[name]
         fields = StructType.fromJson(table["schema"])
         types = {f.name: f.dataType.simpleString() for f in fields if f.name != _VERSION}
-        if types != dict(rows.dtypes) or table["key"] != list(key):
-            raise ValueError(f"The new rows of {name} differ from it in columns, types or key.")
+        if (types, table["key"], table["format"]) != (dict(rows.dtypes), list(key), "parquet"):
+            raise ValueError(f"The new rows of {name} differ from it in columns, key or format.")
         return table["parts"]

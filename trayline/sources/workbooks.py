@@ -23,7 +23,7 @@ from trayline.operators.frames import normalize_header
 from trayline.operators.skew import spread
 from trayline.sources import schemas
 from trayline.sources.inputs import read_checked
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import local_table, materialize
 from trayline.sources.xlsx import read_sheet
 
 OK = "ok"
@@ -98,7 +98,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = named_files(spark.read.format("binaryFile").load(folder))
     # Spark lists empty files but gives them no row, and they must be reported as unreadable.
     names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(names, "file_name string").join(files, "file_name", "left_anti")
+    empty = local_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
 
 
@@ -119,7 +119,8 @@ def open_workbooks(files: DataFrame, layout: SheetLayout, with_rows: bool = True
             yield pa.RecordBatch.from_pylist(chunk, _RECORD)
 
     files = spread(files.select("file_name", "file_bytes"), "file_name")
-    return files.mapInArrow(decode, from_arrow_schema(_RECORD))
+    records = files.mapInArrow(decode, from_arrow_schema(_RECORD))
+    return records.withColumn("values", _typed_row(F.col("cells"), layout)).drop("cells")
 
 
 def file_reports(opened: DataFrame) -> DataFrame:
@@ -134,20 +135,14 @@ def rejected_files(opened: DataFrame) -> DataFrame:
     return rejected.select("file_name", F.col("status").alias("reason"))
 
 
-def sheet_rows(opened: DataFrame, layout: SheetLayout) -> DataFrame:
+def sheet_rows(opened: DataFrame) -> DataFrame:
     """The data rows in the layout's types. A value that does not convert is null."""
-    columns = []
-    for position, column in enumerate(layout.schema):
-        cell = F.col("cells")[position]
-        is_clock = column.name in layout.clock_columns
-        value = _clock_text(cell) if is_clock else _typed(cell, column.dataType)
-        columns.append(value.alias(column.name))
-    return opened.where(F.col("sheet_row").isNotNull()).select("file_name", "sheet_row", *columns)
+    return opened.where(F.col("sheet_row").isNotNull()).select("file_name", "sheet_row", "values.*")
 
 
 def read_workbooks(spark: SparkSession, folder: str, layout: SheetLayout = POS_SHEET) -> DataFrame:
     """The typed rows of one sheet across all usable workbooks in a folder."""
-    return sheet_rows(open_workbooks(read_export_folder(spark, folder), layout), layout)
+    return sheet_rows(open_workbooks(read_export_folder(spark, folder), layout))
 
 
 def read_workbook_table(spark: SparkSession, path: str, layout: SheetLayout) -> DataFrame:
@@ -155,7 +150,7 @@ def read_workbook_table(spark: SparkSession, path: str, layout: SheetLayout) ->
     opened = materialize(open_workbooks(read_export_folder(spark, path), layout))
     if rejected := rejected_files(opened).first():
         raise schemas.SchemaError(f"{path}: {rejected.reason}")
-    return sheet_rows(opened, layout).select(*layout.schema.names)
+    return sheet_rows(opened).select(*layout.schema.names)
 
 
 def _file_records(
@@ -190,6 +185,16 @@ def _file_records(
                 yield {"file_name": name, "sheet_row": number, "cells": [*map(cells.get, wanted)]}
 
 
+def _typed_row(cells: Column, layout: SheetLayout) -> Column:
+    values = []
+    for position, column in enumerate(layout.schema):
+        cell = cells[position]
+        is_clock = column.name in layout.clock_columns
+        value = _clock_text(cell) if is_clock else _typed(cell, column.dataType)
+        values.append(value.alias(column.name))
+    return F.struct(*values)
+
+
 def _typed(cell: Column, data_type: DataType) -> Column:
     text = cell["text"]
     number = F.when(text.rlike(_NUMBER), text)

@@ -6,6 +6,7 @@ import io
 import posixpath
 import re
 import zipfile
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 # A cell's text, and whether the file stores it as a number.
@@ -13,6 +14,9 @@ Cell = tuple[str, bool]
 # Cells by row number, then by column number. Both count from 1.
 Sheet = dict[int, dict[int, Cell]]
 
+# The size of a sheet in the format.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+
 # How the format spells control characters, and an underscore that would look like one.
 _ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
 
@@ -20,8 +24,8 @@ _ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
 def read_sheet(content: bytes, name: str) -> Sheet | None:
     """The non-empty cells of the named sheet, or None if the workbook has no such sheet.
 
-    Raises if ``content`` is not a readable workbook. The format limits a sheet to about a million
-    rows, which bounds the memory that one file needs.
+    Raises if ``content`` is not a readable workbook. The whole sheet is read first, so a file that
+    is damaged near its end gives no rows at all.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         listed = ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(".//{*}sheet")
@@ -41,6 +45,8 @@ def read_sheet(content: bytes, name: str) -> Sheet | None:
             if element.tag.endswith("}row"):
                 row_number = int(element.get("r", row_number + 1))
                 if cells := _cells(element, shared_texts):
+                    if not (0 < row_number <= MAX_ROWS and max(cells) <= MAX_COLUMNS):
+                        raise ValueError("A cell lies outside the sheet.")
                     sheet[row_number] = cells
                 element.clear()
         return sheet
@@ -78,6 +84,6 @@ def _text(item: ElementTree.Element) -> str:
 
 def _column_number(letters: str) -> int:
     number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters.upper():
+        number = number * 26 + ascii_uppercase.index(letter) + 1
     return number

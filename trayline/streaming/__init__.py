@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Till data comes weeks late and must still count, so no job uses a watermark. Each ``keep_*`` function
-takes streaming DataFrames and an output folder and returns the running query; ``queries`` uses them
-to catch up on the tables of a data folder.
+Till data comes weeks late and must still count, so no job uses a watermark. Each ``keep_*``
+function takes streaming DataFrames and an output folder and returns the running query; ``queries``
+uses them to catch up on the tables of a data folder.
 """

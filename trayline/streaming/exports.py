@@ -13,13 +13,17 @@ from trayline.sources.store import Commit
 from trayline.sources.workbooks import POS_SHEET, SheetLayout
 from trayline.streaming.runner import commit_each_batch, file_stream
 
-LOADED_FILES = "loaded_files"
-
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def watch_export_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the exports that are moved into a loose or packed folder."""
+def watch_export_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """A stream of the exports that are moved into a loose or packed folder.
+
+    Move a file in only when it is complete. Spark passes over loose files of no bytes at all, so
+    those are not even reported as rejected.
+    """
     if workbooks.is_packed(folder):
         return file_stream(spark, schemas.POS_WORKBOOKS, files_per_batch).parquet(folder)
     reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
@@ -31,19 +35,15 @@ def keep_raw_lines(
 ) -> StreamingQuery:
     """Add the rows of usable files to ``raw_lines`` and the other files to ``rejected_files``.
 
-    A name in ``loaded_files`` is not loaded again. A rejected file may be mended and sent anew.
+    Spark's state store remembers every file name, so a mended file must come under a new one.
     """
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        if LOADED_FILES in commit.store:
-            batch = batch.join(commit.store.read_table(LOADED_FILES), "file_name", "left_anti")
-        opened = materialize(workbooks.open_workbooks(batch.dropDuplicates(["file_name"]), layout))
-        loaded = workbooks.file_reports(opened).where(f"status = '{workbooks.OK}'")
+        opened = materialize(workbooks.open_workbooks(batch, layout))
         side_by_side(
             batch.sparkSession,
-            lambda: commit.append(RAW_LINES, workbooks.sheet_rows(opened, layout)),
-            lambda: commit.append(LOADED_FILES, loaded.select("file_name", "data_rows")),
+            lambda: commit.append(RAW_LINES, workbooks.sheet_rows(opened)),
             lambda: commit.append(REJECTED_FILES, workbooks.rejected_files(opened)),
         )
 
-    return commit_each_batch(files, output, write_batch, interval)
+    return commit_each_batch(files.dropDuplicates(["file_name"]), output, write_batch, interval)

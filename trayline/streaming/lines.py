@@ -44,7 +44,8 @@ def keep_hourly_revenue(raw: DataFrame, output: str, interval: str | None = None
     ``line_amounts`` remembers what each line has been seen at. A new line adds itself to its hour,
     a higher copy adds the difference, and any other copy adds nothing.
     """
-    sales = with_category_key(identified_sales(raw)).withColumn("hour_start", hour_start(sale_moment()))
+    sales = with_category_key(identified_sales(raw))
+    timed = sales.withColumn("hour_start", hour_start(sale_moment())).dropna(subset="hour_start")
     line = ["hour_start", *LINE_KEY]
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
@@ -66,4 +67,4 @@ def keep_hourly_revenue(raw: DataFrame, output: str, interval: str | None = None
             totals={"line_count": F.sum("line_count"), "revenue": total("revenue")},
         )
 
-    return commit_each_batch(sales.where("hour_start IS NOT NULL"), output, write_batch, interval)
+    return commit_each_batch(timed, output, write_batch, interval)

@@ -22,9 +22,9 @@ def keep_visits(
 ) -> StreamingQuery:
     """Keep ``visits``: the runs of a check's rows at one site without a pause over the gap.
 
-    A late row can bridge two stored visits, so all visits of a check that a batch touches are worked
-    out anew and replace the old ones. Spark's session windows would need a watermark for this, and
-    with it would drop late rows.
+    A late row can bridge two stored visits, so all visits of a check that a batch touches are
+    worked out anew and replace the old ones. Spark's session windows would need a watermark for
+    this, and with it would drop late rows.
     """
     timed = raw.select(*_TAB, sale_moment().alias("sold_at"), "item_name")
 
@@ -36,15 +36,13 @@ def keep_visits(
     return commit_each_batch(timed.dropna(subset=[*_TAB, "sold_at"]), output, write_batch, interval)
 
 
-def assemble_visits(
-    rows: DataFrame, gap_minutes: int = 30, crowded_rows: int = CROWDED_CHECK_ROWS
-) -> DataFrame:
+def assemble_visits(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit, with its first and last time, its rows and its distinct items.
 
-    A crowded check is not sorted row by row. No visit can end inside a minute, so its rows are first
-    reduced to minutes, which the calendar bounds, and then look up their minute's visit.
+    A crowded check is not sorted row by row. No visit can end inside a minute, so its rows are
+    first reduced to minutes, which the calendar bounds, and then look up their minute's visit.
     """
-    usual, crowded = split_crowded(rows, _TAB, crowded_rows)
+    usual, crowded = split_crowded(rows, _TAB, CROWDED_CHECK_ROWS)
     numbered = _number_visits(usual, "sold_at", "sold_at", gap_minutes)
     if crowded is not None:
         minute = F.struct(F.col("sold_at").cast("date"), F.hour("sold_at"), F.minute("sold_at"))
