@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 import tests
 from tests.support.odd_data import write_odd_tables
+from tests.support.plans import record_plans
 from tests.support.tables import INPUT_SCHEMAS, write_table
 from trayline.session import build_session
 from trayline.sources.store import TableStore
@@ -15,10 +16,10 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session that retries a failed task, in a zone whose clock changes must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -68,6 +69,12 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plans of everything that is written or collected during the test."""
+    return record_plans(monkeypatch)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -1,7 +1,8 @@
 """A small data folder in which awkward rows are the rule. Everything in it is made up.
 
-Values come from short lists, so that ties, repeats and nulls turn up in every combination. One check
-and one basket each hold a third of the rows, which sends them down the plans for crowded keys.
+Values come from short lists, so that ties, repeats and nulls turn up in every combination. One
+check and one basket each hold a third of the rows, which sends them down the plans for crowded
+keys.
 """
 
 import random

@@ -9,7 +9,7 @@ from trayline.sources.files import SharedPath
 
 @contextmanager
 def stop_before_commit(version):
-    """The job inside writes everything for commit number ``version``, then dies before publishing."""
+    """The job inside writes all of commit number ``version``, then dies before publishing it."""
     publish = SharedPath.publish_text
 
     def publish_or_stop(path, text):

@@ -59,7 +59,8 @@ def workbook(sheets, inline_text=False):
         f'<Relationships xmlns="{_PACKAGE}">{"".join(links)}</Relationships>'
     )
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{"".join(listed)}</sheets></workbook>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f'<sheets>{"".join(listed)}</sheets></workbook>'
     )
 
     content = io.BytesIO()

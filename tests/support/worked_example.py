@@ -37,7 +37,8 @@ CATEGORY_SHEET = [
 def _sale(number, text):
     check, name, day, *middle, amount = (value or None for value in text.split("|"))
     sale_date = date.fromisoformat(f"2024-{day}")
-    return (number, int(check), name, sale_date, *middle, Decimal(amount), datetime(2024, 5, number))
+    exported_at = datetime(2024, 5, number)
+    return (number, int(check), name, sale_date, *middle, Decimal(amount), exported_at)
 
 
 SALES = [_sale(number, text) for number, text in enumerate(_ROWS.strip().splitlines(), start=1)]

@@ -19,7 +19,7 @@ def lines():
     chance = random.Random(3)
     items = ["", "a", "B", "é", "\N{HOT PEPPER}", "\N{FULLWIDTH TILDE}", *map(str, range(30))]
     return [
-        (0 if i % 3 == 0 else chance.randrange(1, 90), chance.choice(items[: i % 36 + 1]), i % 7 - 2)
+        (chance.randrange(1, 90) if i % 3 else 0, chance.choice(items[: i % 36 + 1]), i % 7 - 2)
         for i in range(450)
     ]
 

@@ -42,13 +42,15 @@ def test_load_analyse_report_and_publish(spark, spreadsheets, tmp_path, capsys):
     main(["run", "top_pairs", star, "--set", "k=1", "--parquet", f"{tmp_path}/top"])
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [(1, "Burger", "Cola", 2, 1)])
 
-    database = embedded_database(spark)
+    database = embedded_database(spark, star)
     main(["publish", star, database.url])
     items = database.read_table(spark, "dim_items", "item_id")
-    assert_rows(items.where("nutri_score != 'C'").select("item_id", "nutri_score"), [(3, "E"), (4, "E")])
+    graded = items.where("nutri_score != 'C'").select("item_id", "nutri_score")
+    assert_rows(graded, [(3, "E"), (4, "E")])
 
 
 def test_a_wrong_category_file_is_refused(spark, spreadsheets, tmp_path):
     exports, _ = spreadsheets
+    wrong_file = f"{exports}/sales.xlsx"
     with pytest.raises(SchemaError, match="no_sheet"):
-        main(["load", f"{tmp_path}/star", "--exports", exports, "--categories", f"{exports}/sales.xlsx"])
+        main(["load", f"{tmp_path}/star", "--exports", exports, "--categories", wrong_file])

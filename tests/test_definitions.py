@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.plans import assert_scalable
 from tests.support.tables import assert_as_defined
 from trayline.catalog import QUERIES
 from trayline.plans.definitions import defined_names
@@ -22,13 +23,16 @@ SUMMARIES = [
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_dir, name):
+def test_on_sample_tables(spark, small_dir, plans, name):
     assert_as_defined(QUERIES[name](spark, small_dir), small_dir, name)
+    assert_scalable(plans)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_dir, name):
+def test_on_odd_rows_without_automatic_broadcasts(spark, odd_dir, plans, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
+    assert_scalable(plans)
 
 
 @pytest.mark.parametrize("name", SUMMARIES)
@@ -37,5 +41,6 @@ def test_summaries_of_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+def test_empty_tables_give_no_rows(spark, empty_dir, plans, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+    assert_scalable(plans)

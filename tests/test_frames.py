@@ -37,7 +37,8 @@ def test_headers_that_clash_are_refused(spark):
 
 def test_conform_renames_casts_and_drops(spark):
     df = spark.createDataFrame([("7", "x", 1)], "old string, extra string, b int")
-    conformed = frames.conform_schema(df, StructType.fromDDL("b string, new bigint"), {"old": "new"})
+    schema = StructType.fromDDL("b string, new bigint")
+    conformed = frames.conform_schema(df, schema, {"old": "new"})
     assert conformed.dtypes == [("b", "string"), ("new", "bigint")]
     assert_rows(conformed, [("1", 7)])
 
@@ -79,11 +80,13 @@ def test_top_k_overall_and_per_group(spark):
 
 
 def test_modal_value_prefers_the_smallest_of_equals(spark):
-    df = spark.createDataFrame([("x", 3), ("x", 2), ("y", 1), ("y", 5), ("y", 5)], "k string, v int")
+    df = spark.createDataFrame([("x", 3), ("x", 2), ("y", 1), ("y", 5), ("y", 5)], ["k", "v"])
     assert_rows(modal_value(df, ["k"], "v", "usual"), [("x", 2, 2), ("y", 5, 3)])
 
 
-def test_crowded_keys_are_split_off_whole(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_crowded_keys_are_split_off_whole(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("trayline.operators.skew.MAX_BROADCAST_KEYS", broadcast_limit)
     df = spark.createDataFrame([(1,)] * 4 + [(2,)] * 3, "key int")
     usual, crowded = split_crowded(df, ["key"], limit=3)
     assert_rows(usual, [(2,)] * 3)

@@ -118,7 +118,7 @@ def test_replies_become_grades(check):
         "": ("C", "invalid"),
         None: ("C", "failed"),
     }
-    check(lambda reply: (grades.validate_grade(reply), grades.reply_status(reply)), ["string"], cases)
+    check(lambda said: (grades.validate_grade(said), grades.reply_status(said)), ["string"], cases)
 
 
 @pytest.mark.parametrize(

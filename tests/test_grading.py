@@ -101,7 +101,7 @@ def endpoint(monkeypatch):
 
 def test_hosted_grader_sends_the_rubric_and_waits_out_a_rate_limit(endpoint, monkeypatch):
     script, requests = endpoint
-    script += [429, 503, " b"]
+    script.extend([429, 503, " b"])
     # The token is made up for the test.
     monkeypatch.setenv("TRAYLINE_GRADER_TOKEN", "made-up")
     grader = HostedModelGrader(ENDPOINT, "some-model", pause_seconds=0)
@@ -116,7 +116,7 @@ def test_hosted_grader_sends_the_rubric_and_waits_out_a_rate_limit(endpoint, mon
 @pytest.mark.parametrize("errors", [[401], [500, 500, 500]])
 def test_hosted_grader_gives_up(endpoint, errors):
     script, requests = endpoint
-    script += errors
+    script.extend(errors)
     with pytest.raises(urllib.error.HTTPError):
         HostedModelGrader(ENDPOINT, "some-model", pause_seconds=0)("Tea", "Beverage", "Tea")
     assert len(requests) == len(errors)

@@ -58,11 +58,13 @@ def test_components_of_any_graph(spark, edges):
     assert_rows(connected_components(spark.createDataFrame(edges, "a int, b int")), roots_of(edges))
 
 
-def test_page_rank_on_graphs_that_mix_slowly(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_page_rank_on_graphs_that_mix_slowly(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("trayline.operators.graph.MAX_BROADCAST_NODES", broadcast_limit)
     star = {(0, leaf): leaf for leaf in range(1, 6)}
     chain = dict.fromkeys(pairwise(range(10, 40)), 1)
     weights = {**star, **chain, (50, 51): 9}
-    edges = spark.createDataFrame([(*e, w) for e, w in weights.items()], "a int, b int, weight long")
+    edges = spark.createDataFrame([(*e, w) for e, w in weights.items()], ["a", "b", "weight"])
     assert by_first_column(page_rank(edges)) == solved_page_rank(weights)
 
 

@@ -40,8 +40,9 @@ def loaded(spark, example_dir):
 
 def test_items(loaded):
     items = loaded.read_table("dim_items")
+    texts = ["item_name", "item_group", "sub_category", "cat_level1", "nutri_score"]
     assert_rows(
-        items.select("item_id", "item_name", "item_group", "sub_category", "cat_level1", "nutri_score"),
+        items.select("item_id", *texts),
         [
             (1, "Burger", "Grill", "Entree", "Food", "C"),
             (2, "Chips", "Chips", "Snacks", "Snacks", "C"),
@@ -57,7 +58,8 @@ def test_items(loaded):
         4 2.50 0.6 2 1.00
         5 4.00 0   0 0
     """
-    assert_rows(items.select("item_id", "price", "margin", "category_id", "est_cost"), numbers(expected))
+    figures = items.select("item_id", "price", "margin", "category_id", "est_cost")
+    assert_rows(figures, numbers(expected))
 
 
 def test_a_check_takes_its_time_from_its_first_item_by_name(loaded):
@@ -166,10 +168,12 @@ def test_the_grader_fills_in_what_the_log_lacks(example_dir, store, log, cola):
         return {"Burger": "d", "Cola": "b", "Chips": "tasty"}[name]
 
     paths = (f"{example_dir}/{name}.parquet" for name in ("menu_categories", log))
-    load_star(store, f"{example_dir}/pos_lines.parquet", LoadSettings(*paths, grader, {"Food": 0.5}))
+    half = Decimal("0.5")
+    settings = LoadSettings(*paths, grader, margins={"Food": half})
+    load_star(store, f"{example_dir}/pos_lines.parquet", settings)
     assert_rows(
         store.read_table("dim_items").select("item_name", "nutri_score", "margin").distinct(),
-        [("Burger", "D", Decimal("0.5")), ("Chips", "C", 0), ("Cola", cola, 0), ("Wrap - Veg", "C", 0)],
+        [("Burger", "D", half), ("Chips", "C", 0), ("Cola", cola, 0), ("Wrap - Veg", "C", 0)],
     )
 
 
@@ -195,7 +199,7 @@ def test_deliveries_merge_once_wherever_they_are_cut(spark, odd_dir, store):
 def test_a_crowded_delivery_merges_with_a_later_one(spark, odd_dir, store):
     raw = Inputs(spark, odd_dir).pos_lines
     assert deliveries.merge_delivery(store, "later", raw.where("day(exported_at) = 14"))
-    assert deliveries.merge_delivery(store, "earlier", raw.where("day(exported_at) < 14"), 100)
+    assert deliveries.merge_delivery(store, "earlier", raw.where("day(exported_at) < 14"))
     assert not deliveries.merge_delivery(store, "later", raw)
     assert_as_defined(deliveries.merged_lines(store), odd_dir, "incremental_line_upsert")
 

@@ -7,7 +7,13 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support.tables import assert_rows, basket_revenues, defined_result, read_table, write_table
+from tests.support.tables import (
+    assert_rows,
+    basket_revenues,
+    defined_result,
+    read_table,
+    write_table,
+)
 from trayline.plans.models import local_grader, queries
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import wellness_price_plan
@@ -99,7 +105,8 @@ def test_forecast_reports_actuals_and_does_not_see_them(spark, request, folder,
     def inflate(line):
         return {"gross_revenue": Decimal(999)} if recent.get(line["transaction_id"]) else {}
 
-    altered = queries.revenue_forecast(spark, altered_archive(folder, tmp_path, "booked_lines", inflate))
+    inflated = altered_archive(folder, tmp_path, "booked_lines", inflate)
+    altered = queries.revenue_forecast(spark, inflated)
     assert_rows(altered.drop("actual"), list(map(tuple, original.drop("actual").collect())))
 
 
@@ -113,8 +120,9 @@ def test_drink_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
 
 def test_drink_probabilities_do_not_see_the_answer(spark, odd_dir, tmp_path):
     recent = recent_transactions(odd_dir, 90)
-    foods = {i["item_id"] for i in read_table(odd_dir, "booked_items") if i["category"] != "Beverage"}
-    orders = {x["transaction_id"] for x in read_table(odd_dir, "booked_lines") if x["item_id"] in foods}
+    items, lines = read_table(odd_dir, "booked_items"), read_table(odd_dir, "booked_lines")
+    foods = {item["item_id"] for item in items if item["category"] != "Beverage"}
+    orders = {line["transaction_id"] for line in lines if line["item_id"] in foods}
 
     def probabilities(folder):
         return dict(queries.beverage_propensity(spark, folder).drop("has_beverage").collect())

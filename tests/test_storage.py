@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from tests.support.stops import stop_before_commit
 from tests.support.tables import assert_rows
 from trayline.plans.star.publish import PublishError, publish_tables
+from trayline.session import side_by_side
 from trayline.sources.csv import export_csv, read_csv
 from trayline.sources.database import Database, embedded_database
 from trayline.sources.inputs import read_checked
 from trayline.sources.schemas import SchemaError
-from trayline.sources.scratch import materialize, scratch_folder
+from trayline.sources.scratch import materialize, scratch_folder, scratch_scope
 from trayline.sources.store import TableStore
 
 # Made-up text with everything that trips up CSV and SQL.
@@ -103,7 +104,7 @@ def test_publishing_twice_keeps_every_value_once(spark):
     ]
     schema = "id bigint, name string, price decimal(18,2), at timestamp_ntz, flag boolean"
     tables = {"things": spark.createDataFrame(rows, schema), "nothing": spark.range(0)}
-    database = embedded_database(spark)
+    database = embedded_database(spark, "twice")
     publish_tables(spark, tables, database)
     stored = publish_tables(spark, tables, database)
     assert stored["things"].dtypes == tables["things"].dtypes
@@ -113,9 +114,13 @@ def test_publishing_twice_keeps_every_value_once(spark):
 
 def test_a_table_that_arrives_incomplete_is_reported(spark, monkeypatch):
     write = Database.write_table
-    monkeypatch.setattr(Database, "write_table", lambda db, name, rows: write(db, name, rows.limit(2)))
+
+    def lose_a_row(database, name, rows):
+        write(database, name, rows.limit(2))
+
+    monkeypatch.setattr(Database, "write_table", lose_a_row)
     with pytest.raises(PublishError, match="sent 3 rows"):
-        publish_tables(spark, {"numbers": spark.range(3)}, embedded_database(spark))
+        publish_tables(spark, {"numbers": spark.range(3)}, embedded_database(spark, "incomplete"))
 
 
 def test_inputs_may_widen_but_not_lose_anything(spark, tmp_path):
@@ -132,6 +137,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_what_was_made_inside_it_and_nothing_else(spark):
+    outside = scratch_folder(spark, "stage")
+    with scratch_scope():
+        (inside,) = side_by_side(spark, lambda: scratch_folder(spark, "stage"))
+        assert Path(inside).exists()
+    assert Path(outside).exists() and not Path(inside).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

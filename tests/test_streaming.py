@@ -6,7 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.support.stops import stop_before_commit
-from tests.support.tables import INPUT_SCHEMAS, assert_as_defined, assert_rows, read_table, write_table
+from tests.support.tables import (
+    INPUT_SCHEMAS,
+    assert_as_defined,
+    assert_rows,
+    read_table,
+    write_table,
+)
 from tests.support.workbooks import HEADERS, workbook
 from trayline.plans.ingest.queries import workbook_ingest
 from trayline.sources.inputs import Inputs
@@ -44,7 +50,10 @@ def test_scattered_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, na
             write_table(tmp_path / source, source, read_table(odd_dir, source)[part::3], f"p{part}")
 
     def catch_up():
-        inputs = [file_stream(spark, INPUT_SCHEMAS[s], 1).parquet(f"{tmp_path}/{s}") for s in streamed]
+        inputs = [
+            file_stream(spark, INPUT_SCHEMAS[source], 1).parquet(f"{tmp_path}/{source}")
+            for source in streamed
+        ]
         if "booked_lines" in streamed:
             inputs.append(Inputs(spark, odd_dir).booked_items)
         job(*inputs, output).awaitTermination()
@@ -65,8 +74,9 @@ def test_scattered_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, na
 
 def test_a_late_row_joins_two_visits(spark, tmp_path):
     def arrive(*moments):
+        check = {"check_id": 1, "cost_center": "North"}
         rows = [
-            {"check_id": 1, "cost_center": "A", "sale_date": date(2024, 1, day), "sale_time_exact": time}
+            check | {"sale_date": date(2024, 1, day), "sale_time_exact": time}
             for day, time in moments
         ]
         write_table(tmp_path / "in", "pos_lines", rows, file_name=f"p{len(moments)}")
@@ -90,7 +100,8 @@ def export_of(check_id):
 
 
 def catch_up_on_exports(spark, folder, store):
-    exports.keep_raw_lines(exports.watch_export_folder(spark, str(folder)), store.root).awaitTermination()
+    files = exports.watch_export_folder(spark, str(folder))
+    exports.keep_raw_lines(files, store.root).awaitTermination()
     current = TableStore(spark, store.root)
     return current.read_table("raw_lines").select("file_name", "check_id"), current
 
@@ -108,10 +119,15 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, store):
     assert_rows(current.read_table("rejected_files"), [("bad.xlsx", "unreadable")])
 
 
-def test_a_name_that_comes_again_loads_only_if_it_was_rejected(spark, tmp_path, store):
+def test_no_file_name_loads_twice_through_restarts(spark, tmp_path, store):
     folder = tmp_path / "bundles.parquet"
-    first = [("a.xlsx", export_of(1)), ("a.xlsx", export_of(1)), ("b.xlsx", b"")]
-    write_table(folder, "pos_workbooks", first, "first")
+    write_table(folder, "pos_workbooks", [("a.xlsx", export_of(1))] * 2, "first")
+    with stop_before_commit(1):
+        catch_up_on_exports(spark, folder, store)
     catch_up_on_exports(spark, folder, store)
-    write_table(folder, "pos_workbooks", [("a.xlsx", export_of(2)), ("b.xlsx", export_of(3))], "next")
-    assert_rows(catch_up_on_exports(spark, folder, store)[0], [("a.xlsx", 1), ("b.xlsx", 3)])
+    forget_finished_batch(store.root, 0)
+
+    later = [("a.xlsx", export_of(2)), ("b.xlsx", export_of(3))]
+    write_table(folder, "pos_workbooks", later, "later")
+    loaded, _ = catch_up_on_exports(spark, folder, store)
+    assert_rows(loaded, [("a.xlsx", 1), ("b.xlsx", 3)])

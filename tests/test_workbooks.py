@@ -35,6 +35,7 @@ def files():
         "other sheet.xlsx": workbook({"pos": [HEADERS, SALE]}),
         "cut off.xlsx": good[:-40],
         "broken row.xlsx": workbook({"POS": [HEADERS, SALE, [RawCell("<c><v>1</c>")]]}),
+        "far away.xlsx": workbook({"POS": [[RawCell('<c r="ZZZZZZZZ1"><v>1</v></c>')]]}),
         "empty é.xlsx": b"",
         "text.xlsx": b"Export failed",
     }
@@ -57,7 +58,11 @@ def test_audit(spark, packed_dir):
         ("short.xlsx", "missing_column", None, None),
         ("late header.xlsx", "missing_column", None, None),
         ("other sheet.xlsx", "no_sheet", None, None),
-        *((f"{n}.xlsx", "unreadable", None, None) for n in ("cut off", "broken row", "empty é", "text")),
+        ("cut off.xlsx", "unreadable", None, None),
+        ("broken row.xlsx", "unreadable", None, None),
+        ("empty é.xlsx", "unreadable", None, None),
+        ("text.xlsx", "unreadable", None, None),
+        ("far away.xlsx", "unreadable", None, None),
     ]
     assert_rows(queries.workbook_audit(spark, packed_dir), expected)
 
@@ -93,7 +98,7 @@ def test_loose_and_packed_folders_give_the_same_tables(spark, files, packed_dir,
         exports.ingest_exports(store, folder)
         assert_rows(store.read_table("raw_lines"), expected)
         rejected = dict(store.read_table("rejected_files").collect())
-        assert len(rejected) == 8 and rejected["empty é.xlsx"] == "unreadable"
+        assert len(rejected) == 9 and rejected["empty é.xlsx"] == "unreadable"
 
 
 @pytest.mark.parametrize(
