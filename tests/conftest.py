@@ -7,8 +7,9 @@ from pyspark import cloudpickle
 import tests
 from tests.support.odd_data import write_odd_tables
 from tests.support.plans import record_plans
-from tests.support.tables import INPUT_SCHEMAS, write_table
+from tests.support.tables import write_table
 from trayline.session import build_session
+from trayline.sources import schemas
 from trayline.sources.store import TableStore
 
 cloudpickle.register_pickle_by_value(tests)
@@ -59,7 +60,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in INPUT_SCHEMAS:
+    for name in schemas.INPUTS:
         write_table(folder, name, [])
     return str(folder)
 

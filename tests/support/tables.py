@@ -12,20 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from trayline.plans.definitions import definition
 from trayline.sources import schemas
 
-INPUT_SCHEMAS = {
-    "pos_lines": schemas.POS_LINES,
-    "pos_workbooks": schemas.POS_WORKBOOKS,
-    "menu_categories": schemas.MENU_CATEGORIES,
-    "grade_replies": schemas.GRADE_REPLIES,
-    "booked_items": schemas.BOOKED_ITEMS,
-    "booked_checks": schemas.BOOKED_CHECKS,
-    "booked_lines": schemas.BOOKED_LINES,
-}
-
 
 def write_table(folder, name, rows, file_name=None):
     """Write tuples or dicts as the named input table, and return the file's path."""
-    schema = to_arrow_schema(INPUT_SCHEMAS[name])
+    schema = to_arrow_schema(schemas.INPUTS[name])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     path = Path(folder) / f"{file_name or name}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -40,7 +30,7 @@ def read_table(folder, name):
 def defined_result(folder, name):
     """What the SQL definition of ``name`` gives on the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
+        for table in schemas.INPUTS:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 database.execute(f"CREATE VIEW {table} AS FROM '{path}'")

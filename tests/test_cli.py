@@ -1,6 +1,7 @@
 """The command line, from spreadsheets to reports."""
 
 import inspect
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,8 +10,10 @@ from tests.support.workbooks import HEADERS, workbook
 from tests.support.worked_example import CATEGORY_SHEET, SALES
 from trayline.catalog import QUERIES
 from trayline.cli import main
+from trayline.session import fit_shuffles
 from trayline.sources.database import embedded_database
 from trayline.sources.schemas import MENU_CATEGORIES, SchemaError
+from trayline.sources.store import TableStore
 
 
 @pytest.fixture
@@ -49,6 +52,27 @@ def test_load_analyse_report_and_publish(spark, spreadsheets, tmp_path, capsys):
     assert_rows(graded, [(3, "E"), (4, "E")])
 
 
+def test_watched_exports_feed_the_star_and_the_flat_model(spark, spreadsheets, tmp_path):
+    exports, categories = spreadsheets
+    raw, star, flat = (f"{tmp_path}/{name}" for name in ("raw", "star", "flat"))
+    main(["watch", raw, "--exports", exports])
+    main(["compact", raw, "raw_lines"])
+    main(["load", star, "--lines", raw, "--categories", categories])
+    main(["run", "flat_model_load", raw, "--set", f"output={flat}"])
+    assert TableStore(spark, star).read_table("fact_line_items").count() == 13
+    assert TableStore(spark, flat).read_table("flat_line_items").count() == 15
+
+
+@pytest.mark.parametrize(
+    ("configured", "input_bytes", "chosen"),
+    [(None, 10, [8]), (None, 1 << 40, [65536]), ("5", 10, [])],
+)
+def test_shuffles_follow_the_input_unless_configured(configured, input_bytes, chosen):
+    session = Mock(**{"conf.get.return_value": configured, "sparkContext.defaultParallelism": 8})
+    fit_shuffles(session, input_bytes)
+    assert [call.args[1] for call in session.conf.set.call_args_list] == chosen
+
+
 def test_a_wrong_category_file_is_refused(spark, spreadsheets, tmp_path):
     exports, _ = spreadsheets
     wrong_file = f"{exports}/sales.xlsx"

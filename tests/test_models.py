@@ -14,6 +14,7 @@ from tests.support.tables import (
     read_table,
     write_table,
 )
+from tests.support.worked_example import write_worked_example
 from trayline.plans.models import local_grader, queries
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import wellness_price_plan
@@ -76,6 +77,30 @@ def test_local_grader_with_next_to_nothing_to_learn(spark, tmp_path, names, pred
     assert_rows(found.select("predicted"), [(predicted,)] * len(names))
 
 
+def test_the_backlog_is_graded_from_similar_items(spark, tmp_path, store):
+    folder = write_worked_example(tmp_path)
+    logged = [("Cheese Burger", "Food", "Entree", "D"), ("Veg Bowl", "Food", "Deli > Cold", "A")]
+    logged += [("Salt Chips!", "Snacks", "Snacks", "E"), ("Cola", "Beverage", "Soda", "E")]
+    replies = [(i, datetime(2024, 1, 1), *call, None) for i, call in enumerate(logged)]
+    write_table(folder, "grade_replies", replies)
+    queries.grade_model(spark, folder, store.root)
+    for model_store in (None, store.root):
+        graded = queries.predicted_backlog_grades(spark, folder, model_store)
+        expected = [("Burger", "D"), ("Chips", "E"), ("Wrap - Veg", "A")]
+        assert_rows(graded.select("item_name", "predicted"), expected)
+
+
+def test_the_outlook_continues_a_steady_week_past_a_closure(spark, tmp_path):
+    days = [datetime(2024, 1, 1) + timedelta(n) for n in range(70) if not 49 <= n < 63]
+    checks = [(i, i, day, "North", False, None) for i, day in enumerate([*days, None])]
+    write_table(tmp_path, "booked_checks", checks)
+    lines = [(i, i, 0, Decimal(10 * day.weekday() - 10)) for i, day in enumerate(days)]
+    write_table(tmp_path, "booked_lines", lines)
+    ahead = (days[-1].date() + timedelta(n) for n in range(1, 29))
+    expected = [("North", day, max(10.0 * day.weekday() - 10, 0.0)) for day in ahead]
+    assert_rows(queries.revenue_outlook(spark, str(tmp_path)), expected)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
     days = queries.revenue_forecast(spark, medium_dir).toPandas()
     actual, baseline = days.actual.astype(float), days.baseline.astype(float)

@@ -46,6 +46,14 @@ def test_replace_append_and_upsert(spark, store, table):
     assert_rows(reopened.lookup("upserted", keys), [(1, "d"), (3, "e")])
 
 
+def test_withdrawn_rows_go_unless_they_come_back(store, table):
+    with store.commit() as commit:
+        commit.upsert("t", table((1, "a"), (2, "b"), (3, "c")), ["key"])
+    with store.commit() as commit:
+        commit.upsert("t", table((2, "new")), ["key"], withdrawn=table((1, "a"), (2, "b")))
+    assert_rows(store.read_table("t"), [(2, "new"), (3, "c")])
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, table):
     for value in "ab":
         with store.commit() as commit:

@@ -1,20 +1,19 @@
 """Streaming jobs: late rows, any arrival order, and stops at the worst moments."""
 
-from datetime import date, datetime
+import os
+import random
+from datetime import date, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.stops import stop_before_commit
-from tests.support.tables import (
-    INPUT_SCHEMAS,
-    assert_as_defined,
-    assert_rows,
-    read_table,
-    write_table,
-)
+from tests.support.tables import assert_as_defined, assert_rows, read_table, write_table
 from tests.support.workbooks import HEADERS, workbook
 from trayline.plans.ingest.queries import workbook_ingest
+from trayline.sources import schemas
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import TableStore
 from trayline.streaming import exports, lines, pairs, profit, queries, visits
@@ -51,7 +50,7 @@ def test_scattered_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, na
 
     def catch_up():
         inputs = [
-            file_stream(spark, INPUT_SCHEMAS[source], 1).parquet(f"{tmp_path}/{source}")
+            file_stream(spark, schemas.INPUTS[source], 1).parquet(f"{tmp_path}/{source}")
             for source in streamed
         ]
         if "booked_lines" in streamed:
@@ -80,7 +79,7 @@ def test_a_late_row_joins_two_visits(spark, tmp_path):
             for day, time in moments
         ]
         write_table(tmp_path / "in", "pos_lines", rows, file_name=f"p{len(moments)}")
-        raw = file_stream(spark, INPUT_SCHEMAS["pos_lines"], 1).parquet(f"{tmp_path}/in")
+        raw = file_stream(spark, schemas.INPUTS["pos_lines"], 1).parquet(f"{tmp_path}/in")
         visits.keep_visits(raw, f"{tmp_path}/out").awaitTermination()
         found = TableStore(spark, f"{tmp_path}/out").read_table(visits.VISITS)
         return found.select("started_at", "raw_rows")
@@ -90,6 +89,28 @@ def test_a_late_row_joins_two_visits(spark, tmp_path):
     assert_rows(arrive((2, "00:10")), [(evening, 3)])
 
 
+def test_visits_that_arrive_roughly_in_order_stay_whole(spark, tmp_path):
+    """Each batch reaches back only a little, while some visits span many batches."""
+    chance = random.Random(5)
+    rows = []
+    for check_id, pauses in enumerate([[30], [5, 20, 31], [1, 30, 200], [10] * 20 + [45]]):
+        for minute in accumulate(chance.choices(pauses, k=60)):
+            moment = datetime(2024, 1, 1) + timedelta(minutes=minute)
+            sale = (check_id, chance.choice("abc"), moment.date(), f"{moment:%H:%M}", "No", "North")
+            delay = timedelta(minutes=chance.choice([0, 0, 0, 90]))
+            rows.append((len(rows), *sale, None, None, None, moment + delay))
+    write_table(tmp_path, "pos_lines", rows)
+
+    rows.sort(key=lambda row: row[-1])
+    for start in range(0, len(rows), 40):
+        path = write_table(tmp_path / "in", "pos_lines", rows[start : start + 40], f"p{start}")
+        os.utime(path, (start, start))
+    raw = file_stream(spark, schemas.POS_LINES, 1).parquet(f"{tmp_path}/in")
+    visits.keep_visits(raw, f"{tmp_path}/out").awaitTermination()
+    found = TableStore(spark, f"{tmp_path}/out").read_table(visits.VISITS)
+    assert_as_defined(found, tmp_path, "stream_check_sessions")
+
+
 def test_streamed_workbooks_give_the_rows_of_the_batch_ingest(spark, odd_dir):
     expected = workbook_ingest(spark, odd_dir).drop("src_row").collect()
     assert_rows(queries.stream_workbook_ingest(spark, odd_dir), list(map(tuple, expected)))
@@ -119,6 +140,13 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, store):
     assert_rows(current.read_table("rejected_files"), [("bad.xlsx", "unreadable")])
 
 
+def test_a_new_checkpoint_may_not_continue_an_old_store(spark, tmp_path, store):
+    with store.commit(stream_id="an earlier stream", batch_id=5):
+        write_table(tmp_path / "bundles.parquet", "pos_workbooks", [("a.xlsx", export_of(1))])
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        catch_up_on_exports(spark, tmp_path / "bundles.parquet", store)
+
+
 def test_no_file_name_loads_twice_through_restarts(spark, tmp_path, store):
     folder = tmp_path / "bundles.parquet"
     write_table(folder, "pos_workbooks", [("a.xlsx", export_of(1))] * 2, "first")

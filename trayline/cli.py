@@ -18,9 +18,10 @@ from trayline.plans.baskets.revenue import ITEM_EXPORT, PAIR_EXPORT
 from trayline.plans.nutrition.graders import URL_SETTING, Grader, HostedModelGrader, keyword_grader
 from trayline.plans.star import load
 from trayline.plans.star.publish import publish_tables
-from trayline.session import build_session
+from trayline.session import build_session, fit_shuffles
 from trayline.sources.csv import export_csv
 from trayline.sources.database import Database
+from trayline.sources.files import SharedPath
 from trayline.sources.store import TableStore
 from trayline.streaming.exports import keep_raw_lines, watch_export_folder
 
@@ -42,7 +43,7 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a query on a data folder or a stored star, and show or save its result."""
-    result = QUERIES[args.query](_session(), args.data, **dict(args.set))
+    result = QUERIES[args.query](_session(args.data), args.data, **dict(args.set))
     if args.csv:
         export_csv(result, args.csv)
     elif args.parquet:
@@ -53,7 +54,7 @@ def _run(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Load landed lines or spreadsheet exports into a stored star."""
-    store = TableStore(_session(), args.store)
+    store = TableStore(_session(args.exports or args.lines), args.store)
     grader = _grader(store.spark, args.grader)
     settings = load.LoadSettings(args.categories, args.grade_log, grader, **dict(args.set))
     if args.exports:
@@ -67,7 +68,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _analyse(args: argparse.Namespace) -> None:
     """Write the dashboard exports and the combo scenarios of a stored star."""
-    store = TableStore(_session(), args.store)
+    store = TableStore(_session(args.store), args.store)
     analyse_star(store, Scenarios(**dict(args.set)))
     store.read_table("scenario_lift_totals").show()
     for export in (PAIR_EXPORT, ITEM_EXPORT):
@@ -103,7 +104,7 @@ def _tables(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite a table that many commits have added to. Run it while no job writes to the store."""
-    TableStore(_session(), args.store).compact(args.table)
+    TableStore(_session(args.store), args.store).compact(args.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -136,10 +137,10 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = add(_load, "store", settings='margins={"Food":0.45}')
     source = loading.add_mutually_exclusive_group(required=True)
-    source.add_argument("--lines", help="a Parquet table of landed sales lines")
+    source.add_argument("--lines", help="landed sales lines: a Parquet table or a store")
     source.add_argument("--exports", help="a folder of .xlsx exports")
     loading.add_argument("--categories", required=True, help="the category sheet, Parquet or .xlsx")
-    loading.add_argument("--grade-log", help="a Parquet log of earlier grading calls")
+    loading.add_argument("--grade-log", help="earlier grading calls: a Parquet table or a store")
     loading.add_argument("--grader", help='"hosted", "keyword" or "module:function"')
 
     publishing = add(_publish, "store", "jdbc_url")
@@ -171,5 +172,11 @@ def _grader(spark: SparkSession, name: str | None) -> Grader | None:
     return pkgutil.resolve_name(name) if name else None
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(input_path: str | None = None) -> SparkSession:
+    spark = SparkSession.getActiveSession() or build_session()
+    if input_path:
+        source = SharedPath(spark, input_path)
+        if not source.exists():
+            raise SystemExit(f"There is nothing at {input_path}.")
+        fit_shuffles(spark, source.size())
+    return spark

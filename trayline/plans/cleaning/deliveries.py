@@ -58,7 +58,7 @@ def split_deliveries(raw: DataFrame, count: int) -> dict[str, DataFrame]:
     exported_at = F.col("exported_at")
     first, last = raw.agg(F.min(exported_at), F.max(exported_at)).first()
     if first is None:
-        return {"empty": raw}
+        return {"undated": raw}
     cuts = [first + (last - first) * step / count for step in range(count + 1)]
     deliveries = {}
     for number, (start, end) in enumerate(pairwise(cuts), start=1):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayline.operators.numbering import assign_surrogate_key
 from trayline.session import side_by_side
 from trayline.sources import workbooks
+from trayline.sources.inputs import with_source_order
 from trayline.sources.scratch import materialize, scratch_scope
 from trayline.sources.store import Commit, TableStore
 from trayline.sources.workbooks import POS_SHEET, SheetLayout
@@ -54,13 +54,9 @@ def write_ingested_lines(commit: Commit, folder: str, layout: SheetLayout) -> Da
     spark = commit.store.spark
     files = workbooks.read_export_folder(spark, folder)
     opened = materialize(workbooks.open_workbooks(files, layout))
-
-    def write_lines() -> DataFrame:
-        rows = workbooks.sheet_rows(opened)
-        numbered = assign_surrogate_key(rows, ["file_name", "sheet_row"], "src_row")
-        return commit.replace(RAW_LINES, numbered)
-
     lines, _ = side_by_side(
-        spark, write_lines, lambda: commit.replace(REJECTED_FILES, workbooks.rejected_files(opened))
+        spark,
+        lambda: commit.replace(RAW_LINES, with_source_order(workbooks.sheet_rows(opened))),
+        lambda: commit.replace(REJECTED_FILES, workbooks.rejected_files(opened)),
     )
     return lines

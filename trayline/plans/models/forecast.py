@@ -31,6 +31,13 @@ def revenue_forecast(checks: DataFrame, lines: DataFrame, horizon_days: int = 28
     return tested.select("cost_center", "sale_date", "actual", "baseline", "forecast")
 
 
+def revenue_outlook(checks: DataFrame, lines: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """The forecast per site for the ``horizon_days`` after the latest check."""
+    first_day = F.date_add(latest_sale_date(checks), 1)
+    daily = trade_by(checks, lines, "sale_date")
+    return forecast_days(daily, first_day, horizon_days).drop("baseline")
+
+
 def forecast_days(daily: DataFrame, first_day: Column, horizon_days: int) -> DataFrame:
     """Forecast and baseline for each site from ``first_day`` on, using earlier ``daily`` rows only.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.plans.baskets.contents import name_line_items
 from trayline.plans.models import add_ons, elasticity, forecast, local_grader, propensity, segments
+from trayline.plans.nutrition.queries import regrade_backlog
 from trayline.sources.inputs import Inputs
 from trayline.sources.scratch import materialize
 from trayline.sources.store import open_store
@@ -20,12 +21,35 @@ def grade_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     return local_grader.predict_grades(items, store.read_table(local_grader.MODEL_TABLE))
 
 
+def predicted_backlog_grades(
+    spark: SparkSession, data_dir: str, model_store: str | None = None
+) -> DataFrame:
+    """A grade from the local model for each sold item that the hosted one has not graded.
+
+    Uses the model that ``grade_model`` left in ``model_store``, or else learns one from the whole
+    log.
+    """
+    if model_store:
+        model = open_store(spark, model_store).read_table(local_grader.MODEL_TABLE)
+    else:
+        labelled = local_grader.labelled_items(Inputs(spark, data_dir).grade_replies)
+        model = local_grader.train_grader(materialize(labelled))
+    backlog = regrade_backlog(spark, data_dir).drop("reason", "calls")
+    return local_grader.predict_grades(backlog, model)
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-week forecast of each site's daily revenue, beside what the latest weeks brought."""
     inputs = Inputs(spark, data_dir)
     return forecast.revenue_forecast(inputs.booked_checks, inputs.booked_lines)
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Each site's expected daily revenue for the four weeks after the archive ends."""
+    inputs = Inputs(spark, data_dir)
+    return forecast.revenue_outlook(inputs.booked_checks, inputs.booked_lines, horizon_days)
+
+
 def beverage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent food order was to come with a drink, to aim drink offers."""
     inputs = Inputs(spark, data_dir)

@@ -27,6 +27,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+# Till data is about twenty times larger in memory than in Parquet.
+_INPUT_BYTES_PER_PARTITION = 16 << 20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +46,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the size of the input, unless it was set.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of a sort or
+    an aggregate, so the number errs on the high side.
+    """
+    if spark.conf.get(_SHUFFLE_SETTING, None) is None:
+        wanted = max(task_slots(spark), input_bytes // _INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(_SHUFFLE_SETTING, min(wanted, _MAX_SHUFFLE_PARTITIONS))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

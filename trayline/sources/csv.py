@@ -23,7 +23,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export back, failing on a header or a value that does not fit ``schema``."""
     # Spark reads quoted empty text as null unless some other text stands for null.
     reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex)

@@ -1,4 +1,9 @@
-"""The Parquet input tables, checked against their declared schemas when opened."""
+"""The input tables, checked against their declared schemas when opened.
+
+An input is read from Parquet, or from a table store that an earlier job wrote. So every report on
+the archive also runs on a freshly loaded star, and every job on landed lines also runs on ingested
+spreadsheets.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +11,23 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trayline.operators.numbering import assign_surrogate_key
 from trayline.sources import schemas
+from trayline.sources.files import SharedPath
 from trayline.sources.store import TableStore
 
+# The stored table that stands in for an input in a store that has none of that name.
+_STAND_INS = {
+    "pos_lines": "raw_lines",
+    "menu_categories": "dim_categories",
+    "booked_items": "dim_items",
+    "booked_checks": "fact_transactions",
+    "booked_lines": "fact_line_items",
+}
+
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns of a Parquet table, failing at once if it lacks any."""
@@ -18,57 +35,79 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The named input from ``path``, which is either its Parquet table or a store that holds it."""
+    schema, store = schemas.INPUTS[name], TableStore(spark, path)
+    if not store.version:
+        return read_checked(spark, path, schema)
+    rows = store.read_table(_stored_name(store, name))
+    if "sheet_row" in rows.columns:
+        rows = with_source_order(rows).withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+    schemas.check_schema(rows.schema, schema, path)
+    return rows.select(*schema.names)
+
+
+def has_input(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``read_input`` has something to read."""
+    store = TableStore(spark, path)
+    return _stored_name(store, name) in store if store.version else SharedPath(spark, path).exists()
+
+
+def with_source_order(sheet_rows: DataFrame) -> DataFrame:
+    """Spreadsheet rows with ``src_row``, which counts them by file name and then by row."""
+    if "src_row" in sheet_rows.columns:
+        return sheet_rows
+    return assign_surrogate_key(sheet_rows, ["file_name", "sheet_row"], "src_row")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """A data folder that holds each input table as ``<name>.parquet``, a file or a folder.
-
-    The folder may instead be a table store. A star that was loaded into it then serves as the
-    archive, so every report on the archive also runs on a fresh load.
-    """
+    """A folder that holds each input as ``<name>.parquet``, or a table store."""
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        """Where the named table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where to read the named input from."""
+        return self.folder if self._is_store else f"{self.folder}/{name}.parquet"
 
     @cached_property
     def pos_lines(self) -> DataFrame:
         """Raw sales lines as landed from the tills."""
-        return self._read("pos_lines", schemas.POS_LINES)
+        return self._read("pos_lines")
 
     @cached_property
     def menu_categories(self) -> DataFrame:
         """The hand-kept sheet that gives each category a margin group."""
-        return self._read("menu_categories", schemas.MENU_CATEGORIES, "dim_categories")
+        return self._read("menu_categories")
 
     @cached_property
     def grade_replies(self) -> DataFrame:
         """The log of calls to the nutrition grader."""
-        return self._read("grade_replies", schemas.GRADE_REPLIES)
+        return self._read("grade_replies")
 
     @cached_property
     def booked_items(self) -> DataFrame:
         """The archived item dimension."""
-        return self._read("booked_items", schemas.BOOKED_ITEMS, "dim_items")
+        return self._read("booked_items")
 
     @cached_property
     def booked_checks(self) -> DataFrame:
         """The archived check fact."""
-        return self._read("booked_checks", schemas.BOOKED_CHECKS, "fact_transactions")
+        return self._read("booked_checks")
 
     @cached_property
     def booked_lines(self) -> DataFrame:
         """The archived line fact."""
-        return self._read("booked_lines", schemas.BOOKED_LINES, "fact_line_items")
+        return self._read("booked_lines")
 
     @cached_property
-    def _store(self) -> TableStore:
-        return TableStore(self.spark, self.folder)
-
-    def _read(self, name: str, schema: StructType, star_name: str | None = None) -> DataFrame:
-        for stored_name in (name, star_name):
-            if stored_name in self._store:
-                return self._store.read_table(stored_name).select(*schema.names)
-        return read_checked(self.spark, self.path(name), schema)
+    def _is_store(self) -> bool:
+        return TableStore(self.spark, self.folder).version > 0
+
+    def _read(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.path(name), name)
+
+
+def _stored_name(store: TableStore, name: str) -> str:
+    return name if name in store else _STAND_INS.get(name, name)

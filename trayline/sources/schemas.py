@@ -84,6 +84,15 @@ BOOKED_CHECKS = _table(
 BOOKED_LINES = _table(
     line_item_id=_WHOLE, transaction_id=_WHOLE, item_id=_WHOLE, gross_revenue=_AMOUNT
 )
+INPUTS = {
+    "pos_lines": POS_LINES,
+    "pos_workbooks": POS_WORKBOOKS,
+    "menu_categories": MENU_CATEGORIES,
+    "grade_replies": GRADE_REPLIES,
+    "booked_items": BOOKED_ITEMS,
+    "booked_checks": BOOKED_CHECKS,
+    "booked_lines": BOOKED_LINES,
+}
 
 DIM_CATEGORIES = StructType([*MENU_CATEGORIES, *_table(margin=_MARGIN)])
 DIM_ITEMS = _table(

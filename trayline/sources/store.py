@@ -15,16 +15,16 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trayline.session import side_by_side
 from trayline.sources.csv import export_csv, read_csv
 from trayline.sources.files import SharedPath
 from trayline.sources.scratch import scratch_folder
 
-_VERSION = "_version"
+# An upserted row records the commit that wrote it, and whether it adds or withdraws its key.
+_VERSION, _LIVE = "_version", "_live"
 
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
@@ -50,18 +50,19 @@ class TableStore:
         """The current rows of a table."""
         return self._current(name, self._scan(name))
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+    def lookup(self, name: str, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match a row of ``keys`` on all of its columns.
 
-        Files outside the range of the first column of ``keys`` are skipped, and the other rows are
-        filtered before their versions are compared. For an upserted table, ``keys`` may hold key
-        columns only.
+        Files outside the range of ``keys``, or ruled out by ``where``, are not read. Both apply
+        before versions are compared: for an upserted table, ``keys`` may hold key columns only, and
+        ``where`` must hold for every later version of a row that it holds for.
         """
-        leading = keys.columns[0]
-        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        low, high = (F.lit(bound).cast(keys.schema[leading].dataType) for bound in bounds)
-        in_range = self._scan(name).where(F.col(leading).between(low, high))
-        return self._current(name, in_range.join(keys.distinct(), keys.columns, "left_semi"))
+        ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys.columns)
+        rows = self._scan(name) if where is None else self._scan(name).where(where)
+        for key, bounds in zip(keys.schema, keys.agg(*ranges).first()):
+            low, high = (F.lit(bound).cast(key.dataType) for bound in bounds)
+            rows = rows.where(F.col(key.name).between(low, high))
+        return self._current(name, rows.join(keys.distinct(), keys.columns, "left_semi"))
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up a table, for tools that read the files directly."""
@@ -100,17 +101,17 @@ class TableStore:
 
     def _scan(self, name: str) -> DataFrame:
         folders = self.locations(name)
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if self.tables[name]["format"] == "csv":
-            return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return _read_parts(self.spark, self.tables[name], folders)
 
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
-        if table["key"] and len(table["parts"]) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*table["key"]))
-            rows = rows.withColumn("_is_newest", F.col(_VERSION) == newest).where("_is_newest")
-        return rows.drop(_VERSION, "_is_newest")
+        if not table["key"]:
+            return rows
+        if len(table["parts"]) > 1:
+            age = F.struct(_VERSION, _LIVE)
+            is_newest = age == F.max(age).over(Window.partitionBy(*table["key"]))
+            rows = rows.withColumn(_LIVE, F.col(_LIVE) & is_newest)
+        return rows.where(_LIVE).drop(_VERSION, _LIVE)
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
@@ -127,7 +128,7 @@ class TableStore:
 
 
 class Commit:
-    """The writes of one commit, at most one per table. Each returns a scan of what it wrote."""
+    """The writes of one commit, at most one per table. They return a scan of what they wrote."""
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -136,7 +137,8 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Give ``key`` if later commits will upsert into it."""
-        return self._write(name, rows, key, kept_parts=[])
+        stored = self._versioned(rows, live=True) if key else rows
+        return self._write(name, stored, key).select(*rows.columns)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, concurrently."""
@@ -145,46 +147,54 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, (), self._parts_to_extend(name, rows, ()))
+        return self._write(name, rows, extend=True)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``rows``; they take the place of all stored rows with the same ``key``."""
-        return self._write(name, rows, key, self._parts_to_extend(name, rows, key))
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` in place of stored rows with the same ``key``, and of any ``withdrawn``."""
+        changes = self._versioned(rows, live=True)
+        if withdrawn is not None:
+            changes = changes.unionByName(self._versioned(withdrawn, live=False))
+        self._write(name, changes, key, extend=True)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, as CSV."""
-        path = self._add_part(name, rows, "csv", (), kept_parts=[])
-        export_csv(rows, path)
-        return read_csv(self.store.spark, path, rows.schema)
+        return self._write(name, rows, kind="csv")
+
+    def _versioned(self, rows: DataFrame, live: bool) -> DataFrame:
+        return rows.withColumns({_VERSION: F.lit(self.version), _LIVE: F.lit(live)})
 
     def _write(
-        self, name: str, rows: DataFrame, key: Sequence[str], kept_parts: list[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        kind: str = "parquet",
+        extend: bool = False,
     ) -> DataFrame:
-        stored = rows.withColumn(_VERSION, F.lit(self.version)) if key else rows
-        path = self._add_part(name, stored, "parquet", key, kept_parts)
-        stored.write.parquet(path)
-        return self.store.spark.read.schema(rows.schema).parquet(path)
-
-    def _add_part(
-        self, name: str, rows: DataFrame, kind: str, key: Sequence[str], kept_parts: list[str]
-    ) -> str:
         if name in self.tables:
             raise ValueError(f"{name} is already written in this commit.")
+        shape = {"format": kind, "columns": dict(rows.dtypes), "key": list(key)}
         part = f"{self.version:010d}-{uuid4().hex[:8]}"
-        self.tables[name] = {
-            "format": kind,
-            "schema": rows.schema.jsonValue(),
-            "key": list(key),
-            "parts": [*kept_parts, part],
-        }
-        return f"{self.store.root}/{name}/{part}"
-
-    def _parts_to_extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        if name not in self.store:
-            return []
-        table = self.store.tables[name]
-        fields = StructType.fromJson(table["schema"])
-        types = {f.name: f.dataType.simpleString() for f in fields if f.name != _VERSION}
-        if (types, table["key"], table["format"]) != (dict(rows.dtypes), list(key), "parquet"):
-            raise ValueError(f"The new rows of {name} differ from it in columns, key or format.")
-        return table["parts"]
+        kept_parts = []
+        if extend and name in self.store:
+            stored = self.store.tables[name]
+            if any(stored[aspect] != value for aspect, value in shape.items()):
+                raise ValueError(f"The new rows differ from {name} in columns, key or format.")
+            kept_parts = stored["parts"]
+        self.tables[name] = {**shape, "parts": [*kept_parts, part]}
+
+        folder = f"{self.store.root}/{name}/{part}"
+        if kind == "csv":
+            export_csv(rows, folder)
+        else:
+            rows.write.parquet(folder)
+        return _read_parts(self.store.spark, shape, [folder])
+
+
+def _read_parts(spark: SparkSession, table: Mapping[str, Any], folders: list[str]) -> DataFrame:
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in table["columns"].items())
+    if table["format"] == "csv":
+        return read_csv(spark, folders, schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from trayline.operators.skew import split_crowded
 from trayline.plans.cleaning.lines import CROWDED_CHECK_ROWS, sale_moment
 from trayline.sources.scratch import materialize
 from trayline.sources.store import Commit
-from trayline.streaming.runner import commit_each_batch, with_stored
+from trayline.streaming.runner import commit_each_batch
 
 TIMED_ROWS, VISITS = "timed_rows", "visits"
 
@@ -22,16 +22,21 @@ def keep_visits(
 ) -> StreamingQuery:
     """Keep ``visits``: the runs of a check's rows at one site without a pause over the gap.
 
-    A late row can bridge two stored visits, so all visits of a check that a batch touches are
-    worked out anew and replace the old ones. Spark's session windows would need a watermark for
-    this, and with it would drop late rows.
+    A late row can extend a stored visit or bridge two, so the visits within reach of a batch are
+    withdrawn and worked out anew. Older history is not read. Spark's session windows would need a
+    watermark for this, and with it would drop late rows.
     """
     timed = raw.select(*_TAB, sale_moment().alias("sold_at"), "item_name")
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(TIMED_ROWS, batch)
-        rows = with_stored(commit, TIMED_ROWS, arrived, arrived.select(*_TAB))
-        commit.upsert(VISITS, assemble_visits(rows, gap_minutes), _TAB)
+        store, rows, reopened = commit.store, commit.append(TIMED_ROWS, batch), None
+        within_reach = F.col("ended_at") >= _earliest(rows, "sold_at") - _minutes(gap_minutes)
+        if VISITS in store:
+            reopened = materialize(store.lookup(VISITS, rows.select(*_TAB), within_reach))
+            recent = F.col("sold_at") >= _earliest(reopened, "started_at")
+            rows = rows.unionByName(store.lookup(TIMED_ROWS, reopened.select(*_TAB), recent))
+        visits = assemble_visits(rows, gap_minutes).where(within_reach)
+        commit.upsert(VISITS, visits, [*_TAB, "started_at"], withdrawn=reopened)
 
     return commit_each_batch(timed.dropna(subset=[*_TAB, "sold_at"]), output, write_batch, interval)
 
@@ -66,7 +71,15 @@ def assemble_visits(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def _number_visits(spans: DataFrame, start: str, end: str, gap_minutes: int) -> DataFrame:
     in_time_order = Window.partitionBy(*_TAB).orderBy(start)
-    deadline = F.lag(end).over(in_time_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    deadline = F.lag(end).over(in_time_order) + _minutes(gap_minutes)
     marked = spans.withColumn("after_pause", F.col(start) > deadline)
     visit = F.count_if("after_pause").over(in_time_order)
     return marked.withColumn("visit", visit).drop("after_pause")
+
+
+def _earliest(rows: DataFrame, moment: str) -> Column:
+    return F.lit(rows.agg(F.min(moment).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def _minutes(count: int) -> Column:
+    return F.make_dt_interval(mins=F.lit(count))
