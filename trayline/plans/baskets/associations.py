@@ -12,7 +12,7 @@ from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.graph import both_directions
 from trayline.operators.itemsets import frequent_itemsets
 from trayline.operators.pairs import pair_frequency
-from trayline.plans.baskets.contents import basket_count, baskets_of
+from trayline.plans.baskets.contents import basket_count, baskets_of, name_line_items
 from trayline.session import side_by_side
 from trayline.sources.scratch import materialize
 
@@ -43,20 +43,21 @@ def association_rules(named: DataFrame) -> DataFrame:
     )
 
 
-def heavy_pairs(named: DataFrame, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
+def heavy_pairs(
+    lines: DataFrame, items: DataFrame, min_share: Fraction = Fraction(1, 500)
+) -> DataFrame:
     """The pairs in at least ``min_share`` of all baskets, without counting the long tail.
 
     A name on fewer lines than that cannot be in such a pair, and is dropped before the shuffle. The
     names that remain number at most the mean basket size over ``min_share``, whatever the size of
     the data, so each task adds up its pairs in memory. The counts come out exact.
     """
-    all_baskets, line_counts = side_by_side(
-        named.sparkSession,
-        lambda: basket_count(named).first()[0],
-        lambda: materialize(named.groupBy("item_name").count()),
-    )
+    all_baskets = basket_count(name_line_items(lines, items)).first()[0]
     needed = math.ceil(all_baskets * min_share)
-    common = named.join(line_counts.where(F.col("count") >= needed), "item_name", "left_semi")
+    sold = lines.groupBy("item_id").count().join(items.select("item_id", "item_name"), "item_id")
+    is_common = F.sum("count").over(Window.partitionBy("item_name")) >= needed
+    common_items = materialize(sold.withColumn("is_common", is_common).where("is_common"))
+    common = name_line_items(lines, common_items)
     pairs = pair_frequency(baskets_of(common)).where(F.col("frequency") >= needed)
     return pairs.select(
         "item_a",

@@ -2,6 +2,8 @@
 
 The audience for a combo is the customers who buy one of its two items alone. A share of them, the
 conversion rate, is assumed to add the other item, each bringing in that item's unit profit.
+
+``named`` is the result of ``name_line_items`` and ``items`` is the item dimension.
 """
 
 from __future__ import annotations
@@ -50,30 +52,27 @@ def top_pair_items(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sides.groupBy(*by, "item_name").agg(F.min("pair_rank").alias("best_rank"))
 
 
-def solo_sales(lines: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def solo_sales(named: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per name that was ever bought alone, the number of such baskets as ``single_frequency``."""
-    _, solo = split_baskets(name_line_items(lines, items, *by), by)
+    _, solo = split_baskets(named, by)
     per_item = solo.groupBy("item_id").count().join(items, "item_id")
     return per_item.groupBy(*by, "item_name").agg(F.sum("count").alias("single_frequency"))
 
 
-def relevant_solo_baskets(lines: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
-    """The one-line baskets whose item belongs to one of the most frequent pairs."""
-    named = name_line_items(lines, items)
-    _, solo = split_baskets(named)
-    wanted = top_pair_items(top_pairs(named, pair_count))
-    solo_names = solo.join(items, "item_id").join(wanted, "item_name", "left_semi")
-    return solo_names.select("transaction_id", "item_name")
+def solo_counts(named: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
+    """How often each item of the most frequent pairs is bought alone."""
+    return _in_top_pairs(solo_sales(named, items), named, pair_count)
 
 
-def solo_counts(lines: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
-    """How often each item of the most frequent pairs is bought alone."""
-    audience = relevant_solo_baskets(lines, items, pair_count)
-    return audience.groupBy("item_name").agg(F.count("*").alias("single_frequency"))
+def relevant_solo_baskets(named: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
+    """The one-line baskets whose item belongs to one of the most frequent pairs."""
+    _, solo = split_baskets(named)
+    wanted = materialize(_in_top_pairs(items.select("item_id", "item_name"), named, pair_count))
+    return solo.join(wanted, "item_id").select("transaction_id", "item_name")
 
 
 def combo_lift(
-    lines: DataFrame,
+    named: DataFrame,
     items: DataFrame,
     pair_count: int = 10,
     discount_factor: float = 1.0,
@@ -86,7 +85,7 @@ def combo_lift(
     item's solo buyers count anew in each of its pairs. ``by`` names item columns whose groups are
     analysed apart, as if the other items did not exist.
     """
-    pairs = attach_pair_inputs(lines, items, pair_count, pair_count, discount_factor, by)
+    pairs = attach_pair_inputs(named, items, pair_count, pair_count, discount_factor, by)
     lifts = _with_lift(pairs, F.lit(conversion_rate))
     return lifts.select(
         *by,
@@ -104,17 +103,18 @@ def combo_lift_total(lift: DataFrame) -> DataFrame:
 def site_combo_lift(lines: DataFrame, items: DataFrame, **assumptions: float) -> DataFrame:
     """``combo_lift`` for each cost center, from its own baskets, prices and margins."""
     by_site = items.withColumnRenamed("item_cost_center", "cost_center")
-    lift = combo_lift(lines, by_site, by=["cost_center"], **assumptions)
+    named = name_line_items(lines, by_site, "cost_center")
+    lift = combo_lift(named, by_site, by=["cost_center"], **assumptions)
     lift = lift.drop("unit_profit_a", "unit_profit_b", "lift_a", "lift_b")
     return lift.withColumnRenamed("overall_lift", "site_lift")
 
 
 def scenario_lift(
-    lines: DataFrame, items: DataFrame, scenarios: Scenarios = Scenarios()
+    named: DataFrame, items: DataFrame, scenarios: Scenarios = Scenarios()
 ) -> DataFrame:
     """The extra profit from each discounted combo under each scenario, and the scenario's sum."""
     pairs = attach_pair_inputs(
-        lines, items, scenarios.pair_count, scenarios.solo_pair_count, scenarios.discount_factor
+        named, items, scenarios.pair_count, scenarios.solo_pair_count, scenarios.discount_factor
     )
     rates = [
         F.struct(F.lit(name).alias("scenario"), F.lit(float(rate)).alias("conversion_rate"))
@@ -143,7 +143,7 @@ def scenario_lift_totals(lift: DataFrame, scenarios: Scenarios = Scenarios()) ->
 
 
 def attach_pair_inputs(
-    lines: DataFrame,
+    named: DataFrame,
     items: DataFrame,
     pair_count: int,
     solo_pair_count: int,
@@ -152,10 +152,10 @@ def attach_pair_inputs(
 ) -> DataFrame:
     """The most frequent pairs with each side's solo baskets and discounted unit profit."""
     name_key = [*by, "item_name"]
-    all_names = item_unit_profit(items, by).join(solo_sales(lines, items, by), name_key, "left")
+    all_names = item_unit_profit(items, by).join(solo_sales(named, items, by), name_key, "left")
     pairs, all_names = side_by_side(
-        lines.sparkSession,
-        lambda: materialize(top_pairs(name_line_items(lines, items, *by), pair_count, by)),
+        named.sparkSession,
+        lambda: materialize(top_pairs(named, pair_count, by)),
         lambda: materialize(all_names),
     )
     names = all_names.join(top_pair_items(pairs, by), name_key)
@@ -171,6 +171,12 @@ def attach_pair_inputs(
     return fill_defaults(pairs, {"solo_a": 0, "solo_b": 0})
 
 
+def _in_top_pairs(rows: DataFrame, named: DataFrame, pair_count: int) -> DataFrame:
+    # Two names per pair at most.
+    names = F.broadcast(top_pair_items(top_pairs(named, pair_count)))
+    return rows.join(names, "item_name", "left_semi")
+
+
 def _with_lift(pairs: DataFrame, uptake: Column) -> DataFrame:
     lift_a = F.col("solo_a") * F.col("unit_profit_b") * uptake
     lift_b = F.col("solo_b") * F.col("unit_profit_a") * uptake

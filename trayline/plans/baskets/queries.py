@@ -55,12 +55,12 @@ def day_part_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def relevant_solo_baskets(spark: SparkSession, data_dir: str, pair_count: int = 10) -> DataFrame:
     """The solo purchases at which one of the top combos could have been offered."""
-    return combos.relevant_solo_baskets(*_lines_and_items(spark, data_dir), pair_count)
+    return combos.relevant_solo_baskets(*_named_and_items(spark, data_dir), pair_count)
 
 
 def solo_counts(spark: SparkSession, data_dir: str, pair_count: int = 10) -> DataFrame:
     """How often the items of the top pairs are bought alone: the audience for a combo."""
-    return combos.solo_counts(*_lines_and_items(spark, data_dir), pair_count)
+    return combos.solo_counts(*_named_and_items(spark, data_dir), pair_count)
 
 
 def combo_lift(
@@ -71,8 +71,8 @@ def combo_lift(
     conversion_rate: float = 0.5,
 ) -> DataFrame:
     """The profit to gain if solo buyers took the most common pairs as combos."""
-    lines, items = _lines_and_items(spark, data_dir)
-    return combos.combo_lift(lines, items, pair_count, discount_factor, conversion_rate)
+    named, items = _named_and_items(spark, data_dir)
+    return combos.combo_lift(named, items, pair_count, discount_factor, conversion_rate)
 
 
 def combo_lift_total(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
@@ -87,7 +87,7 @@ def site_combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) ->
 
 def scenario_lift(spark: SparkSession, data_dir: str, **assumptions: object) -> DataFrame:
     """The profit from fifty discounted combos under low, base and high uptake."""
-    return combos.scenario_lift(*_lines_and_items(spark, data_dir), combos.Scenarios(**assumptions))
+    return combos.scenario_lift(*_named_and_items(spark, data_dir), combos.Scenarios(**assumptions))
 
 
 def scenario_lift_totals(spark: SparkSession, data_dir: str, **assumptions: object) -> DataFrame:
@@ -105,14 +105,15 @@ def cost_center_pair_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the revenue of the pairs within each cost center as CSV, and read it back."""
+    homed = revenue.homed_lines(*_lines_and_items(spark, data_dir))
     with open_store(spark, output).commit() as commit:
-        return revenue.export_cost_center_pairs(commit, *_lines_and_items(spark, data_dir))
+        return revenue.export_cost_center_pairs(commit, homed)
 
 
 def item_revenue_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each item's sales within baskets of several lines as CSV, and read it back."""
     with open_store(spark, output).commit() as commit:
-        return revenue.export_item_revenue(commit, *_lines_and_items(spark, data_dir))
+        return revenue.export_item_revenue(commit, *_named_and_items(spark, data_dir))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs in at least one basket in 500, found without counting the rare ones."""
-    return associations.heavy_pairs(_named_lines(spark, data_dir))
+    return associations.heavy_pairs(*_lines_and_items(spark, data_dir))
 
 
 def frequent_combos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +162,8 @@ def _lines_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def _named_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.name_line_items(*_lines_and_items(spark, data_dir))
+
+
+def _named_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines, items = _lines_and_items(spark, data_dir)
+    return contents.name_line_items(lines, items), items

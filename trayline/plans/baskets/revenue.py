@@ -33,27 +33,31 @@ def pair_revenue(named: DataFrame) -> DataFrame:
     return assign_surrogate_key(_earning_pairs(named), order, "report_rank").drop("first_basket")
 
 
-def same_cost_center_pairs(lines: DataFrame, items: DataFrame) -> DataFrame:
+def homed_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """The named lines, each with the ``cost_center`` that its name belongs to."""
+    homed = items.select("item_id", "item_name").join(item_cost_center(items), "item_name")
+    return name_line_items(lines, materialize(homed), "cost_center")
+
+
+def same_cost_center_pairs(homed: DataFrame) -> DataFrame:
     """The pairs that earned money and whose two names belong to one cost center.
 
     Baskets are split by center first, so pairs across centers are never formed.
     """
-    homes = item_cost_center(items)
-    homed = materialize(items.select("item_id", "item_name").join(homes, "item_name"))
-    return _earning_pairs(name_line_items(lines, homed, "cost_center"), by=["cost_center"])
+    return _earning_pairs(homed, by=["cost_center"])
 
 
-def pair_revenue_by_cost_center(lines: DataFrame, items: DataFrame) -> DataFrame:
+def pair_revenue_by_cost_center(homed: DataFrame) -> DataFrame:
     """The pairs within each cost center, highest revenue first."""
-    pairs = same_cost_center_pairs(lines, items)
+    pairs = same_cost_center_pairs(homed)
     order = [F.desc("total_revenue"), "first_basket", "item_a", "item_b"]
     ranked = assign_surrogate_key(pairs, order, "report_rank").drop("first_basket")
     return ranked.withColumnsRenamed({"item_a": "item1", "item_b": "item2"})
 
 
-def item_revenue_in_multi(lines: DataFrame, items: DataFrame) -> DataFrame:
+def item_revenue_in_multi(named: DataFrame, items: DataFrame) -> DataFrame:
     """The names that earned money in baskets of several lines, highest revenue first."""
-    counted = item_frequency_in_multi(name_line_items(lines, items))
+    counted = item_frequency_in_multi(named)
     earning = filter_positive(counted, "total_revenue").join(item_cost_center(items), "item_name")
     order = [F.desc("total_revenue"), "first_transaction_id", "item_name"]
     return assign_surrogate_key(earning, order, "report_rank").select(
@@ -61,15 +65,15 @@ def item_revenue_in_multi(lines: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def export_cost_center_pairs(commit: Commit, lines: DataFrame, items: DataFrame) -> DataFrame:
+def export_cost_center_pairs(commit: Commit, homed: DataFrame) -> DataFrame:
     """Replace the CSV export of pairs per cost center, and return it as read back."""
-    report = pair_revenue_by_cost_center(lines, items)
+    report = pair_revenue_by_cost_center(homed)
     return commit.export(PAIR_EXPORT, sorted_report(report, ["report_rank"]))
 
 
-def export_item_revenue(commit: Commit, lines: DataFrame, items: DataFrame) -> DataFrame:
+def export_item_revenue(commit: Commit, named: DataFrame, items: DataFrame) -> DataFrame:
     """Replace the CSV export of item revenue, and return it as read back."""
-    report = item_revenue_in_multi(lines, items)
+    report = item_revenue_in_multi(named, items)
     return commit.export(ITEM_EXPORT, sorted_report(report, ["report_rank"]))
 
 
