@@ -14,6 +14,7 @@ from trayline.plans.baskets import queries as baskets
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.cleaning import deliveries
 from trayline.plans.cleaning import queries as cleaning
+from trayline.plans.nutrition.queries import healthy_price_gap
 from trayline.plans.star import queries as star
 from trayline.plans.star.load import LoadSettings, load_star
 from trayline.sources.inputs import Inputs
@@ -111,6 +112,11 @@ def test_combo_profit(spark, loaded):
     )
 
 
+def test_nutrition_reports_run_on_a_loaded_star(spark, loaded):
+    drinks = healthy_price_gap(spark, loaded.root).where("category = 'Beverage'")
+    assert_rows(drinks.select("cost_center", "unhealthy_price"), [("Site A", 2.0), ("Site B", 2.5)])
+
+
 def test_combo_assumptions_are_parameters(spark, loaded):
     assumptions = {"pair_count": 1, "discount_factor": 0.5, "conversion_rate": 0.2}
     assert_rows(baskets.combo_lift_total(spark, loaded.root, **assumptions), [(0.51,)])

@@ -76,11 +76,11 @@ class HostedModelGrader:
         return self._ask(prompt)
 
     def _ask(self, prompt: str) -> str:
-        headers = {"Content-Type": "application/json"}
-        if token := os.environ.get(self.token_variable):
-            headers["Authorization"] = f"Bearer {token.strip()}"
         body = {"model": self.model, "messages": [{"role": "user", "content": prompt}]}
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+        request = urllib.request.Request(self.url, json.dumps(body).encode())
+        request.add_header("Content-Type", "application/json")
+        if token := os.environ.get(self.token_variable):
+            request.add_unredirected_header("Authorization", f"Bearer {token.strip()}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 

@@ -52,14 +52,17 @@ def logged_item_grades(replies: DataFrame) -> DataFrame:
     )
 
 
-def attach_grades(items: DataFrame, replies: DataFrame | None) -> DataFrame:
+def deciding_replies(replies: DataFrame) -> DataFrame:
+    """The log cut down to the one call that decides each item's grade: its latest valid one."""
+    call = F.struct("requested_at", "request_id", "reply", "failure")
+    valid = replies.where(reply_letter(F.col("reply")).isNotNull())
+    return valid.groupBy(*GRADE_KEY).agg(F.max(call).alias("call")).select(*GRADE_KEY, "call.*")
+
+
+def attach_grades(items: DataFrame, replies: DataFrame) -> DataFrame:
     """Add each item's ``nutri_score``, and ``is_fallback`` where the log has no valid grade."""
-    if replies is None:
-        return items.withColumns({"nutri_score": F.lit(FALLBACK_GRADE), "is_fallback": F.lit(True)})
-    valid = replies.withColumn("letter", reply_letter(F.col("reply"))).where("letter IS NOT NULL")
-    latest = valid.groupBy(*GRADE_KEY).agg(
-        F.max_by("letter", F.struct("requested_at", "request_id")).alias("letter")
-    )
+    letter = reply_letter(F.col("reply")).alias("letter")
+    latest = deciding_replies(replies).select(*GRADE_KEY, letter)
     return items.join(latest, list(GRADE_KEY), "left").select(
         *items.columns,
         F.coalesce("letter", F.lit(FALLBACK_GRADE)).alias("nutri_score"),

@@ -80,7 +80,7 @@ def costed_items(lines: DataFrame, categories: DataFrame) -> DataFrame:
     return fill_defaults(costed, dict.fromkeys(from_sheet, 0))
 
 
-def dim_items(costed: DataFrame, replies: DataFrame | None) -> DataFrame:
+def dim_items(costed: DataFrame, replies: DataFrame) -> DataFrame:
     """The item dimension: costed items with their grade from a log of the grader's replies."""
     return conform_schema(attach_grades(costed, replies), schemas.DIM_ITEMS)
 

@@ -23,6 +23,7 @@ from trayline.sources.store import TableStore
 _STAND_INS = {
     "pos_lines": "raw_lines",
     "menu_categories": "dim_categories",
+    "grade_replies": "deciding_replies",
     "booked_items": "dim_items",
     "booked_checks": "fact_transactions",
     "booked_lines": "fact_line_items",
@@ -69,7 +70,8 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """Where to read the named input from."""
-        return self.folder if self._is_store else f"{self.folder}/{name}.parquet"
+        is_stored = _stored_name(self._store, name) in self._store
+        return self.folder if is_stored else f"{self.folder}/{name}.parquet"
 
     @cached_property
     def pos_lines(self) -> DataFrame:
@@ -102,8 +104,8 @@ class Inputs:
         return self._read("booked_lines")
 
     @cached_property
-    def _is_store(self) -> bool:
-        return TableStore(self.spark, self.folder).version > 0
+    def _store(self) -> TableStore:
+        return TableStore(self.spark, self.folder)
 
     def _read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.path(name), name)
