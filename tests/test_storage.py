@@ -13,7 +13,7 @@ from tests.support.stops import stop_before_commit
 from tests.support.tables import assert_rows
 from trayline.plans.star.publish import PublishError, publish_tables
 from trayline.session import side_by_side
-from trayline.sources.csv import export_csv, read_csv
+from trayline.sources.csv import export_csv, read_csv, read_csv_sheet
 from trayline.sources.database import Database, embedded_database
 from trayline.sources.inputs import read_checked
 from trayline.sources.schemas import SchemaError
@@ -104,6 +104,15 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), df.schema), rows)
 
 
+def test_a_hand_kept_csv_is_matched_by_its_headers(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_bytes(b'Margin Group,Note, Category-ID\r\n"Food, hot",x,7\r\n,,8\r\n')
+    schema = StructType.fromDDL("category_id bigint, margin_group string")
+    assert_rows(read_csv_sheet(spark, str(path), schema), [(7, "Food, hot"), (8, None)])
+    with pytest.raises(SchemaError, match="cat_level1 missing"):
+        read_csv_sheet(spark, str(path), schema.add("cat_level1", "string"))
+
+
 def test_publishing_twice_keeps_every_value_once(spark):
     moments = [datetime(2024, 3, 10, 2, 30, 0, 123456), None]
     rows = [

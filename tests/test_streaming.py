@@ -71,6 +71,14 @@ def test_scattered_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, na
     assert_as_defined(store.read_table(table), odd_dir, name)
 
 
+def test_a_stopped_backfill_carries_on(spark, odd_dir, store):
+    with stop_before_commit(2):
+        queries.stream_hourly_revenue(spark, odd_dir, store.root)
+    resumed = queries.stream_hourly_revenue(spark, odd_dir, store.root)
+    assert_as_defined(resumed, odd_dir, "stream_hourly_revenue")
+    assert TableStore(spark, store.root).version == 3
+
+
 def test_a_late_row_joins_two_visits(spark, tmp_path):
     def arrive(*moments):
         check = {"check_id": 1, "cost_center": "North"}

@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     source = loading.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="landed sales lines: a Parquet table or a store")
     source.add_argument("--exports", help="a folder of .xlsx exports")
-    loading.add_argument("--categories", required=True, help="the category sheet, Parquet or .xlsx")
+    loading.add_argument("--categories", required=True, help="the sheet: Parquet, .xlsx or .csv")
     loading.add_argument("--grade-log", help="earlier grading calls: a Parquet table or a store")
     loading.add_argument("--grader", help='"hosted", "keyword" or "module:function"')
 

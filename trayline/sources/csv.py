@@ -7,6 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trayline.operators.frames import conform_schema, normalize_headers
+from trayline.sources.schemas import SchemaError
+
 # RFC 4180 quoting: quotes are doubled, backslashes are plain text and padding is kept.
 _DIALECT = {
     "header": True,
@@ -23,6 +26,14 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
+def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A hand-kept table saved as CSV, whose headers may be in any order and spelling."""
+    cells = normalize_headers(spark.read.csv(path, header=True, escape='"', multiLine=True))
+    if missing := [name for name in schema.names if name not in cells.columns]:
+        raise SchemaError(f"{path}: {', '.join(missing)} missing")
+    return conform_schema(cells, schema)
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export back, failing on a header or a value that does not fit ``schema``."""
     # Spark reads quoted empty text as null unless some other text stands for null.

@@ -94,10 +94,15 @@ class TableStore:
             commit.replace_all(tables)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many commits have added to as one folder, to keep reads cheap."""
-        rows = self.read_table(name)
-        with self.commit() as commit:
-            commit.replace(name, rows, self.tables[name]["key"])
+        """Rewrite a table that many commits have added to as one folder, to keep reads cheap.
+
+        Rows stay in the order they were added, so that lookups can still skip the old ones.
+        """
+        if len(self.locations(name)) > 1:
+            origin = F.struct("_metadata.file_path", "_metadata.row_index")
+            rows = self._current(name, self._scan(name).withColumn("_origin", origin))
+            with self.commit() as commit:
+                commit.replace(name, rows.sort("_origin").drop("_origin"), self.tables[name]["key"])
 
     def _scan(self, name: str) -> DataFrame:
         folders = self.locations(name)

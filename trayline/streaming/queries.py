@@ -1,65 +1,67 @@
-"""Run each streaming job over the history in a data folder, and return the table it arrives at."""
+"""Run each streaming job over the history in a data folder, and return the table it arrives at.
 
-from __future__ import annotations
+Given the same ``output`` again, a run that was stopped carries on where it left off.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from trayline.sources.inputs import Inputs
-from trayline.sources.scratch import scratch_folder
-from trayline.sources.store import TableStore
 from trayline.sources.workbooks import read_export_folder
 from trayline.streaming import exports, lines, pairs, profit, visits
-from trayline.streaming.runner import replay
+from trayline.streaming.backfill import Backfill
 
+_ARRIVAL_ORDER = ("exported_at", "src_row")
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw table that results from loading each export once as it arrives."""
-    files = read_export_folder(spark, Inputs(spark, data_dir).path("pos_workbooks"))
-    return _caught_up(exports.keep_raw_lines, exports.RAW_LINES, replay(files, ["file_name"]))
+    backfill = Backfill(spark, output)
+    folder = read_export_folder(spark, Inputs(spark, data_dir).path("pos_workbooks"))
+    files = backfill.replay("pos_workbooks", folder, ["file_name"])
+    return backfill.run(exports.keep_raw_lines, files).read_table(exports.RAW_LINES)
 
 
-def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales lines deduplicated on arrival, each corrected by any higher copy that follows."""
-    raw = _arriving_raw_lines(spark, data_dir)
-    return _caught_up(lines.keep_deduplicated_lines, lines.CURRENT_LINES, raw)
+    backfill = Backfill(spark, output)
+    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    return backfill.run(lines.keep_deduplicated_lines, raw).read_table(lines.CURRENT_LINES)
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Live sales per site and hour, in which a repeated line counts once."""
-    raw = _arriving_raw_lines(spark, data_dir)
-    return _caught_up(lines.keep_hourly_revenue, lines.HOURLY_REVENUE, raw)
+    backfill = Backfill(spark, output)
+    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    return backfill.run(lines.keep_hourly_revenue, raw).read_table(lines.HOURLY_REVENUE)
 
 
-def stream_check_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_check_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The visits that arriving lines make up: a pause of over half an hour starts a new one."""
-    return _caught_up(visits.keep_visits, visits.VISITS, _arriving_raw_lines(spark, data_dir))
+    backfill = Backfill(spark, output)
+    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    return backfill.run(visits.keep_visits, raw).read_table(visits.VISITS)
 
 
-def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live counts of the baskets that each pair of items shares."""
-    inputs = Inputs(spark, data_dir)
-    booked = replay(inputs.booked_lines, ["line_item_id"])
-    return _caught_up(pairs.keep_pair_counts, pairs.PAIR_COUNTS, booked, inputs.booked_items)
+    inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
+    booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
+    store = backfill.run(pairs.keep_pair_counts, booked, inputs.booked_items)
+    return store.read_table(pairs.PAIR_COUNTS)
 
 
-def stream_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_profit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live revenue and estimated profit per site and day, from separate line and check streams."""
-    inputs = Inputs(spark, data_dir)
-    booked = replay(inputs.booked_lines, ["line_item_id"])
-    checks = replay(inputs.booked_checks, ["sold_at", "transaction_id"])
-    job, table = profit.keep_daily_profit, profit.DAILY_PROFIT
-    return _caught_up(job, table, booked, checks, inputs.booked_items)
-
-
-def _arriving_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Inputs(spark, data_dir).pos_lines, ["exported_at", "src_row"])
-
-
-def _caught_up(job: Callable[..., StreamingQuery], table: str, *inputs: DataFrame) -> DataFrame:
-    spark = inputs[0].sparkSession
-    output = scratch_folder(spark, "output")
-    job(*inputs, output).awaitTermination()
-    return TableStore(spark, output).read_table(table)
+    inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
+    booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
+    checks = backfill.replay("booked_checks", inputs.booked_checks, ["transaction_id"])
+    store = backfill.run(profit.keep_daily_profit, booked, checks, inputs.booked_items)
+    return store.read_table(profit.DAILY_PROFIT)
