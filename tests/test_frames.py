@@ -10,7 +10,7 @@ from tests.support.tables import assert_rows
 from trayline.operators import frames
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.operators.ranking import modal_value, top_k
-from trayline.operators.skew import split_crowded
+from trayline.operators.skew import join_dimension, split_crowded
 
 
 @pytest.mark.parametrize(
@@ -92,3 +92,14 @@ def test_crowded_keys_are_split_off_whole(spark, monkeypatch, broadcast_limit):
     assert_rows(usual, [(2,)] * 3)
     assert_rows(crowded, [(1,)] * 4)
     assert split_crowded(df, ["key"], limit=4) == (df, None)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_dimension_joins_like_a_small_one(spark, monkeypatch, how):
+    keys = [1] * 9 + [None] * 5 + [8] * 4 + [2, 2, 3, 9]
+    fact = spark.createDataFrame(list(enumerate(keys)), "line int, key int")
+    dimension = spark.createDataFrame([(key, str(key)) for key in range(5)], "key int, name string")
+    expected = list(map(tuple, join_dimension(fact, dimension, ["key"], how).collect()))
+    monkeypatch.setattr("trayline.operators.skew.SMALL_DIMENSION_ROWS", 2)
+    monkeypatch.setattr("trayline.operators.skew.MAX_BROADCAST_KEYS", 3)
+    assert_rows(join_dimension(fact, dimension, ["key"], how), expected)

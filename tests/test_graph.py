@@ -97,10 +97,11 @@ def is_one_edit(a, b):
     return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
+@pytest.mark.parametrize("stem", ["", "ab" * 127])
 @few_examples
-@given(st.sets(st.text("ab", max_size=5), min_size=15), st.sampled_from(["", "ab" * 400]))
-def test_all_texts_one_edit_apart_are_found(spark, endings, stem):
-    texts = sorted({stem + ending for ending in endings} | {ending + stem for ending in endings})
+@given(st.sets(st.text("ab", max_size=5), min_size=15))
+def test_all_texts_one_edit_apart_are_found(spark, stem, parts):
+    texts = sorted({text for p in parts for text in (stem + p, p + stem, stem + p + stem * 2)})
     found = one_edit_apart(spark.createDataFrame([(t,) for t in texts], "t string"), "t").collect()
     expected = [pair for pair in combinations(texts, 2) if is_one_edit(*pair)]
     assert sorted(tuple(sorted(row)) for row in found) == expected

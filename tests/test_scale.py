@@ -8,10 +8,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_as_defined, assert_rows
 from trayline.operators.baskets import Baskets
 from trayline.operators.pairs import most_frequent_pairs
-from trayline.plans.baskets.queries import top_pairs
+from trayline.plans.baskets.queries import raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import lines
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
@@ -90,6 +90,12 @@ def test_top_pairs_do_not_expand_a_basket_of_rare_items(spark):
     assert_rows(most_frequent_pairs(baskets, 1), [(1, 7, 8, 3, 0)])
 
 
+def test_the_whole_job_with_a_dimension_too_large_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("trayline.operators.skew.SMALL_DIMENSION_ROWS", 50)
+    monkeypatch.setattr("trayline.operators.skew.MAX_BROADCAST_KEYS", 20)
+    assert_as_defined(raw_to_combo_scenarios(spark, odd_dir), odd_dir, "raw_to_combo_scenarios")
+
+
 def test_grading_survives_the_death_of_a_worker(spark, store):
     def dies_at_first(name, category, sub_category):
         if name == "b" and TaskContext.get().attemptNumber() == 0:

@@ -7,11 +7,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.session import task_slots
 from trayline.sources.scratch import materialize
 
 # A node's score takes about fifty bytes to broadcast.
 MAX_BROADCAST_NODES = 1_000_000
 
+_ARCS_PER_TASK = 5_000_000
 _USUAL_MOMENTUM = 0.1
 # PageRank writes its scores down, and tests them, after this many steps.
 _STEPS_PER_CHECK = 7
@@ -49,10 +51,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    node_count = max(nodes.count(), 1)
+    node_count, arc_count = (n or 1 for n in nodes.agg(F.count("*"), F.sum("partners")).first())
     few_nodes = node_count <= MAX_BROADCAST_NODES
     # The arcs stay where they are. If the scores can be broadcast, a step shuffles nothing at all.
-    shares = _arc_shares(arcs, nodes).repartition("target" if few_nodes else "id").persist()
+    tasks = max(task_slots(edges.sparkSession), arc_count // _ARCS_PER_TASK)
+    shares = _arc_shares(arcs, nodes).repartition(tasks, "target" if few_nodes else "id").persist()
 
     def own(column: str) -> Column:
         return F.max(F.when(F.col("id") == F.col("target"), F.col(column)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.skew import spread
 
+# A long text is hashed around one piece of this length at a time, not around each character.
+_PIECE = 256
+
 
 def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
-    """Every two texts one insertion, deletion or replacement apart, as ``left`` and ``right``.
+    """Every two ASCII texts one insertion, deletion or replacement apart: ``left``, ``right``.
 
     Each text is listed under its patterns: itself with a hole at one character or in one gap. Two
     texts share a pattern exactly when they are one edit apart, and a pattern is shared by at most
@@ -18,27 +21,46 @@ def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
 
     ``texts`` must be a written table that holds each text once.
     """
-    text = F.col(column)
-    # Even holes lie between characters; odd holes swallow one.
-    before_hole = F.floor(F.col("_hole") / 2).cast("int")
-    after_hole = before_hole + F.col("_hole") % 2 + 1
-    pattern = F.xxhash64(before_hole, F.left(text, before_hole), F.substr(text, after_hole))
-    identified = texts.select(column, F.xxhash64(text).alias("_id"))
-    patterns = (
-        spread(identified, "_id")
-        .withColumn("_hole", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select(pattern.alias("_pattern"), "_id")
-    )
+    identified = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id"))
+    patterns = _patterns(spread(identified, "id"))
+    # The planner takes the patterns to be as small as the texts, and must not broadcast them.
     candidates = (
-        patterns.toDF("_pattern", "_left_id")
-        .join(patterns.toDF("_pattern", "_right_id").hint("merge"), "_pattern")
-        .where("_left_id < _right_id")
-        .select("_left_id", "_right_id")
-        .distinct()
+        patterns.toDF("pattern", "hole", "left_id")
+        .join(patterns.toDF("pattern", "hole", "right_id").hint("merge"), ["pattern", "hole"])
+        .where("left_id < right_id")
+        .groupBy("left_id", "right_id")
+        .agg(F.min("hole").alias("hole"))
     )
+    # Spark's own edit distance takes quadratic time, which knowing the hole avoids.
+    after_hole = F.greatest(F.length("left"), F.length("right")) - F.col("hole") - 1
     return (
-        candidates.join(identified.toDF("left", "_left_id"), "_left_id")
-        .join(identified.toDF("right", "_right_id"), "_right_id")
-        .where(F.levenshtein("left", "right", 1) == 1)
+        candidates.join(identified.toDF("left", "left_id"), "left_id")
+        .join(identified.toDF("right", "right_id"), "right_id")
+        .where(F.abs(F.length("left") - F.length("right")) <= 1)
+        .where(F.left("left", "hole") == F.left("right", "hole"))
+        .where(F.right("left", after_hole) == F.right("right", after_hole))
         .select("left", "right")
     )
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Each pattern's hash, the place of its hole, and its text's id. A hole is 0 or 1 wide."""
+    text, width, start = F.col("text").cast("binary"), F.col("width"), F.col("start")
+    last_place = F.length(text) - width
+    piece = F.struct(
+        F.substr(text, start + 1, width + _PIECE).alias("inside"),
+        _hash_around(text, start, width + _PIECE).alias("outside"),
+    )
+    places = F.array_repeat(piece, F.least(last_place - start + 1, F.lit(_PIECE)))
+    holes = (
+        texts.withColumn("width", F.explode(F.lit([0, 1])))
+        .where(last_place >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PIECE))))
+        .select("id", "width", "start", F.posexplode(places).alias("place", "piece"))
+    )
+    within_piece = _hash_around(F.col("piece.inside"), F.col("place"), width)
+    return holes.select(F.xxhash64("piece.outside", within_piece), start + F.col("place"), "id")
+
+
+def _hash_around(text: Column, place: Column, width: Column) -> Column:
+    return F.xxhash64(place, F.substr(text, F.lit(1), place), F.substr(text, place + width + 1))

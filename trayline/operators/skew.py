@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from trayline.session import task_slots
 from trayline.sources.scratch import local_table, materialize
 
-# More crowded keys than this are written to a table and joined like any other.
+# No more keys than this are ever collected or broadcast here.
 MAX_BROADCAST_KEYS = 10_000
+SMALL_DIMENSION_ROWS = 100_000
 
 
 def split_crowded(
@@ -35,6 +36,24 @@ def split_crowded(
     return df.join(crowded, key, "left_anti"), df.join(crowded, key, "left_semi")
 
 
+def join_dimension(
+    fact: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a written table that has one row per ``key``.
+
+    A small dimension is left to the planner. A large one is mostly a long tail, while a few of its
+    keys fill the fact. The rows of the commonest keys are therefore broadcast, and only the rest of
+    the fact, in which no key is hot, is shuffled.
+    """
+    key = list(key)
+    if dimension.count() <= SMALL_DIMENSION_ROWS:
+        return fact.join(dimension, key, how)
+    commonest = fact.groupBy(*key).count().orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS)
+    popular = F.broadcast(materialize(dimension.join(commonest, key, "left_semi")))
+    rest = fact.join(popular, key, "left_anti")
+    return fact.join(popular, key).unionByName(rest.join(dimension, key, how))
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Give every task slot a share of a scan that has fewer splits than the cluster has slots.
 

@@ -11,7 +11,8 @@ from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.frames import filter_positive, sorted_report
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.operators.pairs import pair_frequency
-from trayline.plans.baskets.contents import baskets_of, item_frequency_in_multi, name_line_items
+from trayline.operators.skew import join_dimension
+from trayline.plans.baskets.contents import baskets_of, item_frequency_in_multi
 from trayline.sources.scratch import materialize
 from trayline.sources.store import Commit
 
@@ -36,7 +37,8 @@ def pair_revenue(named: DataFrame) -> DataFrame:
 def homed_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
     """The named lines, each with the ``cost_center`` that its name belongs to."""
     homed = items.select("item_id", "item_name").join(item_cost_center(items), "item_name")
-    return name_line_items(lines, materialize(homed), "cost_center")
+    sales = lines.select("transaction_id", "item_id", "gross_revenue")
+    return join_dimension(sales, materialize(homed), ["item_id"])
 
 
 def same_cost_center_pairs(homed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keep a stored table of deduplicated lines current, one delivery at a time.
 
 Each stored line remembers its first source row and how often each spelling was seen. That is all a
-later copy needs to be merged exactly, so earlier deliveries are never read again and only the lines
-that a delivery touches are written.
+later copy needs to be merged exactly, so earlier deliveries are never read again and only the
+checks that a delivery touches are written.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     spans = delivery.withColumns({column: F.col("exported_at") for column in _export_span()})
     tallies = tally_sales(spans, **_export_span())
     if LINES_TABLE in store:
-        touched = store.lookup(LINES_TABLE, tallies.select("sale_date", "check_id", "item_name"))
+        touched = store.lookup(LINES_TABLE, delivery.select("sale_date", "check_id"))
         earlier = touched.drop("category", "day_part", "copies").select("*", F.inline("votes"))
         tallies = tallies.unionByName(earlier.select(*tallies.columns))
     merged = merge_copies(tallies.repartition(*SALE_KEY), **_export_span())
