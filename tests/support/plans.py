@@ -1,6 +1,7 @@
 """Look at the physical plans that a job runs."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from threading import Lock
 
@@ -8,6 +9,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 # Joins that compare every row with every other, and Python called once per row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# A window whose definition starts with its order or its frame has no partitions.
+_WHOLE_TABLE_WINDOW = re.compile(r"windowspecdefinition\((?:specified|\S+ (?:ASC|DESC))")
 
 _printing = Lock()
 
@@ -37,3 +40,4 @@ def record_plans(monkeypatch):
 def assert_scalable(plans):
     assert plans
     assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
+    assert not [window for plan in plans for window in _WHOLE_TABLE_WINDOW.findall(plan)]

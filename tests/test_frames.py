@@ -74,8 +74,8 @@ def test_numbers_do_not_depend_on_partitioning(spark, settings, partitions):
 
 def test_top_k_overall_and_per_group(spark):
     df = spark.createDataFrame([("x", 1), ("x", 3), ("x", 2), (None, 9)], "site string, n int")
-    assert_rows(top_k(df, [F.desc("n")], 2, "rank"), [(1, None, 9), (2, "x", 3)])
-    per_site = top_k(df, [F.desc("n")], 2, "rank", by=["site"])
+    assert_rows(top_k(df, "n", ["site"], 2, "rank"), [(1, None, 9), (2, "x", 3)])
+    per_site = top_k(df, "n", ["site"], 2, "rank", by=["site"])
     assert_rows(per_site, [("x", 1, 3), ("x", 2, 2), (None, 1, 9)])
 
 

@@ -222,6 +222,30 @@ def test_a_known_elasticity_is_recovered(spark, tmp_path):
     assert_rows(queries.price_elasticity(spark, str(tmp_path)), [("Food", "Entree", 1, 3, -2.0)])
 
 
+@pytest.mark.parametrize("elasticity", [-0.5, -2.3, -4.0])
+def test_the_price_plan_against_trying_every_price(spark, tmp_path, elasticity):
+    menu = {1: ("Fries", "E", 60), 2: ("Salad", "A", 20), 3: ("Soup", "?", 5)}
+    terms = ("Grill", "Food", "Side", Decimal(10), "North", Decimal("0.4"))
+    moment = datetime(2023, 1, 1)
+    write_table(tmp_path, "booked_checks", [(1, 1, moment, "North", False, None)])
+    write_table(tmp_path, "booked_items", [(i, name, *terms) for i, (name, _, _) in menu.items()])
+    lines = [(i, 1, i, Decimal(10 * units)) for i, (_, _, units) in menu.items()]
+    write_table(tmp_path, "booked_lines", [*lines, (9, 1, 0, Decimal(-3))])
+    replies = [(i, moment, name, "Food", "Side", said, None) for i, (name, said, _) in menu.items()]
+    write_table(tmp_path, "grade_replies", replies)
+
+    def change_in_profit(units, cents):
+        return units * ((cents / 1000) ** elasticity * (cents - 600) - 400)
+
+    raised = max(range(1000, 1101), key=lambda cents: change_in_profit(60, cents))
+    budget = 0.8 * change_in_profit(60, raised)
+    cut = min(cents for cents in range(850, 1001, 10) if -change_in_profit(20, cents) <= budget)
+
+    plan = wellness_price_plan(spark, str(tmp_path), elasticity_range=(elasticity, elasticity))
+    cents = {row.item_name: int(row.recommended_price * 100) for row in plan.collect()}
+    assert cents == {"Fries": pytest.approx(raised, abs=1), "Salad": cut, "Soup": 1000}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_the_price_plan_favours_healthy_items_and_pays_for_itself(spark, request, folder):
     plan = wellness_price_plan(spark, request.getfixturevalue(folder)).toPandas()

@@ -31,8 +31,7 @@ def most_frequent_pairs(baskets: Baskets, k: int, by: Sequence[str] = ()) -> Dat
     """
 
     def ranked(counts: DataFrame) -> DataFrame:
-        order = [F.desc("frequency"), "first_basket", "item_a", "item_b"]
-        return top_k(counts, order, k, "pair_rank", by)
+        return top_k(counts, "frequency", ["first_basket", "item_a", "item_b"], k, "pair_rank", by)
 
     if baskets.crowded is None:
         return ranked(pair_frequency(baskets, by))

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trayline.operators.frames import sort_order, sorted_report
+from trayline.operators.frames import sorted_report
 
 
 def top_k(
-    df: DataFrame, order: Sequence[Column | str], k: int, rank: str, by: Sequence[str] = ()
+    df: DataFrame, score: str, ties: Sequence[str], k: int, rank: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The first ``k`` rows of each ``by`` group, or of the table, numbered from 1 in ``rank``.
+    """The ``k`` rows with the highest ``score``, overall or per ``by`` group, numbered in ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a large group sends only ``k``
-    rows per task to the place where it is ranked.
+    Equal scores go by the ``ties`` columns, ascending. Spark applies the limit in every task before
+    the shuffle, so a large group sends only ``k`` rows per task to the place where it is ranked.
     """
-    contenders = df if by else sorted_report(df, order, k)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*sort_order(order)))
+    order = [-F.col(score), *map(F.col, ties)]
     others = [column for column in df.columns if column not in by]
-    return contenders.select(*by, position.alias(rank), *others).where(F.col(rank) <= k)
+    if by:
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.select(*by, position.alias(rank), *others).where(F.col(rank) <= k)
+    entry = F.struct(*order, F.struct(*others).alias("row"))
+    winners = sorted_report(df, order, k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    placed = winners.select(F.posexplode("entries").alias("place", "entry"))
+    return placed.select((F.col("place") + 1).alias(rank), "entry.row.*")
 
 
 def modal_value(df: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

@@ -25,6 +25,15 @@ from trayline.sources.scratch import materialize
 CONVERSION_RATES = {"Low": 0.3, "Base": 0.5, "High": 0.8}
 
 
+@dataclass(frozen=True)
+class Offer:
+    """The assumptions behind a plain combo offer. ``discount_factor`` scales profit, not price."""
+
+    pair_count: int = 10
+    discount_factor: float = 1.0
+    conversion_rate: float = 0.5
+
+
 @dataclass(frozen=True)
 class Scenarios:
     """The assumptions behind a discounted combo offer.
@@ -71,27 +80,17 @@ def relevant_solo_baskets(named: DataFrame, items: DataFrame, pair_count: int =
     return solo.join(wanted, "item_id").select("transaction_id", "item_name")
 
 
-def combo_lift(
-    named: DataFrame,
-    items: DataFrame,
-    pair_count: int = 10,
-    discount_factor: float = 1.0,
-    conversion_rate: float = 0.5,
-    by: Sequence[str] = (),
-) -> DataFrame:
+def combo_lift(named: DataFrame, items: DataFrame, offer: Offer = Offer()) -> DataFrame:
     """The extra profit from each of the most frequent pairs, and from all as ``overall_lift``.
 
     ``lift_a`` comes from the solo buyers of ``item_a`` and ``lift_b`` from those of ``item_b``. An
-    item's solo buyers count anew in each of its pairs. ``by`` names item columns whose groups are
-    analysed apart, as if the other items did not exist.
+    item's solo buyers count anew in each of its pairs.
     """
-    pairs = attach_pair_inputs(named, items, pair_count, pair_count, discount_factor, by)
-    lifts = _with_lift(pairs, F.lit(conversion_rate))
-    return lifts.select(
-        *by,
+    lift = _offer_lift(named, items, offer)
+    return lift.select(
         *("pair_rank", "item_a", "item_b", "frequency", "solo_a", "solo_b"),
         *("unit_profit_a", "unit_profit_b", "lift_a", "lift_b", "total_lift"),
-        F.sum("total_lift").over(Window.partitionBy(*by)).alias("overall_lift"),
+        combo_lift_total(lift).scalar().alias("overall_lift"),
     )
 
 
@@ -100,13 +99,15 @@ def combo_lift_total(lift: DataFrame) -> DataFrame:
     return lift.agg(total("total_lift", "double").alias("overall_lift"))
 
 
-def site_combo_lift(lines: DataFrame, items: DataFrame, **assumptions: float) -> DataFrame:
-    """``combo_lift`` for each cost center, from its own baskets, prices and margins."""
+def site_combo_lift(lines: DataFrame, items: DataFrame, offer: Offer = Offer()) -> DataFrame:
+    """``combo_lift`` for each cost center, as if the other centers' items did not exist."""
     by_site = items.withColumnRenamed("item_cost_center", "cost_center")
     named = name_line_items(lines, by_site, "cost_center")
-    lift = combo_lift(named, by_site, by=["cost_center"], **assumptions)
-    lift = lift.drop("unit_profit_a", "unit_profit_b", "lift_a", "lift_b")
-    return lift.withColumnRenamed("overall_lift", "site_lift")
+    return _offer_lift(named, by_site, offer, by=["cost_center"]).select(
+        *("cost_center", "pair_rank", "item_a", "item_b", "frequency"),
+        *("solo_a", "solo_b", "total_lift"),
+        F.sum("total_lift").over(Window.partitionBy("cost_center")).alias("site_lift"),
+    )
 
 
 def scenario_lift(
@@ -177,6 +178,14 @@ def _in_top_pairs(rows: DataFrame, named: DataFrame, pair_count: int) -> DataFra
     return rows.join(names, "item_name", "left_semi")
 
 
+def _offer_lift(
+    named: DataFrame, items: DataFrame, offer: Offer, by: Sequence[str] = ()
+) -> DataFrame:
+    count = offer.pair_count
+    pairs = attach_pair_inputs(named, items, count, count, offer.discount_factor, by)
+    return _with_lift(pairs, F.lit(offer.conversion_rate))
+
+
 def _with_lift(pairs: DataFrame, uptake: Column) -> DataFrame:
     lift_a = F.col("solo_a") * F.col("unit_profit_b") * uptake
     lift_b = F.col("solo_b") * F.col("unit_profit_a") * uptake

@@ -92,8 +92,8 @@ def item_frequency_in_multi(named: DataFrame) -> DataFrame:
 
 def top_items_in_multi(named: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` names in most baskets of several lines; the one seen first wins a tie."""
-    order = [F.desc("frequency"), "first_transaction_id", "item_name"]
-    ranked = top_k(item_frequency_in_multi(named), order, k, "item_rank")
+    ties = ["first_transaction_id", "item_name"]
+    ranked = top_k(item_frequency_in_multi(named), "frequency", ties, k, "item_rank")
     return ranked.select("item_rank", "item_name", "frequency")
 
 

@@ -63,16 +63,12 @@ def solo_counts(spark: SparkSession, data_dir: str, pair_count: int = 10) -> Dat
     return combos.solo_counts(*_named_and_items(spark, data_dir), pair_count)
 
 
-def combo_lift(
-    spark: SparkSession,
-    data_dir: str,
-    pair_count: int = 10,
-    discount_factor: float = 1.0,
-    conversion_rate: float = 0.5,
-) -> DataFrame:
-    """The profit to gain if solo buyers took the most common pairs as combos."""
-    named, items = _named_and_items(spark, data_dir)
-    return combos.combo_lift(named, items, pair_count, discount_factor, conversion_rate)
+def combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
+    """The profit to gain if solo buyers took the most common pairs as combos.
+
+    ``assumptions`` may set ``pair_count``, ``discount_factor`` and ``conversion_rate``.
+    """
+    return combos.combo_lift(*_named_and_items(spark, data_dir), combos.Offer(**assumptions))
 
 
 def combo_lift_total(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
@@ -82,11 +78,15 @@ def combo_lift_total(spark: SparkSession, data_dir: str, **assumptions: float) -
 
 def site_combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
     """The profit to gain from combos, worked out for each cost center on its own."""
-    return combos.site_combo_lift(*_lines_and_items(spark, data_dir), **assumptions)
+    return combos.site_combo_lift(*_lines_and_items(spark, data_dir), combos.Offer(**assumptions))
 
 
 def scenario_lift(spark: SparkSession, data_dir: str, **assumptions: object) -> DataFrame:
-    """The profit from fifty discounted combos under low, base and high uptake."""
+    """The profit from fifty discounted combos under low, base and high uptake.
+
+    ``assumptions`` may set ``pair_count``, ``solo_pair_count``, ``conversion_rates``,
+    ``discount_factor`` and ``volume_uplift``.
+    """
     return combos.scenario_lift(*_named_and_items(spark, data_dir), combos.Scenarios(**assumptions))
 
 

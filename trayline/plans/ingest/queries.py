@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trayline.plans.ingest import exports
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import open_store
-from trayline.sources.workbooks import read_export_folder
+from trayline.sources.workbooks import POS_SHEET, SheetLayout, read_export_folder
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,12 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.audit_exports(read_export_folder(spark, _export_folder(spark, data_dir)))
 
 
-def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: SheetLayout = POS_SHEET
+) -> DataFrame:
     """Store the rows of all usable exports as one typed table in source order, and return it."""
     store = open_store(spark, output)
-    exports.ingest_exports(store, _export_folder(spark, data_dir))
+    exports.ingest_exports(store, _export_folder(spark, data_dir), layout)
     return store.read_table(exports.RAW_LINES)
 
 

@@ -97,7 +97,8 @@ def _suggest(
     further down each cue's list than ``count`` is sure to find the best ones.
     """
     cue_at_site = ["cost_center", "kind", "cue"]
-    merit = F.struct(F.col("on_menu").isNotNull(), "score")
+    # Scores are below 1, so being on the site's menu outweighs any of them.
+    merit = F.col("on_menu").isNotNull().cast("int") + F.col("score")
     best_first = Window.partitionBy(*cue_at_site).orderBy(F.desc("merit"), "item")
     lists = (
         cues.select(*cue_at_site)
@@ -114,6 +115,6 @@ def _suggest(
         .agg(F.max("merit").alias("merit"))
         .join(visible, ["transaction_id", "item"], "left_anti")
     )
-    best = top_k(candidates, [F.desc("merit"), "item"], count, "rank", by=["transaction_id"])
+    best = top_k(candidates, "merit", ["item"], count, "rank", by=["transaction_id"])
     in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))
     return best.groupBy("transaction_id").agg(in_order["item"].alias("names"))

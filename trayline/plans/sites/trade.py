@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trayline.functions.aggregates import total
 from trayline.functions.money import AMOUNT_TOTAL, ratio
 from trayline.functions.times import iso_weekday, month_start
+from trayline.operators.numbering import assign_surrogate_key
 from trayline.plans.sites.checks import site_checks, trade_by, with_totals
 
 
@@ -26,16 +27,15 @@ def site_comparison(checks: DataFrame, lines: DataFrame) -> DataFrame:
             total("check_total").alias("revenue"),
         )
     )
-    richest_first = Window.orderBy(F.desc("revenue"))
-    all_sites = richest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sites.withColumns(
+    ranked = assign_surrogate_key(sites, [F.desc("revenue"), "cost_center"], "place")
+    return ranked.withColumns(
         {
             "check_average": ratio("revenue", "check_count"),
             "items_per_check": ratio("line_count", "check_count"),
-            "revenue_share": ratio("revenue", F.sum("revenue").over(all_sites)),
-            "revenue_rank": F.rank().over(richest_first),
+            "revenue_share": ratio("revenue", ranked.agg(F.sum("revenue")).scalar()),
+            "revenue_rank": F.min("place").over(Window.partitionBy("revenue")).cast("int"),
         }
-    )
+    ).drop("place")
 
 
 def site_monthly_growth(checks: DataFrame, lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def dim_categories(
 ) -> DataFrame:
     """The category dimension: the hand-kept sheet with the profit margin of each row."""
     categories = dimensions.dim_categories(Inputs(spark, data_dir).menu_categories, margins)
-    load.warn_of_repeated_keys(dimensions.repeated_category_keys(categories))
+    dimensions.warn_of_repeated_keys(dimensions.repeated_category_keys(categories))
     return categories
 
 
