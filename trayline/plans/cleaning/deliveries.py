@@ -19,7 +19,8 @@ from trayline.plans.cleaning.lines import (
     merge_copies,
     tally_sales,
 )
-from trayline.sources.store import TableStore
+from trayline.sources.scratch import scratch_scope
+from trayline.sources.store import TableStore, distinct_keys
 
 LINES_TABLE = "deduplicated_lines"
 
@@ -29,6 +30,7 @@ def applied_deliveries(store: TableStore) -> list[str]:
     return store.notes.get("deliveries", [])
 
 
+@scratch_scope()
 def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     """Merge a delivery of raw lines unless one of that name was; return whether it was new.
 
@@ -39,7 +41,7 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     spans = delivery.withColumns({column: F.col("exported_at") for column in _export_span()})
     tallies = tally_sales(spans, **_export_span())
     if LINES_TABLE in store:
-        touched = store.lookup(LINES_TABLE, delivery.select("sale_date", "check_id"))
+        touched = store.lookup(LINES_TABLE, distinct_keys(delivery, "sale_date", "check_id"))
         earlier = touched.drop("category", "day_part", "copies").select("*", F.inline("votes"))
         tallies = tallies.unionByName(earlier.select(*tallies.columns))
     merged = merge_copies(tallies.repartition(*SALE_KEY), **_export_span())

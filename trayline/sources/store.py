@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trayline.session import side_by_side
 from trayline.sources.csv import export_csv, read_csv
 from trayline.sources.files import SharedPath
-from trayline.sources.scratch import scratch_folder
+from trayline.sources.scratch import materialize, scratch_folder
 
 # An upserted row records the commit that wrote it, and whether it adds or withdraws its key.
 _VERSION, _LIVE = "_version", "_live"
@@ -32,6 +32,14 @@ def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     return TableStore(spark, root or scratch_folder(spark, "output"))
 
 
+def distinct_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys of ``rows`` as a written table, the form in which ``TableStore.lookup`` needs them.
+
+    Spark can then broadcast them if they are few, and otherwise split the stored rows of a hot one.
+    """
+    return materialize(rows.select(*key).distinct())
+
+
 class TableStore:
     """The tables under ``root`` as of the latest commit when the store was opened."""
 
@@ -51,7 +59,7 @@ class TableStore:
         return self._current(name, self._scan(name))
 
     def lookup(self, name: str, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that match a row of ``keys`` on all of its columns.
+        """The current rows that match a row of ``keys``, a written table, on all of its columns.
 
         Files outside the range of ``keys``, or ruled out by ``where``, are not read. Both apply
         before versions are compared: for an upserted table, ``keys`` may hold key columns only, and
@@ -62,7 +70,7 @@ class TableStore:
         for key, bounds in zip(keys.schema, keys.agg(*ranges).first()):
             low, high = (F.lit(bound).cast(key.dataType) for bound in bounds)
             rows = rows.where(F.col(key.name).between(low, high))
-        return self._current(name, rows.join(keys.distinct(), keys.columns, "left_semi"))
+        return self._current(name, rows.join(keys, keys.columns, "left_semi"))
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up a table, for tools that read the files directly."""

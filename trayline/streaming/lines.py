@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trayline.functions.aggregates import total
 from trayline.functions.times import hour_start
 from trayline.plans.cleaning.lines import LINE_KEY, identified_sales, sale_moment, with_category_key
-from trayline.sources.store import Commit
+from trayline.sources.scratch import materialize
+from trayline.sources.store import Commit, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
 
 CURRENT_LINES, LINE_AMOUNTS, HOURLY_REVENUE = "current_lines", "line_amounts", "hourly_revenue"
 
+_TIMED_LINE = ("hour_start", *LINE_KEY)
+
 
 def keep_deduplicated_lines(
     raw: DataFrame, output: str, interval: str | None = None
@@ -46,25 +49,36 @@ def keep_hourly_revenue(raw: DataFrame, output: str, interval: str | None = None
     """
     sales = with_category_key(identified_sales(raw))
     timed = sales.withColumn("hour_start", hour_start(sale_moment())).dropna(subset="hour_start")
-    line = ["hour_start", *LINE_KEY]
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(LINE_AMOUNTS, batch.select(*line, "gross_revenue"))
-        sightings = arrived.withColumn("is_earlier", F.lit(False))
+        arrived = commit.append(LINE_AMOUNTS, _largest_amounts(batch))
+        counted = arrived.limit(0)
         if LINE_AMOUNTS in commit.store:
-            earlier = commit.store.lookup(LINE_AMOUNTS, arrived.select("sale_date", "check_id"))
-            sightings = sightings.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-        counted = F.max(F.when(F.col("is_earlier"), F.col("gross_revenue")))
-        changes = sightings.groupBy(*line).agg(
-            (~F.bool_or("is_earlier")).cast("bigint").alias("line_count"),
-            (F.zeroifnull(F.max("gross_revenue")) - F.zeroifnull(counted)).alias("revenue"),
-        )
+            checks = distinct_keys(arrived, "sale_date", "check_id")
+            counted = materialize(_largest_amounts(commit.store.lookup(LINE_AMOUNTS, checks)))
         accumulate(
             commit,
             HOURLY_REVENUE,
-            changes.where("line_count != 0 OR revenue != 0"),
+            _gains(arrived, counted),
             key=["cost_center", "hour_start"],
             totals={"line_count": F.sum("line_count"), "revenue": total("revenue")},
         )
 
     return commit_each_batch(timed, output, write_batch, interval)
+
+
+def _largest_amounts(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*_TIMED_LINE).agg(F.max("gross_revenue").alias("gross_revenue"))
+
+
+def _gains(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """What each arrived line adds to its hour beyond what was ``counted`` for it before."""
+    before = counted.select(*_TIMED_LINE, F.struct("gross_revenue").alias("before"))
+    old_amount = F.col("before.gross_revenue")
+    new_amount = F.greatest("gross_revenue", old_amount)
+    return (
+        arrived.join(before, list(_TIMED_LINE), "left")
+        .withColumn("line_count", F.col("before").isNull().cast("int"))
+        .withColumn("revenue", F.zeroifnull(new_amount) - F.zeroifnull(old_amount))
+        .where("line_count != 0 OR revenue != 0")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trayline.plans.baskets.contents import baskets_of, name_line_items
-from trayline.sources.store import Commit
+from trayline.sources.store import Commit, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
 
 BASKET_ITEMS, PAIR_COUNTS = "basket_items", "pair_counts"
@@ -23,10 +23,10 @@ def keep_pair_counts(
     """
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(BASKET_ITEMS, batch)
+        arrived = commit.append(BASKET_ITEMS, batch.distinct())
         contents = arrived.withColumn("earlier", F.lit(0))
         if BASKET_ITEMS in commit.store:
-            known = commit.store.lookup(BASKET_ITEMS, arrived.select("transaction_id"))
+            known = commit.store.lookup(BASKET_ITEMS, distinct_keys(arrived, "transaction_id"))
             contents = contents.unionByName(known.withColumn("earlier", F.lit(1)))
         pairs = baskets_of(contents, "earlier").basket_pairs()
         new_pairs = pairs.where("a.earlier = 0 OR b.earlier = 0").select(

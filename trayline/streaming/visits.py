@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trayline.operators.skew import split_crowded
 from trayline.plans.cleaning.lines import CROWDED_CHECK_ROWS, sale_moment
 from trayline.sources.scratch import materialize
-from trayline.sources.store import Commit
+from trayline.sources.store import Commit, distinct_keys
 from trayline.streaming.runner import commit_each_batch
 
 TIMED_ROWS, VISITS = "timed_rows", "visits"
@@ -32,9 +32,10 @@ def keep_visits(
         store, rows, reopened = commit.store, commit.append(TIMED_ROWS, batch), None
         within_reach = F.col("ended_at") >= _earliest(rows, "sold_at") - _minutes(gap_minutes)
         if VISITS in store:
-            reopened = materialize(store.lookup(VISITS, rows.select(*_TAB), within_reach))
+            reopened = materialize(store.lookup(VISITS, distinct_keys(rows, *_TAB), within_reach))
             recent = F.col("sold_at") >= _earliest(reopened, "started_at")
-            rows = rows.unionByName(store.lookup(TIMED_ROWS, reopened.select(*_TAB), recent))
+            earlier = store.lookup(TIMED_ROWS, distinct_keys(reopened, *_TAB), recent)
+            rows = rows.unionByName(earlier)
         visits = assemble_visits(rows, gap_minutes).where(within_reach)
         commit.upsert(VISITS, visits, [*_TAB, "started_at"], withdrawn=reopened)
 
