@@ -88,8 +88,8 @@ def combo_lift(named: DataFrame, items: DataFrame, offer: Offer = Offer()) -> Da
     """
     lift = _offer_lift(named, items, offer)
     return lift.select(
-        *("pair_rank", "item_a", "item_b", "frequency", "solo_a", "solo_b"),
-        *("unit_profit_a", "unit_profit_b", "lift_a", "lift_b", "total_lift"),
+        "pair_rank", "item_a", "item_b", "frequency", "solo_a", "solo_b",
+        "unit_profit_a", "unit_profit_b", "lift_a", "lift_b", "total_lift",
         combo_lift_total(lift).scalar().alias("overall_lift"),
     )
 
@@ -104,8 +104,8 @@ def site_combo_lift(lines: DataFrame, items: DataFrame, offer: Offer = Offer())
     by_site = items.withColumnRenamed("item_cost_center", "cost_center")
     named = name_line_items(lines, by_site, "cost_center")
     return _offer_lift(named, by_site, offer, by=["cost_center"]).select(
-        *("cost_center", "pair_rank", "item_a", "item_b", "frequency"),
-        *("solo_a", "solo_b", "total_lift"),
+        "cost_center", "pair_rank", "item_a", "item_b", "frequency",
+        "solo_a", "solo_b", "total_lift",
         F.sum("total_lift").over(Window.partitionBy("cost_center")).alias("site_lift"),
     )
 
@@ -123,24 +123,21 @@ def scenario_lift(
     ]
     cases = pairs.select("*", F.inline(F.array(*rates)))
     return _with_lift(cases, F.col("conversion_rate") * scenarios.volume_uplift).select(
-        *("scenario", "pair_rank", "item_a", "item_b", "conversion_rate"),
-        *("solo_a", "solo_b", "total_lift"),
+        "scenario", "pair_rank", "item_a", "item_b", "conversion_rate",
+        "solo_a", "solo_b", "total_lift",
         F.sum("total_lift").over(Window.partitionBy("scenario")).alias("overall_lift"),
     )
 
 
 def scenario_lift_totals(lift: DataFrame, scenarios: Scenarios = Scenarios()) -> DataFrame:
     """One row per scenario with its overall lift, 0 if there are no pairs."""
-    sums = [
-        F.struct(
-            F.lit(name).alias("scenario"),
-            total(F.when(F.col("scenario") == name, F.col("total_lift")), "double").alias(
-                "overall_lift"
-            ),
-        )
-        for name in scenarios.conversion_rates
-    ]
-    return lift.agg(F.array(*sums).alias("sums")).select(F.inline("sums"))
+
+    def scenario_total(name: str) -> Column:
+        overall = total(F.when(F.col("scenario") == name, F.col("total_lift")), "double")
+        return F.struct(F.lit(name).alias("scenario"), overall.alias("overall_lift"))
+
+    totals = F.array(*map(scenario_total, scenarios.conversion_rates))
+    return lift.agg(totals.alias("totals")).select(F.inline("totals"))
 
 
 def attach_pair_inputs(

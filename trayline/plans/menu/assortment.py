@@ -82,6 +82,6 @@ def menu_expansion_gaps(lines: DataFrame, items: DataFrame, k: int = 10) -> Data
     )
     gaps = shortlists.join(offers, ["cost_center", "item_name"], "left_anti")
     return top_k(gaps, "cents_per_check", ["item_name"], k, "gap_rank", by=["cost_center"]).select(
-        *("cost_center", "gap_rank", "item_name", "selling_centers", "revenue_elsewhere"),
+        "cost_center", "gap_rank", "item_name", "selling_centers", "revenue_elsewhere",
         (F.col("cents_per_check") * F.col("traffic") / 100).alias("expected_revenue"),
     )

@@ -65,8 +65,8 @@ def wellness_price_plan(
             "recommended_price", F.when(is_healthy, cut).when(is_unhealthy, raised).otherwise(price)
         )
         .select(
-            *("cost_center", "item_id", "item_name", "category", "nutri_score", "elasticity"),
-            *("price", "recommended_price", "units"),
+            "cost_center", "item_id", "item_name", "category", "nutri_score", "elasticity",
+            "price", "recommended_price", "units",
             _units(recommended).alias("expected_units"),
             _profit(price).alias("profit"),
             _profit(recommended).alias("expected_profit"),
@@ -94,7 +94,7 @@ def _demand(
         .join(price_elasticity(lines, graded, checks), ["category", "sub_category"], "left")
         .select(
             F.col("item_cost_center").alias("cost_center"),
-            *("item_id", "item_name", "category", "nutri_score", "price"),
+            "item_id", "item_name", "category", "nutri_score", "price",
             ratio("sales", "price").alias("units"),
             (F.col("price") * (1 - margin)).alias("unit_cost"),
             _clamp(measured, F.lit(low), F.lit(high)).alias("elasticity"),

@@ -79,7 +79,7 @@ def healthier_swaps(lines: DataFrame, graded: DataFrame) -> DataFrame:
     swap = F.when(leader["item_name"] != F.col("item_name"), leader).otherwise(F.col("runner_up"))
     profit_change = swap["price"] * swap["margin"] - F.col("price") * F.col("margin")
     return swept.where(F.col("nutri_score").isin(*UNHEALTHY_GRADES)).select(
-        *("item_id", "item_name", "nutri_score", "price", "line_count"),
+        "item_id", "item_name", "nutri_score", "price", "line_count",
         swap["item_id"].alias("swap_item_id"),
         swap["item_name"].alias("swap_name"),
         swap["price"].alias("swap_price"),
