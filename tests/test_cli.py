@@ -33,6 +33,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         inspect.signature(query).bind("spark", "data_dir")
 
 
+def test_a_query_describes_itself(capsys):
+    main(["describe", "top_pairs"])
+    assert capsys.readouterr().out.endswith("wins a tie.\n\nParameters: k\n")
+
+
 def test_load_analyse_report_and_publish(spark, spreadsheets, tmp_path, capsys):
     exports, categories = spreadsheets
     star = f"{tmp_path}/star"
@@ -60,7 +65,10 @@ def test_watched_exports_feed_the_star_and_the_flat_model(spark, spreadsheets, t
     main(["load", star, "--lines", raw, "--categories", categories])
     main(["run", "flat_model_load", raw, "--set", f"output={flat}"])
     assert TableStore(spark, star).read_table("fact_line_items").count() == 13
-    assert TableStore(spark, flat).read_table("flat_line_items").count() == 15
+
+    database = embedded_database(spark, flat)
+    main(["publish", flat, database.url, "--tables", "flat_line_items"])
+    assert database.read_table(spark, "flat_line_items", "row_index").count() == 15
 
 
 @pytest.mark.parametrize(

@@ -36,7 +36,7 @@ def solved_page_rank(weights):
     system = np.eye(len(nodes)) - 0.85 * matrix / strength
     scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
     return {
-        node: (np.count_nonzero(matrix[i]), strength[i], pytest.approx(scores[i], rel=1e-8))
+        node: (np.count_nonzero(matrix[i]), strength[i], pytest.approx(scores[i], rel=1e-9))
         for node, i in place.items()
     }
 

@@ -129,15 +129,17 @@ def test_publishing_twice_keeps_every_value_once(spark):
     assert_rows(stored["nothing"], [])
 
 
-def test_a_table_that_arrives_incomplete_is_reported(spark, monkeypatch):
-    write = Database.write_table
+def test_a_table_with_doubled_rows_is_published_again(spark, monkeypatch):
+    write, faults = Database.write_table, iter([True, False, True, True])
 
-    def lose_a_row(database, name, rows):
-        write(database, name, rows.limit(2))
+    def sometimes_double(database, name, rows):
+        write(database, name, rows.union(rows) if next(faults) else rows)
 
-    monkeypatch.setattr(Database, "write_table", lose_a_row)
+    monkeypatch.setattr(Database, "write_table", sometimes_double)
+    tables, database = {"numbers": spark.range(3)}, embedded_database(spark, "doubled")
+    assert publish_tables(spark, tables, database)["numbers"].count() == 3
     with pytest.raises(PublishError, match="sent 3 rows"):
-        publish_tables(spark, {"numbers": spark.range(3)}, embedded_database(spark, "incomplete"))
+        publish_tables(spark, tables, database, attempts=2)
 
 
 def test_inputs_may_widen_but_not_lose_anything(spark, tmp_path):

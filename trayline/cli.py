@@ -7,7 +7,7 @@ import inspect
 import json
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,13 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Say what a query returns, and which parameters --set can give it."""
+    query = QUERIES[args.query]
+    parameters = list(inspect.signature(query).parameters)[2:]
+    print(f"{inspect.getdoc(query)}\n\nParameters: {', '.join(parameters) or 'none'}")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a query on a data folder or a stored star, and show or save its result."""
     result = QUERIES[args.query](_session(args.data), args.data, **dict(args.set))
@@ -76,14 +83,14 @@ def _analyse(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Copy a stored star to a relational database."""
+    """Copy stored tables, by default the four of the star, to a relational database."""
     store = TableStore(_session(), args.store)
     credentials = {
         name: os.environ[variable]
         for name, variable in _CREDENTIAL_VARIABLES.items()
         if variable in os.environ
     }
-    tables = {name: store.read_table(name) for name in load.STAR_CONTROLS}
+    tables = {name: store.read_table(name) for name in args.tables}
     publish_tables(store.spark, tables, Database(args.jdbc_url, credentials, args.connections))
 
 
@@ -111,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trayline", description="Point-of-sale analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command, *positionals: str, settings: str | None = None) -> argparse.ArgumentParser:
+    def add(
+        command: Callable[..., None], *positionals: str, settings: str | None = None
+    ) -> argparse.ArgumentParser:
         name = command.__name__.lstrip("_")
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
@@ -123,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(_list)
+    add(_describe).add_argument("query", choices=QUERIES, metavar="query")
     add(_tables, "store")
     add(_compact, "store", "table")
     add(_analyse, "store", settings="pair_count=100")
@@ -144,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--grader", help='"hosted", "keyword" or "module:function"')
 
     publishing = add(_publish, "store", "jdbc_url")
+    publishing.add_argument("--tables", nargs="+", default=list(load.STAR_CONTROLS))
     publishing.add_argument("--connections", type=int, default=8)
 
     watching = add(_watch, "store")

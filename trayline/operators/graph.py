@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Per ``node``: its ``partners``, its ``strength`` (summed ``weight``) and its ``score``.
 
     Stops once a plain step would change no score by more than the share ``tolerance``. Each step

@@ -12,7 +12,10 @@ from trayline.sources.store import open_store
 
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each check's item names, and whether it is a solo purchase or has several lines."""
+    """Each check's item names, and whether it is a solo purchase or has several lines.
+
+    One row per transaction that has a known item, with the names in line order and repeats kept.
+    """
     return contents.build_baskets(_named_lines(spark, data_dir))
 
 
@@ -38,17 +41,29 @@ def pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The pairs of items that are bought together most often."""
+    """The pairs of items that are bought together most often.
+
+    One ranked row per pair. A basket counts once however many of either item it holds, and the pair
+    seen first wins a tie.
+    """
     return contents.top_pairs(_named_lines(spark, data_dir), k)
 
 
 def top_items_in_multi(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The items that are most often bought with something else."""
+    """The items that are most often bought with something else.
+
+    One ranked row per name, by the number of baskets of several lines that hold it. These are the
+    natural halves of a combo.
+    """
     return contents.top_items_in_multi(_named_lines(spark, data_dir), k)
 
 
 def day_part_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The best combos for each site at each time of day."""
+    """The best combos for each site at each time of day.
+
+    Up to ``k`` ranked rows per selling site and day part, with the revenue of both items, so that a
+    breakfast offer is not chosen on lunch sales.
+    """
     checks = Inputs(spark, data_dir).booked_checks
     return contents.day_part_top_pairs(_named_lines(spark, data_dir), checks, k)
 
@@ -59,14 +74,18 @@ def relevant_solo_baskets(spark: SparkSession, data_dir: str, pair_count: int =
 
 
 def solo_counts(spark: SparkSession, data_dir: str, pair_count: int = 10) -> DataFrame:
-    """How often the items of the top pairs are bought alone: the audience for a combo."""
+    """The solo sales of each item in a top pair, which a combo offer could build on.
+
+    One row per such name that was ever the only known line of a basket.
+    """
     return combos.solo_counts(*_named_and_items(spark, data_dir), pair_count)
 
 
 def combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
     """The profit to gain if solo buyers took the most common pairs as combos.
 
-    ``assumptions`` may set ``pair_count``, ``discount_factor`` and ``conversion_rate``.
+    One ranked row per pair, with the figures behind its lift. ``assumptions`` may set any field of
+    ``Offer``; by default half of the solo buyers add the other item at full price.
     """
     return combos.combo_lift(*_named_and_items(spark, data_dir), combos.Offer(**assumptions))
 
@@ -77,15 +96,19 @@ def combo_lift_total(spark: SparkSession, data_dir: str, **assumptions: float) -
 
 
 def site_combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
-    """The profit to gain from combos, worked out for each cost center on its own."""
+    """The profit to gain from combos, worked out for each cost center on its own.
+
+    One row per center and top pair, from that center's baskets, prices and margins alone.
+    ``site_lift`` is the center's sum.
+    """
     return combos.site_combo_lift(*_lines_and_items(spark, data_dir), combos.Offer(**assumptions))
 
 
 def scenario_lift(spark: SparkSession, data_dir: str, **assumptions: object) -> DataFrame:
-    """The profit from fifty discounted combos under low, base and high uptake.
+    """What fifty discounted combos would earn if few, half or most solo buyers took them.
 
-    ``assumptions`` may set ``pair_count``, ``solo_pair_count``, ``conversion_rates``,
-    ``discount_factor`` and ``volume_uplift``.
+    One row per scenario and pair. ``assumptions`` may set any field of ``Scenarios``: the numbers
+    of pairs, the conversion rates, the discount and the uplift in volume.
     """
     return combos.scenario_lift(*_named_and_items(spark, data_dir), combos.Scenarios(**assumptions))
 
@@ -97,59 +120,97 @@ def scenario_lift_totals(spark: SparkSession, data_dir: str, **assumptions: obje
 
 
 def pair_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair that earned money, ranked by how often it was bought."""
+    """Every pair that earned money, ranked by how often it was bought.
+
+    One row per pair, with no minimum count. Its revenue is that of both items in the baskets they
+    share, so it cannot be summed across pairs.
+    """
     return revenue.pair_revenue(_named_lines(spark, data_dir))
 
 
 def cost_center_pair_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the revenue of the pairs within each cost center as CSV, and read it back."""
+    """Export the revenue of the pairs within each cost center as CSV, and read it back.
+
+    One row per pair that earned money, highest revenue first, for the dashboards. A name belongs to
+    the center of its highest item id, wherever it was sold.
+    """
     homed = revenue.homed_lines(*_lines_and_items(spark, data_dir))
     with open_store(spark, output).commit() as commit:
         return revenue.export_cost_center_pairs(commit, homed)
 
 
 def item_revenue_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export each item's sales within baskets of several lines as CSV, and read it back."""
+    """Export each item's sales within baskets of several lines as CSV, and read it back.
+
+    One row per name that earned money, highest revenue first, for the dashboards.
+    """
     with open_store(spark, output).commit() as commit:
         return revenue.export_item_revenue(commit, *_named_and_items(spark, data_dir))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Support, confidence and lift of every co-purchase, with each item's add-ons in rank order."""
+    """Support, confidence and lift of every co-purchase, with each item's add-ons in rank order.
+
+    One row per pair and direction. A lift above 1 tells items that really go together from items
+    that are merely both popular.
+    """
     return associations.association_rules(_named_lines(spark, data_dir))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs in at least one basket in 500, found without counting the rare ones."""
+    """The pairs in at least one basket in 500, found without counting the rare ones.
+
+    One row per pair. Use it where ``pair_frequency`` is too costly; callers should treat the counts
+    as estimates, though the present method makes no error.
+    """
     return associations.heavy_pairs(*_lines_and_items(spark, data_dir))
 
 
 def frequent_combos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meals of two to four items that are often bought, with their revenue."""
+    """Whole meals that recur, as candidates for offers that go beyond a pair.
+
+    One row per set of two to four names that is in at least five baskets, and in one basket in
+    2,000, with what those items earned there.
+    """
     return associations.frequent_combos(_named_lines(spark, data_dir))
 
 
 def item_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each item is to what people buy together: the anchors of the menu."""
+    """How central each item is to what people buy together: the anchors of the menu.
+
+    One row per name that shares a basket. The scores are PageRank over shared baskets and add up to
+    1. Dropping a high scorer puts other sales at risk.
+    """
     return network.item_centrality(_named_lines(spark, data_dir))
 
 
 def item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of items that sell together, to place side by side on boards and shelves."""
+    """Families of items that sell together, to place side by side on boards and shelves.
+
+    One row per name in any basket. An item with no strong link is a family of one.
+    """
     return network.item_clusters(_named_lines(spark, data_dir))
 
 
 def core_menu_cover(spark: SparkSession, data_dir: str, picks: int = 10) -> DataFrame:
-    """The few items that between them reach the most baskets, in the order picked."""
+    """The few items that between them reach the most baskets, in the order picked.
+
+    One row per pick, with the baskets that it is the first to reach. It shows how short a menu can
+    be and still hold something for most customers.
+    """
     return network.core_menu_cover(_named_lines(spark, data_dir), picks)
 
 
 def raw_to_combo_scenarios(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the landed lines into a star, export its basket reports and return its scenarios."""
+    """Load the landed lines into a star, export its basket reports and return its scenarios.
+
+    The whole job in one call; the rows are those of ``scenario_lift``. A rerun with the same
+    ``output`` and unchanged inputs skips the load.
+    """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     end_to_end.load_and_analyse(store, inputs.path("pos_lines"), LoadSettings.from_inputs(inputs))
     return store.read_table("scenario_lift")

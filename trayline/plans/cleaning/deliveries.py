@@ -1,4 +1,4 @@
-"""Keep a stored table of deduplicated lines current, one delivery at a time.
+"""Deduplicate night by night instead of starting over.
 
 Each stored line remembers its first source row and how often each spelling was seen. That is all a
 later copy needs to be merged exactly, so earlier deliveries are never read again and only the

@@ -10,39 +10,67 @@ from trayline.sources.store import open_store
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sale, merging echoes that differ in accents, day part, group or amount."""
+    """One row per sale, with the echoes and resent copies that would inflate revenue merged.
+
+    A sale takes its largest amount, its commonest category and day part, and the group of its first
+    row. Two real sales that agree in the whole key cannot be told apart, and merge too.
+    """
     return lines.dedupe_lines(Inputs(spark, data_dir).pos_lines)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated sales, numbered, with split categories, a timestamp and a drink flag."""
+    """The deduplicated sales in the form that the star is built from.
+
+    One numbered row per sale. The category is split in two, and the time and the drink flag are
+    parsed. A sale whose time cannot be read stays, with ``sold_at`` null.
+    """
     return lines.clean_lines(Inputs(spark, data_dir).pos_lines)
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and how much revenue deduplication takes out."""
+    """What deduplication changed overall, as a check that it did not take too much.
+
+    A single row of counts and revenue before and after. Rows dropped for an incomplete key count as
+    removed.
+    """
     raw = Inputs(spark, data_dir).pos_lines
     return audits.dedup_audit(raw, lines.dedupe_lines(raw))
 
 
 def dedup_loss_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where raw and clean revenue part, per site and month: dropped rows against true repeats."""
+    """Where raw and clean revenue part, per site and month: dropped rows against true repeats.
+
+    One row per site and month, unknown ones included. A jump in one cell points to a faulty till or
+    a delivery that was sent twice.
+    """
     raw = Inputs(spark, data_dir).pos_lines
     return audits.dedup_loss_by_site(raw, lines.dedupe_lines(raw))
 
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way a category is spelt, with the spelling that the tills should settle on."""
+    """Every way a category is spelt, with the spelling that the tills should settle on.
+
+    One row per spelling, with its accent-free key and its number of raw rows. Odd spellings matter
+    because they split items and miss the margin sheet.
+    """
     return audits.category_spellings(Inputs(spark, data_dir).pos_lines)
 
 
 def check_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipt numbers reused across sites or days, which the load treats as one transaction."""
+    """Receipt numbers reused across sites or days, which the load treats as one transaction.
+
+    One row per such number. Their lines end up in one basket and distort check sizes and pairs. A
+    check that runs past midnight is listed too.
+    """
     return audits.check_conflicts(Inputs(spark, data_dir).pos_lines)
 
 
 def line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the raw rows as accepted or quarantined, and list each faulty row's faults."""
+    """Store the raw rows as accepted or quarantined, and list each faulty row's faults.
+
+    The load drops rows with an incomplete key without a word; this keeps them for repair. A bad
+    time or flag, or a missing category or amount, is only a warning.
+    """
     store = open_store(spark, output)
     quarantine.quarantine_lines(Inputs(spark, data_dir).pos_lines, store)
     return store.read_table("line_faults")
@@ -51,7 +79,11 @@ def line_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 def incremental_line_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery_count: int = 3
 ) -> DataFrame:
-    """Merge the landed lines into a stored, deduplicated table, delivery by delivery."""
+    """Merge the landed lines into a stored, deduplicated table, delivery by delivery.
+
+    The result is that of ``dedupe_lines`` plus when each line was first and last sent, but a
+    delivery costs only the checks it touches. Use ``merge_delivery`` for each new one.
+    """
     store = open_store(spark, output)
     backlog = deliveries.split_deliveries(Inputs(spark, data_dir).pos_lines, delivery_count)
     for name, delivery in backlog.items():

@@ -62,7 +62,7 @@ def flat_transactions(raw: DataFrame) -> DataFrame:
 
 
 def item_price_catalog(raw: DataFrame) -> DataFrame:
-    """Every distinct amount at which an item was rung up, per category and cost center."""
+    """The distinct combinations of item, category, line total and site, indexed by name."""
     prices = _split(raw).withColumnRenamed("gross_revenue", "price")
     columns = ["item_name", "item_group", "category", "sub_category", "price", "cost_center"]
     return _indexed(prices.select(*columns).distinct(), columns)

@@ -10,27 +10,46 @@ from trayline.sources.store import open_store
 
 
 def flat_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line, repeats included, cleaned and numbered in source order."""
+    """Every raw line, repeats included, cleaned and numbered in source order.
+
+    One row per raw row, for looking at the data before the load has decided anything. Text keeps
+    its padding, and only times of the form HH:mm:ss are read.
+    """
     return model.flat_line_items(Inputs(spark, data_dir).pos_lines)
 
 
 def flat_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each check as the raw lines describe it, before any deduplication."""
+    """Each check as the raw lines describe it, before any deduplication.
+
+    One row per check number. Set against ``fact_transactions``, it shows what repeats add to a
+    check.
+    """
     return model.flat_transactions(Inputs(spark, data_dir).pos_lines)
 
 
 def item_price_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All amounts that each item was sold for, to spot offers, multiples and mistakes."""
+    """All amounts that each item was sold for, to spot offers, multiples and mistakes.
+
+    One row per distinct item, category, amount and site, with zeros, refunds and unknown values
+    kept.
+    """
     return model.item_price_catalog(Inputs(spark, data_dir).pos_lines)
 
 
 def category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that each site uses: the starting point for the margin sheet."""
+    """The categories that each site uses: the starting point for the margin sheet.
+
+    One row per site and pair of first and last level, exactly as spelt.
+    """
     return model.category_catalog(Inputs(spark, data_dir).pos_lines)
 
 
 def flat_model_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the four flat tables, and report the size and total of each."""
+    """Store the four flat tables, and report the size and total of each.
+
+    One row per table. Nothing is dropped, so the stored lines have the row count and revenue of the
+    input.
+    """
     store = open_store(spark, output)
     model.load_flat_model(Inputs(spark, data_dir).pos_lines, store)
     return model.flat_summary(store)

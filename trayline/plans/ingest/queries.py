@@ -11,19 +11,31 @@ from trayline.sources.workbooks import POS_SHEET, SheetLayout, read_export_folde
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the headers of each export map to standard column names, and which of them collide."""
+    """How the headers of each export map to standard column names, and which of them collide.
+
+    Tills spell their headers in many ways, and this is where to look when a file is rejected for
+    them. One row per header cell of each file that has the sheet.
+    """
     return exports.header_names(read_export_folder(spark, _export_folder(spark, data_dir)))
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each export can be loaded, why not, and whether it was already sent."""
+    """Whether each export can be loaded, why not, and whether it was already sent.
+
+    One row per file. The status is the first of "unreadable", "no_sheet", "header_clash" and
+    "missing_column" that applies, or else "ok". Run it to chase bad files before a load skips them.
+    """
     return exports.audit_exports(read_export_folder(spark, _export_folder(spark, data_dir)))
 
 
 def workbook_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, layout: SheetLayout = POS_SHEET
 ) -> DataFrame:
-    """Store the rows of all usable exports as one typed table in source order, and return it."""
+    """Store the rows of all usable exports as one typed table in source order, and return it.
+
+    One row per sheet row that holds any value. Resent files are kept, since deduplication comes
+    later. Unusable files are listed in the store's ``rejected_files``.
+    """
     store = open_store(spark, output)
     exports.ingest_exports(store, _export_folder(spark, data_dir), layout)
     return store.read_table(exports.RAW_LINES)

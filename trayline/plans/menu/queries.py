@@ -10,32 +10,56 @@ from trayline.sources.inputs import Inputs
 
 
 def menu_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's menu ranked by profit, from the items that carry it to those it could drop."""
+    """Each site's menu ranked by profit, from the items that carry it to those it could drop.
+
+    One row per site and name, sold or not. Class A makes up the first 80% of the profit, B the next
+    15% and C the rest; D earns nothing.
+    """
     inputs = Inputs(spark, data_dir)
     return assortment.menu_abc(inputs.booked_lines, inputs.booked_items)
 
 
 def menu_expansion_gaps(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For each site, the most promising items that only other sites sell."""
+    """For each site, the most promising items that only other sites sell.
+
+    Up to ``k`` ranked rows per site. The expected revenue assumes that an item earns as much per
+    check here as where it is sold.
+    """
     inputs = Inputs(spark, data_dir)
     return assortment.menu_expansion_gaps(inputs.booked_lines, inputs.booked_items, k)
 
 
 def cross_site_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the sites' prices for one item lie apart, as a step towards one price list."""
+    """How far the sites' prices for one item lie apart, as a step towards one price list.
+
+    One row per name sold at two or more sites. ``spread`` is how much dearer the dearest is than
+    the cheapest, as a share.
+    """
     return prices.cross_site_prices(dedupe_lines(Inputs(spark, data_dir).pos_lines))
 
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's price periods per site, which bring rises and offers to light."""
+    """When each item's price changed at each site, as far as its monthly sales reveal.
+
+    One row per stretch of months at one price. ``valid_to`` is the start of the next stretch, and
+    null for the current one.
+    """
     return prices.item_price_history(dedupe_lines(Inputs(spark, data_dir).pos_lines))
 
 
 def similar_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that look like spellings of one product, for merging the operators' menus."""
+    """Names that look like spellings of one product, for merging the operators' menus.
+
+    One row per two names: ``distance`` is 0 if only case, accents or punctuation differ, and 1 for
+    a single slip of the keys. The line counts suggest which to keep.
+    """
     return spellings.similar_item_names(Inputs(spark, data_dir).pos_lines)
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the checks that each item is on, per month and overall."""
+    """An estimate of the checks that each item is on, per month and overall.
+
+    One row per name and month, and one with the period "all". It needs no load, so it can be had as
+    soon as lines have landed.
+    """
     return reach.approx_item_reach(Inputs(spark, data_dir).pos_lines)

@@ -1,4 +1,4 @@
-"""On how many checks each item appears, estimated straight from the raw lines."""
+"""Distinct checks per item, sketched from raw lines without loading them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Item names that are probably one product, keyed differently."""
+"""Catch one product hiding behind several hand-keyed names."""
 
 from __future__ import annotations
 

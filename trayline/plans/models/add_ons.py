@@ -1,4 +1,4 @@
-"""Suggest an add-on at the till from what is already on the check.
+"""Tell the cashier what to offer with the items rung up so far.
 
 In every basket of several names, the cheapest one is taken to be the add-on and the others to be
 what the customer came for. Each of those others is a cue, and so is the site at that time of day.

@@ -1,4 +1,4 @@
-"""Forecast each site's daily revenue, and test the forecast on the latest weeks."""
+"""A weekday-pattern forecast of each site's takings, with its backtest."""
 
 from __future__ import annotations
 

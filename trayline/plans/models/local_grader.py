@@ -59,9 +59,11 @@ def train_grader(examples: DataFrame, max_terms: int = 1 << 16, penalty: float =
 
 def predict_grades(items: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` grade to distinct rows of items. An empty model gives the fallback."""
+    # Scores are rounded so that equal evidence is a tie, which goes to the earlier letter.
+    sums = (F.round(F.sum(F.get("weights", position)), 6) for position in range(len(GRADES)))
     scores = [
-        F.struct(F.sum(F.get("weights", position)), F.lit(-position), F.lit(grade).alias("grade"))
-        for position, grade in enumerate(GRADES)
+        F.struct(score, F.lit(-position), F.lit(GRADES[position]).alias("grade"))
+        for position, score in enumerate(sums)
     ]
     best = F.when(F.count("weights") > 0, F.greatest(*scores)["grade"]).otherwise(FALLBACK_GRADE)
     terms = items.withColumn("term", F.explode(F.array_append(_terms(), _ALWAYS)))

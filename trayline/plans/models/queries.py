@@ -13,7 +13,11 @@ from trayline.sources.store import open_store
 
 
 def grade_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store a local nutrition grader, and set its grades beside the logged ones."""
+    """Learn and store a local nutrition grader, and set its grades beside the logged ones.
+
+    One row per item with a valid reply. Rows marked ``held_out`` were not learned from, so they
+    show how the model will do on new items.
+    """
     store = open_store(spark, output)
     items = materialize(local_grader.labelled_items(Inputs(spark, data_dir).grade_replies))
     model = local_grader.train_grader(items.where("NOT held_out"))
@@ -39,7 +43,11 @@ def predicted_backlog_grades(
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A four-week forecast of each site's daily revenue, beside what the latest weeks brought."""
+    """A four-week forecast of each site's daily revenue, beside what the latest weeks brought.
+
+    One row per site and day of the last four weeks, which the forecast does not see. It should come
+    closer to ``actual`` than ``baseline``, the week before them, does.
+    """
     inputs = Inputs(spark, data_dir)
     return forecast.revenue_forecast(inputs.booked_checks, inputs.booked_lines)
 
@@ -51,7 +59,11 @@ def revenue_outlook(spark: SparkSession, data_dir: str, horizon_days: int = 28)
 
 
 def beverage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each recent food order was to come with a drink, to aim drink offers."""
+    """How likely each recent food order was to come with a drink, to aim drink offers.
+
+    One row per order of the last 90 days, scored by a model of the earlier ones, with the till's
+    flag to test it by.
+    """
     inputs = Inputs(spark, data_dir)
     return propensity.beverage_propensity(
         inputs.booked_lines, inputs.booked_items, inputs.booked_checks
@@ -59,20 +71,32 @@ def beverage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each basket in one of six habits, learned from its mix of drinks, food, snacks and goods."""
+    """Each basket in one of six buying habits, learned from the kinds of things it holds.
+
+    One row per basket, with its lines of each kind. Segment numbers mean nothing in themselves;
+    average the counts to name them.
+    """
     inputs = Inputs(spark, data_dir)
     return segments.basket_segments(inputs.booked_lines, inputs.booked_items)
 
 
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The add-ons to suggest for each recent basket, beside the one that was really bought."""
+    """The add-ons to suggest for each recent basket, beside the one that was really bought.
+
+    One row per basket of the last 90 days with two or more names. Its cheapest name is hidden, and
+    a good model has it among its five suggestions.
+    """
     inputs = Inputs(spark, data_dir)
     named = name_line_items(inputs.booked_lines, inputs.booked_items)
     return add_ons.basket_completion(named, inputs.booked_checks)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each category's sales followed past price changes."""
+    """How strongly each category's sales followed past price changes.
+
+    One row per category. An elasticity of -0.5 means that 1% off the price brought 0.5% more sales,
+    which puts the uplift assumed for discounts to the test.
+    """
     inputs = Inputs(spark, data_dir)
     return elasticity.price_elasticity(
         inputs.booked_lines, inputs.booked_items, inputs.booked_checks

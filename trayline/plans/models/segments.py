@@ -1,4 +1,4 @@
-"""Group baskets by their mix of drinks, food, snacks and other goods."""
+"""Cluster baskets into buying habits."""
 
 from __future__ import annotations
 

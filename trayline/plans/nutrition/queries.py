@@ -15,14 +15,21 @@ from trayline.sources.store import open_store
 
 
 def grade_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request to send to a language model for each distinct item that was sold."""
+    """The request to send to a language model for each distinct item that was sold.
+
+    One row per name, category and sub-category, for services that take requests in bulk.
+    """
     return grading.grade_prompts(priced_sales(_landed_lines(spark, data_dir)))
 
 
 def nutrition_grading(
     spark: SparkSession, data_dir: str, output: str | None = None, grader: Grader = keyword_grader
 ) -> DataFrame:
-    """Grade every item with the given grader, by default the offline keyword one."""
+    """Grade every item with the given grader, by default the offline keyword one.
+
+    One row per item. ``status`` is "graded", or "invalid" or "failed" where the grade is only the
+    fallback C. A rerun with the same ``output`` asks only what has no answer yet.
+    """
     grading.check_grader(grader)
     items = numbered_items(_landed_lines(spark, data_dir)).select("item_id", *log.GRADE_KEY)
     return grading.grade_items(items, grader, open_store(spark, output))
@@ -43,41 +50,68 @@ def hosted_model_grading(
 
 
 def validate_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged call as a letter A to E, with a status that tells a real C from a fallback."""
+    """The outcome of each logged call: its grade, or the fallback C and the reason for it.
+
+    One row per request. Only a lone letter A to E, in any case and padding, counts as a grade.
+    """
     return log.validate_grades(Inputs(spark, data_dir).grade_replies)
 
 
 def logged_item_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's current grade according to the log, and how well its answers agree."""
+    """Each item's current grade according to the log, and how well its answers agree.
+
+    One row per item that was asked about. The latest valid answer decides, and few
+    ``agreeing_calls`` mark a grade that deserves a second look.
+    """
     return log.logged_item_grades(Inputs(spark, data_dir).grade_replies)
 
 
 def regrade_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sold items that still lack a real grade, so that only they are asked about again."""
+    """The sold items that still lack a real grade, so that only they are asked about again.
+
+    One row per item, with whether it was never asked about or never answered validly, and its
+    revenue, by which to set priorities.
+    """
     sales = priced_sales(_landed_lines(spark, data_dir))
     return log.regrade_backlog(sales, Inputs(spark, data_dir).grade_replies)
 
 
 def healthy_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether healthy items cost less than unhealthy ones, per site and category."""
+    """Whether healthy items cost less than unhealthy ones, per site and category.
+
+    Prices are weighted by sales; A and B count as healthy, D and E as unhealthy. A ``price_ratio``
+    below 1 is what the outlets aim for.
+    """
     inputs = Inputs(spark, data_dir)
     return wellness.healthy_price_gap(inputs.booked_lines, _graded_items(inputs))
 
 
 def nutrition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's monthly sales and profit by nutrition grade."""
+    """How much of each site's trade falls on each nutrition grade, month by month.
+
+    One row per site, month and grade, to see whether customers move to healthier food and what that
+    does to profit.
+    """
     inputs = Inputs(spark, data_dir)
     return wellness.nutrition_mix(inputs.booked_lines, _graded_items(inputs), inputs.booked_checks)
 
 
 def healthier_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A popular, healthy, no dearer alternative to each unhealthy item that is sold."""
+    """A popular, healthy, no dearer alternative to each unhealthy item that is sold.
+
+    One row per sold item of grade D or E, with the change in profit if a customer switched. The
+    swap is null where the site has no such item in that category.
+    """
     inputs = Inputs(spark, data_dir)
     return wellness.healthier_swaps(inputs.booked_lines, _graded_items(inputs))
 
 
 def wellness_price_plan(spark: SparkSession, data_dir: str, **limits: object) -> DataFrame:
-    """Prices per site that make healthy items cheaper while profit as a whole goes up."""
+    """A price list under which healthy items cost less and each site still earns more.
+
+    One row per item sold in the last year, with its units and profit now and as expected.
+    ``limits`` may set any field of ``PriceLimits``.
+    """
     inputs = Inputs(spark, data_dir)
     return price_plan.wellness_price_plan(
         inputs.booked_lines,

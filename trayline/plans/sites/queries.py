@@ -9,54 +9,89 @@ from trayline.sources.inputs import Inputs
 
 
 def site_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites side by side: revenue, average check and items per check."""
+    """The sites side by side: revenue, average check and items per check.
+
+    One row per site, over all its checks, with its share of the revenue and its rank.
+    """
     inputs = Inputs(spark, data_dir)
     return trade.site_comparison(inputs.booked_checks, inputs.booked_lines)
 
 
 def site_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each site's revenue grows, month on month and year on year."""
+    """Each site's monthly revenue against the month before and against a year before.
+
+    One row per site and month with a check. Growth is null if the earlier month is missing or did
+    not earn anything.
+    """
     inputs = Inputs(spark, data_dir)
     return trade.site_monthly_growth(inputs.booked_checks, inputs.booked_lines)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How busy each site is by weekday and hour, to plan staff and opening times."""
+    """How busy each site is by weekday and hour, to plan staff and opening times.
+
+    One row per site, weekday and hour with a check. Averages are over the days the site was open,
+    and ``is_peak`` marks each weekday's busiest hour.
+    """
     inputs = Inputs(spark, data_dir)
     return trade.hourly_traffic(inputs.booked_checks, inputs.booked_lines)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's daily revenue, idle days included, with one-week and four-week averages."""
+    """Each site's daily revenue, idle days included, with one-week and four-week averages.
+
+    One row per site and date from its first check to its last, so that charts show closures. An
+    average is null until it has a full span.
+    """
     inputs = Inputs(spark, data_dir)
     return trade.daily_revenue_trend(inputs.booked_checks, inputs.booked_lines)
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the typical and the high check total per site and time of day."""
+    """Estimates of the typical and the high check total per site and time of day.
+
+    One row per site and day part. Unlike the mean, the percentiles are not pulled up by a few
+    catering orders.
+    """
     inputs = Inputs(spark, data_dir)
     return trade.check_quantiles(inputs.booked_checks, inputs.booked_lines)
 
 
 def day_part_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which categories each site sells at each time of day."""
+    """Which categories each site sells at each time of day.
+
+    One row per site, day part and category, with its share of the lines and of the revenue, to plan
+    what to stock when.
+    """
     inputs = Inputs(spark, data_dir)
     return mix.day_part_product_mix(inputs.booked_lines, inputs.booked_items, inputs.booked_checks)
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each category's sales rise and fall with the month of the year."""
+    """In which months each category sells more, or less, than its yearly pace.
+
+    One row per category and month of the year, over all years and sites. A ``seasonal_index`` of
+    1.2 means a fifth more revenue per trading day than usual.
+    """
     inputs = Inputs(spark, data_dir)
     return mix.category_seasonality(inputs.booked_lines, inputs.booked_items, inputs.booked_checks)
 
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, estimated cost and profit from the whole business down to the sub-category."""
+    """Revenue, estimated cost and profit from the whole business down to the sub-category.
+
+    ``depth`` is 0 for the grand total, 1 for a site, 2 for a category within it and 3 for a
+    sub-category. Every depth adds up to the same figures.
+    """
     inputs = Inputs(spark, data_dir)
     return mix.profit_rollup(inputs.booked_lines, inputs.booked_items)
 
 
 def beverage_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dishes and snacks that come with a drink less often than is usual at their site."""
+    """How often each dish or snack comes with a drink, against its site's overall rate.
+
+    One row per site and name. Drinks have the highest margin, so the rows marked ``below_site`` are
+    where an offer pays most.
+    """
     inputs = Inputs(spark, data_dir)
     return mix.beverage_attach_rate(inputs.booked_lines, inputs.booked_items, inputs.booked_checks)

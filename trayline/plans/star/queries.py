@@ -17,31 +17,51 @@ from trayline.sources.store import open_store
 def dim_categories(
     spark: SparkSession, data_dir: str, margins: Margins = DEFAULT_MARGINS
 ) -> DataFrame:
-    """The category dimension: the hand-kept sheet with the profit margin of each row."""
+    """The category dimension: the hand-kept sheet with the profit margin of each row.
+
+    A margin group that is not listed exactly gives a null margin. Categories that occur twice are
+    logged, because only their lowest id is used.
+    """
     categories = dimensions.dim_categories(Inputs(spark, data_dir).menu_categories, margins)
     dimensions.warn_of_repeated_keys(dimensions.repeated_category_keys(categories))
     return categories
 
 
 def modal_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's unit price per cost center, inferred as its commonest line total."""
+    """Each item's unit price per cost center, inferred as its commonest line total.
+
+    Tills export no unit prices, but most lines are for a single unit. One row per item that was
+    ever sold for more than 0.
+    """
     return dimensions.modal_price(_unnumbered_lines(Inputs(spark, data_dir)))
 
 
 def dim_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item dimension: price, margin, unit cost and nutrition grade per item and site."""
+    """The item dimension: what each item costs, earns and scores for nutrition at each site.
+
+    One numbered row per name, group, category and site. What the category sheet cannot supply is 0,
+    and an item without a valid grade has C.
+    """
     inputs = Inputs(spark, data_dir)
     items = dimensions.costed_items(_unnumbered_lines(inputs), _categories(inputs))
     return dimensions.dim_items(items, inputs.grade_replies)
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check fact: each receipt with its total, size, time, site and leading menu group."""
+    """The check fact: one summary of each receipt, for measuring traffic and spending.
+
+    One numbered row per check number. ``num_items`` counts lines rather than units, and
+    ``top_group`` is the menu group on most of them.
+    """
     return facts.fact_transactions(clean_lines(Inputs(spark, data_dir).pos_lines))
 
 
 def fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line fact: each sale with its keys, estimated cost and profit, and inferred quantity."""
+    """The line fact: what each sale brought in, cost and earned, and how many units it was.
+
+    One row per clean line. A line whose item was never sold for money has ``item_id`` 0 and no
+    estimates.
+    """
     inputs = Inputs(spark, data_dir)
     lines = clean_lines(inputs.pos_lines)
     items, transactions = side_by_side(
@@ -53,26 +73,42 @@ def fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantity_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test of the inferred prices: the share of sales that are whole multiples of them."""
+    """A test of the inferred prices: the share of sales that are whole multiples of them.
+
+    A single row over the lines above 0. Weighed food and offers keep the share before rounding
+    below 100%; a sudden drop means that prices are being inferred wrongly.
+    """
     amounts = facts.amounts_with_price(_unnumbered_lines(Inputs(spark, data_dir)))
     return facts.quantity_consistency(amounts, weight="line_count")
 
 
 def margin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that earns no estimated profit because of a gap in the category sheet."""
+    """The revenue that earns no estimated profit because of a gap in the category sheet.
+
+    One row per category and site. ``reason`` says what to mend: "no_category", "no_margin_group",
+    "accent_mismatch" or "unlisted".
+    """
     inputs = Inputs(spark, data_dir)
     return dimensions.margin_gaps(_unnumbered_lines(inputs), _categories(inputs))
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the landed lines into a stored star, and report the size and total of each table."""
+    """Load the landed lines into a stored star, and report the size and total of each table.
+
+    One row per table. The control totals of the two facts must agree. The audits are stored beside
+    the tables.
+    """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     load.load_star(store, inputs.path("pos_lines"), load.LoadSettings.from_inputs(inputs))
     return store.read_table("load_summary")
 
 
 def workbook_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the spreadsheet exports into a stored star, and return its lines with check and item."""
+    """Load the spreadsheet exports into a stored star, and return its lines with check and item.
+
+    This is the whole load from delivered files. One row per line; rejected files add none, and
+    files sent twice count once.
+    """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     settings = load.LoadSettings.from_inputs(inputs)
     load.load_star_from_workbooks(store, inputs.path("pos_workbooks"), settings)
@@ -82,7 +118,11 @@ def workbook_star_load(spark: SparkSession, data_dir: str, output: str | None =
 def item_dimension_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Bring a stored copy of the archived items up to date with the landed lines; ids stay."""
+    """Bring a stored copy of the archived items up to date with the landed lines; ids stay.
+
+    One row per item, old or new, with the ``outcome`` of the merge. Stable ids are what keeps
+    archived lines pointing at the right item.
+    """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     loaded_items, _ = side_by_side(
         spark,
@@ -94,7 +134,11 @@ def item_dimension_merge(
 
 
 def star_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the landed checks and lines to a stored copy of the archive, and return all its lines."""
+    """Add the landed checks and lines to a stored copy of the archive, and return all its lines.
+
+    ``is_new`` marks the added lines. A check whose number is already in the archive is skipped and
+    listed in the store's ``skipped_checks``, so a period cannot be booked twice.
+    """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output)
     booked = (inputs.booked_items, inputs.booked_checks, inputs.booked_lines)
     lines, _ = side_by_side(
@@ -105,7 +149,11 @@ def star_append(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight consistency rules tried on the archive, with the number of rows that break each."""
+    """Eight consistency rules tried on the archive, with the number of rows that break each.
+
+    One row per rule: orphaned lines and checks, sites and drink flags that disagree, missing times
+    and margins, and unsold items. Run it before trusting a report.
+    """
     inputs = Inputs(spark, data_dir)
     return integrity.star_integrity(inputs.booked_lines, inputs.booked_items, inputs.booked_checks)
 

@@ -1,4 +1,4 @@
-"""Keep the counts of items bought together current as booked lines arrive."""
+"""Count pairs incrementally, though a basket may come in pieces."""
 
 from __future__ import annotations
 

@@ -18,7 +18,10 @@ _ARRIVAL_ORDER = ("exported_at", "src_row")
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The raw table that results from loading each export once as it arrives."""
+    """The raw table that results from loading each export once as it arrives.
+
+    The rows are those of ``workbook_ingest`` without ``src_row``, which a stream cannot know.
+    """
     backfill = Backfill(spark, output)
     folder = read_export_folder(spark, Inputs(spark, data_dir).path("pos_workbooks"))
     files = backfill.replay("pos_workbooks", folder, ["file_name"])
@@ -26,7 +29,10 @@ def stream_workbook_ingest(
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The sales lines deduplicated on arrival, each corrected by any higher copy that follows."""
+    """The sales lines deduplicated on arrival, each corrected by any higher copy that follows.
+
+    One row per sale, with the same key, amount and number of copies as in ``dedupe_lines``.
+    """
     backfill = Backfill(spark, output)
     raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
     return backfill.run(lines.keep_deduplicated_lines, raw).read_table(lines.CURRENT_LINES)
@@ -35,7 +41,11 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str, output: str | None =
 def stream_hourly_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Live sales per site and hour, in which a repeated line counts once."""
+    """Live sales per site and hour, in which a repeated line counts once.
+
+    One row per site and hour with a sale. A line that comes weeks late still corrects the hour it
+    was sold in.
+    """
     backfill = Backfill(spark, output)
     raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
     return backfill.run(lines.keep_hourly_revenue, raw).read_table(lines.HOURLY_REVENUE)
@@ -44,14 +54,21 @@ def stream_hourly_revenue(
 def stream_check_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The visits that arriving lines make up: a pause of over half an hour starts a new one."""
+    """The visits that arriving lines make up: a pause of over half an hour starts a new one.
+
+    One row per visit of a check number at a site. Unlike the load's transactions, visits keep apart
+    the uses of a number that comes up again.
+    """
     backfill = Backfill(spark, output)
     raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
     return backfill.run(visits.keep_visits, raw).read_table(visits.VISITS)
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Live counts of the baskets that each pair of items shares."""
+    """Live counts of the baskets that each pair of items shares.
+
+    The rows are those of ``pair_frequency``, however a basket's lines were spread over the batches.
+    """
     inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
     booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
     store = backfill.run(pairs.keep_pair_counts, booked, inputs.booked_items)
@@ -59,7 +76,11 @@ def stream_pair_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_daily_profit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Live revenue and estimated profit per site and day, from separate line and check streams."""
+    """What each site has taken and earned each day, kept live from two separate streams.
+
+    One row per site and day. A line waits for its check for as long as it takes, and one with an
+    unknown item adds revenue but no profit.
+    """
     inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
     booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
     checks = backfill.replay("booked_checks", inputs.booked_checks, ["transaction_id"])

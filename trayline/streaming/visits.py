@@ -1,4 +1,4 @@
-"""Assemble arriving lines into visits, so that a reused number or an open tab is not one sale."""
+"""Cut each check number's lines into visits wherever there is a long pause."""
 
 from __future__ import annotations
 
