@@ -67,7 +67,9 @@ def predict_grades(items: DataFrame, model: DataFrame) -> DataFrame:
     ]
     best = F.when(F.count("weights") > 0, F.greatest(*scores)["grade"]).otherwise(FALLBACK_GRADE)
     terms = items.withColumn("term", F.explode(F.array_append(_terms(), _ALWAYS)))
-    return terms.join(model, "term", "left").groupBy(*items.columns).agg(best.alias("predicted"))
+    # Training bounds the model by its number of terms.
+    weighted = terms.join(F.broadcast(model), "term", "left")
+    return weighted.groupBy(*items.columns).agg(best.alias("predicted"))
 
 
 def _terms() -> Column:
