@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 import tests
 from tests.support.odd_data import write_odd_tables
-from tests.support.plans import record_plans
+from tests.support.plans import watch_plans
 from tests.support.tables import write_table
 from trayline.session import build_session
 from trayline.sources import schemas
@@ -75,7 +75,9 @@ def store(spark, tmp_path):
 @pytest.fixture
 def plans(monkeypatch):
     """The physical plans of everything that is written or collected during the test."""
-    return record_plans(monkeypatch)
+    seen = []
+    watch_plans(monkeypatch, seen.append)
+    return seen
 
 
 @pytest.fixture

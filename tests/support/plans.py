@@ -1,9 +1,6 @@
 """Look at the physical plans that a job runs."""
 
-import io
 import re
-from contextlib import redirect_stdout
-from threading import Lock
 
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -12,32 +9,25 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # A window whose definition starts with its order or its frame has no partitions.
 _WHOLE_TABLE_WINDOW = re.compile(r"windowspecdefinition\((?:specified|\S+ (?:ASC|DESC))")
 
-_printing = Lock()
-
 
 def plan_of(df):
-    with _printing, redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def record_plans(monkeypatch):
-    """A list that gains the plan of each DataFrame as it is written or collected."""
-    plans = []
+def watch_plans(monkeypatch, see):
+    """Call ``see`` with the plan of each DataFrame just before it is written or collected."""
 
-    def recording(action):
+    def watched(action):
         def run(df):
-            plans.append(plan_of(df))
+            see(plan_of(df))
             return action(df)
 
         return run
 
-    monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect))
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-    return plans
+    monkeypatch.setattr(DataFrame, "collect", watched(DataFrame.collect))
+    monkeypatch.setattr(DataFrame, "write", property(watched(DataFrame.write.fget)))
 
 
-def assert_scalable(plans):
-    assert plans
-    assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
-    assert not [window for plan in plans for window in _WHOLE_TABLE_WINDOW.findall(plan)]
+def assert_scalable(plan):
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert not _WHOLE_TABLE_WINDOW.search(plan)

@@ -1,46 +1,54 @@
-"""Every query against the SQL that defines it."""
+"""Every query against the SQL that defines it, with every plan on the way checked for scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, watch_plans
 from tests.support.tables import assert_as_defined
 from trayline.catalog import QUERIES
 from trayline.plans.definitions import defined_names
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
-UNDEFINED = [name for name in QUERIES if name not in DEFINED]
-
-# These return rows even when there is nothing to report on.
-SUMMARIES = [
-    "dedup_audit",
-    "quantity_consistency",
-    "star_schema_load",
-    "flat_model_load",
-    "star_integrity",
-    "combo_lift_total",
-    "scenario_lift_totals",
+CASES = [
+    *(("sample", name) for name in DEFINED),
+    *(("odd", name) for name in DEFINED),
+    *(("empty", name) for name in QUERIES),
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_dir, plans, name):
-    assert_as_defined(QUERIES[name](spark, small_dir), small_dir, name)
-    assert_scalable(plans)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_without_automatic_broadcasts(spark, odd_dir, plans, settings, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
-    assert_scalable(plans)
-
-
-@pytest.mark.parametrize("name", SUMMARIES)
-def test_summaries_of_empty_tables(spark, empty_dir, name):
-    assert_as_defined(QUERIES[name](spark, empty_dir), empty_dir, name)
-
-
-@pytest.mark.parametrize("name", UNDEFINED)
-def test_empty_tables_give_no_rows(spark, empty_dir, plans, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
-    assert_scalable(plans)
+def check(session, folder, name):
+    result = QUERIES[name](session, folder)
+    if name in DEFINED:
+        assert_as_defined(result, folder, name)
+    else:
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected cases, run a few at a time because one tiny query leaves most cores idle.
+
+    The odd rows run without automatic broadcasts, so their joins take the path of large tables.
+    """
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = {
+        "sample": (spark, small_dir),
+        "odd": (shuffling, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [
+        (test.callspec.params["tables"], test.callspec.params["name"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        watch_plans(patch, assert_scalable)
+        yield {(kind, name): pool.submit(check, *inputs[kind], name) for kind, name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(outcomes, tables, name):
+    outcomes[tables, name].result()

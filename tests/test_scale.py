@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support.plans import plan_of
+from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_as_defined, assert_rows
 from trayline.operators.baskets import Baskets
 from trayline.operators.pairs import most_frequent_pairs
@@ -45,6 +45,19 @@ def one_hot_check(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(3) a, range(3) b WHERE a.id < b.id",
+        "SELECT row_number() OVER (ORDER BY id) FROM range(3)",
+        "SELECT sum(id) OVER () FROM range(3)",
+    ],
+)
+def test_the_plan_check_notices_bad_plans(spark, statement):
+    with pytest.raises(AssertionError):
+        assert_scalable(plan_of(spark.sql(statement)))
+
+
 def test_cleaning_and_numbering_share_one_shuffle(spark, small_dir, plans):
     lines.clean_lines(Inputs(spark, small_dir).pos_lines)
     (main_plan,) = [plan for plan in plans if "gross_revenue" in plan]
