@@ -24,6 +24,10 @@ class SharedPath:
         """Whether a file or folder lies at this path."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder lies at this path."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []

@@ -131,6 +131,9 @@ class TableStore:
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so the last is found without listing them all."""
+        # Some file systems raise when asked about a path below a plain file.
+        if not SharedPath(self.spark, self.root).is_folder():
+            return 0
         latest, step = 0, 1
         while step:
             if self._manifest(latest + step).exists():
