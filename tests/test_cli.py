@@ -1,6 +1,7 @@
 """The command line, from spreadsheets to reports."""
 
 import inspect
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -86,3 +87,12 @@ def test_a_wrong_category_file_is_refused(spark, spreadsheets, tmp_path):
     wrong_file = f"{exports}/sales.xlsx"
     with pytest.raises(SchemaError, match="no_sheet"):
         main(["load", f"{tmp_path}/star", "--exports", exports, "--categories", wrong_file])
+
+
+def test_the_readme_example_runs(spark, small_dir, tmp_path, capsys):
+    star = f"{tmp_path}/star"
+    main(["run", "star_schema_load", small_dir, "--set", f"output={star}"])
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = readme.split("```python")[1].split("```")[0]
+    exec(example.replace("/data/tables", small_dir).replace("/warehouse/star", star), {})
+    assert "overall_lift" in capsys.readouterr().out

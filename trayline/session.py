@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings. The first three are fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,14 +38,18 @@ _MAX_SHUFFLE_PARTITIONS = 200_000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``.
+    """Start a session. ``settings`` and those of ``spark-submit`` come before the defaults.
 
     Leave ``master`` out under ``spark-submit``, which supplies it.
     """
     builder = SparkSession.builder.appName("trayline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
