@@ -81,6 +81,12 @@ def test_copies_of_one_line_are_combined_before_they_meet(one_hot_check):
     assert_rows(tallies.select("copies"), [(10_000,)])
 
 
+def test_a_line_whose_many_copies_all_disagree(one_hot_check):
+    raw = one_hot_check("'Coffee'").withColumn("day_part", F.expr("string(src_row % 29991)"))
+    hot_line = lines.dedupe_lines(raw).where("check_id = 0")
+    assert_rows(hot_line.select("day_part", "copies"), [("0", 10_000)])
+
+
 def test_a_huge_check_is_numbered_by_several_tasks(one_hot_check, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = lines.clean_lines(one_hot_check("string(id)"))

@@ -24,13 +24,25 @@ def first_non_null(value: Column, order: Column) -> Column:
 
 
 def weighted_mode(votes: Column, choice: str, weight: str) -> Column:
-    """The non-null ``choice`` with most ``weight`` in an array of structs, ties to the smallest."""
-
-    def standing(candidate: Column) -> Column:
-        backers = F.filter(votes, lambda vote: vote[choice] == candidate)
-        support = F.aggregate(backers[weight], F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return F.struct((-support).alias("deficit"), candidate.alias("candidate"))
-
-    candidates = F.array_distinct(F.array_compact(votes[choice]))
-    winner = F.array_min(F.transform(candidates, standing))["candidate"]
-    return F.when(F.size(votes) == 1, votes[0][choice]).otherwise(winner)
+    """The non-null text ``choice`` with most ``weight`` in an array of structs.
+
+    One pass over the sorted votes finds the heaviest run, so the smallest choice wins a tie.
+    """
+
+    def standing(last: Column, run: Column, winner: Column, most: Column) -> Column:
+        return F.struct(
+            last.alias("last"), run.alias("run"), winner.alias("winner"), most.alias("most")
+        )
+
+    def count(so_far: Column, vote: Column) -> Column:
+        run = F.when(vote[choice] == so_far["last"], so_far["run"]).otherwise(0) + vote[weight]
+        winner = F.when(run > so_far["most"], vote[choice]).otherwise(so_far["winner"])
+        return standing(vote[choice], run, winner, F.greatest(run, so_far["most"]))
+
+    ballots = F.transform(
+        F.filter(votes, lambda vote: vote[choice].isNotNull()),
+        lambda vote: F.struct(vote[choice].alias(choice), vote[weight].alias(weight)),
+    )
+    nobody, zero = F.lit(None).cast("string"), F.lit(0).cast("bigint")
+    result = F.aggregate(F.sort_array(ballots), standing(nobody, zero, nobody, zero), count)
+    return F.when(F.size(votes) == 1, votes[0][choice]).otherwise(result["winner"])

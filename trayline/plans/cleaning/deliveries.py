@@ -42,8 +42,7 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     tallies = tally_sales(spans, **_export_span())
     if LINES_TABLE in store:
         touched = store.lookup(LINES_TABLE, distinct_keys(delivery, "sale_date", "check_id"))
-        earlier = touched.drop("category", "day_part", "copies").select("*", F.inline("votes"))
-        tallies = tallies.unionByName(earlier.select(*tallies.columns))
+        tallies = tallies.unionByName(touched.select(*tallies.columns))
     merged = merge_copies(tallies.repartition(*SALE_KEY), **_export_span())
     with store.commit(deliveries=[*applied_deliveries(store), name]) as commit:
         commit.upsert(LINES_TABLE, merged, LINE_KEY)

@@ -47,6 +47,10 @@ MISSING_CATEGORY_KEY = "nan"
 # Even catering checks stay below this many rows. A check with more gets a plan of its own.
 CROWDED_CHECK_ROWS = 512
 
+# The columns in which copies may disagree and the commonest value wins.
+_VOTED = ("category", "day_part")
+_VOTES = "array<struct<category string, day_part string, copies bigint>>"
+
 
 def has_sale_key() -> Column:
     """Whether a raw row says enough to be told from other sales. The load drops the rest."""
@@ -74,25 +78,34 @@ def tally_sales(raw: DataFrame, **carried: Column) -> DataFrame:
     """Identified sales in which each row stands for a number of ``copies``, and no key is hot.
 
     Nine lines in ten have no copy, so combining every row before the shuffle would cost much and
-    save little. Only the rows of crowded checks are combined, in the task that reads them.
-    ``carried`` gives the aggregate for each further column to keep.
+    save little. Only the lines of crowded checks are combined, each into one row whose ``votes``
+    count its spellings. ``carried`` gives the aggregate for each further column to keep.
     """
-    alike = [*SALE_KEY, "category", "day_part"]
     combined = {
         "item_group": F.min_by("item_group", "src_row"),
         "src_row": F.min("src_row"),
         "gross_revenue": F.max("gross_revenue"),
-        "copies": F.count("*"),
+        "copies": F.sum("copies"),
         **carried,
     }
+
+    def single_copies(rows: DataFrame) -> DataFrame:
+        sales = identified_sales(rows).withColumn("copies", F.lit(1).cast("bigint"))
+        return sales.select(*SALE_KEY, *_VOTED, *combined, F.lit(None).cast(_VOTES).alias("votes"))
+
     numbered = raw.where("check_id IS NOT NULL")
     usual, crowded = split_crowded(numbered, ["check_id"], CROWDED_CHECK_ROWS)
-    tallies = identified_sales(usual).withColumn("copies", F.lit(1).cast("bigint"))
-    tallies = tallies.select(*alike, *combined)
     if crowded is None:
-        return tallies
-    aggregates = (aggregate.alias(name) for name, aggregate in combined.items())
-    return tallies.unionByName(identified_sales(crowded).groupBy(*alike).agg(*aggregates))
+        return single_copies(usual)
+    aggregates = [aggregate.alias(name) for name, aggregate in combined.items()]
+    spellings = single_copies(crowded).groupBy(*SALE_KEY, *_VOTED).agg(*aggregates)
+    lines = with_category_key(spellings).groupBy(*LINE_KEY)
+    tallies = lines.agg(
+        *aggregates,
+        *(F.min(name).alias(name) for name in _VOTED),
+        F.collect_list(F.struct(*_VOTED, "copies")).alias("votes"),
+    )
+    return single_copies(usual).unionByName(tallies.drop("category_key"))
 
 
 def merge_copies(tallies: DataFrame, **carried: Column) -> DataFrame:
@@ -106,7 +119,7 @@ def merge_copies(tallies: DataFrame, **carried: Column) -> DataFrame:
     merged = {
         "gross_revenue": F.max("gross_revenue"),
         "copies": F.sum("copies"),
-        "votes": F.collect_list(F.struct("category", "day_part", "copies")),
+        "votes": F.collect_list(F.coalesce("votes", F.array(F.struct(*_VOTED, "copies")))),
         **carried,
     }
     columns = {name: aggregate.over(all_copies) for name, aggregate in merged.items()}
@@ -114,8 +127,8 @@ def merge_copies(tallies: DataFrame, **carried: Column) -> DataFrame:
         with_category_key(tallies)
         .withColumns({**columns, "_copy": F.row_number().over(in_source_order)})
         .where("_copy = 1")
-        .withColumn("category", weighted_mode(F.col("votes"), "category", "copies"))
-        .withColumn("day_part", weighted_mode(F.col("votes"), "day_part", "copies"))
+        .withColumn("votes", F.flatten("votes"))
+        .withColumns({name: weighted_mode(F.col("votes"), name, "copies") for name in _VOTED})
         .drop("_copy")
     )
 
