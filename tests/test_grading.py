@@ -3,6 +3,7 @@
 import io
 import json
 import threading
+import time
 import urllib.error
 import urllib.request
 
@@ -53,6 +54,22 @@ def test_a_stop_loses_one_instalment_at_most(spark, items, store):
     assert_rows(graded.where("nutri_score != 'A'").select("item_name"), [("maybe",)])
 
 
+def test_more_calls_than_task_slots_overlap(spark, store):
+    waiting = []
+
+    def needs_company(name, category, sub_category):
+        waiting.append(name)
+        deadline = time.monotonic() + 5
+        while len(waiting) < 2 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return "a" if len(waiting) > 1 else "alone"
+
+    slots = spark.sparkContext.defaultParallelism
+    items = spark.createDataFrame([(str(n), "", "") for n in range(30 * slots)], GRADE_KEY)
+    graded = grade_items(items, needs_company, store, parallel_calls=2 * slots)
+    assert_rows(graded.select("status").distinct(), [("graded",)])
+
+
 @pytest.mark.parametrize("answer", [None, 5, ["A"], "\ud83c"])
 def test_an_answer_that_is_not_text_is_invalid(items, store, answer):
     graded = grade_items(items, lambda *texts: answer, store)
