@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.session import task_slots
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import materialize, release
 
 # A node's score takes about fifty bytes to broadcast.
 MAX_BROADCAST_NODES = 1_000_000
@@ -34,7 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialize(links.where("node != root").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        halfway = materialize(_large_star(links))
+        release(links)
+        links = materialize(_small_star(halfway))
+        release(halfway)
     return links
 
 
@@ -71,10 +74,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
                 own("score").alias("last"),
                 F.abs(1 - own("score") / plain).alias("error"),
             ]
+            earlier_scores = scores
             for _ in range(_STEPS_PER_CHECK):
                 flows = shares.join(F.broadcast(scores) if few_nodes else scores, "id")
                 scores = flows.groupBy("target").agg(*step).withColumnRenamed("target", "id")
             scores = materialize(scores)
+            release(earlier_scores)
             earlier_error, error = error, scores.agg(F.max("error")).first()[0] or 0
             if error > earlier_error * surest_rate**_STEPS_PER_CHECK:
                 momentum = surest_rate**2

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.baskets import Baskets
-from trayline.sources.scratch import materialize
+from trayline.sources.scratch import materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
@@ -26,7 +26,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
     pairs = baskets.keep_items(common).basket_pairs()
     pairs = pairs.withColumns({"stem": F.array(), "stem_total": F.lit(0)})
 
-    levels = []
+    levels, earlier = [], common
     for size in range(2, max_size + 1):
         candidates = materialize(
             pairs.select(
@@ -36,6 +36,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
                 "b.*",
             )
         )
+        release(earlier)
+        earlier = candidates
         counted = candidates.groupBy("stem", "item").agg(
             F.count("*").alias("frequency"),
             F.sum(F.col("stem_total") + F.col(measure)).alias("total"),
@@ -47,6 +49,7 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
             grouped = Baskets.from_lines(frequent, siblings, "item", [measure], baskets.limit)
             pairs = grouped.basket_pairs()
 
+    release(earlier)
     return reduce(DataFrame.unionByName, levels).select(
         F.concat("stem", F.array("item")).alias("items"), "frequency", "total"
     )

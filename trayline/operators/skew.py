@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.session import task_slots
@@ -54,6 +54,27 @@ def join_dimension(
     return fact.join(popular, key).unionByName(rest.join(dimension, key, how))
 
 
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], count: str, spread_by: Column
+) -> DataFrame:
+    """A left join to a written table whose column ``count`` says how many rows have its ``key``.
+
+    The commonest keys are answered from a broadcast. Their rows then need no partner, so they are
+    salted with ``spread_by`` and cross the shuffle evenly. ``rows`` is computed only once.
+    """
+    key = list(key)
+    values = [name for name in table.columns if name not in key]
+    commonest = table.orderBy(F.desc(count), *key).limit(MAX_BROADCAST_KEYS)
+    popular = F.broadcast(commonest.select(*key, F.struct(*values).alias("_popular")))
+    salt = F.when(F.col("_popular").isNull(), 0).otherwise(F.hash(spread_by))
+    salted = rows.join(popular, key, "left").withColumn("_salt", salt)
+    rest = table.select(*key, F.lit(0).alias("_salt"), F.struct(*values).alias("_rest"))
+    found = F.coalesce("_popular", "_rest")
+    return salted.join(rest, [*key, "_salt"], "left").select(
+        *rows.columns, *(found[name].alias(name) for name in values)
+    )
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Give every task slot a share of a scan that has fewer splits than the cluster has slots.
 

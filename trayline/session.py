@@ -68,6 +68,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process, and so share its memory and disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps that do not depend on each other as concurrent Spark jobs.
 

@@ -20,6 +20,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as programs other than Spark need it."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at this path."""
         return self._fs.exists(self._path)

@@ -10,25 +10,25 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trayline.session import is_single_process
 from trayline.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts until the scratch scope or the application ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"trayline-{purpose}")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return str(folder)
+    return str(_new_folder(spark, purpose))
 
 
 @contextmanager
@@ -44,10 +44,18 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and return a scan of the result."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _new_folder(df.sparkSession, "stage")
+    df.write.parquet(f"{folder}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again, such as a loop's last pass."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def local_table(
@@ -59,10 +67,17 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"trayline-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
