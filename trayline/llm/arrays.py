@@ -96,7 +96,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class RollingHash:
-    """Karp-Rabin hashes of stretches of a text, each in constant time from running sums."""
+    """Karp-Rabin hashes of stretches of a text, each in constant time from running sums.
+
+    The hash is a polynomial modulo 2 ** 64, so its high bits are the well-mixed ones.
+    """
 
     def __init__(self) -> None:
         self._powers = self._inverses = np.empty(0, np.uint64)
@@ -109,9 +112,13 @@ class RollingHash:
                 np.cumprod(np.full(len(symbols) + 1, base, np.uint64))
                 for base in (GOLDEN_GAMMA, pow(GOLDEN_GAMMA, -1, 1 << 64))
             )
-        sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum((symbols + np.uint64(1)) * self._powers[: len(symbols)], out=sums[1:])
-        return mix((sums[stops] - sums[starts]) * self._inverses[starts])
+        sums = np.ones(len(symbols) + 1, np.uint64)
+        sums[1:] += symbols
+        sums *= self._powers[: len(sums)]
+        sums = sums.cumsum()
+        hashes = sums[stops] - sums[starts]
+        hashes *= self._inverses[starts]
+        return hashes
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -129,6 +136,32 @@ def unpack(packed: bytes) -> np.ndarray:
     return planes.reshape(width, count).T.copy().view(f"<u{width}").ravel().astype(np.int64)
 
 
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Many short lists of non-negative integers as binary, at seven bits to the byte."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    starts = offsets_of(sizes)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        data[at] = values.astype(np.uint8) | 0x80
+        more = np.flatnonzero(values >= 0x80)
+        values, at = values[more] >> 7, at[more] + 1
+    data[starts[1:] - 1] &= 0x7F
+    return binary_array(data, starts[offsets])
+
+
+def from_varints(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``to_varints`` was given."""
+    data, offsets = flat_bytes(lists)
+    ends = np.flatnonzero(data < 0x80)
+    values, rows, at = data[ends].astype(np.int64), np.arange(len(ends)), ends
+    while len(more := np.flatnonzero(data[at - 1] >= 0x80)):
+        rows, at = rows[more], at[more] - 1
+        values[rows] = values[rows] << 7 | data[at] & 0x7F
+    return values, np.searchsorted(ends, offsets)
+
+
 def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest node that the links ``a``, ``b`` connect it to."""
     roots = np.arange(count)

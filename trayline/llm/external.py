@@ -15,8 +15,6 @@ from trayline.llm.arrays import starts_run
 _WORKING_BYTES = 512
 # A queue merges its shorter runs when it has more than this many.
 _MAX_RUNS = 128
-# Only this many of a queue's smallest records are kept sorted through every push.
-_FRONT = 4096
 
 
 class Workspace:
@@ -60,7 +58,7 @@ class SpillFile:
 
     def write(self, data: np.ndarray) -> None:
         """Append the bytes of an array."""
-        self._stream.write(data.tobytes())
+        self._stream.write(np.ascontiguousarray(data).view(np.uint8))
 
     def read(self, start: int, size: int) -> bytes:
         """A range of bytes. No more can be written after this."""
@@ -169,9 +167,8 @@ class _Run:
 class PriorityQueue:
     """A queue of records with a field ``key``, which go in and come out in blocks.
 
-    As in a sequence heap (Sanders, 2000), the smallest records lie in memory: a short front that
-    is always sorted, and a head behind it that is sorted when the front runs out. The others gather
-    in a buffer and then in sorted runs, which go to files beyond the memory budget.
+    New records gather in a buffer and then in sorted runs. Runs go to files once they fill the
+    memory budget, and are only ever read forwards.
     """
 
     def __init__(self, space: Workspace, dtype: object):
@@ -179,47 +176,23 @@ class PriorityQueue:
         self._space = space
         self._block = max(min(space.block, space.memory_bytes // 8 // self.dtype.itemsize), 2)
         self._page = max(self._block // 64, 2)
-        self._front = self._head = np.empty(0, self.dtype)
-        self._for_head: list[np.ndarray] = []
         self._buffer: list[np.ndarray] = []
         self._buffered = 0
         self._runs: list[_Run] = []
 
     def push(self, block: np.ndarray) -> None:
         """Add records in any order."""
-        in_memory = self._head if len(self._head) else self._front
-        near, far = _split_at(block, in_memory)
-        nearest, near = _split_at(near, self._front)
-        if len(nearest):
-            self._front = _sorted(joined([self._front, nearest], self.dtype))
-        if len(near):
-            self._for_head.append(near)
-        self._buffer.append(far)
-        self._buffered += len(far)
+        self._buffer.append(block)
+        self._buffered += len(block)
         if self._buffered >= 2 * self._block:
             self._flush()
 
-    def peek(self, size: int) -> np.ndarray:
-        """Up to ``size`` of the smallest records in order; none only if the queue is empty."""
-        if not len(self._front):
-            if self._for_head:
-                self._head = _sorted(joined([self._head, *self._for_head], self.dtype))
-                self._for_head = []
-            elif not len(self._head):
-                self._flush()
-                self._head = self._take_smallest(self._runs)
-            self._front, self._head = np.split(self._head, [max(size, _FRONT)])
-        return self._front[:size]
-
-    def drop(self, count: int) -> None:
-        """Remove the first ``count`` records of the last ``peek``."""
-        self._front = self._front[count:]
-
     def drain(self) -> Iterator[np.ndarray]:
-        """Remove all records in order."""
-        while len(block := self.peek(2 * self._block)):
-            self.drop(len(block))
-            yield block
+        """Remove a sorted block of the smallest records until none is left. Pushing may go on."""
+        while self._buffered or self._runs:
+            self._flush()
+            if len(block := self._take_smallest(self._runs)):
+                yield block
 
     def _flush(self) -> None:
         if self._buffered:
@@ -287,14 +260,12 @@ def joined(parts: Sequence[np.ndarray], dtype: np.dtype) -> np.ndarray:
 
 
 def _sorted(block: np.ndarray) -> np.ndarray:
-    return block.take(np.argsort(block["key"], kind="stable"))
-
-
-def _split_at(block: np.ndarray, in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records that sort before the last of ``in_order``, and the others."""
-    if len(block) and len(in_order) and (early := block["key"] < in_order["key"][-1]).any():
-        return block.compress(early), block.compress(~early)
-    return block[:0], block
+    keys = block["key"]
+    if keys.dtype.kind != "S":
+        return block.take(np.argsort(keys, kind="stable"))
+    # Strings compare slowly, so they are first put nearly in order by their leading bytes.
+    rough = np.argsort(keys.astype("S8").view(">u8").astype(np.uint64))
+    return block.take(rough[np.argsort(keys[rough], kind="stable")])
 
 
 def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

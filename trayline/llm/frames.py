@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -47,13 +48,13 @@ def batch_udf(
 
     A slice holds about ``max_size`` bytes or elements of the first argument, or one longer row.
     """
+    started = []
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start()
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in bounded_slices(columns[0], max_size):
-                yield work(*(column[rows] for column in columns))
+    def run(*columns: pa.Array) -> pa.Array:
+        if not started:
+            started.append(start())
+        slices = bounded_slices(columns[0], max_size)
+        return pa.concat_arrays([started[0](*(c[rows] for c in columns)) for rows in slices])
 
     return F.arrow_udf(run, result_type)
 
@@ -66,15 +67,21 @@ def with_fields(df: DataFrame, result: Column, columns: str = "*") -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and free the shuffle files that led to it at once."""
-    settings = df.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each job inside the block as soon as that job ends."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder, where it takes the place of the shuffles behind it."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df)
 
 
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:

@@ -6,8 +6,8 @@ falling suffixes from them, and a descending sweep that of all rising ones. The
 order by naming the stretches between them and sorting the suffixes of those names, recursively.
 
 A sweep is a priority queue of suffix tuples. Each carries the symbols to its left and the length of
-the prefix it shares with its neighbour, so the text is seldom looked at. Tuples are taken in the
-largest batches whose own offspring all sort after them, which lets NumPy do the work.
+the prefix it shares with its neighbour, so the text is seldom looked at. Tuples leave the queue in
+blocks, which lets NumPy do the work; the few that a block induces into its own range join it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from trayline.llm.external import PriorityQueue, Tape, joined, records
 # Positions and ranks take 32 bits.
 MAX_SYMBOLS = (1 << 32) - 2
 
-# A tuple carries this many of the symbols to its left.
-_CARRIED = 7
+# A tuple carries as many of the symbols to its left as fit into this many bytes.
+_CARRIED_BYTES = 16
 _RANK_BITS = 32
 _SPAN = np.dtype([("start", np.int64), ("stop", np.int64)])
 _NAMED = np.dtype([("key", np.uint32), ("name", np.uint32)])
@@ -60,11 +60,12 @@ class _Sweep:
     def __init__(self, text: Tape, cap: int, descending: bool):
         self._text, self._cap = text, cap
         self._flip = np.uint64((1 << 31) - 1 if descending else 0)
+        self._carried = _CARRIED_BYTES // text.dtype.itemsize
         self._length_type = np.min_scalar_type(cap + 1)
         fields = [
             ("key", np.uint64),
             ("position", np.uint32),
-            ("left", text.dtype, _CARRIED),
+            ("left", text.dtype, self._carried),
             ("shared", self._length_type),
             ("repeats", self._length_type),
             ("used", np.uint8),
@@ -96,51 +97,67 @@ class _Sweep:
 
     def run(self) -> Iterator[np.ndarray]:
         """The seeds and all they induce, in order, in blocks with their final ``shared``."""
-        done, count, size = [], 0, 64
-        while len(batch := self._queue.peek(size)):
-            batch = self._step(batch)
-            size = max(2 * len(batch), size * 3 // 4, 64)
-            done.append(batch)
-            if (count := count + len(batch)) >= self._text.space.block:
-                yield joined(done, batch.dtype)
-                done, count = [], 0
-        if done:
-            yield joined(done, self._queue.dtype)
-
-    def _step(self, batch: np.ndarray) -> np.ndarray:
-        """Take the longest start of ``batch`` that nothing induced by it has to precede."""
-        bucket = batch["key"] >> _RANK_BITS
-        before = batch["left"][np.arange(len(batch)), batch["used"]]
+        for queued in self._queue.drain():
+            horizon = queued["key"][-1] >> _RANK_BITS
+            block = self._with_offspring(queued, horizon)
+            shared = self._settle_shared(block, block["key"] >> _RANK_BITS)
+
+            before, target, induces = self._look_left(block)
+            parents = np.flatnonzero(induces & (target >= horizon))
+            parents, inherited = self._induce_shared(shared, parents, before)
+            induced = self._step_left(block.take(parents), target[parents])
+            induced["key"] |= (parents + self._rank).astype(np.uint64)
+            induced["shared"] = np.minimum(inherited + 1, self._cap)
+            self._rank += len(block)
+            self._queue.push(induced)
+            yield block
+
+    def _look_left(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbol before each suffix, its bucket, and whether this sweep induces that suffix."""
+        symbols, size = tuples.view(self._text.dtype), self._text.dtype.itemsize
+        nearest = np.arange(tuples.dtype.fields["left"][1] // size, len(symbols), tuples.itemsize // size)
+        before = symbols.take(nearest + tuples["used"])
         target = 2 * (before ^ self._flip)
-        induces = (target >= bucket) & (batch["position"] > 0)
-        limit = np.minimum.accumulate(np.where(induces, target, np.uint64(1 << 63)))
-        count = np.count_nonzero(bucket <= limit)
-        self._queue.drop(count)
-        batch = batch[:count]
-        shared = self._settle_shared(batch, bucket[:count])
-
-        parents, inherited = self._induce_shared(shared, np.flatnonzero(induces[:count]), before)
-        induced = batch.take(parents)
-        same_symbol = target[parents] == bucket[parents]
-        induced["key"] = target[parents] << _RANK_BITS | (parents + self._rank).astype(np.uint64)
-        induced["position"] -= 1
-        induced["shared"] = np.minimum(inherited + 1, self._cap)
-        induced["repeats"] = np.minimum(induced["repeats"] * same_symbol + 1, self._cap)
-        induced["used"] += 1
-        if len(spent := np.flatnonzero(induced["used"] == _CARRIED)):
-            induced["left"][spent] = self._left_of(induced["position"][spent])
-            induced["used"][spent] = 0
-        self._rank += count
-        self._queue.push(induced)
-        return batch
-
-    def _settle_shared(self, batch: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+        return before, target, (target >= tuples["key"] >> _RANK_BITS) & (tuples["position"] > 0)
+
+    def _step_left(self, tuples: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Turn copies of tuples into the ones that they induce, as yet without a rank."""
+        same_symbol = target == tuples["key"] >> _RANK_BITS
+        tuples["repeats"] = np.minimum(tuples["repeats"] * same_symbol + 1, self._cap)
+        tuples["key"] = target << _RANK_BITS
+        tuples["position"] -= 1
+        tuples["used"] += 1
+        if len(spent := np.flatnonzero(tuples["used"] == self._carried)):
+            tuples["left"][spent] = self._left_of(tuples["position"][spent])
+            tuples["used"][spent] = 0
+        return tuples
+
+    def _with_offspring(self, queued: np.ndarray, horizon: int) -> np.ndarray:
+        """A block with all that it induces into buckets before ``horizon``, in order."""
+        generations, parents, done = [queued], [np.arange(len(queued))], 0
+        while len(latest := generations[-1]):
+            _, target, induces = self._look_left(latest)
+            early = np.flatnonzero(induces & (target < horizon))
+            generations.append(self._step_left(latest.take(early), target[early]))
+            parents.append(done + early)
+            done += len(latest)
+        if done == len(queued):
+            return queued
+
+        block = joined(generations, queued.dtype)
+        order = _order_by_ancestry(block["key"] >> _RANK_BITS, np.concatenate(parents), len(queued))
+        block, new = block.take(order), np.flatnonzero(order >= len(queued))
+        own, earlier = block["position"][[new, new - 1]].astype(np.int64)
+        block["shared"][new] = _common_prefix(self._text, own, earlier, self._cap)
+        return block
+
+    def _settle_shared(self, block: np.ndarray, bucket: np.ndarray) -> np.ndarray:
         """Set what each tuple shares with the one that the sweep took before it.
 
         An induced tuple carries that value, and a seed's lies with the seed before it. Where the
         two kinds meet under one symbol, they share as many repeats of it as both have.
         """
-        columns = bucket, batch["shared"].copy(), batch["repeats"].copy()
+        columns = bucket, block["shared"].copy(), block["repeats"].copy()
         first = self._last or [np.full(1, np.iinfo(c.dtype).max, c.dtype) for c in columns]
         self._last = [column[-1:] for column in columns]
         earlier_bucket, earlier_shared, earlier_repeats = (
@@ -149,7 +166,7 @@ class _Sweep:
         change = bucket ^ earlier_bucket
         within = np.where(bucket & 1, earlier_shared, columns[1])
         across = np.minimum(earlier_repeats, columns[2]) * (change == 1)
-        batch["shared"] = shared = np.where(change, across, within)
+        block["shared"] = shared = np.where(change, across, within)
         return shared
 
     def _induce_shared(
@@ -176,7 +193,28 @@ class _Sweep:
         return places[is_new], inherited[is_new]
 
     def _left_of(self, positions: np.ndarray) -> np.ndarray:
-        return self._text.windows(positions.astype(np.int64) - _CARRIED, _CARRIED)[:, ::-1]
+        starts = positions.astype(np.int64) - self._carried
+        return self._text.windows(starts, self._carried)[:, ::-1]
+
+
+def _order_by_ancestry(bucket: np.ndarray, ancestor: np.ndarray, queued: int) -> np.ndarray:
+    """Order tuples by bucket; within one, the first ``queued`` stay ahead of those they induced.
+
+    Induced tuples follow the order of their parents, which is found by doubling.
+    """
+    is_induced = np.arange(len(bucket)) >= queued
+    order = np.argsort(bucket, kind="stable")
+    slots, rank = np.arange(len(order)), np.empty_like(order)
+    opens = starts_run(bucket[order]) | ~is_induced[order] | starts_run(is_induced[order])
+    while len(slots):
+        rank[order[slots]] = np.maximum.accumulate(slots * opens)
+        slots = slots[~(opens & np.roll(opens, -1))]
+        tied = order[slots]
+        keys = rank[tied] * len(order) + rank[ancestor[tied]]
+        ancestor[tied] = ancestor[ancestor[tied]]
+        by_key = np.argsort(keys)
+        order[slots], opens = tied[by_key], starts_run(keys[by_key])
+    return order
 
 
 def _is_seed(tuples: np.ndarray) -> np.ndarray:
@@ -189,7 +227,8 @@ def _sorted_valleys(text: Tape, cap: int) -> Iterator[tuple[np.ndarray, np.ndarr
     if len(valleys):
         names = _name_spans(text, Tape(text.space, _SPAN, _stretches(valleys, len(text))), 6)
         previous = np.zeros(1, np.int64)
-        for indexes, shared_names in sorted_suffixes(names, cap):
+        # Valleys lie at least two symbols apart, so half as many names cover the cap.
+        for indexes, shared_names in sorted_suffixes(names, -(-cap // 2)):
             earlier, previous = np.concatenate([previous, indexes[:-1]]), indexes[-1:]
             positions = valleys.take(indexes).astype(np.int64)
             own, other = (valleys.take(i + shared_names).astype(np.int64) for i in (indexes, earlier))

@@ -8,12 +8,12 @@ windows always meet, and each shard gets a suffix array of its own:
    whose anchor occurs nowhere else cannot repeat, and goes no further.
 2. Each repeated anchor picks one *home* among the places where it occurs. The anchors of a copied
    passage pick the same one, so the passage travels there in one piece.
-3. A very frequent anchor would overfill its home. The text around it is reduced to its distinct
-   forms instead, which are dealt again by longer anchors, and at last by the whole window.
+3. Identical passages are combined before they travel. A very frequent anchor would still overfill
+   its home, so the text around it is dealt again by longer anchors, and at last by whole windows.
 4. In a shard's suffix array, neighbours that share ``min_bytes`` bytes start equal windows, and all
    but the earliest are repeats.
 
-Hashes only route text. What is removed is decided by comparing bytes.
+Anchors only route text, so a collision of their hashes costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.llm.arrays import (
@@ -40,7 +40,7 @@ from trayline.llm.arrays import (
 from trayline.llm.external import PriorityQueue, Tape, Workspace, records
 from trayline.llm.frames import batch_udf, document_key, stage, task_count, whole_text, with_fields
 from trayline.llm.induced_sort import sorted_suffixes
-from trayline.llm.winnowing import minimizers
+from trayline.llm.winnowing import hashed_parts, minimizers
 from trayline.operators.skew import join_counted
 from trayline.sources.files import SharedPath
 from trayline.sources.scratch import release, scratch_folder
@@ -54,6 +54,7 @@ _PASSAGE = np.dtype([("doc", "i8"), ("variant", "i4"), ("start", "i4"), ("length
 _SEPARATOR = 0xFF
 # A long document offers a new home after this many bytes.
 _HOME_BITS = 16
+_SCAN_BYTES = 16 << 20
 _CUT_BYTES = 1 << 20
 
 
@@ -61,13 +62,13 @@ _CUT_BYTES = 1 << 20
 class Sharding:
     """How the work is divided. None of these changes a result.
 
-    ``memory_bytes`` is the most that any one queue or array of a shard keeps in memory; the rest
-    goes to files in the shared folder. Anchors with over ``max_anchor_count`` occurrences get no
-    home, which bounds what one home can receive.
+    A shard's queues take about 25 times its ``shard_bytes``. Any one queue or array keeps at most
+    ``memory_bytes`` in memory, and the rest in files in the shared folder. Anchors with over
+    ``max_anchor_count`` occurrences get no home, which bounds what one home can receive.
     """
 
-    shard_bytes: int = 32 << 20
-    memory_bytes: int = 48 << 20
+    shard_bytes: int = 4 << 20
+    memory_bytes: int = 32 << 20
     max_anchor_count: int = 32
 
 
@@ -100,14 +101,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataF
     passages = docs.select(*document_key(), F.lit(0).alias("start"), text)
     spans, dealt = [], []
     for gram in sorted({-(-min_bytes * thirds // 3) for thirds in (1, 2, 3)}):
-        dealt.append(_deal(passages, gram, min_bytes, sharding.max_anchor_count))
-        homeless = dealt[-1].where("home IS NULL").drop("home")
-        if homeless.isEmpty():
-            break
-        passages, copies = _first_copies(homeless)
+        firsts, copies = _first_copies(_deal(passages, gram, min_bytes, sharding.max_anchor_count))
+        dealt.append(firsts)
         spans.append(copies)
-    housed = reduce(DataFrame.unionByName, dealt).where("home IS NOT NULL")
-    spans.append(_search_shards(housed, min_bytes, sharding))
+        passages = firsts.where("home IS NULL").select(*_PLACE, "text")
+        if passages.isEmpty():
+            break
+    housed = reduce(DataFrame.union, dealt).where("home IS NOT NULL")
+    spans.append(_search_shards(housed.drop("copies"), min_bytes, sharding))
     release(*dealt)
     return reduce(DataFrame.unionByName, spans)
 
@@ -115,32 +116,38 @@ def repeated_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataF
 def _deal(passages: DataFrame, gram: int, min_bytes: int, max_count: int) -> DataFrame:
     """The parts of passages whose anchors repeat, with their ``home``, or null if too frequent."""
     anchors = passages.mapInArrow(
-        partial(_anchors, gram=gram, window=min_bytes - gram + 1),
-        f"{_PLACE_TYPE}, anchor long, windows long",
+        partial(_anchors, gram=gram, min_bytes=min_bytes, max_count=max_count),
+        f"{_PLACE_TYPE}, anchor long, windows long, salt int, weight int",
     )
+    together = Window.partitionBy("anchor", "salt")
+    count = F.sum("weight").over(together)
     here = F.hash(*_PLACE, F.shiftright("windows", 32 + _HOME_BITS))
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min(here).alias("home"))
-    home = F.when(F.col("n") <= max_count, F.col("home"))
-    repeated = stage(repeated.where("n > 1").withColumn("home", home))
-
-    routed = join_counted(anchors, repeated, ["anchor"], "n", F.struct("doc", "windows"))
-    routes = routed.where("n IS NOT NULL").groupBy(*_PLACE)
+    home = F.when(count <= max_count, F.min(here).over(together))
+    routes = anchors.withColumns({"n": count, "home": home}).where("n > 1").groupBy(*_PLACE)
     routes = stage(routes.agg(F.array_sort(F.collect_set(F.struct("windows", "home"))).alias("to")))
     parts = passages.join(routes.select(*_PLACE, "to.windows", "to.home"), _PLACE).mapInArrow(
         partial(_routed_parts, min_bytes=min_bytes), f"{_PLACE_TYPE}, text binary, home int"
     )
     parts = stage(parts)
-    release(repeated, routes)
+    release(routes)
     return parts
 
 
 def _first_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest copy of each distinct passage, and the spans of all later copies."""
+    """The earliest copy of each distinct passage, and the spans of all others. Uses its input up."""
     place = F.struct(*_PLACE)
-    forms = stage(passages.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    later = join_counted(passages, forms, ["text"], "n", place).where(place != F.col("first"))
-    copies = later.select(*_PLACE, (F.col("start") + F.length("text")).alias("stop"))
-    return forms.select("first.*", "text"), stage(copies)
+    firsts = passages.groupBy("text", "home").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies")
+    )
+    firsts = stage(firsts.select("first.*", "text", "home", "copies"))
+
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    copied = firsts.where("copies > 1").select(digest, place.alias("first"), "copies")
+    spans = passages.select(digest, *_PLACE, (F.col("start") + F.length("text")).alias("stop"))
+    later = join_counted(spans, copied, ["digest"], "copies", place).where(place != F.col("first"))
+    later = stage(later.select(*_PLACE, "stop"))
+    release(passages)
+    return firsts, later
 
 
 def _search_shards(passages: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
@@ -177,13 +184,16 @@ def shard_repeats(
     for positions in _later_occurrences(text, min_bytes):
         repeats.push(records(repeats.dtype, key=positions))
 
-    done = 0
+    waiting, positions, done = repeats.drain(), np.empty(0, np.int64), 0
     for _, block in passages.blocks():
         offsets = done + offsets_of(block["length"] + 1)
         done = offsets[-1]
-        while count := np.searchsorted(found := repeats.peek(space.block)["key"], done):
-            repeats.drop(count)
-            yield _as_spans(found[:count].astype(np.int64), block, offsets, min_bytes)
+        while True:
+            inside, positions = np.split(positions, [np.searchsorted(positions, done)])
+            yield _as_spans(inside, block, offsets, min_bytes)
+            if len(positions) or (more := next(waiting, None)) is None:
+                break
+            positions = more["key"].astype(np.int64)
 
 
 def _later_occurrences(text: Tape, min_bytes: int) -> Iterator[np.ndarray]:
@@ -212,19 +222,33 @@ def _as_spans(
     return pa.record_batch({name: source[name].copy() for name in _DOCUMENT} | spans)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], gram: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Each anchor with its ``windows``: the first and the last start, in the halves of one long."""
-    hasher = RollingHash()
-    for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        last_start = offsets[1:] - (gram + window - 1)
-        for found in minimizers(data, gram, window, hasher):
-            row = np.searchsorted(offsets, found.position, "right") - 1
-            first = np.maximum(found.first, offsets[row]) - offsets[row]
-            last = np.minimum(found.last, last_start[row]) - offsets[row]
-            columns = {name: batch[name].take(row) for name in _PLACE}
-            columns |= {"anchor": found.hash.view(np.int64), "windows": first << 32 | last}
-            yield pa.record_batch(columns).filter(first <= last)
+def _anchors(
+    batches: Iterator[pa.RecordBatch], gram: int, min_bytes: int, max_count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each anchor with its ``windows``: the first and the last start, in the halves of one long.
+
+    An anchor that is too frequent within one slice need not be counted in one place. Its rows get a
+    ``weight`` that settles the matter, and all but one, which tells the other slices, get a ``salt``.
+    """
+    hasher, window = RollingHash(), min_bytes - gram + 1
+    for passages in (b[rows] for b in batches for rows in bounded_slices(b["text"], _SCAN_BYTES)):
+        data, offsets = flat_bytes(passages["text"])
+        found = []
+        for start, hashes in hashed_parts(data, gram, window, hasher):
+            anchor, first, last = minimizers(hashes, window)
+            row = np.searchsorted(offsets, start + first + min_bytes) - 1
+            first = np.maximum(start + first - offsets[row], 0)
+            last = np.minimum(start + last, offsets[row + 1] - min_bytes) - offsets[row]
+            found.append(np.stack([row, anchor.view(np.int64), first << 32 | last])[:, first <= last])
+        if found:
+            row, anchor, windows = np.hstack(found)
+            _, one, which, counts = np.unique(anchor, True, True, True)
+            frequent = (counts > max_count).astype(np.int32)[which]
+            salt = frequent * np.arange(len(row), dtype=np.int32)
+            salt[one] = 0
+            columns = {name: passages[name].take(row) for name in _PLACE}
+            columns |= {"anchor": anchor, "windows": windows, "salt": salt}
+            yield pa.record_batch(columns | {"weight": 1 + frequent * max_count})
 
 
 def _routed_parts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -22,14 +22,13 @@ GRAM = 25
 WINDOW = 56
 MARKS_TYPE = "array<struct<position: int, hash: long>>"
 
-_WINDOWS_AT_ONCE = 1 << 17
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 class Minimizers(NamedTuple):
-    """Elected grams: their hash and position, and the first and last window that elect each."""
+    """Elected hashes, with the first and the last window that elect each."""
 
     hash: np.ndarray
-    position: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
@@ -73,35 +72,37 @@ def marks_as_text(marks: Column) -> Column:
     return F.array_join(written, " ")
 
 
-def minimizers(
+def hashed_parts(
     symbols: np.ndarray, gram: int, window: int, hasher: RollingHash
-) -> Iterator[Minimizers]:
-    """What the whole windows of a sequence elect, in parts of bounded size.
-
-    A gram that is elected on both sides of a cut between parts is listed in both.
-    """
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The hashes of all grams, with their first position, in parts that hold each window once."""
     reach = gram + window - 2
     for start in range(0, len(symbols) - reach, _WINDOWS_AT_ONCE):
         part = symbols[start : start + _WINDOWS_AT_ONCE + reach]
-        hashes = hasher(part, slice(0, len(part) - gram + 1), slice(gram, None))
-        smallest, covered = hashes, 1
-        while step := min(covered, window - covered):
-            smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+        yield start, hasher(part, slice(0, len(part) - gram + 1), slice(gram, None))
+
 
-        # The choice changes when a hash enters that is no larger, or when the chosen one leaves.
-        changes = starts_run(smallest) | (hashes[window - 1 :] == smallest)
-        first = np.flatnonzero(changes)
-        from_right = hashes[first[:, None] + np.arange(window - 1, -1, -1)].argmin(axis=1)
-        last = np.append(first[1:], len(smallest)) - 1
-        position = first + (window - 1) - from_right
-        yield Minimizers(smallest[first], start + position, start + first, start + last)
+def minimizers(hashes: np.ndarray, window: int) -> Minimizers:
+    """What the windows elect: the rightmost of their smallest hashes."""
+    smallest, covered = hashes, 1
+    while step := min(covered, window - covered):
+        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+    # The choice changes when a hash enters that is no larger, or when the chosen one leaves.
+    first = np.flatnonzero(starts_run(smallest) | (hashes[window - 1 :] == smallest))
+    return Minimizers(smallest[first], first, np.append(first[1:], len(smallest)) - 1)
 
 
 def _marks(text: str, gram: int, window: int, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
     if not text:
         return np.empty(0, np.int32), np.empty(0, np.int64)
     gram = min(gram, len(text))
-    parts = minimizers(code_points(text), gram, min(window, len(text) - gram + 1), hasher)
-    found = Minimizers(*map(np.concatenate, zip(*parts)))
-    once = starts_run(found.position)
-    return found.position[once].astype(np.int32), found.hash[once].view(np.int64)
+    window = min(window, len(text) - gram + 1)
+    found = []
+    for start, hashes in hashed_parts(code_points(text), gram, window, hasher):
+        elected = minimizers(hashes, window)
+        ends = elected.first + (window - 1)
+        from_right = hashes.take(ends[:, None] - np.arange(window)).argmin(axis=1)
+        found.append((start + ends - from_right, elected.hash))
+    positions, hashes = map(np.concatenate, zip(*found))
+    once = starts_run(positions)
+    return positions[once].astype(np.int32), hashes[once].view(np.int64)
