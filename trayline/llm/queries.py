@@ -5,20 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayline.llm.frames import whole_text
+from trayline.llm.byte_bpe import ByteBpe
+from trayline.llm.embeddings import embedding_classes
+from trayline.llm.frames import held_out, tokenizer_file, whole_text
+from trayline.llm.licences import known_licences, scan_licences
+from trayline.llm.packing import pack_documents
+from trayline.llm.pieces import decode_pieces, load_piece_model, sample_pieces
+from trayline.llm.pitman_yor import score_texts
 from trayline.llm.repeats import remove_repeats
 from trayline.llm.simhash import simhash_classes
+from trayline.llm.token_counts import count_tokens, word_piece_vocabulary
+from trayline.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``documents``, ``labels`` and ``embeddings``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a toxicity model may learn from; the others are kept for judging it."""
+    return read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def word_piece_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The words and greedy word-piece tokens of each document, for budgeting a training run."""
+    model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    counted = count_tokens(read_table(spark, data_dir, "documents"), word_piece_vocabulary(model))
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its class of near copies."""
-    classes = simhash_classes(_table(spark, data_dir, "documents"))
+    """Each document's SimHash in hexadecimal, and the first document among its near copies."""
+    classes = simhash_classes(read_table(spark, data_dir, "documents"))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, with a digest of what remains."""
-    cut = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     size = F.octet_length(whole_text()).cast("long")
     return cut.select(
         "doc_id",
@@ -26,9 +70,45 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        "removed",
     )
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens that mix all sources."""
+    tokenizer = ByteBpe(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a language model of four fifths of the corpus."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out(LANGUAGE_MODEL_FOLDS))
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *figures)
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and licence notices that each document is or holds."""
+    return scan_licences(read_table(spark, data_dir, "documents"), known_licences(spark))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies by cosine, and the one vector to keep of its class."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """A reproducible random segmentation of each document, and whether it decodes to the text."""
+    model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("ids", sample_pieces("text", "doc_id", model, seed=seed))
+    lossless = decode_pieces("ids", model) == whole_text()
+    size = F.size("ids").cast("long")
+    return docs.select("doc_id", "ids", size.alias("n_pieces"), lossless.alias("round_trip"))
