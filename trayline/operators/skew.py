@@ -13,6 +13,8 @@ from trayline.sources.scratch import local_table, materialize
 # No more keys than this are ever collected or broadcast here.
 MAX_BROADCAST_KEYS = 10_000
 SMALL_DIMENSION_ROWS = 100_000
+# A table is small without being counted if its files have fewer bytes than this for each such row.
+_LEAST_BYTES_PER_ROW = 10
 
 
 def split_crowded(
@@ -36,24 +38,47 @@ def split_crowded(
     return df.join(crowded, key, "left_anti"), df.join(crowded, key, "left_semi")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is safe to broadcast, by the size of its files or else by counting it."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_tiny = size <= _LEAST_BYTES_PER_ROW * SMALL_DIMENSION_ROWS
+    return is_tiny or table.count() <= SMALL_DIMENSION_ROWS
+
+
 def join_dimension(
     fact: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join to a written table that has one row per ``key``.
 
-    A small dimension is left to the planner. A large one is mostly a long tail, while a few of its
+    A small dimension is broadcast. A large one is mostly a long tail, while a few of its
     keys fill the fact. The rows of the commonest keys are therefore broadcast, and only the rest of
     the fact, in which no key is hot, is shuffled.
     """
     key = list(key)
-    if dimension.count() <= SMALL_DIMENSION_ROWS:
-        return fact.join(dimension, key, how)
+    if is_small(dimension):
+        return fact.join(F.broadcast(dimension), key, how)
     commonest = fact.groupBy(*key).count().orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS)
     popular = F.broadcast(materialize(dimension.join(commonest, key, "left_semi")))
     rest = fact.join(popular, key, "left_anti")
     return fact.join(popular, key).unionByName(rest.join(dimension, key, how))
 
 
+def join_sparing_crowded(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], limit: int, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a large table, in which keys with over ``limit`` rows are spared.
+
+    The few rows that ``table`` has for those are fetched first, and joined as a dimension.
+    """
+    key = list(key)
+    usual, crowded = split_crowded(rows, key, limit)
+    joined = usual.join(table, key, how)
+    if crowded is None:
+        return joined
+    partners = materialize(table.join(crowded.select(*key).distinct(), key, "left_semi"))
+    return joined.unionByName(join_dimension(crowded, partners, key, how))
+
+
 def join_counted(
     rows: DataFrame, table: DataFrame, key: Sequence[str], count: str, spread_by: Column
 ) -> DataFrame:

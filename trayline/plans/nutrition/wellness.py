@@ -14,7 +14,7 @@ from trayline.functions.grades import HEALTHY_GRADES, UNHEALTHY_GRADES
 from trayline.functions.money import AMOUNT_TOTAL, ESTIMATE, ESTIMATE_TOTAL, ratio
 from trayline.functions.times import month_start
 from trayline.operators.frames import filter_positive
-from trayline.plans.sites.checks import timed_checks
+from trayline.plans.sites.checks import join_checks, timed_checks
 
 
 def healthy_price_gap(lines: DataFrame, graded: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def healthy_price_gap(lines: DataFrame, graded: DataFrame) -> DataFrame:
 def nutrition_mix(lines: DataFrame, graded: DataFrame, checks: DataFrame) -> DataFrame:
     """Sales and profit per site, month and grade, and how much of grade C is only the fallback."""
     per_item = (
-        lines.join(timed_checks(checks), "transaction_id")
+        join_checks(lines, timed_checks(checks))
         .groupBy("cost_center", month_start(F.col("sold_at")).alias("sale_month"), "item_id")
         .agg(F.count("*").alias("lines"), F.sum("gross_revenue").cast(AMOUNT_TOTAL).alias("sales"))
     )

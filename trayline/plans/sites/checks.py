@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.operators.frames import fill_defaults
+from trayline.operators.skew import join_sparing_crowded
+from trayline.plans.cleaning.lines import CROWDED_CHECK_ROWS
 
 
 def site_checks(checks: DataFrame) -> DataFrame:
@@ -20,6 +22,11 @@ def timed_checks(checks: DataFrame) -> DataFrame:
     return timed.withColumn("sale_date", F.col("sold_at").cast("date"))
 
 
+def join_checks(lines: DataFrame, checks: DataFrame, how: str = "inner") -> DataFrame:
+    """Single lines with the columns of their checks, without any one check filling a task."""
+    return join_sparing_crowded(lines, checks, ["transaction_id"], CROWDED_CHECK_ROWS, how)
+
+
 def with_totals(checks: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each check's ``check_total`` and ``check_lines``, both 0 for a check without lines.
 

@@ -17,13 +17,9 @@ _CATEGORY = ("category", "sub_category")
 
 def day_part_product_mix(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
     """Lines, checks and revenue per category, and their shares of the site's day part."""
-    per_check = (
-        name_line_items(lines, items, *_CATEGORY)
-        .groupBy("transaction_id", *_CATEGORY)
-        .agg(F.count("*").alias("lines"), F.sum("gross_revenue").alias("sales"))
-    )
     mix = (
-        per_check.join(site_checks(checks), "transaction_id")
+        _categories_per_check(lines, items)
+        .join(site_checks(checks), "transaction_id")
         .groupBy("cost_center", "day_part", *_CATEGORY)
         .agg(
             F.sum("lines").alias("line_count"),
@@ -43,10 +39,10 @@ def day_part_product_mix(lines: DataFrame, items: DataFrame, checks: DataFrame)
 def category_seasonality(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
     """Each category's revenue per trading day in each month, against its rate over the year."""
     daily = materialize(
-        lines.join(timed_checks(checks), "transaction_id")
-        .join(items.select("item_id", *_CATEGORY), "item_id")
+        _categories_per_check(lines, items)
+        .join(timed_checks(checks), "transaction_id")
         .groupBy(*_CATEGORY, "sale_date")
-        .agg(F.sum("gross_revenue").alias("sales"))
+        .agg(F.sum("sales").alias("sales"))
     ).withColumn("month_of_year", F.month("sale_date"))
     months = daily.groupBy("month_of_year").agg(F.count_distinct("sale_date").alias("trading_days"))
     # Twelve entries at most.
@@ -123,3 +119,11 @@ def beverage_attach_rate(lines: DataFrame, items: DataFrame, checks: DataFrame)
     )
     below_site = F.col("attach_rate") < F.col("site_rate")
     return dishes.join(sites, "cost_center").withColumn("below_site", below_site)
+
+
+def _categories_per_check(lines: DataFrame, items: DataFrame) -> DataFrame:
+    return (
+        name_line_items(lines, items, *_CATEGORY)
+        .groupBy("transaction_id", *_CATEGORY)
+        .agg(F.count("*").alias("lines"), F.sum("gross_revenue").alias("sales"))
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.functions.menu import is_beverage
+from trayline.operators.skew import join_dimension
 
 
 def star_integrity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
@@ -17,9 +18,9 @@ def star_integrity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> Dat
     Lines are reduced to one row per check and site before they meet the checks.
     """
     item_facts = items.select("item_id", "item_cost_center", is_beverage().alias("drink"))
+    described = join_dimension(lines, item_facts, ["item_id"], "left")
     line_groups = (
-        lines.join(item_facts, "item_id", "left")
-        .groupBy("transaction_id", "item_cost_center")
+        described.groupBy("transaction_id", "item_cost_center")
         .count()
         .join(checks, "transaction_id", "left")
     )
@@ -33,11 +34,7 @@ def star_integrity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> Dat
         weight=F.col("count"),
     )
 
-    drinks = (
-        lines.join(item_facts, "item_id", "left")
-        .groupBy("transaction_id")
-        .agg(F.count_if("drink").alias("drinks"))
-    )
+    drinks = described.groupBy("transaction_id").agg(F.count_if("drink").alias("drinks"))
     on_checks = _violations(
         checks.join(drinks, "transaction_id", "left"),
         {
