@@ -15,6 +15,7 @@ from tests.support.tables import (
     write_table,
 )
 from tests.support.worked_example import write_worked_example
+from trayline.operators.skew import join_dimension
 from trayline.plans.models import local_grader, queries
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import wellness_price_plan
@@ -77,6 +78,15 @@ def test_local_grader_with_next_to_nothing_to_learn(spark, tmp_path, names, pred
     assert_rows(found.select("predicted"), [(predicted,)] * len(names))
 
 
+def test_the_rarest_of_very_many_words_still_decides_a_grade(spark):
+    word = "translate(string(id % 70000), '0123456789', 'abcdefghij')"
+    common = spark.range(140_000).selectExpr(word, "''", "''", "if(id < 70000, 'A', 'E')")
+    rare = spark.createDataFrame([("zest", "", "", "A"), ("zilch", "", "", "E")])
+    model = local_grader.train_grader(common.union(rare).toDF(*GRADE_KEY, "label"))
+    graded = local_grader.predict_grades(rare.toDF(*GRADE_KEY, "label"), model)
+    assert_rows(graded.select("label", "predicted"), [("A", "A"), ("E", "E")])
+
+
 def test_the_backlog_is_graded_from_similar_items(spark, tmp_path, store):
     folder = write_worked_example(tmp_path)
     logged = [("Cheese Burger", "Food", "Entree", "D"), ("Veg Bowl", "Food", "Deli > Cold", "A")]
@@ -143,6 +153,12 @@ def test_drink_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     assert orders.probability.mean() == pytest.approx(orders.has_beverage.mean(), abs=0.05)
 
 
+def test_a_drink_model_that_has_not_converged_is_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("trayline.plans.models.propensity.MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        queries.beverage_propensity(spark, small_dir)
+
+
 def test_drink_probabilities_do_not_see_the_answer(spark, odd_dir, tmp_path):
     recent = recent_transactions(odd_dir, 90)
     items, lines = read_table(odd_dir, "booked_items"), read_table(odd_dir, "booked_lines")
@@ -209,6 +225,33 @@ def test_suggested_add_ons(spark, request, folder, lead):
     assert lead is None or hits - popular_hits >= lead * len(rows)
 
 
+def test_a_huge_basket_looks_only_as_deep_as_it_must(spark, tmp_path, monkeypatch):
+    """Add-on ``n`` followed the main dish ``60 - n`` times; the basket holds the best thirty."""
+    terms = ("Grill", "Food", "Side", Decimal(1), "North", Decimal("0.4"))
+    write_table(tmp_path, "booked_items", [(n, f"{n:04}", *terms) for n in range(1, 5101)])
+    baskets = [{100: 9, n: 1} for n in range(1, 50) for _ in range(60 - n)]
+    baskets.append(dict.fromkeys([*range(1, 31), *range(100, 5100)], 9) | {5100: 1})
+    days = [datetime(2022, 1, 1)] * (len(baskets) - 1) + [datetime(2023, 1, 1)]
+    write_table(
+        tmp_path, "booked_checks", [(t, t, day, "North", False) for t, day in enumerate(days)]
+    )
+    sales = [
+        (t, n, Decimal(paid)) for t, basket in enumerate(baskets) for n, paid in basket.items()
+    ]
+    write_table(tmp_path, "booked_lines", [(i, *sale) for i, sale in enumerate(sales)])
+
+    joined_rows = []
+
+    def counting_join(*arguments):
+        joined_rows.append((joined := join_dimension(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr("trayline.plans.models.add_ons.join_dimension", counting_join)
+    (row,) = queries.basket_completion(spark, str(tmp_path)).collect()
+    assert row.suggestions == [f"{n:04}" for n in range(31, 36)]
+    assert max(joined_rows) < 1000
+
+
 def test_a_known_elasticity_is_recovered(spark, tmp_path):
     item = ("Grill", "Food", "Entree", Decimal(1), "North", Decimal("0.4"))
     write_table(tmp_path, "booked_items", [(1, "Burger", *item), (2, "Filler", *item)])
@@ -222,6 +265,41 @@ def test_a_known_elasticity_is_recovered(spark, tmp_path):
     assert_rows(queries.price_elasticity(spark, str(tmp_path)), [("Food", "Entree", 1, 3, -2.0)])
 
 
+def test_the_price_plan_trusts_good_measurements_and_doubts_poor_ones(spark, tmp_path):
+    """Sides really have the elasticity -2. So has cake, but its price hardly moved."""
+    chance, months = np.random.default_rng(0), range(24)
+    menu = {1: ("Fries", "Side", "E"), 2: ("Salad", "Side", "A"), 3: ("Cake", "Sweet", "E")}
+    menu |= {4: ("Filler", "Other", "C"), 5: ("Bygone", "Other", "A")}
+    terms = (Decimal(10), "North", Decimal("0.4"))
+    items = [(i, name, "", "Food", level, *terms) for i, (name, level, _) in menu.items()]
+    start = datetime(2022, 1, 1)
+    write_table(tmp_path, "booked_items", items)
+    write_table(
+        tmp_path, "grade_replies", [(i, start, n, "Food", *m) for i, (n, *m) in menu.items()]
+    )
+    checks = [(m, m, datetime(2022 + m // 12, m % 12 + 1, 1), "North", False) for m in months]
+    write_table(tmp_path, "booked_checks", checks)
+    sales = [(0, 5, Decimal(10))]
+    for month in months:
+        prices = [chance.integers(7, 14), chance.integers(7, 14), 10 + month % 2 / 100]
+        sold = [
+            (month, item, Decimal(str(price)))
+            for item, price in enumerate(prices, start=1)
+            for _ in range(chance.poisson(20_000 / price**2))
+        ]
+        sales += sold + [(month, 4, Decimal(10))] * (1500 - len(sold))
+    write_table(tmp_path, "booked_lines", [(i, *sale) for i, sale in enumerate(sales)])
+
+    plan = wellness_price_plan(spark, str(tmp_path)).toPandas().set_index("item_name")
+    assert abs(plan.measured_elasticity["Cake"] + 2) > 2
+    assert plan.elasticity.to_numpy() == pytest.approx(-2, abs=0.15)
+    assert plan.recommended_price["Bygone"] < 10 < plan.recommended_price["Fries"]
+    prices = plan.recommended_price.astype(float)
+    true_profit = (plan.units * (prices / 10) ** -2 * (prices - 6)).sum()
+    assert plan.pessimistic_profit.sum() < true_profit
+    assert plan.expected_profit.sum() == pytest.approx(true_profit, rel=0.002)
+
+
 @pytest.mark.parametrize("elasticity", [-0.5, -2.3, -4.0])
 def test_the_price_plan_against_trying_every_price(spark, tmp_path, elasticity):
     menu = {1: ("Fries", "E", 60), 2: ("Salad", "A", 20), 3: ("Soup", "?", 5)}
@@ -241,7 +319,7 @@ def test_the_price_plan_against_trying_every_price(spark, tmp_path, elasticity):
     budget = 0.8 * change_in_profit(60, raised)
     cut = min(cents for cents in range(850, 1001, 10) if -change_in_profit(20, cents) <= budget)
 
-    plan = wellness_price_plan(spark, str(tmp_path), elasticity_range=(elasticity, elasticity))
+    plan = wellness_price_plan(spark, str(tmp_path), default_elasticity=elasticity)
     cents = {row.item_name: int(row.recommended_price * 100) for row in plan.collect()}
     assert cents == {"Fries": pytest.approx(raised, abs=1), "Salad": cut, "Soup": 1000}
 
@@ -249,9 +327,10 @@ def test_the_price_plan_against_trying_every_price(spark, tmp_path, elasticity):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_the_price_plan_favours_healthy_items_and_pays_for_itself(spark, request, folder):
     plan = wellness_price_plan(spark, request.getfixturevalue(folder)).toPandas()
-    change = (plan.recommended_price / plan.price).astype(float)
+    change = (plan.recommended_price.astype(float) / plan.price.astype(float)).fillna(1)
     healthy, unhealthy = plan.nutri_score.isin(["A", "B"]), plan.nutri_score.isin(["D", "E"])
-    assert plan.item_id.is_unique and plan.notna().all(axis=None)
+    assert plan.item_id.is_unique
+    assert plan.drop(columns="measured_elasticity").notna().all(axis=None)
     assert change[healthy].between(0.84, 1).all() and (change[healthy] < 1).mean() > 0.5
     assert change[unhealthy].between(1, 1.1).all()
     assert (change[~healthy & ~unhealthy] == 1).all()

@@ -7,10 +7,13 @@ The model is how often each add-on follows each cue, and a suggestion is as good
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.ranking import top_k
+from trayline.operators.skew import join_dimension
 from trayline.plans.baskets.contents import baskets_of
 from trayline.plans.sites.checks import in_latest_days, timed_checks
 from trayline.sources.scratch import materialize
@@ -24,6 +27,7 @@ _DOUBT = 10
 _CHANCE = 0.9
 # The occasion says less than an item does, and overall popularity less again.
 _CUE_WEIGHTS = {"item": 1.0, "occasion": 0.5, "any": 0.1}
+_CUE_AT_SITE = ["cost_center", "kind", "cue"]
 
 
 def basket_completion(
@@ -52,7 +56,7 @@ def basket_completion(
     visible = visible.where("item != hidden_item")
     cues = materialize(_cues(baskets, visible))
 
-    menus = members.where("NOT is_test").select("cost_center", "item").distinct()
+    menus = materialize(members.where("NOT is_test").select("cost_center", "item").distinct())
     rules = _learn_rules(cues.where("NOT is_test"))
     suggestions = _suggest(cues.where("is_test"), visible.where("is_test"), rules, menus, count)
     return (
@@ -82,10 +86,11 @@ def _cues(baskets: DataFrame, visible: DataFrame) -> DataFrame:
 
 def _learn_rules(cues: DataFrame) -> DataFrame:
     """Per cue and add-on ``item``, a cautious estimate of how often one leads to the other."""
-    counts = cues.groupBy("kind", "cue", F.col("hidden_item").alias("item")).count()
-    seen = F.sum("count").over(Window.partitionBy("kind", "cue"))
+    counts = materialize(cues.groupBy("kind", "cue", F.col("hidden_item").alias("item")).count())
+    seen = materialize(counts.groupBy("kind", "cue").agg(F.sum("count").alias("seen")))
     weight = F.coalesce(*(F.when(F.col("kind") == kind, w) for kind, w in _CUE_WEIGHTS.items()))
-    return counts.withColumn("score", weight * (F.col("count") - _CHANCE) / (seen + _DOUBT))
+    score = weight * (F.col("count") - _CHANCE) / (F.col("seen") + _DOUBT)
+    return join_dimension(counts, seen, ["kind", "cue"]).withColumn("score", score)
 
 
 def _suggest(
@@ -93,28 +98,38 @@ def _suggest(
 ) -> DataFrame:
     """The best ``count`` names per basket that are not on it yet.
 
-    At most ``visible_count`` of a cue's add-ons can be on the basket already, so looking that much
-    further down each cue's list than ``count`` is sure to find the best ones.
+    Only the top of each cue's list is looked at, and the next entry stands in for all the rest. A
+    basket is settled once no such stand-in is among its best; the few others look deeper.
     """
-    cue_at_site = ["cost_center", "kind", "cue"]
+    settled, depth = [], 2 * count
+    while True:
+        offers = join_dimension(cues, _best_add_ons(cues, rules, menus, depth + 1), _CUE_AT_SITE)
+        offers = offers.withColumn("stands_in", F.col("place") > depth)
+        on_basket = visible.withColumn("stands_in", F.lit(False))
+        key = ["transaction_id", "item", "stands_in"]
+        candidates = offers.groupBy(*key).agg(F.max("merit").alias("merit"))
+        candidates = candidates.join(on_basket, key, "left_anti")
+        best = top_k(candidates, "merit", key[1:], count, "rank", by=["transaction_id"])
+        found = materialize(
+            best.groupBy("transaction_id").agg(
+                F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("names"),
+                F.max("stands_in").alias("is_open"),
+            )
+        )
+        settled.append(found.where("NOT is_open"))
+        if found.where("is_open").isEmpty():
+            return reduce(DataFrame.union, settled)
+        cues, depth = cues.join(found.where("is_open"), "transaction_id", "left_semi"), 4 * depth
+
+
+def _best_add_ons(cues: DataFrame, rules: DataFrame, menus: DataFrame, depth: int) -> DataFrame:
     # Scores are below 1, so being on the site's menu outweighs any of them.
     merit = F.col("on_menu").isNotNull().cast("int") + F.col("score")
-    best_first = Window.partitionBy(*cue_at_site).orderBy(F.desc("merit"), "item")
-    lists = (
-        cues.select(*cue_at_site)
+    add_ons = (
+        cues.select(*_CUE_AT_SITE)
         .distinct()
         .join(rules, ["kind", "cue"])
         .join(menus.withColumn("on_menu", F.lit(True)), ["cost_center", "item"], "left")
-        .select(*cue_at_site, "item", merit.alias("merit"))
-        .withColumn("place", F.row_number().over(best_first))
-    )
-    candidates = (
-        cues.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("visible_count") + count)))
-        .join(materialize(lists), [*cue_at_site, "place"])
-        .groupBy("transaction_id", "item")
-        .agg(F.max("merit").alias("merit"))
-        .join(visible, ["transaction_id", "item"], "left_anti")
+        .select(*_CUE_AT_SITE, "item", merit.alias("merit"))
     )
-    best = top_k(candidates, "merit", ["item"], count, "rank", by=["transaction_id"])
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))
-    return best.groupBy("transaction_id").agg(in_order["item"].alias("names"))
+    return materialize(top_k(add_ons, "merit", ["item"], depth, "place", by=_CUE_AT_SITE))

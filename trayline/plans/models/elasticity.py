@@ -9,7 +9,7 @@ from trayline.functions.money import ratio
 from trayline.functions.times import month_start
 from trayline.operators.frames import filter_positive
 from trayline.operators.ranking import modal_value
-from trayline.plans.sites.checks import timed_checks
+from trayline.plans.sites.checks import join_checks, timed_checks
 
 
 def price_elasticity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
@@ -18,7 +18,13 @@ def price_elasticity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> D
     Taking an item's share of its site's lines removes the site's traffic, and an intercept per item
     removes its popularity. The slope then has a closed form in sums of squares within each item.
     """
-    paid = filter_positive(lines, "gross_revenue").join(timed_checks(checks), "transaction_id")
+    sums = price_responses(lines, items, checks)
+    return sums.withColumn("elasticity", ratio("sxy", "sxx")).drop("sxx", "sxy", "syy")
+
+
+def price_responses(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per category, the sums of squares and products of log price ``x`` and log share ``y``."""
+    paid = join_checks(filter_positive(lines, "gross_revenue"), timed_checks(checks))
     by_month = paid.withColumn("month", month_start(F.col("sale_date")))
     cells = modal_value(by_month, ["item_id", "month"], "gross_revenue", "month_price").join(
         items.select("item_id", "item_cost_center", "category", "sub_category"), "item_id"
@@ -31,6 +37,7 @@ def price_elasticity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> D
             F.count("*").alias("cells"),
             F.regr_sxy("y", "x").alias("sxy"),
             F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
             (F.min("month_price") < F.max("month_price")).alias("repriced"),
         )
         .where("repriced")
@@ -38,5 +45,5 @@ def price_elasticity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> D
     return repriced_items.groupBy("category", "sub_category").agg(
         F.count("*").alias("item_count"),
         F.sum("cells").alias("cell_count"),
-        ratio(F.sum("sxy"), F.sum("sxx")).alias("elasticity"),
+        *(F.sum(name).alias(name) for name in ("sxx", "sxy", "syy")),
     )

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.menu import is_beverage
 from trayline.functions.text import match_form
+from trayline.operators.skew import join_dimension
 from trayline.plans.sites.checks import in_latest_days, timed_checks
 from trayline.sources.scratch import materialize
 
 _FEATURE_SLOTS = 1 << 14
+MAX_STEPS = 1000
 
 
 def beverage_propensity(
@@ -36,15 +38,18 @@ def beverage_propensity(
     if not seen:
         return tested.select("transaction_id", "has_beverage", F.lit(0.5).alias("probability"))
 
-    vectorize = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    vectorize = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_FEATURE_SLOTS)
+    vectorize = vectorize.fit(examples)
     model = LogisticRegression(
         family="binomial",
         weightCol="count",
         regParam=penalty / seen,
         standardization=False,
-        maxIter=25,
+        maxIter=MAX_STEPS,
         tol=1e-4,
     ).fit(vectorize.transform(examples))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise ArithmeticError(f"The drink model has not converged in {MAX_STEPS} steps.")
     return model.transform(vectorize.transform(tested)).select(
         "transaction_id", "has_beverage", vector_to_array("probability")[1].alias("probability")
     )
@@ -54,7 +59,7 @@ def _orders(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
     """The timed checks with something other than drinks, each described by a list of ``traits``."""
     kind = _trait("kind", F.col("category"), match_form(F.col("sub_category")))
     foods = items.where(~is_beverage()).select("item_id", kind.alias("kind"))
-    kinds = lines.join(foods, "item_id").groupBy("transaction_id")
+    kinds = join_dimension(lines, foods, ["item_id"]).groupBy("transaction_id")
     kinds = kinds.agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
     occasion = F.array(
         _trait("site", F.col("cost_center")),
@@ -72,4 +77,4 @@ def _orders(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
 
 def _trait(name: str, *values: Column) -> Column:
     """One of a fixed number of codes, which bounds the traits of even the largest check."""
-    return F.pmod(F.hash(F.lit(name), *values), F.lit(_FEATURE_SLOTS))
+    return F.pmod(F.hash(F.lit(name), *values), F.lit(_FEATURE_SLOTS)).cast("string")

@@ -15,14 +15,12 @@ _COUNTS = (*_KINDS, "other_lines")
 Center = tuple[float, ...]
 
 
-def basket_segments(
-    lines: DataFrame, items: DataFrame, segments: int = 6, max_steps: int = 50
-) -> DataFrame:
+def basket_segments(lines: DataFrame, items: DataFrame, segments: int = 6) -> DataFrame:
     """Each basket's line counts and its ``segment``, by k-means on the logarithms of the counts.
 
     Nearly all baskets repeat a few hundred mixes, so k-means runs on the distinct mixes, weighted
     by their baskets. The seeding respects those weights too, which keeps rare catering orders from
-    claiming segments and makes the result repeatable.
+    claiming segments and makes the result repeatable. The steps go on until the centers stay put.
     """
     category = F.col("category")
     baskets = materialize(
@@ -34,11 +32,12 @@ def basket_segments(
         )
     )
     mixes = materialize(baskets.groupBy(*_COUNTS).count())
-    centers = _seed_centers(mixes, segments)
-    for _ in range(max_steps):
-        previous, centers = centers, _move_centers(mixes, centers)
-        if centers == previous:
-            break
+    centers, visited = _seed_centers(mixes, segments), []
+    while centers not in visited:
+        visited.append(centers)
+        centers = _move_centers(mixes, centers)
+    if centers != visited[-1]:
+        raise ArithmeticError("The segments go round in a cycle instead of settling.")
     return baskets.withColumn("segment", _nearest(centers))
 
 

@@ -1,6 +1,9 @@
 """Prices that make healthy items cheaper and still leave each site better off.
 
-Demand is taken to follow price with the constant elasticity measured for the item's category.
+Demand is taken to follow price with a constant elasticity per category. Past price changes measure
+it, but often poorly, so each measurement is drawn towards that of all categories together, the
+further the noisier it is. A result above 0 counts as 0: no plan should rest on dearer selling more.
+
 Unhealthy items move towards their most profitable price. Part of what that gains at a site pays for
 one discount on all its healthy items, as deep as the money allows.
 """
@@ -16,8 +19,7 @@ from trayline.functions.aggregates import total
 from trayline.functions.grades import HEALTHY_GRADES, UNHEALTHY_GRADES
 from trayline.functions.money import AMOUNT, ratio
 from trayline.operators.frames import filter_positive
-from trayline.plans.models.elasticity import price_elasticity
-from trayline.plans.sites.checks import in_latest_days, timed_checks
+from trayline.plans.models.elasticity import price_responses
 from trayline.sources.scratch import materialize
 
 
@@ -25,21 +27,26 @@ from trayline.sources.scratch import materialize
 class PriceLimits:
     """How far prices may move, and the share of the gain that is handed back as discounts.
 
-    Measured elasticities are noisy, so they are kept within ``elasticity_range``.
+    ``elasticity_spread`` is how far the categories' true elasticities are believed to lie from
+    their common one, as a standard deviation. ``default_elasticity`` stands in if no price ever
+    changed.
     """
 
     max_rise_percent: int = 10
     max_cut_percent: int = 15
     reinvested_share: float = 0.8
-    elasticity_range: tuple[float, float] = (-3.0, -0.3)
+    elasticity_spread: float = 0.3
     default_elasticity: float = -1.0
-    history_days: int = 365
 
 
 def wellness_price_plan(
     lines: DataFrame, graded: DataFrame, checks: DataFrame, limits: PriceLimits = PriceLimits()
 ) -> DataFrame:
-    """A recommended price for each item sold lately, with the units and profit to expect."""
+    """A recommended price for each item ever sold, with what its past sales would have become.
+
+    ``pessimistic_profit`` takes the elasticity to be two standard errors off, in the worse
+    direction.
+    """
     items = materialize(_demand(lines, graded, checks, limits))
     is_healthy = F.col("nutri_score").isin(*HEALTHY_GRADES)
     is_unhealthy = F.col("nutri_score").isin(*UNHEALTHY_GRADES)
@@ -59,17 +66,21 @@ def wellness_price_plan(
     )
 
     recommended = F.col("recommended_price")
+    doubted = [F.least(F.col("elasticity") + side * F.col("error"), F.lit(0.0)) for side in (-2, 2)]
     return (
         items.join(deepest_cuts, "cost_center")
         .withColumn(
             "recommended_price", F.when(is_healthy, cut).when(is_unhealthy, raised).otherwise(price)
         )
         .select(
-            "cost_center", "item_id", "item_name", "category", "nutri_score", "elasticity",
-            "price", "recommended_price", "units",
+            "cost_center", "item_id", "item_name", "category", "nutri_score",
+            "measured_elasticity", "elasticity", "price", "recommended_price", "units",
             _units(recommended).alias("expected_units"),
             _profit(price).alias("profit"),
             _profit(recommended).alias("expected_profit"),
+            F.least(*(_profit(recommended, other) for other in doubted)).alias(
+                "pessimistic_profit"
+            ),
         )
     )
 
@@ -77,27 +88,24 @@ def wellness_price_plan(
 def _demand(
     lines: DataFrame, graded: DataFrame, checks: DataFrame, limits: PriceLimits
 ) -> DataFrame:
-    """Each item's recent units, unit cost, elasticity and most profitable allowed rise."""
-    recent = timed_checks(checks).where(in_latest_days(checks, limits.history_days))
-    sales = lines.join(recent, "transaction_id", "left_semi").groupBy("item_id")
-    sales = sales.agg(F.sum("gross_revenue").alias("sales"))
+    """Each sold item's net units, unit cost, elasticity and most profitable allowed rise."""
+    sales = lines.groupBy("item_id").agg(F.sum("gross_revenue").alias("sales"))
     # A margin of 0 means that none is known; the category's usual one stands in.
     usual_margins = filter_positive(graded, "margin").groupBy("category")
     usual_margins = usual_margins.agg(F.avg("margin").alias("usual_margin"))
     margin = F.coalesce(F.nullif("margin", F.lit(0)), "usual_margin", F.lit(0)).cast("double")
 
-    low, high = limits.elasticity_range
-    measured = F.coalesce("elasticity", F.lit(limits.default_elasticity))
+    responses = materialize(price_responses(lines, graded, checks))
     items = (
-        filter_positive(graded.join(sales, "item_id"), "sales", "price")
+        graded.join(sales, "item_id")
         .join(usual_margins, "category", "left")
-        .join(price_elasticity(lines, graded, checks), ["category", "sub_category"], "left")
+        .join(responses, ["category", "sub_category"], "left")
         .select(
             F.col("item_cost_center").alias("cost_center"),
             "item_id", "item_name", "category", "nutri_score", "price",
-            ratio("sales", "price").alias("units"),
+            F.greatest(ratio("sales", "price"), F.lit(0.0)).alias("units"),
             (F.col("price") * (1 - margin)).alias("unit_cost"),
-            _clamp(measured, F.lit(low), F.lit(high)).alias("elasticity"),
+            *_elasticities(responses, limits),
         )
     )
 
@@ -108,14 +116,32 @@ def _demand(
     return items.withColumn("raised_price", best.cast(AMOUNT))
 
 
+def _elasticities(responses: DataFrame, limits: PriceLimits) -> list[Column]:
+    """A category's measured elasticity, the one to use, and the latter's standard ``error``."""
+    unexplained = F.sum(F.col("syy") - F.col("sxy") * ratio("sxy", "sxx"))
+    freedom = F.sum(F.col("cell_count") - F.col("item_count") - 1)
+    pooled, noise = responses.agg(
+        ratio(F.sum("sxy"), F.sum("sxx")), F.greatest(ratio(unexplained, freedom), F.lit(0.0))
+    ).first()
+    pooled = limits.default_elasticity if pooled is None else pooled
+    trust = F.zeroifnull(ratio("sxx", F.col("sxx") + noise / limits.elasticity_spread**2))
+    measured = ratio("sxy", "sxx")
+    shrunk = trust * F.zeroifnull(measured) + (1 - trust) * pooled
+    return [
+        measured.alias("measured_elasticity"),
+        F.least(shrunk, F.lit(0.0)).alias("elasticity"),
+        (limits.elasticity_spread * F.sqrt(1 - trust)).alias("error"),
+    ]
+
+
 def _clamp(value: Column, low: Column, high: Column) -> Column:
     """``value`` kept between the bounds; null counts as unbounded above."""
     return F.greatest(low, F.least(value, high))
 
 
-def _units(price: Column) -> Column:
-    return F.col("units") * F.pow(ratio(price, "price"), F.col("elasticity"))
+def _units(price: Column, elasticity: Column | str = "elasticity") -> Column:
+    return F.col("units") * F.pow(F.coalesce(ratio(price, "price"), F.lit(1.0)), elasticity)
 
 
-def _profit(price: Column) -> Column:
-    return _units(price) * (price - F.col("unit_cost"))
+def _profit(price: Column, elasticity: Column | str = "elasticity") -> Column:
+    return _units(price, elasticity) * (price - F.col("unit_cost"))
