@@ -6,6 +6,7 @@ import threading
 import time
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
 import pytest
 
@@ -145,10 +146,17 @@ def test_hosted_grading_falls_back_and_later_recovers(spark, odd_dir, tmp_path,
         return graded.groupBy("nutri_score", "status").count()
 
     item_count = defined_result(odd_dir, "dim_items").num_rows
-    assert_rows(outcomes(), [("C", "failed", item_count)])
+    assert_rows(outcomes(), [("C", "not_configured", item_count)])
+    assert TableStore(spark, store.root).tables == {}
+    with pytest.raises(TypeError, match="no endpoint"):
+        queries.nutrition_grading(spark, odd_dir, grader=HostedModelGrader(None, None))
 
     # A file with a made-up model reply plays the endpoint.
     reply = tmp_path / "reply.json"
-    reply.write_text(json.dumps({"choices": [{"message": {"content": "d\n"}}]}))
     settings({"spark.trayline.grader.url": reply.as_uri()})
+    with pytest.MonkeyPatch.context() as patch:
+        unhurried = HostedModelGrader.from_session(spark)
+        patch.setattr(HostedModelGrader, "from_session", lambda _: replace(unhurried, attempts=1))
+        assert_rows(outcomes(), [("C", "failed", item_count)])
+    reply.write_text(json.dumps({"choices": [{"message": {"content": "d\n"}}]}))
     assert_rows(outcomes(), [("D", "graded", item_count)])

@@ -30,6 +30,13 @@ URL_SETTING = "spark.trayline.grader.url"
 MODEL_SETTING = "spark.trayline.grader.model"
 
 
+def grader_name(grader: Grader) -> str:
+    """What tells a grader from others between runs: a function's name, or an object's ``repr``."""
+    if hasattr(grader, "__qualname__"):
+        return f"{grader.__module__}.{grader.__qualname__}"
+    return repr(grader)
+
+
 def keyword_grader(item_name: str, category: str, sub_category: str) -> str:
     """An offline stand-in that knows only the two ends of the rubric."""
     if len(item_name) > LONGEST_GRADABLE_NAME:
@@ -63,8 +70,6 @@ class HostedModelGrader:
         return cls(spark.conf.get(URL_SETTING, None), spark.conf.get(MODEL_SETTING, None))
 
     def __call__(self, item_name: str, category: str, sub_category: str) -> str:
-        if not self.url:
-            raise ConnectionError(f"No endpoint is set in {URL_SETTING}.")
         prompt = PROMPT_TEMPLATE % (item_name, category, sub_category)
         for retry in range(self.attempts - 1):
             try:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trayline.functions.grades import FALLBACK_GRADE
 from trayline.plans.cleaning.lines import dedupe_lines, typed_lines
 from trayline.plans.nutrition import grading, log, price_plan, wellness
 from trayline.plans.nutrition.graders import URL_SETTING, Grader, HostedModelGrader, keyword_grader
@@ -31,8 +33,7 @@ def nutrition_grading(
     fallback C. A rerun with the same ``output`` asks only what has no answer yet.
     """
     grading.check_grader(grader)
-    items = numbered_items(_landed_lines(spark, data_dir)).select("item_id", *log.GRADE_KEY)
-    return grading.grade_items(items, grader, open_store(spark, output))
+    return grading.grade_items(_items_to_grade(spark, data_dir), grader, open_store(spark, output))
 
 
 def hosted_model_grading(
@@ -40,13 +41,16 @@ def hosted_model_grading(
 ) -> DataFrame:
     """Grade every item with the language model that the session's settings name.
 
-    While the model cannot be reached, or none is set, each item gets C with status "failed"; a
-    later run with the same ``output`` asks again.
+    While the model cannot be reached, each item gets C with status "failed"; a later run with the
+    same ``output`` asks again. If no model is set, nothing is asked or logged, and each item gets C
+    with status "not_configured".
     """
     grader = HostedModelGrader.from_session(spark)
-    if not grader.url:
-        logging.getLogger(__name__).warning("%s is not set; every call will fail.", URL_SETTING)
-    return nutrition_grading(spark, data_dir, output, grader)
+    if grader.url:
+        return nutrition_grading(spark, data_dir, output, grader)
+    logging.getLogger(__name__).warning("%s is not set; no item is graded.", URL_SETTING)
+    ungraded = {"nutri_score": F.lit(FALLBACK_GRADE), "status": F.lit("not_configured")}
+    return _items_to_grade(spark, data_dir).withColumns(ungraded)
 
 
 def validate_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,8 @@ def healthier_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def wellness_price_plan(spark: SparkSession, data_dir: str, **limits: object) -> DataFrame:
     """A price list under which healthy items cost less and each site still earns more.
 
-    One row per item sold in the last year, with its units and profit now and as expected.
+    One row per item that was ever sold, with its measured elasticity and the one that the plan
+    uses, and its profit now, as expected, and if customers respond less kindly than that.
     ``limits`` may set any field of ``PriceLimits``.
     """
     inputs = Inputs(spark, data_dir)
@@ -125,5 +130,9 @@ def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_lines(dedupe_lines(Inputs(spark, data_dir).pos_lines))
 
 
+def _items_to_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_items(_landed_lines(spark, data_dir)).select("item_id", *log.GRADE_KEY)
+
+
 def _graded_items(inputs: Inputs) -> DataFrame:
     return log.attach_grades(inputs.booked_items, inputs.grade_replies)
