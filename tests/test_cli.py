@@ -46,7 +46,7 @@ def test_load_analyse_report_and_publish(spark, spreadsheets, tmp_path, capsys):
     main(["analyse", star, "--set", 'conversion_rates={"Sure": 1}'])
     main(["tables", star])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("Rejected files: 0", "Sure", f"{star}/item_revenue/"))
+    assert all(text in printed for text in ("Rejected files: 0", "Sure", f"{star}/exports/"))
 
     main(["run", "top_pairs", star, "--set", "k=1", "--parquet", f"{tmp_path}/top"])
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [(1, "Burger", "Cola", 2, 1)])

@@ -87,6 +87,26 @@ def test_times_of_day(check):
     check(times.combine_timestamp, ["date", "string"], cases)
 
 
+def test_other_clocks_are_read_when_asked_for(check):
+    day, formats = date(2024, 3, 10), ["24h", "12h", "HH.mm"]
+    readings = {
+        "13:05": ("24h", datetime(2024, 3, 10, 13, 5)),
+        "1:05 PM": ("12h", datetime(2024, 3, 10, 13, 5)),
+        "02:30 am": ("12h", datetime(2024, 3, 10, 2, 30)),
+        "12:10:07.250 AM": ("12h", datetime(2024, 3, 10, 0, 10, 7, 250_000)),
+        "12:00 pM": ("12h", datetime(2024, 3, 10, 12)),
+        "02.30": ("HH.mm", datetime(2024, 3, 10, 2, 30)),
+        None: ("missing", None),
+    }
+    readings |= dict.fromkeys(
+        ["13:05 PM", "0:05 AM", "1:05PM", "1:05 PM ", ""], ("unreadable", None)
+    )
+    moments = {(day, time): moment for time, (_, moment) in readings.items()}
+    check(lambda *both: times.combine_timestamp(*both, formats), ["date", "string"], moments)
+    names = {time: name for time, (name, _) in readings.items()}
+    check(lambda time: times.clock_format(time, formats), ["string"], names)
+
+
 def test_an_hour_that_the_session_zone_skips_still_exists(check):
     cases = {datetime(2024, 3, 10, 2, 59, 59): datetime(2024, 3, 10, 2)}
     check(times.hour_start, ["timestamp_ntz"], cases)

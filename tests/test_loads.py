@@ -1,22 +1,23 @@
 """The load and the analysis on an example worked out by hand, and their behaviour on restarts."""
 
 import csv
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support.stops import stop_before_commit
-from tests.support.tables import assert_as_defined, assert_rows, read_table
+from tests.support.tables import assert_as_defined, assert_rows, read_table, write_table
 from tests.support.worked_example import SALES, write_worked_example
 from trayline.plans.baskets import queries as baskets
-from trayline.plans.baskets.end_to_end import analyse_star
+from trayline.plans.baskets.end_to_end import analyse_star, load_and_analyse
 from trayline.plans.cleaning import deliveries
 from trayline.plans.cleaning import queries as cleaning
 from trayline.plans.nutrition.queries import healthy_price_gap
 from trayline.plans.star import queries as star
 from trayline.plans.star.load import LoadSettings, load_star
+from trayline.sources.csv import read_csv
 from trayline.sources.inputs import Inputs
 from trayline.sources.schemas import SchemaError
 from trayline.sources.store import TableStore
@@ -126,10 +127,10 @@ def test_combo_assumptions_are_parameters(spark, loaded):
 
 def test_exports_are_plain_csv_in_report_order(spark, loaded, odd_dir, store, settings):
     def rows_of(folder):
-        parts = sorted(Path(folder).glob("*.csv"))
+        parts = sorted(Path(folder).rglob("*.csv"))
         return [row for part in parts for row in csv.DictReader(part.open(newline=""))]
 
-    (folder,) = loaded.locations("item_revenue")
+    folder = f"{loaded.root}/exports/item_revenue"
     assert [list(row.values()) for row in rows_of(folder)] == [
         ["1", "Burger", "Site A", "2", "18.00"],
         ["2", "Cola", "Site B", "3", "12.50"],
@@ -137,9 +138,61 @@ def test_exports_are_plain_csv_in_report_order(spark, loaded, odd_dir, store, se
     ]
 
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    report = sorted(baskets.cost_center_pair_export(spark, odd_dir, store.root).collect())
-    (folder,) = TableStore(spark, store.root).locations("cost_center_pairs")
-    assert [tuple(row.values()) for row in rows_of(folder)] == [tuple(map(str, r)) for r in report]
+    for export, name in (
+        (baskets.cost_center_pair_export, "cost_center_pairs"),
+        (baskets.item_revenue_export, "item_revenue"),
+    ):
+        export(spark, loaded.root, store.root)
+        assert rows_of(f"{store.root}/exports/{name}") == rows_of(f"{loaded.root}/exports/{name}")
+        report = [
+            tuple(map(str, row)) for row in sorted(export(spark, odd_dir, store.root).collect())
+        ]
+        assert [tuple(row.values()) for row in rows_of(f"{store.root}/exports/{name}")] == report
+    assert len(TableStore(spark, store.root).superseded()) == 2
+
+
+def test_the_whole_job_replaces_its_exports_with_those_of_the_new_star(
+    spark, example_dir, odd_dir, store
+):
+    for data_dir in (example_dir, odd_dir):
+        baskets.raw_to_combo_scenarios(spark, data_dir, store.root)
+    for export, name in (
+        (baskets.cost_center_pair_export, "cost_center_pairs"),
+        (baskets.item_revenue_export, "item_revenue"),
+    ):
+        expected = export(spark, store.root)
+        found = read_csv(spark, f"{store.root}/exports/{name}", expected.schema)
+        assert_rows(found, list(map(tuple, expected.collect())))
+
+
+def test_a_new_grader_or_clock_format_makes_a_restart_load_again(spark, tmp_path, store):
+    folder = write_worked_example(
+        tmp_path, [(1, 1, "Cola", date(2024, 1, 1), "1:05 PM", *SALES[0][5:])]
+    )
+
+    def load(**choices):
+        settings = LoadSettings(f"{folder}/menu_categories.parquet", **choices)
+        load_and_analyse(store, f"{folder}/pos_lines.parquet", settings)
+        item, check = (
+            store.read_table(name).first() for name in ("dim_items", "fact_transactions")
+        )
+        return item.nutri_score, check.sold_at
+
+    def strict(*texts):
+        return "E"
+
+    assert load(grader=lambda *texts: "A") == ("A", None)
+    assert load(grader=strict) == ("E", None)
+    assert load(grader=strict, time_formats=["24h", "12h"]) == ("E", datetime(2024, 1, 1, 13, 5))
+
+
+def test_every_repeated_category_is_reported(spark, tmp_path, store, caplog):
+    sheet = [(number, "Food", str(number % 150), "North", "Food") for number in range(300)]
+    write_table(tmp_path, "menu_categories", sheet)
+    star.dim_categories(spark, str(tmp_path), output=store.root)
+    repeated = TableStore(spark, store.root).read_table("repeated_category_keys")
+    assert_rows(repeated.select("used_category_id"), [(number,) for number in range(150)])
+    assert "150 categories" in caplog.text
 
 
 def test_a_restart_loads_again_only_if_it_must(spark, tmp_path, loaded):
@@ -197,9 +250,22 @@ def test_deliveries_merge_once_wherever_they_are_cut(spark, odd_dir, store):
     with stop_before_commit(3):
         cleaning.incremental_line_upsert(spark, odd_dir, store.root, delivery_count=8)
     assert len(deliveries.applied_deliveries(TableStore(spark, store.root))) == 2
-    for _ in range(2):
-        merged = cleaning.incremental_line_upsert(spark, odd_dir, store.root, delivery_count=8)
+    for count in (3, 4):
+        merged = cleaning.incremental_line_upsert(spark, odd_dir, store.root, delivery_count=count)
         assert_as_defined(merged, odd_dir, "incremental_line_upsert")
+    assert len(deliveries.applied_deliveries(TableStore(spark, store.root))) == 5
+
+
+def test_rows_that_land_later_are_merged_once_whatever_their_stamp(
+    spark, small_dir, tmp_path, store
+):
+    rows = read_table(small_dir, "pos_lines")
+    punctual = [row for row in rows if row["src_row"] % 10]
+    before_december = [row for row in punctual if row["exported_at"] < datetime(2024, 12, 1)]
+    for landed in (before_december, punctual, rows):
+        write_table(tmp_path, "pos_lines", landed)
+        merged = cleaning.incremental_line_upsert(spark, str(tmp_path), store.root)
+        assert_as_defined(merged, tmp_path, "incremental_line_upsert")
 
 
 def test_a_crowded_delivery_merges_with_a_later_one(spark, odd_dir, store):

@@ -11,12 +11,18 @@ from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_as_defined, assert_rows
 from trayline.operators.baskets import Baskets
 from trayline.operators.pairs import most_frequent_pairs
+from trayline.operators.skew import join_counted
+from trayline.plans.baskets.contents import name_line_items
+from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import lines
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import healthy_price_gap
+from trayline.plans.sites.checks import join_checks
+from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
+from trayline.sources.store import TableStore
 
 
 def shuffles(plan):
@@ -72,6 +78,49 @@ def test_top_pairs_shuffle_by_basket_and_by_pair_only(spark, small_dir):
     assert "ReadSchema: struct<transaction_id:bigint,item_id:bigint>" in plan
 
 
+def test_the_whole_analysis_probes_and_shuffles_the_fact_by_basket_once(
+    spark, small_dir, store, plans
+):
+    star_schema_load(spark, small_dir, store.root)
+    plans.clear()
+    analyse_star(TableStore(spark, store.root))
+    probe, main = [plan for plan in plans if "hashpartitioning(transaction_id" in plan]
+    assert "partial_count" in probe and shuffles(probe) == shuffles(main) == 1
+    assert [plan for plan in plans if "item_id:bigint,gross_revenue" in plan] == [main]
+
+
+def test_hot_keys_leave_tasks_even_without_automatic_broadcasts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    hot = "if(id % 3 = 0, 0, id)"
+    sales = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS line_item_id", f"{hot} AS transaction_id", f"{hot} AS item_id", "1 AS gross_revenue"
+    )
+    items = spark.range(30_000).selectExpr("id AS item_id", "string(id) AS item_name")
+    for joined in (
+        name_line_items(sales, items),
+        join_checks(sales, spark.range(30_000).toDF("transaction_id")),
+        join_counted(sales, sales.groupBy("item_id").count(), ["item_id"], "count", sales[0]),
+    ):
+        assert joined.count() == 30_000 and largest_share(joined, F.spark_partition_id()) < 0.2
+
+
+@pytest.mark.parametrize("limit", [8, 512])
+def test_only_pairs_across_two_kinds_of_item_are_formed(spark, limit):
+    one_basket = spark.range(60).withColumn("basket", F.lit(1))
+    pairs = Baskets.from_lines(one_basket, ["basket"], "id", limit=limit).pairs_across(
+        F.col("item") > 50
+    )
+    assert_rows(
+        pairs.select("a.item", "b.item"), [(a, b) for a in range(51) for b in range(51, 60)]
+    )
+
+
+def test_one_new_name_does_not_pair_up_a_huge_basket_again(spark):
+    """Pairing the old names with each other would give twenty billion rows."""
+    huge = Baskets.from_lines(spark.range(200_000).withColumn("basket", F.lit(1)), ["basket"], "id")
+    assert huge.pairs_across(F.col("item") == 7).count() == 199_999
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThan(gross_revenue,0.00)" in plan_of(healthy_price_gap(spark, small_dir))
 

@@ -1,6 +1,6 @@
 """The table store, CSV, JDBC, scratch space and input checks."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -17,8 +17,14 @@ from trayline.sources.csv import export_csv, read_csv, read_csv_sheet
 from trayline.sources.database import Database, embedded_database
 from trayline.sources.inputs import read_checked
 from trayline.sources.schemas import SchemaError
-from trayline.sources.scratch import materialize, scratch_folder, scratch_scope
-from trayline.sources.store import TableStore
+from trayline.sources.scratch import (
+    local_table,
+    materialize,
+    release,
+    scratch_folder,
+    scratch_scope,
+)
+from trayline.sources.store import MAX_PARTS, TableStore, by_week
 
 # Made-up text with everything that trips up CSV and SQL.
 PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "'", "é\N{HOT PEPPER}", "null", "\0"]
@@ -68,6 +74,25 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, table):
     assert all(Path(folder).exists() for folder in old_folders)
 
 
+def test_twenty_batches_leave_few_parts_and_a_late_row_opens_only_its_week(spark, store):
+    def rows_of(*weeks):
+        days = [(date(2024, 1, 4) + timedelta(weeks=week), max(weeks)) for week in weeks]
+        return local_table(spark, days, "day date, batch int")
+
+    for week in range(20):
+        with store.commit() as commit:
+            late, withdrawn = [2] * (week == 11), rows_of(5) if week == 9 else None
+            commit.upsert("t", rows_of(week, *late), ["day"], withdrawn, by_week("day"))
+        assert len(store.locations("t")) <= MAX_PARTS
+    batches = [11 if week == 2 else week for week in range(20) if week != 5]
+    assert [row.batch for row in store.read_table("t").orderBy("day").collect()] == batches
+
+    found = store.lookup("t", rows_of(0, 19).select("day"))
+    assert_rows(found.select("batch"), [(0,), (19,)])
+    assert len(found.inputFiles()) == 2
+    assert store.lookup("t", rows_of(30).select("day")).collect() == []
+
+
 def test_a_stopped_commit_changes_no_table(spark, store, table):
     store.write_tables({"a": table((1, "old")), "b": table((1, "old"))})
     with stop_before_commit(2):
@@ -164,8 +189,17 @@ def test_a_scope_frees_what_was_made_inside_it_and_nothing_else(spark):
     assert Path(outside).exists() and not Path(inside).exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, made = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    release(given, made)
+    assert given.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in made.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "stage")

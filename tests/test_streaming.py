@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.stops import stop_before_commit
 from tests.support.tables import assert_as_defined, assert_rows, read_table, write_table
 from tests.support.workbooks import HEADERS, workbook
+from trayline.plans.ingest.exports import ingest_exports
 from trayline.plans.ingest.queries import workbook_ingest
 from trayline.sources import schemas
 from trayline.sources.inputs import Inputs
@@ -79,6 +80,41 @@ def test_a_stopped_backfill_carries_on(spark, odd_dir, store):
     assert TableStore(spark, store.root).version == 3
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_rerun_streams_the_files_that_landed_since_where_they_lie(
+    spark, odd_dir, tmp_path, store, name
+):
+    write_table(tmp_path, "booked_items", read_table(odd_dir, "booked_items"))
+    for part in range(2):
+        for source in JOBS[name][2]:
+            rows = read_table(odd_dir, source)[part::2]
+            write_table(tmp_path / f"{source}.parquet", source, rows, f"p{part}")
+        found = getattr(queries, name)(spark, str(tmp_path), store.root)
+    assert_as_defined(found, odd_dir, name)
+    assert not Path(store.root, "arrivals").exists()
+
+
+def test_a_single_file_that_grew_adds_its_new_rows_once(spark, odd_dir, tmp_path, store):
+    rows = read_table(odd_dir, "pos_lines")
+    for landed in (rows[::2], rows, rows):
+        write_table(tmp_path, "pos_lines", landed)
+        found = queries.stream_dedupe_lines(spark, str(tmp_path), store.root)
+    assert_as_defined(found, odd_dir, "stream_dedupe_lines")
+    assert TableStore(spark, store.root).version == 6
+
+
+def test_a_rerun_loads_new_workbooks_and_refuses_a_swapped_folder(spark, tmp_path, store):
+    def land_and_load(data_dir, number):
+        bundle = [(f"{number}.xlsx", export_of(number))]
+        write_table(data_dir / "pos_workbooks.parquet", "pos_workbooks", bundle, f"p{number}")
+        return queries.stream_workbook_ingest(spark, str(data_dir), store.root).select("check_id")
+
+    land_and_load(tmp_path, 1)
+    assert_rows(land_and_load(tmp_path, 2), [(1,), (2,)])
+    with pytest.raises(RuntimeError, match="was replaced"):
+        land_and_load(tmp_path / "other", 3)
+
+
 def test_a_late_row_joins_two_visits(spark, tmp_path):
     def arrive(*moments):
         check = {"check_id": 1, "cost_center": "North"}
@@ -129,8 +165,7 @@ def export_of(check_id):
 
 
 def catch_up_on_exports(spark, folder, store):
-    files = exports.watch_export_folder(spark, str(folder))
-    exports.keep_raw_lines(files, store.root).awaitTermination()
+    exports.follow_export_folder(spark, str(folder), store.root).awaitTermination()
     current = TableStore(spark, store.root)
     return current.read_table("raw_lines").select("file_name", "check_id"), current
 
@@ -148,6 +183,25 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, store):
     assert_rows(current.read_table("rejected_files"), [("bad.xlsx", "unreadable")])
 
 
+def test_every_loose_file_is_loaded_or_rejected(spark, tmp_path, store):
+    folder, batch_store = tmp_path / "the exports", TableStore(spark, f"{tmp_path}/batch")
+    (folder / "jan").mkdir(parents=True)
+    for arrivals in (
+        {"c.xlsx": export_of(1), "jan/c.xlsx": export_of(2), "jan/empty.xlsx": b""},
+        {"_north.xlsx": export_of(3)},
+    ):
+        for name, content in arrivals.items():
+            (folder / name).write_bytes(content)
+        _, stream_store = catch_up_on_exports(spark, folder, store)
+    ingest_exports(batch_store, str(folder))
+
+    for current in (stream_store, batch_store):
+        loaded = current.read_table("raw_lines").select("file_name", "check_id")
+        assert_rows(loaded, [("c.xlsx", 1), ("jan/c.xlsx", 2)])
+        rejected = [("jan/empty.xlsx", "unreadable"), ("_north.xlsx", "hidden_name")]
+        assert_rows(current.read_table("rejected_files"), rejected)
+
+
 def test_a_new_checkpoint_may_not_continue_an_old_store(spark, tmp_path, store):
     with store.commit(stream_id="an earlier stream", batch_id=5):
         write_table(tmp_path / "bundles.parquet", "pos_workbooks", [("a.xlsx", export_of(1))])

@@ -23,7 +23,7 @@ from trayline.sources.csv import export_csv
 from trayline.sources.database import Database
 from trayline.sources.files import SharedPath
 from trayline.sources.store import TableStore
-from trayline.streaming.exports import keep_raw_lines, watch_export_folder
+from trayline.streaming.exports import follow_export_folder
 
 # Database credentials come from the environment, to keep them out of process listings.
 _CREDENTIAL_VARIABLES = {"user": "TRAYLINE_DB_USER", "password": "TRAYLINE_DB_PASSWORD"}
@@ -96,8 +96,8 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Append each new spreadsheet export in a folder to a stored raw table."""
-    files = watch_export_folder(_session(), args.exports)
-    keep_raw_lines(files, args.store, interval=args.interval).awaitTermination()
+    query = follow_export_folder(_session(), args.exports, args.store, interval=args.interval)
+    query.awaitTermination()
 
 
 def _tables(args: argparse.Namespace) -> None:

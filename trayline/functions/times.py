@@ -1,23 +1,42 @@
 """Expressions for till times, which are local and carry no zone.
 
-None of them passes through the session time zone, so a clock change never moves a sale.
+No date passes through the session time zone, so a clock change never moves a sale.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_AFTER_THE_HOUR = r":[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
 # HH:mm, HH:mm:ss, or HH:mm:ss with up to six decimals.
-ANY_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?\z"
-# HH:mm:ss and nothing else.
-WHOLE_SECONDS = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+ANY_CLOCK_TIME = rf"\A([01][0-9]|2[0-3]){_AFTER_THE_HOUR}\z"
+# What each named clock format accepts. "12h" is "24h" with an hour of 1 to 12 and AM or PM.
+CLOCK_FORMATS = {
+    "24h": ANY_CLOCK_TIME,
+    "24h_whole_seconds": r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z",
+    "12h": rf"\A(0?[1-9]|1[0-2])({_AFTER_THE_HOUR}) [AaPp][Mm]\z",
+}
+DEFAULT_CLOCKS = ("24h",)
+
+
+def combine_timestamp(
+    date: Column, time: Column, formats: Sequence[str] = DEFAULT_CLOCKS
+) -> Column:
+    """The date at the given time of day, by the first of ``formats`` that fits; else null.
 
+    A format is a name from ``CLOCK_FORMATS`` or a Spark datetime pattern such as "HH.mm".
+    """
+    clock = F.coalesce(*(_on_24_hour_clock(time, name) for name in formats))
+    return F.concat(date.cast("string"), F.lit(" "), clock).try_cast("timestamp_ntz")
 
-def combine_timestamp(date: Column, time: Column, accepted: str = ANY_CLOCK_TIME) -> Column:
-    """The date at the given time of day; null unless the time matches ``accepted``."""
-    text = F.concat(date.cast("string"), F.lit(" "), time)
-    return F.when(time.rlike(accepted), text.try_cast("timestamp_ntz"))
+
+def clock_format(time: Column, formats: Sequence[str]) -> Column:
+    """The first of ``formats`` that fits a time, "missing" for a null, and else "unreadable"."""
+    fitting = (F.when(_on_24_hour_clock(time, name).isNotNull(), name) for name in formats)
+    return F.coalesce(F.when(time.isNull(), "missing"), *fitting, F.lit("unreadable"))
 
 
 def month_start(moment: Column) -> Column:
@@ -33,3 +52,14 @@ def hour_start(moment: Column) -> Column:
 def iso_weekday(moment: Column) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(moment.cast("date")) + 1
+
+
+def _on_24_hour_clock(time: Column, name: str) -> Column:
+    if name not in CLOCK_FORMATS:
+        return F.date_format(F.try_to_timestamp(time, F.lit(name)), "HH:mm:ss.SSSSSS")
+    pattern, clock = CLOCK_FORMATS[name], time
+    if name == "12h":
+        afternoon = F.when(F.upper(time).endswith("PM"), 12).otherwise(0)
+        hour = F.substring_index(time, ":", 1).try_cast("int") % 12 + afternoon
+        clock = F.concat(hour.cast("string"), F.regexp_extract(time, pattern, 2))
+    return F.when(time.rlike(pattern), clock)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trayline.operators.skew import split_crowded
@@ -26,6 +26,7 @@ class Baskets:
     A row has the ``key`` columns that identify its basket, any ``labels`` that describe the basket,
     ``item``, and the item's ``measures``. ``usual`` holds the baskets of at most ``limit`` lines,
     partitioned by basket. ``crowded`` holds the larger ones, if any, spread over the cluster.
+    ``gathered`` is set by ``stored``, and has each usual basket as one row with its ``members``.
     """
 
     usual: DataFrame
@@ -34,6 +35,7 @@ class Baskets:
     key: tuple[str, ...]
     measures: tuple[str, ...] = ()
     labels: tuple[str, ...] = ()
+    gathered: DataFrame | None = None
 
     @classmethod
     def from_lines(
@@ -58,7 +60,14 @@ class Baskets:
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Baskets:
         """Apply a step, such as a filter on items, to the rows of all baskets."""
         crowded = None if self.crowded is None else step(self.crowded)
-        return replace(self, usual=step(self.usual), crowded=crowded)
+        return replace(self, usual=step(self.usual), crowded=crowded, gathered=None)
+
+    def stored(self) -> Baskets:
+        """Write the baskets down, so that no analysis of them has to shuffle by basket again."""
+        gathered = materialize(self._gathered())
+        usual = gathered.select(*self._basket, F.inline("members"))
+        crowded = None if self.crowded is None else materialize(self.crowded)
+        return replace(self, usual=usual, crowded=crowded, gathered=gathered)
 
     def keep_items(self, items: DataFrame) -> Baskets:
         """Leave only the items that occur in the ``item`` column of ``items``."""
@@ -89,8 +98,30 @@ class Baskets:
 
     def usual_pairs(self) -> DataFrame:
         """The pairs of the usual baskets: fewer than half the limit for each line."""
-        members = self._gather(F.lit(True)).alias("_members")
-        return self._pairs_within(self.usual.groupBy(*self._basket).agg(members))
+        return self._pairs_within(self._gathered())
+
+    def pairs_across(self, is_left: Column) -> DataFrame:
+        """The pairs of an item that meets a condition and one that does not; no others are formed.
+
+        In a crowded basket both kinds are hashed into blocks, and a tile is one block of each.
+        """
+        sides = [self._gather(is_left).alias("members"), self._gather(~is_left).alias("_partners")]
+        pairs = self._pairs_between(self.usual.groupBy(*self._basket).agg(*sides))
+        if self.crowded is None:
+            return pairs
+        members = materialize(self.crowded)
+        blocks = {"_row": is_left, "_column": ~is_left}
+        counts = (
+            F.ceil(F.count_if(own) * 2 / self.limit).alias(axis) for axis, own in blocks.items()
+        )
+        sizes = materialize(members.groupBy(*self.key).agg(*counts).where("_row * _column > 0"))
+        copies = members.join(sizes, list(self.key))
+        for axis, own in blocks.items():
+            every = F.sequence(F.lit(0), F.col(axis) - 1)
+            places = F.when(own, F.array(F.pmod(F.xxhash64("item"), axis))).otherwise(every)
+            copies = copies.withColumn(axis, F.explode(places))
+        tiles = self._tiles(copies, list(blocks), sizes.agg(F.expr("sum(_row * _column)")))
+        return pairs.unionByName(self._pairs_between(tiles.agg(*sides)))
 
     def crowded_pairs(self) -> DataFrame:
         """The pairs of the crowded baskets, worked out in tiles that any task can take.
@@ -108,26 +139,13 @@ class Baskets:
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumns({"_low": F.least(block, other), "_high": F.greatest(block, other)})
         )
-
-        # Tiles are few bytes and much work, so their number decides the tasks, not their size.
-        tile_count = sizes.agg(F.expr("sum(_blocks * (_blocks + 1) DIV 2)")).first()[0] or 0
-        tasks = max(task_slots(members.sparkSession), tile_count // _TILES_PER_TASK)
-        tile = [*self._basket, "_low", "_high"]
-        tiles = (
-            copies.repartition(tasks, *tile)
-            .groupBy(*tile)
-            .agg(
-                self._gather(block == F.col("_low")).alias("_members"),
-                self._gather(block != F.col("_low")).alias("_partners"),
-            )
+        tile_count = sizes.agg(F.expr("sum(_blocks * (_blocks + 1) DIV 2)"))
+        tiles = self._tiles(copies, ["_low", "_high"], tile_count).agg(
+            self._gather(block == F.col("_low")).alias("members"),
+            self._gather(block != F.col("_low")).alias("_partners"),
         )
-        in_order = F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")
-        across = (
-            tiles.withColumn("_x", F.explode("_members"))
-            .withColumn("_y", F.explode("_partners"))
-            .select(*self._basket, *in_order)
-        )
-        return self._pairs_within(tiles.where("_low = _high")).unionByName(across)
+        within = self._pairs_within(tiles.where("_low = _high"))
+        return within.unionByName(self._pairs_between(tiles))
 
     @property
     def _basket(self) -> tuple[str, ...]:
@@ -136,7 +154,24 @@ class Baskets:
     def _gather(self, wanted: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("item", *self.measures))))
 
+    def _gathered(self) -> DataFrame:
+        if self.gathered is not None:
+            return self.gathered
+        return self.usual.groupBy(*self._basket).agg(self._gather(F.lit(True)).alias("members"))
+
+    def _tiles(self, copies: DataFrame, axes: list[str], tiles: DataFrame) -> GroupedData:
+        # Tiles are few bytes and much work, so their number decides the tasks, not their size.
+        tasks = max(task_slots(copies.sparkSession), (tiles.first()[0] or 0) // _TILES_PER_TASK)
+        tile = [*self._basket, *axes]
+        return copies.repartition(tasks, *tile).groupBy(*tile)
+
     def _pairs_within(self, gathered: DataFrame) -> DataFrame:
-        firsts = gathered.select("*", F.posexplode("_members").alias("_position", "a"))
-        later = F.slice("_members", F.col("_position") + 2, F.size("_members"))
+        firsts = gathered.select("*", F.posexplode("members").alias("_position", "a"))
+        later = F.slice("members", F.col("_position") + 2, F.size("members"))
         return firsts.select(*self._basket, "a", F.explode(later).alias("b"))
+
+    def _pairs_between(self, gathered: DataFrame) -> DataFrame:
+        firsts = gathered.withColumn("_x", F.explode("members"))
+        both = firsts.withColumn("_y", F.explode("_partners"))
+        in_order = F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")
+        return both.select(*self._basket, *in_order)

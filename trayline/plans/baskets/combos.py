@@ -114,8 +114,16 @@ def scenario_lift(
     named: DataFrame, items: DataFrame, scenarios: Scenarios = Scenarios()
 ) -> DataFrame:
     """The extra profit from each discounted combo under each scenario, and the scenario's sum."""
+    pairs = top_pairs(named, scenarios.pair_count)
+    return lift_by_scenario(pairs, solo_sales(named, items), items, scenarios)
+
+
+def lift_by_scenario(
+    pairs: DataFrame, solo: DataFrame, items: DataFrame, scenarios: Scenarios
+) -> DataFrame:
+    """``scenario_lift`` from the results of ``top_pairs`` and ``solo_sales``."""
     pairs = attach_pair_inputs(
-        named, items, scenarios.pair_count, scenarios.solo_pair_count, scenarios.discount_factor
+        pairs, solo, items, scenarios.solo_pair_count, scenarios.discount_factor
     )
     rates = [
         F.struct(F.lit(name).alias("scenario"), F.lit(float(rate)).alias("conversion_rate"))
@@ -141,20 +149,18 @@ def scenario_lift_totals(lift: DataFrame, scenarios: Scenarios = Scenarios()) ->
 
 
 def attach_pair_inputs(
-    named: DataFrame,
+    ranked: DataFrame,
+    solo_by_name: DataFrame,
     items: DataFrame,
-    pair_count: int,
     solo_pair_count: int,
     discount_factor: float,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The most frequent pairs with each side's solo baskets and discounted unit profit."""
+    """Ranked pairs with each side's solo baskets and discounted unit profit."""
     name_key = [*by, "item_name"]
-    all_names = item_unit_profit(items, by).join(solo_sales(named, items, by), name_key, "left")
+    all_names = item_unit_profit(items, by).join(solo_by_name, name_key, "left")
     pairs, all_names = side_by_side(
-        named.sparkSession,
-        lambda: materialize(top_pairs(named, pair_count, by)),
-        lambda: materialize(all_names),
+        items.sparkSession, lambda: materialize(ranked), lambda: materialize(all_names)
     )
     names = all_names.join(top_pair_items(pairs, by), name_key)
     solo = F.when(F.col("best_rank") <= solo_pair_count, F.col("single_frequency"))
@@ -178,8 +184,8 @@ def _in_top_pairs(rows: DataFrame, named: DataFrame, pair_count: int) -> DataFra
 def _offer_lift(
     named: DataFrame, items: DataFrame, offer: Offer, by: Sequence[str] = ()
 ) -> DataFrame:
-    count = offer.pair_count
-    pairs = attach_pair_inputs(named, items, count, count, offer.discount_factor, by)
+    ranked, solo = top_pairs(named, offer.pair_count, by), solo_sales(named, items, by)
+    pairs = attach_pair_inputs(ranked, solo, items, offer.pair_count, offer.discount_factor, by)
     return _with_lift(pairs, F.lit(offer.conversion_rate))
 
 

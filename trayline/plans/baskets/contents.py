@@ -16,13 +16,14 @@ from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.baskets import Baskets
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.ranking import top_k
+from trayline.operators.skew import join_dimension
 from trayline.sources.scratch import materialize
 
 
 def name_line_items(lines: DataFrame, items: DataFrame, *attributes: str) -> DataFrame:
     """The lines that have an item, with its name and any further ``attributes``."""
     sales = lines.select("line_item_id", "transaction_id", "item_id", "gross_revenue")
-    return sales.join(items.select("item_id", "item_name", *attributes), "item_id")
+    return join_dimension(sales, items.select("item_id", "item_name", *attributes), ["item_id"])
 
 
 def baskets_of(named: DataFrame, *measures: str, by: Sequence[str] = ()) -> Baskets:
@@ -79,14 +80,15 @@ def basket_item_revenue(named: DataFrame) -> DataFrame:
 
 def item_frequency_in_multi(named: DataFrame) -> DataFrame:
     """Per name, the baskets of several lines that hold it: how many, the first, and its revenue."""
-    return (
-        basket_item_revenue(named)
-        .groupBy("item_name")
-        .agg(
-            F.count("*").alias("frequency"),
-            F.min("transaction_id").alias("first_transaction_id"),
-            total("revenue").alias("total_revenue"),
-        )
+    return add_up_by_name(basket_item_revenue(named))
+
+
+def add_up_by_name(basket_items: DataFrame) -> DataFrame:
+    """Rows like those of ``basket_item_revenue`` as one row per name."""
+    return basket_items.groupBy("item_name").agg(
+        F.count("*").alias("frequency"),
+        F.min("transaction_id").alias("first_transaction_id"),
+        total("revenue").alias("total_revenue"),
     )
 
 

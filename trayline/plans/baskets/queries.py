@@ -134,20 +134,26 @@ def cost_center_pair_export(
     """Export the revenue of the pairs within each cost center as CSV, and read it back.
 
     One row per pair that earned money, highest revenue first, for the dashboards. A name belongs to
-    the center of its highest item id, wherever it was sold.
+    the center of its highest item id, wherever it was sold. The current export always lies in
+    ``<output>/exports/cost_center_pairs``.
     """
     homed = revenue.homed_lines(*_lines_and_items(spark, data_dir))
-    with open_store(spark, output).commit() as commit:
-        return revenue.export_cost_center_pairs(commit, homed)
+    store = open_store(spark, output)
+    with store.commit() as commit:
+        revenue.export_cost_center_pairs(commit, revenue.same_cost_center_pairs(homed))
+    return store.read_table(revenue.PAIR_EXPORT)
 
 
 def item_revenue_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each item's sales within baskets of several lines as CSV, and read it back.
 
-    One row per name that earned money, highest revenue first, for the dashboards.
+    One row per name that earned money, highest revenue first, for the dashboards. The current
+    export always lies in ``<output>/exports/item_revenue``.
     """
-    with open_store(spark, output).commit() as commit:
-        return revenue.export_item_revenue(commit, *_named_and_items(spark, data_dir))
+    (named, items), store = _named_and_items(spark, data_dir), open_store(spark, output)
+    with store.commit() as commit:
+        revenue.export_item_revenue(commit, contents.item_frequency_in_multi(named), items)
+    return store.read_table(revenue.ITEM_EXPORT)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from trayline.operators.frames import filter_positive, sorted_report
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.operators.pairs import pair_frequency
 from trayline.operators.skew import join_dimension
-from trayline.plans.baskets.contents import baskets_of, item_frequency_in_multi
+from trayline.plans.baskets.contents import baskets_of
 from trayline.sources.scratch import materialize
 from trayline.sources.store import Commit
 
@@ -49,17 +49,15 @@ def same_cost_center_pairs(homed: DataFrame) -> DataFrame:
     return _earning_pairs(homed, by=["cost_center"])
 
 
-def pair_revenue_by_cost_center(homed: DataFrame) -> DataFrame:
-    """The pairs within each cost center, highest revenue first."""
-    pairs = same_cost_center_pairs(homed)
+def pair_revenue_by_cost_center(pairs: DataFrame) -> DataFrame:
+    """The result of ``same_cost_center_pairs`` as a report, highest revenue first."""
     order = [F.desc("total_revenue"), "first_basket", "item_a", "item_b"]
     ranked = assign_surrogate_key(pairs, order, "report_rank").drop("first_basket")
     return ranked.withColumnsRenamed({"item_a": "item1", "item_b": "item2"})
 
 
-def item_revenue_in_multi(named: DataFrame, items: DataFrame) -> DataFrame:
-    """The names that earned money in baskets of several lines, highest revenue first."""
-    counted = item_frequency_in_multi(named)
+def item_revenue_in_multi(counted: DataFrame, items: DataFrame) -> DataFrame:
+    """The names of ``item_frequency_in_multi`` that earned money, highest revenue first."""
     earning = filter_positive(counted, "total_revenue").join(item_cost_center(items), "item_name")
     order = [F.desc("total_revenue"), "first_transaction_id", "item_name"]
     return assign_surrogate_key(earning, order, "report_rank").select(
@@ -67,19 +65,22 @@ def item_revenue_in_multi(named: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def export_cost_center_pairs(commit: Commit, homed: DataFrame) -> DataFrame:
-    """Replace the CSV export of pairs per cost center, and return it as read back."""
-    report = pair_revenue_by_cost_center(homed)
-    return commit.export(PAIR_EXPORT, sorted_report(report, ["report_rank"]))
+def export_cost_center_pairs(commit: Commit, pairs: DataFrame) -> None:
+    """Replace the CSV export of pairs per cost center."""
+    commit.export(PAIR_EXPORT, sorted_report(pair_revenue_by_cost_center(pairs), ["report_rank"]))
 
 
-def export_item_revenue(commit: Commit, named: DataFrame, items: DataFrame) -> DataFrame:
-    """Replace the CSV export of item revenue, and return it as read back."""
-    report = item_revenue_in_multi(named, items)
-    return commit.export(ITEM_EXPORT, sorted_report(report, ["report_rank"]))
+def export_item_revenue(commit: Commit, counted: DataFrame, items: DataFrame) -> None:
+    """Replace the CSV export of item revenue."""
+    report = item_revenue_in_multi(counted, items)
+    commit.export(ITEM_EXPORT, sorted_report(report, ["report_rank"]))
 
 
-def _earning_pairs(named: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    pairs = pair_frequency(baskets_of(named, "gross_revenue", by=by), by)
-    pairs = pairs.withColumn("total_revenue", F.col("gross_revenue").cast(AMOUNT_TOTAL))
+def with_earnings(pair_counts: DataFrame) -> DataFrame:
+    """The counted pairs that earned money, with their ``gross_revenue`` as ``total_revenue``."""
+    pairs = pair_counts.withColumn("total_revenue", F.col("gross_revenue").cast(AMOUNT_TOTAL))
     return filter_positive(pairs.drop("gross_revenue"), "total_revenue")
+
+
+def _earning_pairs(named: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return with_earnings(pair_frequency(baskets_of(named, "gross_revenue", by=by), by))

@@ -7,7 +7,9 @@ checks that a delivery touches are written.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +21,11 @@ from trayline.plans.cleaning.lines import (
     merge_copies,
     tally_sales,
 )
-from trayline.sources.scratch import scratch_scope
-from trayline.sources.store import TableStore, distinct_keys
+from trayline.session import side_by_side
+from trayline.sources.scratch import materialize, scratch_scope
+from trayline.sources.store import TableStore, by_week, distinct_keys
 
-LINES_TABLE = "deduplicated_lines"
+LINES_TABLE, MERGED_ROWS = "deduplicated_lines", "merged_rows"
 
 
 def applied_deliveries(store: TableStore) -> list[str]:
@@ -44,8 +47,13 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
         touched = store.lookup(LINES_TABLE, distinct_keys(delivery, "sale_date", "check_id"))
         tallies = tallies.unionByName(touched.select(*tallies.columns))
     merged = merge_copies(tallies.repartition(*SALE_KEY), **_export_span())
-    with store.commit(deliveries=[*applied_deliveries(store), name]) as commit:
-        commit.upsert(LINES_TABLE, merged, LINE_KEY)
+    progress = _Progress.of(store).plus(delivery)._asdict()
+    with store.commit(deliveries=[*applied_deliveries(store), name], merged=progress) as commit:
+        side_by_side(
+            store.spark,
+            lambda: commit.upsert(LINES_TABLE, merged, LINE_KEY, slices=by_week("sale_date")),
+            lambda: commit.append(MERGED_ROWS, delivery.select("src_row")),
+        )
     return True
 
 
@@ -54,19 +62,61 @@ def merged_lines(store: TableStore) -> DataFrame:
     return store.read_table(LINES_TABLE).select(*DEDUPED_COLUMNS, *_export_span())
 
 
-def split_deliveries(raw: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut a backlog of landed lines into ``count`` equal stretches of ``exported_at``, by name."""
+def merge_backlog(store: TableStore, raw: DataFrame, count: int) -> None:
+    """Merge the landed lines that are not merged yet, as ``count`` stretches of ``exported_at``."""
+    backlog = _not_merged(store, raw)
+    if LINES_TABLE not in store or not backlog.isEmpty():
+        for stretch, delivery in _split_by_export(backlog, count):
+            merge_delivery(store, f"{store.version + 1}: {stretch}", delivery)
+
+
+class _Progress(NamedTuple):
+    """The latest ``exported_at`` of some rows, their number, and a checksum of their ids."""
+
+    latest: str = ""
+    rows: int = 0
+    checksum: int = 0
+
+    @classmethod
+    def of(cls, store: TableStore) -> _Progress:
+        return cls(**store.notes.get("merged", {}))
+
+    def plus(self, raw: DataFrame) -> _Progress:
+        latest, rows, checksum = raw.agg(
+            F.max("exported_at").cast("string"), F.count("*"), F.bit_xor(F.xxhash64("src_row"))
+        ).first()
+        latest = max(self.latest, latest or "")
+        return _Progress(latest, self.rows + rows, self.checksum ^ (checksum or 0))
+
+
+def _not_merged(store: TableStore, raw: DataFrame) -> DataFrame:
+    """The rows exported after all merged ones, and any that landed since with an earlier stamp.
+
+    The latter are searched for only if the earlier rows are no longer the ones that were merged.
+    """
+    if LINES_TABLE not in store:
+        return raw
+    merged = _Progress.of(store)
+    latest = F.lit(merged.latest).try_cast("timestamp_ntz")
+    is_newer = (F.col("exported_at") > latest).eqNullSafe(True)
+    newer, earlier = raw.where(is_newer), raw.where(~is_newer)
+    if _Progress().plus(earlier) == merged:
+        return newer
+    stragglers = earlier.join(store.read_table(MERGED_ROWS), "src_row", "left_anti")
+    return newer.unionByName(materialize(stragglers))
+
+
+def _split_by_export(raw: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     exported_at = F.col("exported_at")
     first, last = raw.agg(F.min(exported_at), F.max(exported_at)).first()
     if first is None:
-        return {"undated": raw}
+        yield "undated", raw
+        return
     cuts = [first + (last - first) * step / count for step in range(count + 1)]
-    deliveries = {}
     for number, (start, end) in enumerate(pairwise(cuts), start=1):
         low, high = (F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in (start, end))
         below_end = exported_at <= high if number == count else exported_at < high
-        deliveries[f"{number}: {start} to {end}"] = raw.where((exported_at >= low) & below_end)
-    return deliveries
+        yield f"{start} to {end}", raw.where((exported_at >= low) & below_end)
 
 
 def _export_span() -> dict[str, Column]:

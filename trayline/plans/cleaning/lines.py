@@ -6,6 +6,7 @@ All rows that agree in the line key are taken to be copies of one sale.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import weighted_mode
 from trayline.functions.text import fold_accents, parse_yes_flag, split_category, split_item_name
-from trayline.functions.times import combine_timestamp
+from trayline.functions.times import DEFAULT_CLOCKS, combine_timestamp
 from trayline.operators.numbering import number_sorted
 from trayline.operators.skew import split_crowded
 
@@ -57,9 +58,9 @@ def has_sale_key() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in SALE_KEY))
 
 
-def sale_moment() -> Column:
+def sale_moment(time_formats: Sequence[str] = DEFAULT_CLOCKS) -> Column:
     """When a raw or deduplicated row was rung up; null if its time is not a time of day."""
-    return combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"))
+    return combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"), time_formats)
 
 
 def identified_sales(raw: DataFrame) -> DataFrame:
@@ -139,25 +140,25 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     return merge_copies(tallies).select(*DEDUPED_COLUMNS)
 
 
-def typed_lines(deduped: DataFrame) -> DataFrame:
+def typed_lines(deduped: DataFrame, time_formats: Sequence[str] = DEFAULT_CLOCKS) -> DataFrame:
     """Split the category; parse the time into ``sold_at`` and the flag into ``has_beverage``."""
     category, sub_category = split_category(F.col("category"))
     return deduped.withColumns(
         {
             "category": category,
             "sub_category": sub_category,
-            "sold_at": sale_moment(),
+            "sold_at": sale_moment(time_formats),
             "has_beverage": parse_yes_flag(F.col("is_beverage_on_check")),
         }
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, time_formats: Sequence[str] = DEFAULT_CLOCKS) -> DataFrame:
     """Deduplicated, typed lines, numbered from 1 in line key order.
 
     One range shuffle serves both the deduplication and the numbering. The result is a written
     table, so reading it several times repeats neither.
     """
     tallies = tally_sales(raw).repartitionByRange(*SALE_KEY)
-    lines = typed_lines(merge_copies(tallies).sortWithinPartitions(*LINE_KEY))
+    lines = typed_lines(merge_copies(tallies).sortWithinPartitions(*LINE_KEY), time_formats)
     return number_sorted(lines.select(*CLEAN_COLUMNS), "line_item_id")

@@ -82,10 +82,9 @@ def incremental_line_upsert(
     """Merge the landed lines into a stored, deduplicated table, delivery by delivery.
 
     The result is that of ``dedupe_lines`` plus when each line was first and last sent, but a
-    delivery costs only the checks it touches. Use ``merge_delivery`` for each new one.
+    delivery costs only the checks it touches. A rerun with the same ``output`` merges what has
+    landed since, or what a stop left over.
     """
     store = open_store(spark, output)
-    backlog = deliveries.split_deliveries(Inputs(spark, data_dir).pos_lines, delivery_count)
-    for name, delivery in backlog.items():
-        deliveries.merge_delivery(store, name, delivery)
+    deliveries.merge_backlog(store, Inputs(spark, data_dir).pos_lines, delivery_count)
     return deliveries.merged_lines(store)

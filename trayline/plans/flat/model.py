@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.functions.text import parse_yes_flag, split_category_leaf, split_item_name
-from trayline.functions.times import WHOLE_SECONDS, combine_timestamp
+from trayline.functions.times import combine_timestamp
 from trayline.operators.numbering import assign_surrogate_key
 from trayline.plans.star.facts import summarize_checks
 from trayline.session import side_by_side
@@ -70,19 +70,22 @@ def item_price_catalog(raw: DataFrame) -> DataFrame:
 
 def category_catalog(raw: DataFrame) -> DataFrame:
     """Every distinct first and last category level per cost center."""
-    columns = ["category", "sub_category", "cost_center"]
-    return _indexed(_split(raw).select(*columns).distinct(), columns)
+    return _categories_in(_split(raw))
 
 
 def load_flat_model(raw: DataFrame, store: TableStore) -> None:
     """Replace the four flat tables in ``store``, all in one commit."""
     with scratch_scope(), store.commit() as commit:
+
+        def write_catalogs() -> None:
+            prices = commit.replace("item_price_catalog", item_price_catalog(raw))
+            commit.replace("category_catalog", _categories_in(prices))
+
         side_by_side(
             store.spark,
             lambda: commit.replace("flat_line_items", flat_line_items(raw)),
             lambda: commit.replace("flat_transactions", flat_transactions(raw)),
-            lambda: commit.replace("item_price_catalog", item_price_catalog(raw)),
-            lambda: commit.replace("category_catalog", category_catalog(raw)),
+            write_catalogs,
         )
 
 
@@ -103,7 +106,7 @@ def flat_summary(store: TableStore) -> DataFrame:
 def _split(raw: DataFrame) -> DataFrame:
     item_group, item_name = split_item_name(F.col("item_name"))
     category, sub_category = split_category_leaf(F.col("category"))
-    sold_at = combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"), WHOLE_SECONDS)
+    sold_at = combine_timestamp(F.col("sale_date"), F.col("sale_time_exact"), ["24h_whole_seconds"])
     return raw.withColumns(
         {
             "check_id": F.col("check_id").cast("string"),
@@ -117,5 +120,10 @@ def _split(raw: DataFrame) -> DataFrame:
     )
 
 
+def _categories_in(rows: DataFrame) -> DataFrame:
+    columns = ["category", "sub_category", "cost_center"]
+    return _indexed(rows.select(*columns).distinct(), columns)
+
+
 def _indexed(rows: DataFrame, order: list[str]) -> DataFrame:
     return assign_surrogate_key(rows, order, "row_index", start=0)

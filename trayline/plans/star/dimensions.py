@@ -6,8 +6,6 @@ for, and its cost from the margin of its category.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from trayline.operators.ranking import modal_value
 from trayline.plans.nutrition.log import attach_grades
 from trayline.sources import schemas
 
-log = logging.getLogger(__name__)
-
 ITEM_KEY = ("item_name", "item_group", "category", "sub_category", "item_cost_center")
 CATEGORY_KEY = ("cat_level1", "cat_level2", "cat_cost_center")
 
@@ -46,13 +42,6 @@ def repeated_category_keys(categories: DataFrame) -> DataFrame:
     )
 
 
-def warn_of_repeated_keys(repeated_keys: DataFrame, at_most: int = 100) -> None:
-    """Log the categories that are listed more than once, for whoever keeps the sheet."""
-    for row in repeated_keys.orderBy("used_category_id").take(at_most):
-        key = [row[name] for name in CATEGORY_KEY]
-        log.warning("%s is listed %d times; id %d counts.", key, row.listings, row.used_category_id)
-
-
 def priced_sales(lines: DataFrame) -> DataFrame:
     """The clean lines that can tell an item's price: paid for, and with a category."""
     paid = filter_positive(lines, "gross_revenue").where("category IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trayline.functions.money import DEFAULT_MARGINS, Margins
 from trayline.plans.cleaning.lines import clean_lines, dedupe_lines, typed_lines
-from trayline.plans.star import archive, dimensions, facts, integrity, load, publish
+from trayline.plans.star import archive, dimensions, facts, integrity, load, publish, recosting
 from trayline.session import side_by_side
 from trayline.sources.database import Database, embedded_database
 from trayline.sources.inputs import Inputs
@@ -15,16 +15,18 @@ from trayline.sources.store import open_store
 
 
 def dim_categories(
-    spark: SparkSession, data_dir: str, margins: Margins = DEFAULT_MARGINS
+    spark: SparkSession,
+    data_dir: str,
+    margins: Margins = DEFAULT_MARGINS,
+    output: str | None = None,
 ) -> DataFrame:
     """The category dimension: the hand-kept sheet with the profit margin of each row.
 
     A margin group that is not listed exactly gives a null margin. Categories that occur twice are
-    logged, because only their lowest id is used.
+    all stored in ``repeated_category_keys``, because only their lowest id is used.
     """
-    categories = dimensions.dim_categories(Inputs(spark, data_dir).menu_categories, margins)
-    dimensions.warn_of_repeated_keys(dimensions.repeated_category_keys(categories))
-    return categories
+    with open_store(spark, output).commit() as commit:
+        return load.write_categories(commit, Inputs(spark, data_dir).menu_categories, margins)
 
 
 def modal_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +150,17 @@ def star_append(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store.read_table(archive.LINES)
 
 
+def archive_recosting(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the archive as costed by the current category sheet, and show how profit changes.
+
+    One row per selling site and month, either of which is null where it is unknown. Every archived
+    line is counted, and the archive itself is left as it is.
+    """
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output)
+    recosting.recost_archive(store, inputs.booked_lines, inputs.booked_items, _categories(inputs))
+    return recosting.profit_change(store.read_table(recosting.RECOSTED_LINES), inputs.booked_checks)
+
+
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight consistency rules tried on the archive, with the number of rows that break each.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +39,27 @@ class SharedPath:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def qualified(self) -> str:
+        """The path as it appears in Spark's results."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def files(self) -> DataFrame:
+        """The ``path`` of every file at or below this one, also of those that Spark passes over."""
+        jvm, hadoop = self._spark._jvm, self._spark._jvm.org.apache.hadoop
+
+        def retyped(array: JavaArray, element: JavaClass) -> JavaArray:
+            copy = self._spark.sparkContext._gateway.new_array(element, len(array))
+            jvm.System.arraycopy(array, 0, copy, 0, len(array))
+            return copy
+
+        # The list stays in the JVM, where Spark's own file index already is.
+        found = hadoop.util.functional.RemoteIterators.toList(self._fs.listFiles(self._path, True))
+        paths = hadoop.fs.FileUtil.stat2Paths(retyped(found.toArray(), hadoop.fs.FileStatus))
+        texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(retyped(paths, jvm.Object))
+        texts = jvm.java.util.Arrays.asList(retyped(texts, jvm.Object))
+        rows = self._spark._jsparkSession.createDataset(texts, jvm.Encoders.STRING())
+        return DataFrame(rows.toDF(), self._spark).toDF("path")
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -51,8 +74,13 @@ class SharedPath:
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        SharedPath(self._spark, draft.toString()).move_to(self)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder another path. Never overwrites."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
 
 class TemporaryFolder(SharedPath):

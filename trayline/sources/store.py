@@ -3,7 +3,8 @@
 Every write goes to a new folder, ``<root>/<table>/<part>``. A small JSON manifest, published
 last, says which folders make up each table. A job that stops midway therefore leaves the earlier
 tables as they were, and nothing is ever overwritten or deleted. One job writes to a store at a
-time; any number may read it.
+time; any number may read it. CSV exports, whose readers know nothing of manifests, lie at the fixed
+path ``<root>/exports/<name>``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,20 @@ from trayline.sources.scratch import materialize, scratch_folder
 
 # An upserted row records the commit that wrote it, and whether it adds or withdraws its key.
 _VERSION, _LIVE = "_version", "_live"
+_SLICE = "slice"
+
+# A table that keeps being added to has its newest parts merged, so that it never has more.
+MAX_PARTS = 8
+
+
+def by_week(date: str) -> str:
+    """Slices for a table that is looked up by the date in this column."""
+    return f"coalesce(unix_date({date}) DIV 7, 0)"
+
+
+def by_id_range(column: str) -> str:
+    """Slices for a table that is looked up by this id. There are few, however sparse the ids."""
+    return f"pmod(shiftright({column}, 20), 4096)"
 
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
@@ -61,12 +76,14 @@ class TableStore:
     def lookup(self, name: str, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match a row of ``keys``, a written table, on all of its columns.
 
-        Files outside the range of ``keys``, or ruled out by ``where``, are not read. Both apply
-        before versions are compared: for an upserted table, ``keys`` may hold key columns only, and
-        ``where`` must hold for every later version of a row that it holds for.
+        Slices that no key falls in are not opened, and files outside the range of ``keys``, or
+        ruled out by ``where``, are not read. All that applies before versions are compared: for an
+        upserted table, ``keys`` may hold key columns only, and ``where`` must hold for every later
+        version of a row that it holds for.
         """
         ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys.columns)
-        rows = self._scan(name) if where is None else self._scan(name).where(where)
+        rows = _read_parts(self.spark, self.tables[name], self._touched_folders(name, keys))
+        rows = rows if where is None else rows.where(where)
         for key, bounds in zip(keys.schema, keys.agg(*ranges).first()):
             low, high = (F.lit(bound).cast(key.dataType) for bound in bounds)
             rows = rows.where(F.col(key.name).between(low, high))
@@ -76,6 +93,8 @@ class TableStore:
         """The folders that make up a table, for tools that read the files directly."""
         if name not in self:
             raise LookupError(f"No finished write of {name} under {self.root}.")
+        if self.tables[name]["format"] == "csv":
+            return [self._export_folder(name)]
         return [f"{self.root}/{name}/{part}" for part in self.tables[name]["parts"]]
 
     def superseded(self) -> list[str]:
@@ -92,6 +111,9 @@ class TableStore:
         """Collect writes that become visible, with ``notes``, when the block ends normally."""
         commit = Commit(self)
         yield commit
+        for name, table in commit.tables.items():
+            if table["format"] == "csv":
+                self._install_export(name, *table["parts"])
         notes, tables = {**self.notes, **notes}, {**self.tables, **commit.tables}
         self._manifest(commit.version).publish_text(json.dumps({"notes": notes, "tables": tables}))
         self.version, self.notes, self.tables = commit.version, notes, tables
@@ -102,30 +124,46 @@ class TableStore:
             commit.replace_all(tables)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many commits have added to as one folder, to keep reads cheap.
-
-        Rows stay in the order they were added, so that lookups can still skip the old ones.
-        """
+        """Rewrite a table that many commits have added to as one folder of its current rows."""
         if len(self.locations(name)) > 1:
-            origin = F.struct("_metadata.file_path", "_metadata.row_index")
-            rows = self._current(name, self._scan(name).withColumn("_origin", origin))
+            table = self.tables[name]
             with self.commit() as commit:
-                commit.replace(name, rows.sort("_origin").drop("_origin"), self.tables[name]["key"])
+                commit.replace(name, self.read_table(name), table["key"], table.get("slices"))
 
     def _scan(self, name: str) -> DataFrame:
         folders = self.locations(name)
         return _read_parts(self.spark, self.tables[name], folders)
 
+    def _touched_folders(self, name: str, keys: DataFrame) -> list[str]:
+        parts = self.locations(name)
+        if not (slices := self.tables[name].get("slices")):
+            return parts
+        touched = {f"{_SLICE}={value}" for (value,) in keys.selectExpr(slices).distinct().collect()}
+        return [
+            f"{part}/{folder}"
+            for part in parts
+            for folder in SharedPath(self.spark, part).names()
+            if folder in touched
+        ]
+
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
         if not table["key"]:
             return rows
         if len(table["parts"]) > 1:
-            age = F.struct(_VERSION, _LIVE)
-            is_newest = age == F.max(age).over(Window.partitionBy(*table["key"]))
-            rows = rows.withColumn(_LIVE, F.col(_LIVE) & is_newest)
+            rows = _newest(rows, table["key"])
         return rows.where(_LIVE).drop(_VERSION, _LIVE)
 
+    def _export_folder(self, name: str) -> str:
+        return f"{self.root}/exports/{name}"
+
+    def _install_export(self, name: str, part: str) -> None:
+        """Move a finished export to its fixed path. The one before it joins the superseded."""
+        current, parts = SharedPath(self.spark, self._export_folder(name)), f"{self.root}/{name}"
+        if current.exists():
+            current.move_to(SharedPath(self.spark, f"{parts}/{_part_name(self.version)}"))
+        SharedPath(self.spark, f"{parts}/{part}").move_to(current)
+
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_commits/{version:010d}.json")
 
@@ -144,39 +182,49 @@ class TableStore:
 
 
 class Commit:
-    """The writes of one commit, at most one per table. They return a scan of what they wrote."""
+    """The writes of one commit, at most one per table. Some return a scan of what they wrote.
+
+    ``slices`` is a SQL expression of few integer values, by which a table is laid out in folders.
+    """
 
     def __init__(self, store: TableStore):
         self.store = store
         self.version = store.version + 1
         self.tables: dict[str, dict[str, Any]] = {}
 
-    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), slices: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table. Give ``key`` if later commits will upsert into it."""
         stored = self._versioned(rows, live=True) if key else rows
-        return self._write(name, stored, key).select(*rows.columns)
+        return self._write(name, stored, key, slices).select(*rows.columns)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, concurrently."""
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.store.spark, *writes)))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, slices: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, extend=True)
+        return self._write(name, rows, slices=slices, extend=True)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        withdrawn: DataFrame | None = None,
+        slices: str | None = None,
     ) -> None:
         """Add ``rows`` in place of stored rows with the same ``key``, and of any ``withdrawn``."""
         changes = self._versioned(rows, live=True)
         if withdrawn is not None:
             changes = changes.unionByName(self._versioned(withdrawn, live=False))
-        self._write(name, changes, key, extend=True)
+        self._write(name, changes, key, slices, extend=True)
 
-    def export(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, as CSV."""
-        return self._write(name, rows, kind="csv")
+    def export(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, as CSV that takes the earlier export's place."""
+        self._write(name, rows, kind="csv")
 
     def _versioned(self, rows: DataFrame, live: bool) -> DataFrame:
         return rows.withColumns({_VERSION: F.lit(self.version), _LIVE: F.lit(live)})
@@ -186,31 +234,63 @@ class Commit:
         name: str,
         rows: DataFrame,
         key: Sequence[str] = (),
+        slices: str | None = None,
         kind: str = "parquet",
         extend: bool = False,
     ) -> DataFrame:
         if name in self.tables:
             raise ValueError(f"{name} is already written in this commit.")
         shape = {"format": kind, "columns": dict(rows.dtypes), "key": list(key)}
-        part = f"{self.version:010d}-{uuid4().hex[:8]}"
         kept_parts = []
         if extend and name in self.store:
             stored = self.store.tables[name]
             if any(stored[aspect] != value for aspect, value in shape.items()):
                 raise ValueError(f"The new rows differ from {name} in columns, key or format.")
-            kept_parts = stored["parts"]
-        self.tables[name] = {**shape, "parts": [*kept_parts, part]}
-
+            kept_parts, slices = self._with_room_for_a_part(name), stored.get("slices")
+        table = self.tables[name] = {**shape, "slices": slices}
+        part = self._write_part(name, rows, table)
+        table["parts"] = [*kept_parts, part]
+        return _read_parts(self.store.spark, table, [f"{self.store.root}/{name}/{part}"])
+
+    def _with_room_for_a_part(self, name: str) -> list[str]:
+        """A stored table's parts, with the newest merged as far back as they outweigh the older."""
+        spark, table = self.store.spark, self.store.tables[name]
+        folders = self.store.locations(name)
+        if len(folders) < MAX_PARTS:
+            return table["parts"]
+        sizes = [SharedPath(spark, folder).size() for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = _read_parts(spark, table, folders[first:])
+        rows = _newest(rows, table["key"]) if table["key"] else rows
+        return [*table["parts"][:first], self._write_part(name, rows, table)]
+
+    def _write_part(self, name: str, rows: DataFrame, table: Mapping[str, Any]) -> str:
+        part = _part_name(self.version)
         folder = f"{self.store.root}/{name}/{part}"
-        if kind == "csv":
+        if table["format"] == "csv":
             export_csv(rows, folder)
+        elif table.get("slices"):
+            sliced = rows.withColumn(_SLICE, F.expr(table["slices"])).hint("rebalance", _SLICE)
+            sliced.write.partitionBy(_SLICE).parquet(folder)
         else:
             rows.write.parquet(folder)
-        return _read_parts(self.store.spark, shape, [folder])
+        return part
+
+
+def _part_name(version: int) -> str:
+    return f"{version:010d}-{uuid4().hex[:8]}"
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.struct(_VERSION, _LIVE)
+    is_newest = age == F.max(age).over(Window.partitionBy(*key))
+    return rows.withColumn("_newest", is_newest).where("_newest").drop("_newest")
 
 
 def _read_parts(spark: SparkSession, table: Mapping[str, Any], folders: list[str]) -> DataFrame:
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in table["columns"].items())
     if table["format"] == "csv":
         return read_csv(spark, folders, schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import islice
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +21,9 @@ from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, Str
 from trayline.operators.frames import normalize_header
 from trayline.operators.skew import spread
 from trayline.sources import schemas
+from trayline.sources.files import SharedPath
 from trayline.sources.inputs import read_checked
-from trayline.sources.scratch import local_table, materialize
+from trayline.sources.scratch import materialize
 from trayline.sources.xlsx import read_sheet
 
 OK = "ok"
@@ -34,6 +34,8 @@ _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 _SECONDS_PER_DAY = 86_400
 _NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The names that mark bookkeeping files and unfinished copies, which Spark will not open.
+_HIDDEN = r"(\A|/)[._]|\._COPYING_\z"
 
 _RECORDS_PER_BATCH = 10_000
 _RECORD = pa.schema(
@@ -81,25 +83,30 @@ def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
-def named_files(binary_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``file_bytes`` of each row of Spark's ``binaryFile`` source."""
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
-    )
+def named_files(binary_files: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, the path within ``folder``, and ``file_bytes`` of each ``binaryFile`` row."""
+    root, path = SharedPath(binary_files.sparkSession, folder).qualified(), F.col("path")
+    name = F.when(path.startswith(f"{root}/"), F.substr(path, F.length(F.lit(root)) + 2))
+    name = name.otherwise(F.substring_index(path, "/", -1))
+    return binary_files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_bytes`` of every export in a loose or packed folder.
+    """``file_name`` and ``file_bytes`` of every export in a packed folder, or below a loose one.
 
     Pack the folder once it holds millions of files: listing them then costs more than reading.
     """
     if is_packed(folder):
         return read_checked(spark, folder, schemas.POS_WORKBOOKS)
-    files = named_files(spark.read.format("binaryFile").load(folder))
-    # Spark lists empty files but gives them no row, and they must be reported as unreadable.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    empty = local_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
+    return named_files(_loose_files(spark, folder), folder).union(passed_over_files(spark, folder))
+
+
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The loose files for which Spark gives no row: empty ones, and hidden ones with null bytes."""
+    listed = SharedPath(spark, folder).files()
+    unread = listed.join(_loose_files(spark, folder), "path", "left_anti")
+    unread = named_files(unread.withColumn("content", F.lit(b"")), folder)
+    return unread.withColumn("file_bytes", F.when(~F.col("file_name").rlike(_HIDDEN), F.lit(b"")))
 
 
 def open_workbooks(files: DataFrame, layout: SheetLayout, with_rows: bool = True) -> DataFrame:
@@ -153,9 +160,16 @@ def read_workbook_table(spark: SparkSession, path: str, layout: SheetLayout) ->
     return sheet_rows(opened).select(*layout.schema.names)
 
 
+def _loose_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+
+
 def _file_records(
-    name: str, content: bytes, layout: SheetLayout, with_rows: bool
+    name: str, content: bytes | None, layout: SheetLayout, with_rows: bool
 ) -> Iterator[dict[str, Any]]:
+    if content is None:
+        yield {"file_name": name, "status": "hidden_name"}
+        return
     report = {"file_name": name, "digest": sha256(content).digest()}
     try:
         sheet = read_sheet(content, layout.sheet)

@@ -3,31 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trayline.plans.ingest.exports import RAW_LINES, REJECTED_FILES
 from trayline.session import side_by_side
 from trayline.sources import schemas, workbooks
-from trayline.sources.scratch import materialize
-from trayline.sources.store import Commit
+from trayline.sources.scratch import materialize, scratch_scope
+from trayline.sources.store import Commit, TableStore
 from trayline.sources.workbooks import POS_SHEET, SheetLayout
 from trayline.streaming.runner import commit_each_batch, file_stream
 
+SEEN_FILES = "seen_files"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def watch_export_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """A stream of the exports that are moved into a loose or packed folder.
+def watch_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the exports that are moved, once complete, into a loose or packed folder."""
+    if workbooks.is_packed(folder):
+        return file_stream(spark, schemas.POS_WORKBOOKS).parquet(folder)
+    reader = file_stream(spark, _BINARY_FILE).format("binaryFile")
+    return workbooks.named_files(reader.load(folder, recursiveFileLookup=True), folder)
+
+
+def follow_export_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    layout: SheetLayout = POS_SHEET,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Run ``keep_raw_lines`` on a folder, and account for every file in it.
 
-    Move a file in only when it is complete. Spark passes over loose files of no bytes at all, so
-    those are not even reported as rejected.
+    Empty and hidden loose files never reach a stream, so they are looked for at the start and with
+    each batch. They are listed as rejected, and a hidden one is loaded if it is later renamed.
     """
+
+    def passed_over() -> DataFrame:
+        return workbooks.passed_over_files(spark, folder)
+
+    files = watch_export_folder(spark, folder)
     if workbooks.is_packed(folder):
-        return file_stream(spark, schemas.POS_WORKBOOKS, files_per_batch).parquet(folder)
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    return workbooks.named_files(reader.load(folder))
+        return keep_raw_lines(files, output, layout, interval)
+    with scratch_scope(), TableStore(spark, output).commit() as commit:
+        _ingest(commit, passed_over(), layout)
+
+    def write_batch(batch: DataFrame, commit: Commit) -> None:
+        _ingest(commit, batch.unionByName(passed_over()), layout)
+
+    return commit_each_batch(files, output, write_batch, interval)
 
 
 def keep_raw_lines(
@@ -35,15 +60,24 @@ def keep_raw_lines(
 ) -> StreamingQuery:
     """Add the rows of usable files to ``raw_lines`` and the other files to ``rejected_files``.
 
-    Spark's state store remembers every file name, so a mended file must come under a new one.
+    ``seen_files`` remembers every file name, so a mended file must come under a new one.
     """
+    return commit_each_batch(
+        files, output, lambda batch, commit: _ingest(commit, batch, layout), interval
+    )
 
-    def write_batch(batch: DataFrame, commit: Commit) -> None:
-        opened = materialize(workbooks.open_workbooks(batch, layout))
-        side_by_side(
-            batch.sparkSession,
-            lambda: commit.append(RAW_LINES, workbooks.sheet_rows(opened)),
-            lambda: commit.append(REJECTED_FILES, workbooks.rejected_files(opened)),
-        )
-
-    return commit_each_batch(files.dropDuplicates(["file_name"]), output, write_batch, interval)
+
+def _ingest(commit: Commit, files: DataFrame, layout: SheetLayout) -> None:
+    """Only names are compared. The files' bytes are shuffled just if a name has come before."""
+    names = commit.append(SEEN_FILES, files.groupBy("file_name").count())
+    if SEEN_FILES in commit.store:
+        known = materialize(commit.store.lookup(SEEN_FILES, names.select("file_name")))
+        files = files if known.isEmpty() else files.join(known, "file_name", "left_anti")
+    if not names.where("count > 1").isEmpty():
+        files = files.groupBy("file_name").agg(F.max("file_bytes").alias("file_bytes"))
+    opened = materialize(workbooks.open_workbooks(files, layout))
+    side_by_side(
+        files.sparkSession,
+        lambda: commit.append(RAW_LINES, workbooks.sheet_rows(opened)),
+        lambda: commit.append(REJECTED_FILES, workbooks.rejected_files(opened)),
+    )

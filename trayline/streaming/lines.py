@@ -10,7 +10,7 @@ from trayline.functions.aggregates import total
 from trayline.functions.times import hour_start
 from trayline.plans.cleaning.lines import LINE_KEY, identified_sales, sale_moment, with_category_key
 from trayline.sources.scratch import materialize
-from trayline.sources.store import Commit, distinct_keys
+from trayline.sources.store import Commit, by_week, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
 
 CURRENT_LINES, LINE_AMOUNTS, HOURLY_REVENUE = "current_lines", "line_amounts", "hourly_revenue"
@@ -51,7 +51,7 @@ def keep_hourly_revenue(raw: DataFrame, output: str, interval: str | None = None
     timed = sales.withColumn("hour_start", hour_start(sale_moment())).dropna(subset="hour_start")
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(LINE_AMOUNTS, _largest_amounts(batch))
+        arrived = commit.append(LINE_AMOUNTS, _largest_amounts(batch), by_week("sale_date"))
         counted = arrived.limit(0)
         if LINE_AMOUNTS in commit.store:
             checks = distinct_keys(arrived, "sale_date", "check_id")

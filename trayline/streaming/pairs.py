@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trayline.plans.baskets.contents import baskets_of, name_line_items
-from trayline.sources.store import Commit, distinct_keys
+from trayline.sources.store import Commit, by_id_range, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
 
 BASKET_ITEMS, PAIR_COUNTS = "basket_items", "pair_counts"
 
+_PAIR_SLICES = "pmod(hash(item_a), 16)"
+
 
 def keep_pair_counts(
     lines: DataFrame, items: DataFrame, output: str, interval: str | None = None
@@ -19,17 +21,19 @@ def keep_pair_counts(
     """Keep ``pair_counts``: per pair of names, its baskets and the first of them.
 
     ``basket_items`` remembers what each basket holds. A batch reopens only the baskets it touches,
-    and counts a pair only if at least one of its names is new to the basket.
+    and pairs the names that are new to a basket with each other and with the earlier ones.
     """
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(BASKET_ITEMS, batch.distinct())
+        named = name_line_items(batch, items).select("transaction_id", "item_name")
+        arrived = commit.append(BASKET_ITEMS, named.distinct(), by_id_range("transaction_id"))
         contents = arrived.withColumn("earlier", F.lit(0))
         if BASKET_ITEMS in commit.store:
             known = commit.store.lookup(BASKET_ITEMS, distinct_keys(arrived, "transaction_id"))
             contents = contents.unionByName(known.withColumn("earlier", F.lit(1)))
-        pairs = baskets_of(contents, "earlier").basket_pairs()
-        new_pairs = pairs.where("a.earlier = 0 OR b.earlier = 0").select(
+        baskets, is_new = baskets_of(contents, "earlier"), F.col("earlier") == 0
+        among_new = baskets.transform(lambda rows: rows.where(is_new)).basket_pairs()
+        new_pairs = among_new.unionByName(baskets.pairs_across(is_new)).select(
             F.col("a.item").alias("item_a"),
             F.col("b.item").alias("item_b"),
             F.lit(1).alias("frequency"),
@@ -39,7 +43,6 @@ def keep_pair_counts(
             "frequency": F.sum("frequency"),
             "first_transaction_id": F.min("first_transaction_id"),
         }
-        accumulate(commit, PAIR_COUNTS, new_pairs, ["item_a", "item_b"], totals)
+        accumulate(commit, PAIR_COUNTS, new_pairs, ["item_a", "item_b"], totals, _PAIR_SLICES)
 
-    named = name_line_items(lines, items).select("transaction_id", "item_name")
-    return commit_each_batch(named, output, write_batch, interval)
+    return commit_each_batch(lines, output, write_batch, interval)

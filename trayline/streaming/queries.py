@@ -1,6 +1,6 @@
 """Run each streaming job over the history in a data folder, and return the table it arrives at.
 
-Given the same ``output`` again, a run that was stopped carries on where it left off.
+Given the same ``output`` again, a run takes what has landed since, or what a stop left over.
 """
 
 from __future__ import annotations
@@ -8,12 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trayline.sources.inputs import Inputs
-from trayline.sources.workbooks import read_export_folder
 from trayline.streaming import exports, lines, pairs, profit, visits
 from trayline.streaming.backfill import Backfill
 
-_ARRIVAL_ORDER = ("exported_at", "src_row")
-
 
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -22,9 +19,8 @@ def stream_workbook_ingest(
 
     The rows are those of ``workbook_ingest`` without ``src_row``, which a stream cannot know.
     """
-    backfill = Backfill(spark, output)
-    folder = read_export_folder(spark, Inputs(spark, data_dir).path("pos_workbooks"))
-    files = backfill.replay("pos_workbooks", folder, ["file_name"])
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    files = backfill.follow("pos_workbooks")
     return backfill.run(exports.keep_raw_lines, files).read_table(exports.RAW_LINES)
 
 
@@ -33,8 +29,8 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str, output: str | None =
 
     One row per sale, with the same key, amount and number of copies as in ``dedupe_lines``.
     """
-    backfill = Backfill(spark, output)
-    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    raw = backfill.follow("pos_lines")
     return backfill.run(lines.keep_deduplicated_lines, raw).read_table(lines.CURRENT_LINES)
 
 
@@ -46,8 +42,8 @@ def stream_hourly_revenue(
     One row per site and hour with a sale. A line that comes weeks late still corrects the hour it
     was sold in.
     """
-    backfill = Backfill(spark, output)
-    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    raw = backfill.follow("pos_lines")
     return backfill.run(lines.keep_hourly_revenue, raw).read_table(lines.HOURLY_REVENUE)
 
 
@@ -59,8 +55,8 @@ def stream_check_sessions(
     One row per visit of a check number at a site. Unlike the load's transactions, visits keep apart
     the uses of a number that comes up again.
     """
-    backfill = Backfill(spark, output)
-    raw = backfill.replay("pos_lines", Inputs(spark, data_dir).pos_lines, _ARRIVAL_ORDER)
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    raw = backfill.follow("pos_lines")
     return backfill.run(visits.keep_visits, raw).read_table(visits.VISITS)
 
 
@@ -69,9 +65,9 @@ def stream_pair_counts(spark: SparkSession, data_dir: str, output: str | None =
 
     The rows are those of ``pair_frequency``, however a basket's lines were spread over the batches.
     """
-    inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
-    booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
-    store = backfill.run(pairs.keep_pair_counts, booked, inputs.booked_items)
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    booked = backfill.follow("booked_lines")
+    store = backfill.run(pairs.keep_pair_counts, booked, backfill.inputs.booked_items)
     return store.read_table(pairs.PAIR_COUNTS)
 
 
@@ -81,8 +77,8 @@ def stream_daily_profit(spark: SparkSession, data_dir: str, output: str | None =
     One row per site and day. A line waits for its check for as long as it takes, and one with an
     unknown item adds revenue but no profit.
     """
-    inputs, backfill = Inputs(spark, data_dir), Backfill(spark, output)
-    booked = backfill.replay("booked_lines", inputs.booked_lines, ["line_item_id"])
-    checks = backfill.replay("booked_checks", inputs.booked_checks, ["transaction_id"])
-    store = backfill.run(profit.keep_daily_profit, booked, checks, inputs.booked_items)
+    backfill = Backfill(Inputs(spark, data_dir), output)
+    booked = backfill.follow("booked_lines")
+    checks = backfill.follow("booked_checks")
+    store = backfill.run(profit.keep_daily_profit, booked, checks, backfill.inputs.booked_items)
     return store.read_table(profit.DAILY_PROFIT)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from trayline.operators.skew import split_crowded
 from trayline.plans.cleaning.lines import CROWDED_CHECK_ROWS, sale_moment
 from trayline.sources.scratch import materialize
-from trayline.sources.store import Commit, distinct_keys
+from trayline.sources.store import Commit, by_id_range, distinct_keys
 from trayline.streaming.runner import commit_each_batch
 
 TIMED_ROWS, VISITS = "timed_rows", "visits"
 
 _TAB = ("check_id", "cost_center")
+_SLICES = by_id_range("check_id")
 
 
 def keep_visits(
@@ -29,7 +30,7 @@ def keep_visits(
     timed = raw.select(*_TAB, sale_moment().alias("sold_at"), "item_name")
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        store, rows, reopened = commit.store, commit.append(TIMED_ROWS, batch), None
+        store, rows, reopened = commit.store, commit.append(TIMED_ROWS, batch, _SLICES), None
         within_reach = F.col("ended_at") >= _earliest(rows, "sold_at") - _minutes(gap_minutes)
         if VISITS in store:
             reopened = materialize(store.lookup(VISITS, distinct_keys(rows, *_TAB), within_reach))
@@ -37,7 +38,7 @@ def keep_visits(
             earlier = store.lookup(TIMED_ROWS, distinct_keys(reopened, *_TAB), recent)
             rows = rows.unionByName(earlier)
         visits = assemble_visits(rows, gap_minutes).where(within_reach)
-        commit.upsert(VISITS, visits, [*_TAB, "started_at"], withdrawn=reopened)
+        commit.upsert(VISITS, visits, [*_TAB, "started_at"], withdrawn=reopened, slices=_SLICES)
 
     return commit_each_batch(timed.dropna(subset=[*_TAB, "sold_at"]), output, write_batch, interval)
 
