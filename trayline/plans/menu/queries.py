@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trayline.plans.cleaning.lines import dedupe_lines
 from trayline.plans.menu import assortment, prices, reach, spellings
 from trayline.sources.inputs import Inputs
+from trayline.sources.scratch import scratch_scope
+from trayline.sources.store import open_store
 
 
 def menu_abc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,19 @@ def similar_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.similar_item_names(Inputs(spark, data_dir).pos_lines)
 
 
+def master_menu(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return one product list, which gives every spelling its product's standard name.
+
+    One row per name. Similar names are one product if they were sold in the same category and agree
+    in digits and non-ASCII letters, so that two sizes of a drink stay apart.
+    """
+    store = open_store(spark, output)
+    with scratch_scope():
+        products = spellings.master_menu(Inputs(spark, data_dir).pos_lines)
+        store.write_tables({spellings.MASTER_MENU: products})
+    return store.read_table(spellings.MASTER_MENU)
+
+
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the checks that each item is on, per month and overall.
 

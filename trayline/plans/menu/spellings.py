@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.text import match_form, split_item_name
 from trayline.operators.baskets import Baskets
+from trayline.operators.graph import connected_components
 from trayline.operators.near_matches import one_edit_apart
+from trayline.operators.skew import join_dimension
+from trayline.plans.cleaning.lines import with_category_key
 from trayline.sources.scratch import materialize
 
+MASTER_MENU = "master_menu"
+
 
 def similar_item_names(raw: DataFrame) -> DataFrame:
     """Every two names that are equal, or one edit apart, once case, accents and punctuation go.
@@ -38,3 +46,54 @@ def similar_item_names(raw: DataFrame) -> DataFrame:
         F.col("a.lines").alias("lines_a"),
         F.col("b.lines").alias("lines_b"),
     )
+
+
+def master_menu(raw: DataFrame) -> DataFrame:
+    """Each name with its product: the most sold of the names that chains of links join it to."""
+    _, name = split_item_name(F.col("item_name"))
+    named = raw.where("item_name IS NOT NULL")
+    uses = named.groupBy(name.alias("item_name"), "category", "cost_center").count()
+    uses = materialize(with_category_key(uses))
+
+    roots = connected_components(_product_links(uses)).toDF("item_name", "product")
+    names = uses.groupBy("item_name").agg(F.sum("count").alias("raw_rows"))
+    names = names.join(roots, "item_name", "left")
+    names = materialize(names.withColumn("product", F.coalesce("product", "item_name")))
+    products = uses.join(names, "item_name").groupBy("product").agg(
+        F.min(F.struct(-F.col("raw_rows"), "item_name"))["item_name"].alias("product_name"),
+        F.count_distinct("item_name").alias("spellings"),
+        F.count_distinct("cost_center").alias("centers"),
+    )
+    return join_dimension(names, materialize(products), ["product"]).select(
+        "item_name", "product_name", "raw_rows", "spellings", "centers"
+    )
+
+
+def _product_links(uses: DataFrame) -> DataFrame:
+    """Links between similar names that share a category and their telling characters.
+
+    Names of one form are linked to the first of them, so no group of spellings is paired in full.
+    """
+    name, kind = F.col("item_name"), ["category_key", "telling"]
+    telling = F.arrow_udf(_telling_characters, "string")(name)
+    listed = uses.select(name, "category_key").distinct()
+    listed = materialize(listed.withColumns({"form": match_form(name), "telling": telling}))
+    firsts = listed.where("form != ''").groupBy("form", *kind).agg(F.min(name).alias("b"))
+    firsts = materialize(firsts)
+    one_edit = (
+        one_edit_apart(materialize(firsts.select("form").distinct()), "form")
+        .join(firsts.toDF("left", *kind, "a"), "left")
+        .join(firsts.toDF("right", *kind, "b"), ["right", *kind])
+    )
+    same_form = listed.join(firsts, ["form", *kind]).select(name.alias("a"), "b")
+    return same_form.union(one_edit.select("a", "b"))
+
+
+def _telling_characters(names: pa.Array) -> pa.Array:
+    """The digits and non-ASCII letters, in which sizes and foreign names differ by no mere slip."""
+
+    def tells(character: str) -> bool:
+        return character.isdigit() if character.isascii() else character.isalpha()
+
+    decomposed = (unicodedata.normalize("NFKD", name).lower() for name in names.to_pylist())
+    return pa.array(["".join(filter(tells, name)) for name in decomposed], pa.string())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayline.plans.sites import mix, trade
+from trayline.plans.sites import growth, mix, trade
 from trayline.sources.inputs import Inputs
 
 
@@ -27,6 +27,16 @@ def site_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade.site_monthly_growth(inputs.booked_checks, inputs.booked_lines)
 
 
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's change in monthly revenue over a year, split into price, mix, volume and range.
+
+    One row per site and month with paid sales both then and a year earlier. Range is what items
+    that were added or dropped account for. The four effects add up to the change exactly.
+    """
+    inputs = Inputs(spark, data_dir)
+    return growth.growth_drivers(inputs.booked_lines, inputs.booked_items, inputs.booked_checks)
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each site is by weekday and hour, to plan staff and opening times.
 
