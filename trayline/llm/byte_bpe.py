@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from trayline.llm.arrays import binary_array, distinct_segments, flat_bytes, offsets_of, starts_run
@@ -28,8 +28,10 @@ class ByteBpe:
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(self._definition)
+        definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         split = parts["pre_tokenizer"] or {}
         plain = split.get("type") == "ByteLevel" and split.get("use_regex", True)
         spaced = [t for t in parts["added_tokens"] if t["lstrip"] or t["rstrip"] or " " in t["content"]]
@@ -40,17 +42,17 @@ class ByteBpe:
 
     def encode(self, text: Column | str, end_id: int) -> Column:
         """The ids of a text and then ``end_id``, as binary in ``id_type``. A null text is empty."""
-        definition, ending = self._definition, np.array([end_id], self.id_type)
-        encode = batch_udf(lambda: _Encoder(definition, ending), "binary", _SLICE_BYTES)
+        # As a broadcast it is loaded once per worker; each load leaves some memory behind for good.
+        tokenizer = SparkSession.active().sparkContext.broadcast(self._tokenizer)
+        ending = np.array([end_id], self.id_type)
+        encode = batch_udf(lambda: _Encoder(tokenizer.value, ending), "binary", _SLICE_BYTES)
         return encode(whole_text(text))
 
 
 class _Encoder:
-    def __init__(self, definition: str, ending: np.ndarray):
+    def __init__(self, tokenizer: Tokenizer, ending: np.ndarray):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._ending = Tokenizer.from_str(definition), ending
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer, self._ending = tokenizer, ending
         sizes = {token: len(spelling) for spelling, token in self._tokenizer.get_vocab().items()}
         added = self._tokenizer.get_added_tokens_decoder()
         sizes |= {token: len(spelling.content.encode()) for token, spelling in added.items()}
