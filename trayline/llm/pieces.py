@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 
 from trayline.llm.arrays import (
     GOLDEN_GAMMA,
-    binary_array,
     distinct_segments,
     flat_bytes,
-    flat_values,
     list_array,
     mix,
-    offsets_of,
     ranges,
     starts_run,
 )

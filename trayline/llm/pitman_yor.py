@@ -238,7 +238,8 @@ class _Franchise:
         keys, which = np.unique(keys, return_inverse=True)
         offsets = np.searchsorted(keys, np.arange(len(uses) + 1) << 32)
         answers = {"chunk": uses["chunk"], "documents": to_varints(keys & 0xFFFFFFFF, offsets)}
-        return pa.table(answers | {"scores": list_array(np.bincount(which, scores), offsets)})
+        answers["scores"] = list_array(np.bincount(which, scores).astype(float), offsets)
+        return pa.table(answers)
 
     def _predict(self, pairs: np.ndarray, tile: dict, totals: Sequence[_Totals]) -> np.ndarray:
         """The probability of each pair's word after its context, averaged over the samples."""
