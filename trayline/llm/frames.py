@@ -89,8 +89,18 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(task_slots(spark), -(-amount // per_task))
 
 
+def bounded_sample(df: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` rows, in the order of a hash of a column of distinct values.
+
+    Most rows are ruled out where they lie, so that few are sent to be ranked.
+    """
+    draw = F.pmod(F.xxhash64(column), F.lit(1 << 62))
+    likely = draw < (1 << 63) * min(size / max(df.count(), 1), 1.0)
+    return df.where(likely).orderBy(draw).limit(size)
+
+
 def label_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest ``first_id`` of any ``node`` that links ``a``, ``b`` reach.
+    """Add ``component_id``: the least ``first_id`` that a ``node`` reaches by links ``a``, ``b``.
 
     ``nodes`` should be a written table, since it is read twice.
     """

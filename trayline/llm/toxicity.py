@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from trayline.llm.arrays import (
     starts_run,
 )
 from trayline.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
-from trayline.llm.frames import batch_udf, stage, whole_text, with_fields
+from trayline.llm.frames import batch_udf, bounded_sample, stage, whole_text, with_fields
 from trayline.sources.scratch import release
 
 THRESHOLD = 0.7
@@ -64,23 +65,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000)
     characters = fit_character_model(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+    sample = F.broadcast(bounded_sample(known, "doc_id", max_labels))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
-    stored = stage(with_fields(labelled, _features(characters)).drop("text"))
+    read = batch_udf(lambda: _Reader(characters), "text string, words long, features array<int>")
+    stored = stage(with_fields(labelled, read("text")).drop("text"))
     examples = _one_per_id(stored)
 
-    cues = _significant_features(examples)
+    cues, texts = _significant_features(examples)
     hits = batch_udf(lambda: _CueFinder(cues).in_lists, "array<int>")("features")
-    found = examples.select("doc_id", "toxic", "words", hits.alias("hits")).toArrow()
-    release(stored)
+    in_toxic = examples.where("toxic").select("doc_id", hits.alias("hits")).toArrow()
+    cue, offsets = flat_values(in_toxic.sort_by("doc_id")["hits"].combine_chunks())
+    evidence = _fit_noisy_or(cue, offsets, texts)
 
-    found = found.sort_by("doc_id")
-    toxic = found["toxic"].to_numpy().astype(float)
-    cue, offsets = flat_values(found["hits"].combine_chunks())
-    row = np.repeat(np.arange(len(found)), np.diff(offsets))
-    evidence = _fit_noisy_or(row, cue, toxic, len(cues))
-    inputs = _curve_inputs(np.bincount(row, evidence[cue], len(found)), found["words"].to_numpy())
-    return ToxicityModel(characters, cues, evidence, _fit_curve(inputs, toxic))
+    weighed = batch_udf(lambda: partial(_CueFinder(cues).weigh, evidence), "double")("features")
+    found = examples.select("doc_id", "toxic", "words", weighed).toArrow().sort_by("doc_id")
+    release(stored)
+    _, toxic, words, weight = (column.to_numpy() for column in found.columns)
+    curve = _fit_curve(_curve_inputs(weight, words), toxic)
+    return ToxicityModel(characters, cues, evidence, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,27 +99,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 class _Reader:
-    """Turns a text into its restored form, its number of words and its distinct features."""
+    """Turns texts into their restored forms, their numbers of words and their distinct features."""
 
     def __init__(self, characters: CharacterModel):
         self._restore, self._hash = Restorer(characters), RollingHash()
         self._in_word = characters.symbols > 0
 
-    def __call__(self, text: str) -> tuple[str, int, np.ndarray]:
-        restored = self._restore(text)
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        restored = list(map(self._restore, texts.to_pylist()))
+        words, features = zip(*map(self._features, restored))
+        lists = list_array(np.concatenate(features), offsets_of(list(map(len, features))))
+        return pa.StructArray.from_arrays([restored, words, lists], ["text", "words", "features"])
+
+    def _features(self, text: str) -> tuple[int, np.ndarray]:
         features, start = [np.empty(0, np.int32)], 0
-        while start < len(restored):
-            stop = restored.find(" ", start + _LETTERS_AT_ONCE) + 1 or len(restored)
-            features += self._words_and_stems(code_points(f" {restored[start:stop]} "))
+        while start < len(text):
+            stop = text.find(" ", start + _LETTERS_AT_ONCE) + 1 or len(text)
+            features.append(self._words_and_stems(code_points(f" {text[start:stop]} ")))
             start = stop
         found = np.sort(np.concatenate(features))
-        return restored, len(found) // 2, found[starts_run(found)]
+        return len(found) // 2, found[starts_run(found)]
 
-    def _words_and_stems(self, points: np.ndarray) -> list[np.ndarray]:
+    def _words_and_stems(self, points: np.ndarray) -> np.ndarray:
         starts, stops = 1 + np.flatnonzero(np.diff(self._in_word.take(points))).reshape(-1, 2).T
         stems = np.minimum(stops, starts + _STEM_LETTERS)
         hashes = self._hash(points, starts, np.stack([stops, stems]))
-        return list((hashes >> (64 - _FEATURE_BITS)).astype(np.int32))
+        return (hashes >> (64 - _FEATURE_BITS)).astype(np.int32).ravel()
 
 
 class _CueFinder:
@@ -126,38 +133,28 @@ class _CueFinder:
         self._is_cue = np.zeros(1 << _FEATURE_BITS, bool)
         self._is_cue[cues] = True
 
-    def __call__(self, features: np.ndarray) -> np.ndarray:
-        """The numbers of the cues among some features."""
-        return np.searchsorted(self._cues, features[self._is_cue.take(features)]).astype(np.int32)
-
     def in_lists(self, lists: pa.Array) -> pa.Array:
-        """The same for each list of features."""
+        """The numbers of the cues in each list of features."""
         features, offsets = flat_values(lists)
-        return list_array(self(features), offsets_of(self._is_cue.take(features))[offsets])
-
+        is_cue = self._is_cue.take(features)
+        numbers = np.searchsorted(self._cues, features[is_cue]).astype(np.int32)
+        return list_array(numbers, offsets_of(is_cue)[offsets])
 
-def _features(characters: CharacterModel) -> Column:
-    def start() -> Callable[[pa.Array], pa.Array]:
-        read = _Reader(characters)
-
-        def features(texts: pa.Array) -> pa.Array:
-            _, words, found = zip(*map(read, texts.to_pylist()))
-            lists = list_array(np.concatenate(found), offsets_of(list(map(len, found))))
-            return pa.StructArray.from_arrays([pa.array(words), lists], ["words", "features"])
-
-        return features
-
-    return batch_udf(start, "words long, features array<int>")("text")
+    def weigh(self, evidence: np.ndarray, lists: pa.Array) -> pa.Array:
+        """The summed evidence of the cues in each list of features."""
+        cue, offsets = flat_values(self.in_lists(lists))
+        row = np.repeat(np.arange(len(lists)), np.diff(offsets))
+        return pa.array(np.bincount(row, evidence[cue], len(lists)), pa.float64())
 
 
 def _scored(model: ToxicityModel) -> Column:
     def start() -> Callable[[pa.Array], pa.Array]:
-        read, find = _Reader(model.characters), _CueFinder(model.cues)
+        read, cues = _Reader(model.characters), _CueFinder(model.cues)
 
         def score(texts: pa.Array) -> pa.Array:
-            restored, words, found = zip(*map(read, texts.to_pylist()))
-            evidence = [model.evidence[find(features)].sum() for features in found]
-            scores = _logistic(_curve_inputs(evidence, words) @ model.curve)
+            restored, words, features = read(texts).flatten()
+            inputs = _curve_inputs(cues.weigh(model.evidence, features), words)
+            scores = _logistic((inputs * model.curve).sum(axis=1))
             return pa.StructArray.from_arrays([restored, scores], ["restored_text", "score"])
 
         return score
@@ -172,8 +169,8 @@ def _one_per_id(examples: DataFrame) -> DataFrame:
     return examples.groupBy("doc_id", "toxic").agg(longest).select("doc_id", "toxic", "longest.*")
 
 
-def _significant_features(examples: DataFrame) -> np.ndarray:
-    """The features that are in toxic texts more often than chance explains, by a G-test."""
+def _significant_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that a G-test ties to toxic texts, and the number of texts that have each."""
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     rate = (toxic + 1) / (total + 2)
     counts = examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
@@ -184,13 +181,17 @@ def _significant_features(examples: DataFrame) -> np.ndarray:
         for seen, share in ((bad, rate), (texts - bad, 1 - rate))
     )
     cues = counts.where((bad > texts * rate) & (surprise >= _SIGNIFICANCE))
-    return np.sort(cues.select("feature").toArrow()["feature"].to_numpy())
+    found = cues.select("feature", "texts").toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["texts"].to_numpy()
 
 
-def _fit_noisy_or(row: np.ndarray, cue: np.ndarray, toxic: np.ndarray, cues: int) -> np.ndarray:
-    """Minus the log of each cue's chance to leave a text harmless, by expectation maximisation."""
-    texts = np.bincount(cue, minlength=cues) + _PRIOR_HARMLESS
-    row, cue = row[toxic[row] > 0], cue[toxic[row] > 0]
+def _fit_noisy_or(cue: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Minus the log of each cue's chance to leave a text harmless, by expectation maximisation.
+
+    It needs the cues of each toxic text, and for the harmless texts only their share of ``texts``.
+    """
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    cues, texts = len(texts), texts + _PRIOR_HARMLESS
     chance, change = np.bincount(cue, minlength=cues) / texts, np.inf
     while change > _CHANCE_TOLERANCE:
         explained = -np.expm1(np.bincount(row, np.log1p(-chance)[cue]))
@@ -207,7 +208,8 @@ def _fit_curve(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton's method, with steps halved until they lower the loss."""
 
     def loss(curve: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve)).sum() + _RIDGE * curve @ curve / 2
+        misfit = np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve)).sum()
+        return misfit + _RIDGE * curve @ curve / 2
 
     curve, step = np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
     while np.abs(step).max() > _CURVE_TOLERANCE:
