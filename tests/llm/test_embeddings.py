@@ -13,7 +13,9 @@ from trayline.llm.embeddings import Indexing, embedding_classes
 
 
 def embeddings(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+    }
     clashing = dict.fromkeys(["node", "copies", "n_links", "kept"], pa.nulls(len(ids), pa.string()))
     return spark.createDataFrame(pa.table(columns | clashing))
 
@@ -55,6 +57,23 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark):
     assert found.component_id.tolist() == list(map(min, components(600, np.argwhere(linked))))
 
 
+def test_a_tight_crowd_of_a_third_of_the_rows_loses_no_link(spark):
+    chance = np.random.default_rng(2)
+    others = unit(chance.standard_normal((4000, 64)))
+    crowd = at_cosine(others[[0] * 2000], chance.uniform(0.98, 1, 2000), chance)
+    found, linked = search(spark, np.vstack([others, crowd]), Indexing())
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert found.kept.sum() == 4000
+
+
+def test_a_huge_crowd_is_counted_rather_than_compared(spark):
+    """Comparing these would take twenty billion cosines."""
+    close = "array(1F, float(sin(id) / 50), float(cos(id) / 50), float(id / 1e7))"
+    crowd = spark.range(200_000).selectExpr("id AS vec_id", f"{close} AS embedding")
+    found = embedding_classes(crowd, indexing=Indexing(sample_values=8000))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(199_999, 0, 200_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 0]] * 2
     rows = [

@@ -1,8 +1,11 @@
 """Near-duplicate embeddings, found with a product-quantised inverted index and an exact rerank.
 
-Equal vectors are searched for once. Each distinct vector is a member of its nearest list and a query
-to several. A list's members and queries are cut into tiles of bounded size, so a crowd of near
-copies is shared among many tasks. A tile reports link counts and a spanning forest, never pairs.
+Equal vectors are searched for once. Each distinct vector is a member of its nearest list and a
+query to several. A list's members and queries are cut into tiles of bounded size, and a tile
+reports link counts and a spanning forest, never pairs.
+
+The members within half the link radius of a centroid are its list's *core*. They all link with each
+other by the triangle inequality, so a crowd of near copies is counted rather than compared.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.llm.arrays import binary_array, flat_bytes, list_array, smallest_linked
-from trayline.llm.frames import label_classes, stage
+from trayline.llm.frames import bounded_sample, label_classes, stage
 from trayline.llm.quantiser import Quantiser
-from trayline.operators.skew import join_counted
+from trayline.operators.skew import join_counted, join_dimension
 from trayline.sources.scratch import release
 
 _QUERIES_AT_ONCE = 256
@@ -33,9 +36,10 @@ _SLACK = 1e-4
 class Indexing:
     """How the index is built.
 
-    It is fitted on a sample of at most ``sample_values`` numbers, whole vectors chosen by hash, which
-    also bounds its size. Every vector is indexed. ``recall`` is the share of neighbours at the very
-    threshold that probing in one direction must reach; a pair is found from either of its ends.
+    It is fitted on a sample of at most ``sample_values`` numbers (or 16 vectors, if that is more),
+    chosen by hash, which also bounds its size. Every vector is indexed. ``recall`` is the share of
+    neighbours at the very threshold that probing in one direction must reach; a pair is found from
+    either of its ends.
     """
 
     sample_values: int = 1 << 22
@@ -64,7 +68,8 @@ def embedding_classes(
     found = _search(nodes, threshold, indexing)
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = stage(label_classes(nodes, links).join(degrees, "node", "left").drop("node", "first_id"))
+    classes = label_classes(nodes, links).join(degrees, "node", "left")
+    classes = stage(classes.drop("node", "first_id"))
     release(nodes, found)
 
     linked = join_counted(usable, classes, ["embedding"], "copies", F.col("vec_id"))
@@ -80,24 +85,33 @@ def _is_usable() -> Column:
 
 
 def _search(nodes: DataFrame, threshold: float, indexing: Indexing) -> DataFrame:
-    """Per tile and linked ``node``: the rows it ``links`` with there, and the ``root`` they reach."""
+    """Rows of a ``node``, a number of rows that it ``links`` with, and a ``root`` it reaches."""
     radius = math.sqrt(2 - 2 * threshold)
     quantiser = _fit(nodes, radius, indexing)
     vectors = nodes.select("node", "copies", "embedding", F.size("embedding").alias("length"))
-    schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float"
-    index = stage(vectors.mapInArrow(partial(_encoded, quantiser=quantiser), schema))
+    schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float, core boolean"
+    index = stage(vectors.mapInArrow(partial(_encoded, quantiser=quantiser, radius=radius), schema))
 
-    key = ["length", "list"]
+    key = ["length", "list", "core"]
     members = index.withColumn("list", F.col("lists")[0])
-    queries = index.withColumn("home", F.col("lists")[0]).withColumn("list", F.explode("lists"))
-    sizes = queries.groupBy(*key).agg(
-        F.ceil(F.count_if(F.col("list") == F.col("home")) / indexing.tile_members).alias("rows"),
-        F.ceil(F.count("*") / indexing.tile_queries).alias("columns"),
+    queries = (
+        index.withColumns({"home": F.col("lists")[0], "from_core": F.col("core")})
+        .withColumn("list", F.explode("lists"))
+        .withColumn("core", F.explode(F.lit([False, True])))
+        .where("NOT (core AND from_core AND list = home)")
+    )
+    held = members.groupBy(*key).agg(
+        F.ceil(F.count("*") / indexing.tile_members).alias("rows"),
+        F.sum("copies").alias("total"),
+        F.min("node").alias("root"),
     )
-    sizes = stage(sizes.where("rows > 0"))
+    held = stage(held)
+    queries = join_dimension(queries, held.select(*key), key)
+    asked = queries.groupBy(*key).agg(F.ceil(F.count("*") / indexing.tile_queries).alias("columns"))
+    sizes = stage(held.select(*key, "rows").join(asked, key))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_counted(side, sizes, key, "columns", F.col("node")).where("rows IS NOT NULL")
+        sized = join_dimension(side, sizes, key)
         part = F.pmod(F.xxhash64("node"), F.col(own))
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         sized = sized.withColumn(own, part).withColumn(other, every)
@@ -105,13 +119,13 @@ def _search(nodes: DataFrame, threshold: float, indexing: Indexing) -> DataFrame
 
     queries = queries.drop("lists", "code", "error")
     tiles = tiled(members, "rows", "columns").cogroup(tiled(queries, "columns", "rows"))
-    found = stage(
-        tiles.applyInArrow(
-            lambda left, right: _search_tile(left, right, quantiser, radius, threshold),
-            "node long, links long, root long",
-        )
+    compared = tiles.applyInArrow(
+        lambda left, right: _search_tile(left, right, quantiser, radius, threshold),
+        "node long, links long, root long",
     )
-    release(index, sizes)
+    cores = join_dimension(members.where("core"), held, key)
+    found = stage(compared.union(cores.select("node", F.col("total") - F.col("copies"), "root")))
+    release(index, held, sizes)
     return found
 
 
@@ -120,32 +134,39 @@ def _fit(nodes: DataFrame, radius: float, indexing: Indexing) -> Quantiser:
     count, usual = nodes.agg(F.count("*"), F.mode(length, deterministic=True)).first()
     sample = np.ones((1, 1))
     if count:
-        chosen = nodes.where(length == usual).select("embedding").orderBy(F.xxhash64("embedding"))
-        chosen = chosen.limit(max(indexing.sample_values // usual, 1))
+        typical = nodes.where(length == usual).select("embedding")
+        chosen = bounded_sample(typical, "embedding", max(indexing.sample_values // usual, 16))
         sample = _unit_vectors(chosen.toArrow()["embedding"].combine_chunks())
     lists = max(min(2 * math.isqrt(count), len(sample) // _SAMPLES_PER_LIST), 1)
     return Quantiser.fit(sample, lists, radius, indexing.recall)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+def _encoded(
+    batches: Iterator[pa.RecordBatch], quantiser: Quantiser, radius: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["length"].to_numpy()
         for length in np.unique(lengths):
             rows = batch.filter(lengths == length)
-            lists, codes, errors = quantiser.encode(_unit_vectors(rows["embedding"]))
-            starts = np.arange(len(rows) + 1)
-            rows = rows.append_column("lists", list_array(lists.ravel(), starts * lists.shape[1]))
-            rows = rows.append_column("code", binary_array(codes.ravel(), starts * codes.shape[1]))
-            yield rows.append_column("error", pa.array(errors))
+            vectors, starts = _unit_vectors(rows["embedding"]), np.arange(len(rows) + 1)
+            lists, codes, errors = quantiser.encode(vectors)
+            entries = {
+                "lists": list_array(lists.ravel(), starts * lists.shape[1]),
+                "code": binary_array(codes.ravel(), starts * codes.shape[1]),
+                "error": errors,
+                "core": quantiser.squared_offsets(vectors, lists[:, 0]) < radius**2 / 4 - _SLACK,
+            }
+            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | entries)
 
 
 def _search_tile(
     members: pa.Table, queries: pa.Table, quantiser: Quantiser, radius: float, threshold: float
 ) -> pa.Table:
     """Shortlist by table lookup, rerank by exact cosine, and count each pair in one tile only."""
-    both = [pa.concat_tables(t.select([c]) for t in (members, queries))[c] for c in ("node", "copies")]
-    nodes, first, place = np.unique(both[0].to_numpy(), return_index=True, return_inverse=True)
-    copies, (member_place, query_place) = both[1].to_numpy()[first], np.split(place, [len(members)])
+    both = pa.concat_tables(side.select(["node", "copies"]) for side in (members, queries))
+    nodes, first, place = np.unique(both["node"].to_numpy(), return_index=True, return_inverse=True)
+    copies = both["copies"].to_numpy()[first]
+    member_place, query_place = np.split(place, [len(members)])
     member_vectors = _unit_vectors(members["embedding"].combine_chunks())
     query_vectors = _unit_vectors(queries["embedding"].combine_chunks())
     codes = flat_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
@@ -159,7 +180,8 @@ def _search_tile(
         block = query_vectors[start : start + _QUERIES_AT_ONCE]
         near = quantiser.squared_distances(codes, probed[0, 0], block) <= reach
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        linked = near[np.ix_(rows, columns)] & (member_vectors[rows] @ block[columns].T >= threshold)
+        cosines = member_vectors[rows] @ block[columns].T
+        linked = near[np.ix_(rows, columns)] & (cosines >= threshold)
         a, b = member_place[rows], query_place[start + columns]
         also_reversed = np.any(probed[rows].T[:, :, None] == homes[start + columns], axis=0)
         linked &= (a[:, None] < b) | ~also_reversed

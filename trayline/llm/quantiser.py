@@ -10,7 +10,7 @@ _SUBSPACE_DIMENSIONS = 4
 _CODES = 256
 # Lloyd's algorithm ends when a step lowers the distortion by less than this share.
 _TOLERANCE = 0.003
-_TRIALS = 20_000
+_TRIALS = 5_000
 _CELLS_AT_ONCE = 1 << 20
 
 
@@ -26,34 +26,39 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, lists: int, radius: float, recall: float) -> Quantiser:
         """Learn from unit vectors, with enough probes to reach the share ``recall`` of neighbours.
 
-        That is tried on the hardest case: neighbours at the full ``radius``, in random directions
-        from vectors that the centroids were not fitted to.
+        Centroids within ``radius`` of an earlier one are dropped, so that a crowd of near copies is
+        not torn over many lists. A fifth of the sample is set aside to try the probes on.
         """
         random = np.random.default_rng(0)
         subspaces = -(-sample.shape[1] // _SUBSPACE_DIMENSIONS)
         sample = _resized(sample, subspaces * _SUBSPACE_DIMENSIONS)
-        unseen = sample[: max(len(sample) // 5, 1)]
-        centroids = _cluster(sample[len(sample) // 5 :], lists, random)
+        unseen, seen = sample[: max(len(sample) // 5, 1)], sample[len(sample) // 5 :]
+        centroids = _spaced_out(_cluster(seen, lists, random), radius)
         residuals = sample - centroids[_nearest(sample, centroids)[:, 0]]
         parts = np.split(residuals[: 32 * _CODES], subspaces, axis=1)
         codebooks = np.stack([_cluster(part, _CODES, random) for part in parts])
-
-        points = unseen[random.integers(len(unseen), size=_TRIALS)]
-        steps = random.standard_normal(points.shape, np.float32)
-        steps *= radius / np.linalg.norm(steps, axis=1, keepdims=True)
-        homes, probes = _nearest(points + steps, centroids), 1
-        while np.any(_nearest(points, centroids, probes) == homes, axis=1).mean() < recall:
-            probes = min(probes + 1 + probes // 4, len(centroids))
+        probes = max(
+            int(np.searchsorted(found.cumsum(), recall * found.sum())) + 1
+            for found in _neighbours_by_probe(unseen, seen[:_TRIALS], centroids, radius, random)
+        )
         return cls(centroids, codebooks, probes)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For unit vectors: the lists to probe, their own first, their codes and the codes' errors."""
+        """For unit vectors: the lists to probe, their own first, their codes and those errors."""
         vectors = _resized(vectors, self.centroids.shape[1])
         lists = _nearest(vectors, self.centroids, self.probes)
         parts = self._residual_parts(vectors, lists[:, 0])
         codes = [_nearest(part, book)[:, 0] for part, book in zip(parts, self.codebooks)]
         missed = [part - book[code] for part, book, code in zip(parts, self.codebooks, codes)]
-        return lists, np.column_stack(codes).astype(np.uint8), np.linalg.norm(np.hstack(missed), axis=1)
+        errors = np.linalg.norm(np.hstack(missed), axis=1)
+        return lists, np.column_stack(codes).astype(np.uint8), errors
+
+    def squared_offsets(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """From unit vectors of any length to their own centroids, in double precision."""
+        centroids = self.centroids[homes].astype(np.float64)
+        shared = min(vectors.shape[1], centroids.shape[1])
+        products = (vectors[:, :shared] * centroids[:, :shared]).sum(axis=1)
+        return 1 - 2 * products + np.square(centroids).sum(axis=1)
 
     def squared_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
         """From coded members of the list ``home`` to exact unit queries, by table lookup."""
@@ -68,6 +73,39 @@ class Quantiser:
         return np.split(vectors - self.centroids[home], len(self.codebooks), axis=1)
 
 
+def _neighbours_by_probe(
+    queries: np.ndarray,
+    members: np.ndarray,
+    centroids: np.ndarray,
+    radius: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """How many neighbours the first probe finds, the second and so on, for two kinds of them.
+
+    One is the true neighbours among ``members``. The other, for samples that hold too few, is the
+    hardest case: a neighbour at the full radius in a random direction.
+    """
+    found, homes = np.zeros((2, len(centroids))), _nearest(members, centroids)[:, 0]
+    queries = queries[random.integers(len(queries), size=_TRIALS)]
+    for block in np.array_split(queries, _TRIALS * len(members) // _CELLS_AT_ONCE + 1):
+        probe_of = _nearest(block, centroids, len(centroids)).argsort()
+        query, member = np.nonzero(block @ members.T >= 1 - radius**2 / 2)
+        found[0] += np.bincount(probe_of[query, homes[member]], minlength=len(centroids))
+        steps = random.standard_normal(block.shape, np.float32)
+        steps *= radius / np.linalg.norm(steps, axis=1, keepdims=True)
+        reached = np.take_along_axis(probe_of, _nearest(block + steps, centroids), axis=1)
+        found[1] += np.bincount(reached.ravel(), minlength=len(centroids))
+    return found
+
+
+def _spaced_out(centroids: np.ndarray, radius: float) -> np.ndarray:
+    kept = []
+    while len(centroids):
+        kept.append(centroids[0].copy())
+        centroids = centroids[np.linalg.norm(centroids - kept[-1], axis=1) > radius]
+    return np.stack(kept)
+
+
 def _resized(vectors: np.ndarray, dimensions: int) -> np.ndarray:
     """Padded with zeros or cut short, neither of which moves two vectors further apart."""
     missing = max(dimensions - vectors.shape[1], 0)
