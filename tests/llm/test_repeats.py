@@ -49,7 +49,7 @@ def test_dense_repeats_in_small_shards(spark, size, max_count):
     chance = random.Random(size)
     texts = ["".join(chance.choices("abé", k=chance.randint(0, 60))) for _ in range(150)]
     docs = documents(spark, list(zip(chance.sample(range(1000), 150), texts)))
-    assert_cut_as_defined(docs, size, Sharding(600, 1 << 14, max_count))
+    assert_cut_as_defined(docs, size, Sharding(600, 1 << 14, max_count, max_tasks=3))
 
 
 def test_crowds_of_copies_and_a_line_that_most_documents_share(spark):
@@ -60,6 +60,11 @@ def test_crowds_of_copies_and_a_line_that_most_documents_share(spark):
     assert_cut_as_defined(documents(spark, list(zip(chance.sample(range(300), 300), texts))))
 
 
+def test_a_very_long_run_keeps_its_first_period(spark):
+    cut = remove_repeats(documents(spark, [(1, "a" * 200_000), (2, "word " * 20_000)]))
+    assert dict(cut.select("doc_id", "kept_text").collect()) == {1: "a", 2: "word "}
+
+
 def test_the_edges_of_the_rule(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=100))
     texts = [
@@ -80,4 +85,6 @@ def test_the_sample_documents(spark, small_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
         expected = database.sql(REPEATED_PASSAGES).fetchall()
-    assert in_any_order(queries.repeated_passages(spark, small_dir).collect()) == in_any_order(expected)
+    assert in_any_order(
+        queries.repeated_passages(spark, small_dir).collect()
+    ) == in_any_order(expected)

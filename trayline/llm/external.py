@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -53,7 +54,8 @@ class SpillFile:
     """A file that is written from start to end and then read in ranges, as any store allows."""
 
     def __init__(self, folder: str):
-        self._system, self._path = pyarrow.fs.FileSystem.from_uri(f"{folder}/{uuid4().hex}")
+        uri = re.sub("^s3a:", "s3:", f"{folder}/{uuid4().hex}")
+        self._system, self._path = pyarrow.fs.FileSystem.from_uri(uri)
         self._stream = self._system.open_output_stream(self._path)
 
     def write(self, data: np.ndarray) -> None:

@@ -21,9 +21,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,12 +66,14 @@ class Sharding:
 
     A shard's queues take about 25 times its ``shard_bytes``. Any one queue or array keeps at most
     ``memory_bytes`` in memory, and the rest in files in the shared folder. Anchors with over
-    ``max_anchor_count`` occurrences get no home, which bounds what one home can receive.
+    ``max_anchor_count`` occurrences get no home, which bounds what one home can receive. Beyond
+    ``max_tasks`` shards, a task takes several in turn.
     """
 
     shard_bytes: int = 4 << 20
     memory_bytes: int = 32 << 20
     max_anchor_count: int = 32
+    max_tasks: int = 100_000
 
 
 def remove_repeats(
@@ -83,6 +87,7 @@ def remove_repeats(
 
     Texts shorter than a window stay whole. Null ids come last. Rows with the same id and text are
     one document and get the same answer; different texts under one id are ordered by a hash.
+    ``docs`` is read several times, so it should be a stored table.
     """
     spans = repeated_spans(docs, min_bytes, sharding).groupBy(*_DOCUMENT)
     spans = spans.agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
@@ -134,7 +139,7 @@ def _deal(passages: DataFrame, gram: int, min_bytes: int, max_count: int) -> Dat
 
 
 def _first_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest copy of each distinct passage, and the spans of all others. Uses its input up."""
+    """The earliest copy of each passage, and the spans of all others. Frees ``passages``."""
     place = F.struct(*_PLACE)
     firsts = passages.groupBy("text", "home").agg(
         F.min(place).alias("first"), F.count("*").alias("copies")
@@ -153,14 +158,21 @@ def _first_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _search_shards(passages: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
     spark = passages.sparkSession
     size = passages.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = passages.repartition(task_count(spark, size, sharding.shard_bytes), "home")
+    shards = task_count(spark, size, sharding.shard_bytes)
+    tasks = min(shards, sharding.max_tasks)
     folder = SharedPath(spark, scratch_folder(spark, "queues")).uri()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Workspace(folder, sharding.memory_bytes) as space:
-            yield from shard_repeats(batches, min_bytes, space)
+        parts = (
+            b.filter(pc.equal(b["turn"], turn)) for b in batches for turn in b["turn"].unique()
+        )
+        for _, shard in groupby(parts, lambda part: part["turn"][0]):
+            with Workspace(folder, sharding.memory_bytes) as space:
+                yield from shard_repeats(shard, min_bytes, space)
 
-    return stage(shards.sortWithinPartitions(*_PLACE).mapInArrow(search, f"{_PLACE_TYPE}, stop int"))
+    dealt = passages.withColumn("turn", F.pmod(F.xxhash64("home"), F.lit(-(-shards // tasks))))
+    in_order = dealt.repartition(tasks, "home").sortWithinPartitions("turn", *_PLACE)
+    return stage(in_order.mapInArrow(search, f"{_PLACE_TYPE}, stop int"))
 
 
 def shard_repeats(
@@ -225,10 +237,11 @@ def _as_spans(
 def _anchors(
     batches: Iterator[pa.RecordBatch], gram: int, min_bytes: int, max_count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each anchor with its ``windows``: the first and the last start, in the halves of one long.
+    """Each anchor with its ``windows``: the first start and their number, in the halves of a long.
 
     An anchor that is too frequent within one slice need not be counted in one place. Its rows get a
-    ``weight`` that settles the matter, and all but one, which tells the other slices, get a ``salt``.
+    ``weight`` that settles the matter, and all but one, which tells the other slices, get a
+    ``salt``.
     """
     hasher, window = RollingHash(), min_bytes - gram + 1
     for passages in (b[rows] for b in batches for rows in bounded_slices(b["text"], _SCAN_BYTES)):
@@ -239,10 +252,11 @@ def _anchors(
             row = np.searchsorted(offsets, start + first + min_bytes) - 1
             first = np.maximum(start + first - offsets[row], 0)
             last = np.minimum(start + last, offsets[row + 1] - min_bytes) - offsets[row]
-            found.append(np.stack([row, anchor.view(np.int64), first << 32 | last])[:, first <= last])
+            windows = first << 32 | (last - first + 1)
+            found.append(np.stack([row, anchor.view(np.int64), windows])[:, first <= last])
         if found:
             row, anchor, windows = np.hstack(found)
-            _, one, which, counts = np.unique(anchor, True, True, True)
+            _, one, which, counts = np.unique_all(anchor)
             frequent = (counts > max_count).astype(np.int32)[which]
             salt = frequent * np.arange(len(row), dtype=np.int32)
             salt[one] = 0
@@ -257,7 +271,8 @@ def _routed_parts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         data, offsets = flat_bytes(batch["text"])
         windows, route_offsets = flat_values(batch["windows"])
         row = np.repeat(np.arange(len(batch)), np.diff(route_offsets))
-        first, last = offsets[row] + (windows >> 32), offsets[row] + (windows & 0xFFFFFFFF)
+        first = offsets[row] + (windows >> 32)
+        last = first + (windows & 0xFFFFFFFF) - 1
         first[1:] = np.maximum(first[1:], np.maximum.accumulate(last)[:-1] + 1)
         new = np.flatnonzero(first <= last)
         row, first, last, homes = row[new], first[new], last[new], batch["home"].flatten().take(new)
