@@ -8,6 +8,7 @@ runs once for each distinct segment of a batch, and only the draws are made per
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from trayline.llm.arrays import (
     GOLDEN_GAMMA,
-    distinct_segments,
+    binary_array,
+    bounded_slices,
     flat_bytes,
     list_array,
     mix,
@@ -30,6 +32,8 @@ from trayline.llm.frames import batch_udf, whole_text
 _SPACE_MARK = "▁"
 _NOT_A_BYTE = "\u0100"
 _NONE = -1
+_GAMMA = np.uint64(GOLDEN_GAMMA)
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,9 @@ def load_piece_model(path: str) -> PieceModel:
     if np.array_equal(scores, scores.round()):
         weights = 1 / np.arange(1, len(ids) + 1)
         scores = np.log(weights / weights[ordinary].sum())
-    return PieceModel([spelt.get(piece, b"") for piece in ids], scores, ordinary, np.array(fallback))
+    return PieceModel(
+        [spelt.get(piece, b"") for piece in ids], scores, ordinary, np.array(fallback)
+    )
 
 
 def sample_pieces(
@@ -80,7 +86,8 @@ def sample_pieces(
     lattice = _Lattice(model, alpha)
     text = whole_text(text)
     spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    return batch_udf(lambda: lattice.sample, "array<int>")(spaced, F.xxhash64(key, F.lit(seed)))
+    sample = batch_udf(lambda: lattice.sample, "array<int>", _SLICE_BYTES)
+    return sample(spaced, F.xxhash64(key, F.lit(seed)))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -120,20 +127,32 @@ class _Lattice:
     def sample(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
         """One path for each text. A draw's random number is a hash of its seed and position."""
         data, offsets = flat_bytes(texts)
-        apart = np.ones(len(data), bool)
-        apart[1:] = ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        segments, which, cuts = distinct_segments(data, offsets, apart)
-        distinct, distinct_offsets = flat_bytes(segments)
-        first_arc, arc_piece, arc_share = self._filter_forward(distinct, distinct_offsets)
-
-        gamma = np.uint64(GOLDEN_GAMMA)
-        origins = seeds.to_numpy().view(np.uint64) - offsets[:-1].astype(np.uint64) * gamma
-        origin = np.repeat(origins, np.diff(np.searchsorted(cuts, offsets)))
-        chosen = np.full(len(data), _NONE, np.int32)
-        start, end, shift = cuts[:-1], cuts[1:], distinct_offsets[which] - cuts[:-1]
+        apart = np.ones(len(data) + 1, bool)
+        apart[1:-1] = ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        apart[offsets] = True
+        cuts = np.flatnonzero(apart)
+        origins = seeds.to_numpy().view(np.uint64) - offsets[:-1].view(np.uint64) * _GAMMA
+        origins = np.repeat(origins, np.diff(np.searchsorted(cuts, offsets)))
+
+        segments, chosen = binary_array(data, cuts), np.full(len(data), _NONE, np.int32)
+        for part in bounded_slices(segments, _SLICE_BYTES):
+            for places, pieces in self._sample_backward(segments[part], cuts[part], origins[part]):
+                chosen[places] = pieces
+        places = np.flatnonzero(chosen != _NONE)
+        return list_array(chosen[places], np.searchsorted(places, offsets))
+
+    def _sample_backward(
+        self, segments: pa.Array, start: np.ndarray, origin: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The start and id of every segment's last piece, then of the one before, and so on."""
+        encoded = segments.dictionary_encode()
+        which, (distinct, offsets) = encoded.indices.to_numpy(), flat_bytes(encoded.dictionary)
+        first_arc, arc_piece, arc_share = self._filter_forward(distinct, offsets)
+        shift = offsets[which] - start
+        end = offsets[which + 1] - shift
         while len(end):
             arc = first_arc[end + shift]
-            draw = (mix(origin + end.view(np.uint64) * gamma) >> 11) * 2.0**-53 - arc_share[arc]
+            draw = (mix(origin + end.view(np.uint64) * _GAMMA) >> 11) * 2.0**-53 - arc_share[arc]
             undecided = np.flatnonzero(draw >= 0)
             while len(undecided):
                 arc[undecided] += 1
@@ -141,16 +160,14 @@ class _Lattice:
                 undecided = undecided[draw[undecided] >= 0]
             piece = arc_piece[arc]
             end = end - self._lengths[piece]
-            chosen[end] = piece
+            yield end, piece
             going = np.flatnonzero(end > start)
             start, end, shift, origin = start[going], end[going], shift[going], origin[going]
-        places = np.flatnonzero(chosen != _NONE)
-        return list_array(chosen[places], np.searchsorted(places, offsets))
 
     def _filter_forward(
         self, data: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's first incoming arc, and each arc's piece and share of the paths to its end."""
+        """Each node's first incoming arc, and each arc's piece and share of its end's paths."""
         end, piece = self._arcs(data, offsets)
         depth = (np.arange(1, len(data) + 1) - np.repeat(offsets[:-1], np.diff(offsets)))[end - 1]
         order = np.argsort(depth * (len(data) + 1) + end, kind="stable")
@@ -172,9 +189,11 @@ class _Lattice:
         return first_arc, piece, share
 
     def _arcs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The end and id of each piece in the segments, with bytes for characters that have none."""
+        """The end and id of each piece in the segments, with bytes for unknown characters."""
         if self._children is None:
-            self._children = np.zeros(len(self._piece_at) << 8, np.min_scalar_type(len(self._edges)))
+            self._children = np.zeros(
+                len(self._piece_at) << 8, np.min_scalar_type(len(self._edges))
+            )
             self._children[self._edges] = np.arange(1, len(self._edges) + 1)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[offsets] = True
