@@ -21,7 +21,9 @@ SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "te", "vo", "di", "pu", "é", "
 
 def prose(words, seed):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def odd_rows():

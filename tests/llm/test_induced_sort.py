@@ -27,7 +27,9 @@ def assert_sorted(text, cap, space):
     found = [pair for block in sorted_suffixes(tape, cap) for pair in zip(*block)]
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     starts = [text[start : start + cap] for start in order]
-    assert found == list(zip(order, (len(commonprefix(pair)) for pair in zip([b"", *starts], starts))))
+    assert found == list(
+        zip(order, (len(commonprefix(pair)) for pair in zip([b"", *starts], starts)))
+    )
 
 
 @settings(max_examples=60, deadline=None)
@@ -53,7 +55,9 @@ def test_memory_does_not_follow_the_size_of_a_shard(folder):
         text = np.frombuffer(prose(words, 1).encode(), np.uint8)
         with Workspace(folder.as_uri(), 1 << 18) as space:
             tracemalloc.start()
-            count = sum(len(block) for block, _ in sorted_suffixes(Tape(space, np.uint8, [text]), 100))
+            count = sum(
+                len(block) for block, _ in sorted_suffixes(Tape(space, np.uint8, [text]), 100)
+            )
             highest = tracemalloc.get_traced_memory()[1]
             tracemalloc.stop()
         assert count == len(text)

@@ -21,7 +21,9 @@ def catalogue(spark):
 
 @pytest.fixture(scope="module")
 def bodies(catalogue):
-    return {row.licence: row.text.strip() for row in catalogue.collect() if row.text.startswith("\n")}
+    return {
+        row.licence: row.text.strip() for row in catalogue.collect() if row.text.startswith("\n")
+    }
 
 
 def scan(spark, catalogue, texts):
@@ -56,14 +58,17 @@ def test_licences_within_a_longer_text(spark, catalogue, bodies):
     header = textwrap.indent(bodies["Apache-2.0"].replace("http", "https"), "# ", lambda _: True)
     texts = [
         f"# Copyright 2019 Example Org\n#\n{header}\n\n{prose(50, 1)}",
-        f"{prose(20_000, 2)}\nLicensed under CC BY-NC 4.0.\nAll rights reserved.\n\n{bodies['ISC']}",
+        f"{prose(20_000, 2)}\nLicensed under CC BY-NC 4.0.\nAll rights reserved.\n\n"
+        + bodies["ISC"],
     ]
     expected = [(None, ["Apache-2.0"]), (None, ["CC-BY-NC-4.0", "ISC", RIGHTS_RESERVED])]
     assert scan(spark, catalogue, texts) == expected
 
 
 def test_an_own_catalogue_with_ties_and_gaps(spark):
-    rows = [("B", "Do what you like."), ("A", "do what you LIKE"), ("C", None), ("D", ""), (None, "x")]
+    rows = [
+        ("B", "Do what you like."), ("A", "do what you LIKE"), ("C", None), ("D", ""), (None, "x")
+    ]
     catalogue = spark.createDataFrame(rows * 2, "licence string, text string")
     found = scan(spark, catalogue, ["Do, what\nyou like!", "", "x"])
     assert found == [("A", ["A", "B"]), (None, []), (None, [])]
@@ -90,7 +95,9 @@ def test_the_sample_documents(spark, medium_dir):
     def bare(line):
         return "".join(filter(str.isalnum, line.lower()))
 
-    found = {row.doc_id: row.licences for row in queries.licence_matches(spark, medium_dir).collect()}
+    found = {
+        row.doc_id: row.licences for row in queries.licence_matches(spark, medium_dir).collect()
+    }
     for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
         lines = set(map(bare, row["text"].split("\n")))
         assert found[row["doc_id"]] == sorted(v for k, v in notices.items() if bare(k) in lines)

@@ -38,7 +38,9 @@ def test_a_draw_depends_on_the_key_and_the_seed_alone(spark, piece_model):
     docs = documents(spark, [(number, prose(50, number % 3)) for number in range(30)])
 
     def draw(rows, seed):
-        return dict(rows.select("doc_id", sample_pieces("text", "doc_id", piece_model, seed=seed)).collect())
+        return dict(
+            rows.select("doc_id", sample_pieces("text", "doc_id", piece_model, seed=seed)).collect()
+        )
 
     first, other_seed = draw(docs, 0), draw(docs, 1)
     assert draw(docs.orderBy(F.desc("doc_id")).coalesce(1), 0) == first
@@ -46,7 +48,9 @@ def test_a_draw_depends_on_the_key_and_the_seed_alone(spark, piece_model):
 
 
 def test_odd_rows_decode_exactly_here_and_in_the_library(odd_docs, no_docs, piece_model):
-    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL_FILE))
+    library = sentencepiece.SentencePieceProcessor(
+        model_file=tokenizer_file(queries.PIECE_MODEL_FILE)
+    )
     ids = sample_pieces("text", "doc_id", piece_model)
     encoded = odd_docs.withColumn("ids", ids)
     rows = encoded.select("doc_id", "text", "ids", decode_pieces("ids", piece_model)).collect()
@@ -58,7 +62,9 @@ def test_odd_rows_decode_exactly_here_and_in_the_library(odd_docs, no_docs, piec
 
 def test_ids_that_spell_nothing(spark, piece_model):
     cut_off = int(piece_model.fallback[0xC3])
-    lists = spark.createDataFrame([(None,), ([None, -1, 0, 1, 10**6],), ([cut_off],)], "ids array<int>")
+    lists = spark.createDataFrame(
+        [(None,), ([None, -1, 0, 1, 10**6],), ([cut_off],)], "ids array<int>"
+    )
     texts = [row[0] for row in lists.select(decode_pieces("ids", piece_model)).collect()]
     assert texts == ["", "", "\N{REPLACEMENT CHARACTER}"]
 

@@ -43,7 +43,9 @@ def test_tables_are_drawn_as_often_as_their_seatings_weigh(discount, rate):
     draws = Restaurant(discount, 1).draw_tables(
         np.full(100_000, 7), np.full(100_000, rate), np.random.default_rng(0)
     )
-    assert np.bincount(draws, minlength=8) / len(draws) == pytest.approx(weights / weights.sum(), abs=0.006)
+    assert np.bincount(draws, minlength=8) / len(draws) == pytest.approx(
+        weights / weights.sum(), abs=0.006
+    )
 
 
 def test_the_auxiliary_rate_leaves_a_restaurants_posterior_unchanged():
@@ -58,7 +60,9 @@ def test_the_auxiliary_rate_leaves_a_restaurants_posterior_unchanged():
     tables, chance = np.ones((20_000, 2), int), np.random.default_rng(1)
     for _ in range(10):
         rates = restaurant.draw_rates(tables.sum(axis=1), chance)[:, None] * chances
-        tables = restaurant.draw_tables(np.tile(customers, 20_000), rates.ravel(), chance).reshape(-1, 2)
+        tables = restaurant.draw_tables(
+            np.tile(customers, 20_000), rates.ravel(), chance
+        ).reshape(-1, 2)
     found = Counter(map(tuple, tables.tolist()))
     assert all(abs(found[t] / 20_000 - w / weights.total()) < 0.012 for t, w in weights.items())
 
@@ -79,8 +83,9 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     probes = ["", *words, *map(" ".join, product(words, repeat=2))]
     docs = documents(spark, list(enumerate(probes + training)))
     sampling = Sampling(burn_in=1, samples=2, tile_tokens=60)
+    is_training = F.col("doc_id") >= len(probes)
     scored, again = (
-        score_texts(part, F.col("doc_id") >= len(probes), sampling).orderBy("doc_id").toPandas().score
+        score_texts(part, is_training, sampling).orderBy("doc_id").toPandas().score
         for part in (docs, docs.repartition(3))
     )
     assert list(again) == pytest.approx(list(scored), rel=1e-12)
@@ -93,7 +98,11 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 
 
 def test_odd_rows(odd_docs):
-    rows = [(doc_id, doc_id is not None and doc_id > 4, tokens_of(text)) for doc_id, text, _ in odd_rows()]
+    rows = [
+        (
+            doc_id, doc_id is not None and doc_id > 4, tokens_of(text)
+        ) for doc_id, text, _ in odd_rows()
+    ]
     counts = Counter(token for _, training, tokens in rows if training for token in tokens)
     total = counts.total() + 0.5 * (len(counts) + 1)
     expected = [
@@ -101,9 +110,13 @@ def test_odd_rows(odd_docs):
         + (math.fsum(math.log10((counts[token] + 0.5) / total) for token in tokens),)
         for doc_id, training, tokens in rows
     ]
-    scored = score_texts(odd_docs, F.col("doc_id") > 4, SHORT_CHAIN).where("score BETWEEN -1e9 AND 0")
+    scored = score_texts(odd_docs, F.col("doc_id") > 4, SHORT_CHAIN).where(
+        "score BETWEEN -1e9 AND 0"
+    )
     assert_rows(
-        scored.select("doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score"), expected
+        scored.select(
+            "doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score"
+        ), expected
     )
 
 

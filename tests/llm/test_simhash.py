@@ -66,7 +66,9 @@ def test_the_sample_documents(spark, small_dir):
 
 def test_odd_rows(odd_docs, no_docs):
     ids, texts, _ = zip(*odd_rows())
-    found = [(i, fingerprint & ALL_BITS, c) for i, fingerprint, c in simhash_classes(odd_docs).collect()]
+    found = [
+        (i, fingerprint & ALL_BITS, c) for i, fingerprint, c in simhash_classes(odd_docs).collect()
+    ]
     assert in_any_order(found) == in_any_order(plain_classes(ids, texts))
     assert simhash_classes(no_docs).collect() == []
 

@@ -15,7 +15,9 @@ PIECES = st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("abé", min
 def greedy_count(word, vocabulary, marker=""):
     if not word:
         return 0
-    longest = max((n for n in range(1, len(word) + 1) if marker + word[:n] in vocabulary), default=0)
+    longest = max(
+        (n for n in range(1, len(word) + 1) if marker + word[:n] in vocabulary), default=0
+    )
     rest = greedy_count(word[longest:], vocabulary, "##") if longest else None
     return None if rest is None else rest + 1
 
@@ -43,7 +45,9 @@ def test_a_word_that_defeats_backtracking_takes_linear_time():
 
 def test_odd_rows(odd_docs, no_docs, piece_model):
     vocabulary = word_piece_vocabulary(piece_model)
-    counted = count_tokens(odd_docs, vocabulary).select("doc_id", "n_words", "n_tokens", "n_unknown")
+    counted = count_tokens(odd_docs, vocabulary).select(
+        "doc_id", "n_words", "n_tokens", "n_unknown"
+    )
     rows = [row[:2] for row in odd_rows()]
     (one_long_word,) = [text for doc_id, text in rows if doc_id == 8]
     expected = [
@@ -56,5 +60,9 @@ def test_odd_rows(odd_docs, no_docs, piece_model):
 
 def test_the_sample_documents(spark, small_dir, piece_model):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
-    expected = library_counts(zip(table["doc_id"], table["text"]), word_piece_vocabulary(piece_model))
-    assert in_any_order(queries.word_piece_counts(spark, small_dir).collect()) == in_any_order(expected)
+    expected = library_counts(
+        zip(table["doc_id"], table["text"]), word_piece_vocabulary(piece_model)
+    )
+    assert in_any_order(
+        queries.word_piece_counts(spark, small_dir).collect()
+    ) == in_any_order(expected)

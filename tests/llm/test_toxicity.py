@@ -112,5 +112,7 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, medium_d
     labels.loc[is_held_out, "toxic"] = 1 - labels.toxic[is_held_out]
     labels.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
-    again = queries.toxicity_scores(spark, str(tmp_path)).toPandas().set_index("doc_id").sort_index()
+    again = queries.toxicity_scores(
+        spark, str(tmp_path)
+    ).toPandas().set_index("doc_id").sort_index()
     assert again.equals(scores)

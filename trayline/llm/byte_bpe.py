@@ -34,7 +34,9 @@ class ByteBpe:
         self._tokenizer.no_padding()
         split = parts["pre_tokenizer"] or {}
         plain = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-        spaced = [t for t in parts["added_tokens"] if t["lstrip"] or t["rstrip"] or " " in t["content"]]
+        spaced = [
+            t for t in parts["added_tokens"] if t["lstrip"] or t["rstrip"] or " " in t["content"]
+        ]
         if not plain or split["add_prefix_space"] or parts["normalizer"] or spaced:
             raise ValueError(f"{path} is not a plain byte-level tokenizer.")
         ids = [*parts["model"]["vocab"].values(), *(token["id"] for token in parts["added_tokens"])]
@@ -92,7 +94,9 @@ class _Encoder:
             (encoding,) = self._tokenizer.encode_batch_fast([run], add_special_tokens=False)
             parts.append(np.array(encoding.ids, self._ending.dtype))
         ids = np.concatenate(parts)
-        return binary_array(ids, ids.itemsize * np.searchsorted(offsets_of(self._sizes[ids]), offsets))
+        return binary_array(
+            ids, ids.itemsize * np.searchsorted(offsets_of(self._sizes[ids]), offsets)
+        )
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:

@@ -9,11 +9,15 @@ repeats AS (
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1
 ),
 marked AS (
-    SELECT *, coalesce(start > lag(start) OVER (PARTITION BY doc_id ORDER BY start) + 100, true) AS opens
+    SELECT *, start - lag(start, 1, start) OVER (PARTITION BY doc_id ORDER BY start) AS gap
     FROM repeats
 ),
-numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY doc_id ORDER BY start) AS span FROM marked),
-spans AS (SELECT doc_id, min(start) AS start, max(start) + 100 AS stop FROM numbered GROUP BY doc_id, span),
+numbered AS (
+    SELECT *, count_if(gap > 100) OVER (PARTITION BY doc_id ORDER BY start) AS span FROM marked
+),
+spans AS (
+    SELECT doc_id, min(start) AS start, max(start) + 100 AS stop FROM numbered GROUP BY doc_id, span
+),
 cuts AS (
     SELECT doc_id, list(start ORDER BY start) AS starts, list(stop ORDER BY start) AS stops
     FROM spans GROUP BY doc_id
@@ -26,8 +30,8 @@ kept AS (
     ) AS rest
     FROM texts LEFT JOIN cuts USING (doc_id)
 )
-SELECT doc_id, octet_length(bytes) AS n_bytes, octet_length(bytes) - octet_length(rest) AS n_removed,
-    n_spans, sha256(rest) AS kept_sha256
+SELECT doc_id, octet_length(bytes) AS n_bytes,
+    octet_length(bytes) - octet_length(rest) AS n_removed, n_spans, sha256(rest) AS kept_sha256
 FROM kept
 """
 

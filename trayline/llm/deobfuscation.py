@@ -150,7 +150,7 @@ class Restorer:
         return [(meant, int(symbols[ord(meant or " ")]), cost) for meant, cost in costs.items()]
 
     def _suspect_spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Words with a sign or spacer among letters or a tripled letter, and rows of lone letters."""
+        """Words with a sign, a spacer or a tripled letter in them, and rows of lone letters."""
         margin = 2
         points = code_points(text.center(len(text) + 2 * margin, "\n"))
         kinds = self._model.kinds.take(points)

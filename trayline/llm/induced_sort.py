@@ -115,8 +115,8 @@ class _Sweep:
     def _look_left(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbol before each suffix, its bucket, and whether this sweep induces that suffix."""
         symbols, size = tuples.view(self._text.dtype), self._text.dtype.itemsize
-        nearest = np.arange(tuples.dtype.fields["left"][1] // size, len(symbols), tuples.itemsize // size)
-        before = symbols.take(nearest + tuples["used"])
+        first, stride = tuples.dtype.fields["left"][1] // size, tuples.itemsize // size
+        before = symbols.take(np.arange(first, len(symbols), stride) + tuples["used"])
         target = 2 * (before ^ self._flip)
         return before, target, (target >= tuples["key"] >> _RANK_BITS) & (tuples["position"] > 0)
 
@@ -231,7 +231,9 @@ def _sorted_valleys(text: Tape, cap: int) -> Iterator[tuple[np.ndarray, np.ndarr
         for indexes, shared_names in sorted_suffixes(names, -(-cap // 2)):
             earlier, previous = np.concatenate([previous, indexes[:-1]]), indexes[-1:]
             positions = valleys.take(indexes).astype(np.int64)
-            own, other = (valleys.take(i + shared_names).astype(np.int64) for i in (indexes, earlier))
+            own, other = (
+                valleys.take(i + shared_names).astype(np.int64) for i in (indexes, earlier)
+            )
             shared = np.minimum(own - positions, cap)
             short = np.flatnonzero(shared < cap)
             shared[short] += _common_prefix(text, own[short], other[short], cap)
@@ -322,7 +324,9 @@ def _stable_order(symbols: np.ndarray) -> np.ndarray:
     return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, cap: int) -> np.ndarray:
+def _range_minima(
+    values: np.ndarray, starts: np.ndarray, stops: np.ndarray, cap: int
+) -> np.ndarray:
     """The smallest value in each range, from a sparse table; ``cap`` for an empty range."""
     level = np.frexp(stops - starts)[1]
     size = len(values) + 1

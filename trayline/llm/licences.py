@@ -1,9 +1,9 @@
 """Find licences by the digest of their canonical text.
 
-Copies of a licence differ in case, layout, punctuation, copyright lines and spelling, and in nothing
-that matters. With those differences removed, as the SPDX matching guidelines suggest, a copy has the
-digest of the original, and a hash join finds it. A text in which one word was changed does not
-match. All of this runs in the JVM.
+Copies of a licence differ in case, layout, punctuation, copyright lines and spelling, and in
+nothing that matters. With those differences removed, as the SPDX matching guidelines suggest, a
+copy has the digest of the original, and a hash join finds it. A text in which one word was changed
+does not match. All of this runs in the JVM.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per document: its ``digest``, the ``licence`` that its entire text is, and all its ``licences``.
+    """Per document: its ``digest``, the ``licence`` that its entire text is, and ``licences``.
 
     ``licences`` is sorted, and also has those that make up an entire line or entire paragraphs of
     the text. Where several licences share a text, ``licence`` is the first by name. A null or empty
@@ -119,7 +119,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     shapes = known.where("shape.count > 1").select("shape.*").distinct().collect()
     inner = F.concat(F.split("lines", "\n"), paragraphs, _paragraph_runs(paragraphs, shapes))
     digests = F.array_append(F.transform(inner, _digest), digest)
-    parts = _canonical(docs, "doc_id").select("doc_id", digest, F.explode_outer(digests).alias("part"))
+    part = F.explode_outer(digests).alias("part")
+    parts = _canonical(docs, "doc_id").select("doc_id", digest, part)
     is_entire = F.col("part") == digest
     found = parts.join(lookup, "part", "left").where(is_entire | F.col("licence").isNotNull())
     return found.groupBy("doc_id", "digest").agg(
@@ -142,7 +143,7 @@ def _canonical(table: DataFrame, name: str) -> DataFrame:
 
 
 def _paragraph_runs(paragraphs: Column, shapes: Sequence[tuple[int, int]]) -> Column:
-    """The runs of paragraphs that have a known licence's opening length and number of paragraphs."""
+    """The runs of paragraphs with a known licence's opening length and number of paragraphs."""
     counts = defaultdict(list, {0: [1]})
     for opening, count in shapes:
         counts[opening].append(count)
@@ -150,7 +151,9 @@ def _paragraph_runs(paragraphs: Column, shapes: Sequence[tuple[int, int]]) -> Co
 
     def runs_from(first: Column, place: Column) -> Column:
         sizes = F.coalesce(counts_by_opening[F.length(first)], F.array())
-        return F.transform(sizes, lambda size: F.array_join(F.slice(paragraphs, place + 1, size), ""))
+        return F.transform(
+            sizes, lambda size: F.array_join(F.slice(paragraphs, place + 1, size), "")
+        )
 
     return F.flatten(F.transform(paragraphs, runs_from))
 

@@ -24,7 +24,7 @@ _WEIGHT_SCALE = 1 << 30
 
 
 class Pieces(NamedTuple):
-    """Parts of stretches of a queue: which stretch, from which token, how long, and to which slot."""
+    """Parts of stretches of a queue: which stretch, from which token, how long, to which slot."""
 
     row: np.ndarray
     token: np.ndarray
@@ -78,8 +78,8 @@ class _Phase:
 class Mixture:
     """Assigns every token of queues of the given sizes to one slot of a gapless stream.
 
-    When a queue runs dry, the others share its room in proportion and start without deficits. Queues
-    of weight 0 wait until no other is left.
+    When a queue runs dry, the others share its room in proportion and start without deficits.
+    Queues of weight 0 wait until no other is left.
     """
 
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int):
@@ -93,13 +93,15 @@ class Mixture:
             scaled = [max(round(wanted[queue] * scale), 1) for queue in queues]
             phase = _Phase(sum(sent), queues, scaled, [sent[queue] for queue in queues])
             turns = list(enumerate(queues))
-            slots = min(phase.slots_until(turn, sizes[queue] - sent[queue]) for turn, queue in turns)
+            slots = min(
+                phase.slots_until(turn, sizes[queue] - sent[queue]) for turn, queue in turns
+            )
             for turn, queue in turns:
                 sent[queue] += phase.served(turn, slots)
             self._phases.append((phase, slots))
 
     def place(self, queue: int, starts: np.ndarray, stops: np.ndarray) -> Pieces:
-        """Cut stretches of a queue's tokens into one piece for each round that sends part of them."""
+        """Cut stretches of a queue's tokens into one piece per round that sends part of them."""
         found = []
         for phase, slots in self._phases:
             if queue in phase.queues:
@@ -126,7 +128,8 @@ class Mixture:
         once = starts_run(row) | starts_run(window)
         row, window = row[once], window[once]
 
-        offered, end = (np.clip((window + n) * self._window - phase.start, 0, slots) for n in (0, 1))
+        opening = window * self._window - phase.start
+        offered, end = np.clip([opening, opening + self._window], 0, slots)
         sent, sends, ahead = phase.play(turn, offered, end - offered)
         token = np.maximum(sent, low[row])
         length = np.minimum(sent + sends, high[row]) - token

@@ -40,14 +40,16 @@ def pack_documents(
     """Cut every document into pieces, such that all sequences but the last are exactly full.
 
     A piece has its ``doc_id`` and ``source``, its ``start`` and ``length`` among the document's
-    ``doc_tokens``, its ``offset`` in ``sequence_id``, and its ``ids`` as little-endian 32-bit binary.
+    ``doc_tokens``, its ``offset`` in ``sequence_id``, and its ``ids`` as little-endian 32-bit
+    binary.
 
     Each window of ``window_sequences`` sequences holds the sources in the proportions of
     ``weights`` for as long as they last; sources that are not named follow at the end. By default
     the weights are the sources' own sizes. A wider window makes fewer and longer pieces.
 
-    A document ends with ``end_id``, so a null or empty text is one token. A null source is a source.
-    Rows with null or repeated ids are all packed. The result does not depend on partitioning.
+    A document ends with ``end_id``, so a null or empty text is one token. A null source is a
+    source. Rows with null or repeated ids are all packed. The result does not depend on
+    partitioning.
     """
     width = tokenizer.id_type.itemsize
     tokens = docs.select("doc_id", "source", tokenizer.encode("text", end_id).alias("ids"))
@@ -57,7 +59,8 @@ def pack_documents(
     queue, mixture, total = _plan(tokens, weights, sequence_length * window_sequences)
     queued = _with_queue_position(tokens.withColumn("queue", queue), total)
     cut = partial(_pieces, mixture=mixture, id_type=tokenizer.id_type, length=sequence_length)
-    return queued.mapInArrow(cut, f"{tokens.select('doc_id', 'source').schema.toDDL()}, {_PIECE_TYPE}")
+    origin = tokens.select("doc_id", "source").schema.toDDL()
+    return queued.mapInArrow(cut, f"{origin}, {_PIECE_TYPE}")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Each word, as the context of the next, has a Chinese restaurant whose dishes are
 followed it. Every table there sends one customer to the parent restaurant that all contexts share,
 whose own tables draw from a uniform distribution over the vocabulary and one unknown word.
 
-A Gibbs sweep is two Spark jobs. The tiles of the word grid reseat their pairs, and the blocks of the
-vocabulary add up the tiles' tables and reseat the parent. A token's probability is the mean of the
-predictions of the seatings after burn-in. No count is pruned, and only totals are collected.
+A Gibbs sweep is two Spark jobs. The tiles of the word grid reseat their pairs, and the blocks of
+the vocabulary add up the tiles' tables and reseat the parent. A token's probability is the mean of
+the predictions of the seatings after burn-in. No count is pruned, and only totals are collected.
 """
 
 from __future__ import annotations
@@ -65,13 +65,13 @@ class _Totals(NamedTuple):
 def score_texts(docs: DataFrame, is_training: Column, sampling: Sampling = Sampling()) -> DataFrame:
     """Learn from the rows where ``is_training`` is true, and score every row.
 
-    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token, which
-    is all that a null or blank text has. Returns ``doc_id``, ``training``, ``n_tokens``, how many of
-    them training knows (``n_known``), ``train_tokens``, the ``base_score`` under unigram counts with
-    a half added to each, the model's ``score``, both in log10, and its ``perplexity``.
+    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token,
+    which is all that a null or blank text has. Returns ``doc_id``, ``training``, ``n_tokens``, how
+    many of them training knows (``n_known``), ``train_tokens``, the ``base_score`` under unigram
+    counts with a half added to each, the model's ``score``, both in log10, and its ``perplexity``.
 
-    Every row counts and gets a result, whether its id is null or repeated. Without training rows all
-    words are the unknown word, and both scores are 0. Partitioning does not change the draws.
+    Every row counts and gets a result, whether its id is null or repeated. Without training rows
+    all words are the unknown word, and both scores are 0. Partitioning does not change the draws.
     """
     corpus = encode_corpus(docs, is_training)
     grid = Grid.covering(corpus, sampling.tile_tokens)
@@ -101,7 +101,9 @@ def score_texts(docs: DataFrame, is_training: Column, sampling: Sampling = Sampl
     return scored.withColumns({"train_tokens": tokens, "perplexity": perplexity})
 
 
-def _run_chain(seats: DataFrame, franchise: _Franchise) -> tuple[DataFrame, DataFrame, list[_Totals]]:
+def _run_chain(
+    seats: DataFrame, franchise: _Franchise
+) -> tuple[DataFrame, DataFrame, list[_Totals]]:
     """The tiles with their sampled tables summed, and each sample's blocks and totals."""
     sampling = franchise.sampling
     blocks, totals = _sweep_blocks(seats, franchise, 0, franchise.dishes)
@@ -137,7 +139,7 @@ def _sweep_blocks(
 
 
 def _with_blocks(tiles: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give each tile the seatings, by sweep, of its row's ``contexts`` and its column's ``words``."""
+    """Give each tile the seatings, by sweep, of its row's ``contexts`` and column's ``words``."""
     for side, name, parts in (
         ("row", "contexts", ["context_customers", "context_tables"]),
         ("column", "words", ["parent_customers", "parent_tables"]),
@@ -251,7 +253,8 @@ class _Franchise:
             (unpack(tile["pairs"]).cumsum(), unpack(tile["customers"]) - discount * mean_tables),
         ):
             at = np.searchsorted(pairs, known)
-            weight += np.bincount(at, own * (np.append(pairs, -1)[at] == known), len(pairs) + 1)[:-1]
+            is_used = np.append(pairs, -1)[at] == known
+            weight += np.bincount(at, own * is_used, len(pairs) + 1)[:-1]
 
         for total, contexts, words in zip(totals, tile["contexts"], tile["words"]):
             discounted = self.parent.discount * unpack(words["parent_tables"])
@@ -283,7 +286,8 @@ def _count_tile(parts: pa.Table, grid: Grid) -> pa.Table:
 
     tile, repeated = parts["tile"][0].as_py(), counts > 1
     row, column = divmod(tile, grid.side)
-    numbers = {"tile": tile, "row": row, "column": column, "tokens": parts["tokens"].to_numpy().sum()}
+    numbers = {"tile": tile, "row": row, "column": column}
+    numbers["tokens"] = parts["tokens"].to_numpy().sum()
     numbers |= {"once": np.sum(counts == 1), "twice": np.sum(counts == 2)}
     arrays = {
         "lone": np.diff(pairs[~repeated], prepend=0),

@@ -51,8 +51,8 @@ def simhash_classes(
 
     A class is all that links of at most ``max_distance`` differing bits connect; none is missed.
     Repeated rows each get their answer. A null id links like any other but names no class, so a
-    class of only null ids has a null ``component_id``. ``bucket_size`` is the most fingerprints that
-    are compared with each other in one place, and never changes the result.
+    class of only null ids has a null ``component_id``. ``bucket_size`` is the most fingerprints
+    that are compared with each other in one place, and never changes the result.
     """
     rows = stage(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     classes = _classify(rows, F.col("doc_id"), max_distance, bucket_size)

@@ -71,14 +71,15 @@ def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
     sizes = vocabulary.agg(F.sum(n), F.count(n), F.count_if(n == 1), F.count_if(n == 2)).first()
     tokens, words, once, twice = (size or 0 for size in sizes)
 
-    known = local.select("chunk", F.posexplode("words").alias("slot", "word")).join(vocabulary, "word")
+    slots = local.select("chunk", F.posexplode("words").alias("slot", "word"))
+    known = stage(slots.join(vocabulary, "word").drop("word"))
     chunks = local.drop("words", "counts").groupBy("chunk")
-    chunks = chunks.cogroup(stage(known.drop("word")).groupBy("chunk")).applyInArrow(
+    chunks = chunks.cogroup(known.groupBy("chunk")).applyInArrow(
         partial(_numbered, total=tokens + 0.5 * (words + 1)),
         f"chunk long, {documents}, n_known array<long>, base_score array<double>, ids binary",
     )
     chunks = stage(chunks)
-    release(local)
+    release(local, known)
     return Corpus(chunks, tokens, words, once, twice)
 
 
@@ -101,14 +102,18 @@ class Grid:
         return cls(side, -(-ids // side))
 
     def counts(self, chunks: DataFrame) -> DataFrame:
-        """Per chunk and ``tile``: all its ``tokens``, and the training ``pairs`` with ``counts``."""
+        """Per chunk and ``tile``: its ``tokens``, and the training ``pairs`` with ``counts``."""
         columns = chunks.select("training", "n_tokens", "ids")
-        return columns.mapInArrow(self._counts, "tile long, tokens long, pairs binary, counts binary")
+        return columns.mapInArrow(
+            self._counts, "tile long, tokens long, pairs binary, counts binary"
+        )
 
     def uses(self, chunks: DataFrame) -> DataFrame:
-        """Per ``chunk`` and ``tile``: the ``pairs`` of all tokens, and the ``documents`` they are in."""
+        """Per ``chunk`` and ``tile``: the ``pairs`` of all tokens, and their ``documents``."""
         columns = chunks.select("chunk", "n_tokens", "ids")
-        return columns.mapInArrow(self._uses, "chunk long, tile long, pairs binary, documents binary")
+        return columns.mapInArrow(
+            self._uses, "chunk long, tile long, pairs binary, documents binary"
+        )
 
     def _counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in each_row(batches):
@@ -121,9 +126,10 @@ class Grid:
             heads = np.flatnonzero(starts_run(tile) | starts_run(pair))
             tiles = np.flatnonzero(tokens)
             offsets = np.append(np.searchsorted(tile[heads], tiles), len(heads))
-            counts = to_varints(np.diff(heads, append=len(pair)), offsets)
-            pairs = _pair_lists(pair[heads], offsets)
-            yield pa.record_batch([tiles, tokens[tiles], pairs, counts], ["tile", "tokens", "pairs", "counts"])
+            columns = {"tile": tiles, "tokens": tokens[tiles]}
+            columns["pairs"] = _pair_lists(pair[heads], offsets)
+            columns["counts"] = to_varints(np.diff(heads, append=len(pair)), offsets)
+            yield pa.record_batch(columns)
 
     def _uses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in each_row(batches):
@@ -131,7 +137,9 @@ class Grid:
             tokens = np.bincount(tile)
             tiles, offsets = np.flatnonzero(tokens), offsets_of(tokens[tokens > 0])
             order = _by_tile_and_pair(tile, pair)
-            documents = np.repeat(np.arange(len(chunk["n_tokens"]), dtype=np.int32), chunk["n_tokens"])
+            documents = np.repeat(
+                np.arange(len(chunk["n_tokens"]), dtype=np.int32), chunk["n_tokens"]
+            )
             columns = {"chunk": np.full(len(tiles), chunk["chunk"]), "tile": tiles}
             columns["pairs"] = _pair_lists(pair[order], offsets)
             yield pa.record_batch(columns | {"documents": to_varints(documents[order], offsets)})
