@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.operators.frames import sort_order
@@ -38,13 +38,28 @@ def number_sorted(in_order: DataFrame, name: str, start: int = 1) -> DataFrame:
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     within_partition = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
 
-    sizes = dict(stored.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
-    number = first_numbers[partition] + within_partition
+    number = _first_numbers(stored.groupBy(partition).count(), start)[partition] + within_partition
     return stored.select(number.alias(name), *in_order.columns)
 
 
+def with_rows_ahead(groups: DataFrame, order: str, size: str, name: str) -> DataFrame:
+    """Add ``name``: the summed ``size`` of all groups that come earlier by the unique ``order``.
+
+    Rows that know their place in their group can be numbered from that without being moved.
+    """
+    ranged = groups.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    stored = materialize(ranged)
+    before_part = _first_numbers(stored.groupBy("_part").sum(size), 0)[F.col("_part")]
+    within_part = F.sum(size).over(Window.partitionBy("_part").orderBy(order)) - F.col(size)
+    return stored.withColumn(name, before_part + within_part).drop("_part")
+
+
 def largest_id(df: DataFrame, name: str) -> int:
     """The largest value of an id column; 0 for an empty table."""
     return df.agg(F.max(name)).first()[0] or 0
+
+
+def _first_numbers(partition_sizes: DataFrame, start: int) -> Column:
+    sizes = dict(partition_sizes.collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    return F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trayline.session import side_by_side
 from trayline.sources import workbooks
-from trayline.sources.inputs import with_source_order
 from trayline.sources.scratch import materialize, scratch_scope
 from trayline.sources.store import Commit, TableStore
 from trayline.sources.workbooks import POS_SHEET, SheetLayout
@@ -56,7 +55,7 @@ def write_ingested_lines(commit: Commit, folder: str, layout: SheetLayout) -> Da
     opened = materialize(workbooks.open_workbooks(files, layout))
     lines, _ = side_by_side(
         spark,
-        lambda: commit.replace(RAW_LINES, with_source_order(workbooks.sheet_rows(opened))),
+        lambda: commit.replace(RAW_LINES, workbooks.numbered_rows(opened)),
         lambda: commit.replace(REJECTED_FILES, workbooks.rejected_files(opened)),
     )
     return lines

@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType
 
 from trayline.operators.frames import normalize_header
-from trayline.operators.skew import spread
+from trayline.operators.numbering import with_rows_ahead
+from trayline.operators.skew import join_dimension, spread
 from trayline.sources import schemas
 from trayline.sources.files import SharedPath
 from trayline.sources.inputs import read_checked
@@ -50,6 +51,7 @@ _RECORD = pa.schema(
             )
         ),
         "sheet_row": pa.int32(),
+        "data_row": pa.int32(),
         "cells": pa.list_(pa.struct({"text": pa.string(), "is_number": pa.bool_()})),
     }
 )
@@ -147,6 +149,15 @@ def sheet_rows(opened: DataFrame) -> DataFrame:
     return opened.where(F.col("sheet_row").isNotNull()).select("file_name", "sheet_row", "values.*")
 
 
+def numbered_rows(opened: DataFrame) -> DataFrame:
+    """``sheet_rows`` of a written table, with ``src_row`` counting them by file name and row."""
+    sizes = opened.where("data_rows > 0").select("file_name", "data_rows")
+    starts = with_rows_ahead(sizes, "file_name", "data_rows", "ahead").drop("data_rows")
+    rows = join_dimension(opened.where("sheet_row IS NOT NULL"), starts, ["file_name"])
+    number = (F.col("ahead") + F.col("data_row")).alias("src_row")
+    return rows.select(number, "file_name", "sheet_row", "values.*")
+
+
 def read_workbooks(spark: SparkSession, folder: str, layout: SheetLayout = POS_SHEET) -> DataFrame:
     """The typed rows of one sheet across all usable workbooks in a folder."""
     return sheet_rows(open_workbooks(read_export_folder(spark, folder), layout))
@@ -195,8 +206,9 @@ def _file_records(
     else:
         yield {**report, "status": OK, "data_rows": len(sheet)}
         if with_rows:
-            for number, cells in sheet.items():
-                yield {"file_name": name, "sheet_row": number, "cells": [*map(cells.get, wanted)]}
+            for place, number in enumerate(sorted(sheet), start=1):
+                cells = [*map(sheet[number].get, wanted)]
+                yield {"file_name": name, "sheet_row": number, "data_row": place, "cells": cells}
 
 
 def _typed_row(cells: Column, layout: SheetLayout) -> Column:
