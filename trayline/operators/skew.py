@@ -15,6 +15,8 @@ MAX_BROADCAST_KEYS = 10_000
 SMALL_DIMENSION_ROWS = 100_000
 # A table is small without being counted if its files have fewer bytes than this for each such row.
 _LEAST_BYTES_PER_ROW = 10
+# A key with this many rows troubles no task.
+_HARMLESS_ROWS = 32
 
 
 def split_crowded(
@@ -89,7 +91,8 @@ def join_counted(
     """
     key = list(key)
     values = [name for name in table.columns if name not in key]
-    commonest = table.orderBy(F.desc(count), *key).limit(MAX_BROADCAST_KEYS)
+    common = table.where(F.col(count) > _HARMLESS_ROWS)
+    commonest = common.orderBy(F.desc(count), *key).limit(MAX_BROADCAST_KEYS)
     popular = F.broadcast(commonest.select(*key, F.struct(*values).alias("_popular")))
     salt = F.when(F.col("_popular").isNull(), 0).otherwise(F.hash(spread_by))
     salted = rows.join(popular, key, "left").withColumn("_salt", salt)
