@@ -1,17 +1,19 @@
 """Removed spans against a set of every window seen so far."""
 
+import os
 import random
 from itertools import groupby
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, prose
 from trayline.llm import queries
 from trayline.llm.definitions import REPEATED_PASSAGES
 from trayline.llm.frames import document_key
-from trayline.llm.repeats import Sharding, remove_repeats
+from trayline.llm.repeats import Sharding, remove_repeats, shard_repeats
 
 
 def plain_cuts(texts, size):
@@ -60,6 +62,20 @@ def test_crowds_of_copies_and_a_line_that_most_documents_share(spark):
     assert_cut_as_defined(documents(spark, list(zip(chance.sample(range(300), 300), texts))))
 
 
+def test_a_shard_whose_worker_dies_after_spilling_is_sorted_again(spark, monkeypatch, tmp_path):
+    def dies_at_first(batches, min_bytes, space):
+        yield from shard_repeats(batches, min_bytes, space)
+        if space.spilled_bytes and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            os._exit(1)
+
+    monkeypatch.setattr("trayline.llm.repeats.shard_repeats", dies_at_first)
+    texts = [prose(100, 0), prose(100, 0).replace("kalo", "#", 1) + " and more"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert_cut_as_defined(docs, sharding=Sharding(memory_bytes=1 << 11, max_tasks=1))
+    assert (tmp_path / "died").exists()
+
+
 def test_a_very_long_run_keeps_its_first_period(spark):
     cut = remove_repeats(documents(spark, [(1, "a" * 200_000), (2, "word " * 20_000)]))
     assert dict(cut.select("doc_id", "kept_text").collect()) == {1: "a", 2: "word "}

@@ -299,7 +299,8 @@ def _name_spans(text: Tape, spans: Tape, width: int) -> Tape:
         is_new[0] = block["key"][0] != last_key
         names = name + np.cumsum(is_new)
         name, last_key = names[-1], block["key"][-1]
-        by_index.push(records(_NAMED, key=block["index"], name=names))
+        order = np.argsort(block["index"])
+        by_index.push(records(_NAMED, key=block["index"][order], name=names[order]))
     return Tape(space, np.uint32, (block["name"].copy() for block in by_index.drain()))
 
 

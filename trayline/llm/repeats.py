@@ -26,7 +26,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayline.llm.arrays import (
@@ -40,7 +40,7 @@ from trayline.llm.arrays import (
     starts_run,
 )
 from trayline.llm.external import PriorityQueue, Tape, Workspace, records
-from trayline.llm.frames import batch_udf, document_key, stage, task_count, whole_text, with_fields
+from trayline.llm.frames import document_key, stage, task_count, whole_text, with_fields
 from trayline.llm.induced_sort import sorted_suffixes
 from trayline.llm.winnowing import hashed_parts, minimizers
 from trayline.operators.skew import join_counted
@@ -90,14 +90,13 @@ def remove_repeats(
     ``docs`` is read several times, so it should be a stored table.
     """
     spans = repeated_spans(docs, min_bytes, sharding).groupBy(*_DOCUMENT)
-    spans = spans.agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = stage(spans.select(*_DOCUMENT, _merged(F.col("spans")).alias("spans")))
     keyed = docs.select(*document_key(), F.struct("*").alias("row"))
-    cut = batch_udf(
-        lambda: _cut_out,
-        "removed array<struct<start: int, stop: int>>, kept_bytes binary, kept_text string",
+    marked = keyed.join(spans, _DOCUMENT, "left").select(
+        "row", F.coalesce("spans", F.array()).alias("spans"), whole_text("row.text").alias("text")
     )
-    marked = keyed.join(spans, _DOCUMENT, "left")
-    return with_fields(marked, cut(whole_text("row.text"), "spans"), "row.*")
+    return with_fields(marked, _cut_out(F.col("text"), F.col("spans")), "row.*")
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
@@ -129,7 +128,7 @@ def _deal(passages: DataFrame, gram: int, min_bytes: int, max_count: int) -> Dat
     here = F.hash(*_PLACE, F.shiftright("windows", 32 + _HOME_BITS))
     home = F.when(count <= max_count, F.min(here).over(together))
     routes = anchors.withColumns({"n": count, "home": home}).where("n > 1").groupBy(*_PLACE)
-    routes = stage(routes.agg(F.array_sort(F.collect_set(F.struct("windows", "home"))).alias("to")))
+    routes = stage(routes.agg(F.sort_array(F.collect_set(F.struct("windows", "home"))).alias("to")))
     parts = passages.join(routes.select(*_PLACE, "to.windows", "to.home"), _PLACE).mapInArrow(
         partial(_routed_parts, min_bytes=min_bytes), f"{_PLACE_TYPE}, text binary, home int"
     )
@@ -194,7 +193,7 @@ def shard_repeats(
 
     repeats = PriorityQueue(space, [("key", np.uint32)])
     for positions in _later_occurrences(text, min_bytes):
-        repeats.push(records(repeats.dtype, key=positions))
+        repeats.push(records(repeats.dtype, key=np.sort(positions)))
 
     waiting, positions, done = repeats.drain(), np.empty(0, np.int64), 0
     for _, block in passages.blocks():
@@ -292,18 +291,32 @@ def _routed_parts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             yield pa.record_batch(columns)
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = []
-    for text, found in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-        removed = []
-        for span in found or []:
-            if removed and span["start"] <= removed[-1]["stop"]:
-                removed[-1]["stop"] = max(removed[-1]["stop"], span["stop"])
-            else:
-                removed.append(span)
-        edges = [0, *(span[end] for span in removed for end in ("start", "stop")), len(text)]
-        kept = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
-        results.append((removed, b"".join(kept), "".join(p.decode(errors="ignore") for p in kept)))
-    span_type = pa.struct({"start": pa.int32(), "stop": pa.int32()})
-    fields = {"removed": pa.list_(span_type), "kept_bytes": pa.binary(), "kept_text": pa.string()}
-    return pa.array(results, pa.struct(fields))
+def _merged(spans: Column) -> Column:
+    """Sorted spans with those that touch joined. None lies strictly inside another."""
+    opening = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > spans[i - 1]["stop"]))
+    closing = F.filter(
+        spans, lambda span, i: (i == F.size(spans) - 1) | (span["stop"] < spans[i + 1]["start"])
+    )
+    return F.arrays_zip(opening["start"].alias("start"), closing["stop"].alias("stop"))
+
+
+def _cut_out(text: Column, removed: Column) -> Column:
+    starts = F.array_prepend(removed["stop"], 0)
+    stops = F.array_append(removed["start"], F.octet_length(text))
+
+    def pieces(data: Column) -> Column:
+        return F.zip_with(
+            starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
+
+    def whole_characters(piece: Column) -> Column:
+        trimmed = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
+        return F.when(F.is_valid_utf8(piece), piece).otherwise(trimmed)
+
+    # As the argument of a lambda the bytes are copied once, and not again for every piece.
+    kept = F.transform(F.array(text.cast("binary")), pieces)[0]
+    return F.struct(
+        removed.alias("removed"),
+        F.array_join(kept, "").cast("binary").alias("kept_bytes"),
+        F.array_join(F.transform(kept, whole_characters), "").alias("kept_text"),
+    )
