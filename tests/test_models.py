@@ -154,7 +154,7 @@ def test_drink_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
 
 
 def test_a_drink_model_that_has_not_converged_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr("trayline.plans.models.propensity.MAX_STEPS", 2)
+    monkeypatch.setattr("trayline.plans.models.logistic.MAX_STEPS", 2)
     with pytest.raises(ArithmeticError, match="not converged"):
         queries.beverage_propensity(spark, small_dir)
 

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.grades import FALLBACK_GRADE, GRADES
 from trayline.functions.text import fold_accents, match_form
 from trayline.operators.ranking import modal_value
-from trayline.operators.skew import join_dimension
+from trayline.plans.models.logistic import fit_logistic, slot_of
 from trayline.plans.nutrition.log import GRADE_KEY, distinct_calls
-from trayline.sources.scratch import local_table, materialize
+from trayline.sources.scratch import local_table
 
 MODEL_TABLE = "grade_model"
 
 # Names whose length is a multiple of this are kept out of training, to measure accuracy on.
 HELD_OUT_EVERY = 5
 
-# The term that every item has, which carries the grades' own frequencies.
+# The term that every item has, which carries the model's intercepts.
 _ALWAYS = "always:"
 _MODEL_SCHEMA = "term string, weights array<double>"
 
@@ -31,27 +29,24 @@ def labelled_items(replies: DataFrame) -> DataFrame:
     return labels.withColumn("held_out", F.length("item_name") % HELD_OUT_EVERY == 0)
 
 
-def train_grader(examples: DataFrame, smoothing: float = 0.3) -> DataFrame:
-    """Fit a naive Bayes model on the words and categories of labelled items.
+def train_grader(examples: DataFrame, penalty: float = 0.1) -> DataFrame:
+    """Fit a logistic regression on all the words and categories of labelled items.
 
-    The model is a plain table of every term with its log probability under each grade, so it is
-    stored, versioned and inspected like any other table. Fitting it is one count, with no steps to
-    converge. ``smoothing`` is added to every count.
+    The model is a plain table of hashed terms, each with a weight per grade, so it is stored and
+    versioned like any other table. The L2 ``penalty`` is set against the summed loss, and matters
+    less as the log grows.
     """
     spark = examples.sparkSession
-    uses = examples.select("label", F.explode(F.array_append(_terms(), _ALWAYS)).alias("term"))
-    by_grade = [F.count_if(F.col("label") == grade).alias(grade) for grade in GRADES]
-    counts = materialize(uses.groupBy("term").agg(*by_grade))
-    items = counts.where(F.col("term") == _ALWAYS).first()
-    if items is None:
+    example_count = examples.count()
+    if not example_count:
         return local_table(spark, [], _MODEL_SCHEMA)
 
-    counts = counts.where(F.col("term") != _ALWAYS)
-    totals = counts.agg(*(F.sum(F.col(grade) + smoothing) for grade in GRADES)).first()
-    weights = [F.log((F.col(grade) + smoothing) / total) for grade, total in zip(GRADES, totals)]
-    priors = [math.log(items[grade]) if items[grade] else -math.inf for grade in GRADES]
-    always = local_table(spark, [(_ALWAYS, priors)], _MODEL_SCHEMA)
-    return always.union(counts.select("term", F.array(weights)))
+    label = F.array_position(F.lit(list(GRADES)), F.col("label")) - 1
+    rows = examples.select(_terms().alias("traits"), label.alias("label"))
+    terms, fitted = fit_logistic(rows, penalty / example_count, family="multinomial")
+    weights = dict(zip(terms.vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
+    weights[_ALWAYS] = fitted.interceptVector.toArray().tolist()
+    return local_table(spark, weights.items(), _MODEL_SCHEMA)
 
 
 def predict_grades(items: DataFrame, model: DataFrame) -> DataFrame:
@@ -64,11 +59,12 @@ def predict_grades(items: DataFrame, model: DataFrame) -> DataFrame:
     ]
     best = F.when(F.count("weights") > 0, F.greatest(*scores)["grade"]).otherwise(FALLBACK_GRADE)
     terms = items.withColumn("term", F.explode(F.array_append(_terms(), _ALWAYS)))
-    weighted = join_dimension(terms, model, ["term"], "left")
+    # The number of slots bounds the model.
+    weighted = terms.join(F.broadcast(model), "term", "left")
     return weighted.groupBy(*items.columns).agg(best.alias("predicted"))
 
 
 def _terms() -> Column:
     words = F.regexp_extract_all(F.lower(fold_accents(F.col("item_name"))), F.lit("[a-z]+"), 0)
     levels = (F.concat(F.lit(f"{name}:"), match_form(F.col(name))) for name in GRADE_KEY[1:])
-    return F.array_union(words, F.array(*levels))
+    return F.transform(F.array_union(words, F.array(*levels)), lambda term: slot_of(term))

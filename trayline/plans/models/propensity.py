@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +9,10 @@ from pyspark.sql import functions as F
 from trayline.functions.menu import is_beverage
 from trayline.functions.text import match_form
 from trayline.operators.skew import join_dimension
+from trayline.plans.models.logistic import fit_logistic, slot_of
 from trayline.plans.sites.checks import in_latest_days, timed_checks
 from trayline.sources.scratch import materialize
 
-_FEATURE_SLOTS = 1 << 14
-MAX_STEPS = 1000
-
 
 def beverage_propensity(
     lines: DataFrame, items: DataFrame, checks: DataFrame, test_days: int = 90, penalty: float = 5.0
@@ -38,18 +34,7 @@ def beverage_propensity(
     if not seen:
         return tested.select("transaction_id", "has_beverage", F.lit(0.5).alias("probability"))
 
-    vectorize = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_FEATURE_SLOTS)
-    vectorize = vectorize.fit(examples)
-    model = LogisticRegression(
-        family="binomial",
-        weightCol="count",
-        regParam=penalty / seen,
-        standardization=False,
-        maxIter=MAX_STEPS,
-        tol=1e-4,
-    ).fit(vectorize.transform(examples))
-    if model.summary.totalIterations >= MAX_STEPS:
-        raise ArithmeticError(f"The drink model has not converged in {MAX_STEPS} steps.")
+    vectorize, model = fit_logistic(examples, penalty / seen, family="binomial", weightCol="count")
     return model.transform(vectorize.transform(tested)).select(
         "transaction_id", "has_beverage", vector_to_array("probability")[1].alias("probability")
     )
@@ -77,4 +62,4 @@ def _orders(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
 
 def _trait(name: str, *values: Column) -> Column:
     """One of a fixed number of codes, which bounds the traits of even the largest check."""
-    return F.pmod(F.hash(F.lit(name), *values), F.lit(_FEATURE_SLOTS)).cast("string")
+    return slot_of(F.lit(name), *values)
