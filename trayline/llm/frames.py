@@ -59,10 +59,15 @@ def batch_udf(
     return F.arrow_udf(run, result_type)
 
 
-def with_fields(df: DataFrame, result: Column, columns: str = "*") -> DataFrame:
-    """``columns`` and the fields of the struct ``result``, which replace any of the same name."""
+def with_fields(df: DataFrame, result: Column, packed: str | None = None) -> DataFrame:
+    """Add each field of the struct ``result`` as a column, replacing any of the same name.
+
+    With ``packed``, they are added to the fields of that struct column, and nothing else is kept.
+    """
     name = f"_{uuid4().hex}"
-    df = df.select(columns, result.alias(name))
+    df = df.withColumn(name, result)
+    if packed:
+        df = df.select(f"{packed}.*", name)
     fields = df.schema[name].dataType.names
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -96,7 +96,7 @@ def remove_repeats(
     marked = keyed.join(spans, _DOCUMENT, "left").select(
         "row", F.coalesce("spans", F.array()).alias("spans"), whole_text("row.text").alias("text")
     )
-    return with_fields(marked, _cut_out(F.col("text"), F.col("spans")), "row.*")
+    return with_fields(marked, _cut_out(F.col("text"), F.col("spans")), packed="row")
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
