@@ -6,6 +6,8 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from trayline.llm.queries import BYTE_BPE_FILE, read_table, training_labels
 from trayline.llm.repeats import remove_repeats
 from trayline.llm.simhash import drop_near_duplicates
 from trayline.llm.toxicity import drop_toxic, fit_toxicity
-from trayline.sources.scratch import release
+from trayline.sources.scratch import release, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, writing each result as Parquet to the shared folder.
+
+    Once a stage's result is written, its input and its intermediate tables are freed.
+    """
+    docs, outside_the_scope = read_table(spark, sf_dir, "documents"), copy_context()
     for _, apply in STAGES:
-        earlier, docs = docs, stage(apply(spark, docs, sf_dir))
+        with scratch_scope():
+            earlier, docs = docs, outside_the_scope.run(stage, apply(spark, docs, sf_dir))
         release(earlier)
     return docs
