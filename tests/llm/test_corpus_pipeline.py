@@ -3,6 +3,8 @@
 The texts and their insults are made up for the tests.
 """
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -49,6 +51,16 @@ def test_planted_cases_go_and_clean_text_stays(spark, folder, plans):
         assert_scalable(plan)
 
 
+def test_the_readme_example_runs(spark, small_dir, tmp_path, capsys):
+    readme = (Path(__file__).parents[2] / "README.md").read_text()
+    example = readme.split("```python")[2].split("```")[0]
+    example = example.replace("/data/corpus", small_dir).replace("/warehouse", str(tmp_path))
+    exec(example, {"spark": spark})
+    sizes = spark.read.parquet(f"{tmp_path}/sequences").selectExpr("length(ids) / 4 AS tokens")
+    assert sizes.count() > 100 and sizes.where("tokens != 1024").count() <= 1
+    assert "kept_text" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("table", "survivors"), [("odd_docs", 9), ("no_docs", 0)])
 def test_odd_and_empty_tables_keep_their_columns(request, spark, folder, table, survivors):
     docs = given = request.getfixturevalue(table)
