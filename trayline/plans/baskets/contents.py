@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.functions.money import AMOUNT_TOTAL
-from trayline.operators.baskets import Baskets
+from trayline.operators.baskets import MAX_GATHERED_LINES, Baskets
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.ranking import top_k
-from trayline.operators.skew import join_dimension
+from trayline.operators.skew import join_dimension, join_sparing_crowded
 from trayline.sources.scratch import materialize
 
 
@@ -64,7 +64,8 @@ def split_baskets(named: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame,
 def multi_basket_lines(named: DataFrame) -> DataFrame:
     """The lines of the baskets that have several."""
     multi, _ = split_baskets(named)
-    return named.join(materialize(multi.select("transaction_id")), "transaction_id", "left_semi")
+    multi = materialize(multi.select("transaction_id"))
+    return join_sparing_crowded(named, multi, ["transaction_id"], MAX_GATHERED_LINES)
 
 
 def basket_item_revenue(named: DataFrame) -> DataFrame:
