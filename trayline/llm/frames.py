@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,10 +19,13 @@ from trayline.operators.skew import join_counted
 from trayline.session import task_slots
 from trayline.sources.scratch import materialize
 
+T = TypeVar("T")
+
 # Stands for a null id where rows must be ordered or matched by id.
 LAST_ID = (1 << 63) - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_REMEMBERED_LENGTH = 64
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -59,6 +64,12 @@ def batch_udf(
     return F.arrow_udf(run, result_type)
 
 
+def remembering_short(function: Callable[[str], T], entries: int) -> Callable[[str], T]:
+    """``function`` with a cache for short texts. A "word" can be as long as a whole document."""
+    cached = lru_cache(entries)(function)
+    return lambda text: cached(text) if len(text) <= _REMEMBERED_LENGTH else function(text)
+
+
 def with_fields(df: DataFrame, result: Column, packed: str | None = None) -> DataFrame:
     """Add each field of the struct ``result`` as a column, replacing any of the same name.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from trayline.llm.arrays import distinct_segments, flat_bytes, offsets_of
-from trayline.llm.frames import batch_udf, whole_text, with_fields
+from trayline.llm.frames import batch_udf, remembering_short, whole_text, with_fields
 from trayline.llm.pieces import PieceModel
 
 CONTINUATION = "##"
@@ -55,6 +54,11 @@ class WordPieceAutomaton:
             node, pieces = self._failure[node], pieces + self._popped[node]
         return None if node == _DEAD_END else pieces
 
+    def count_text(self, text: str) -> tuple[int, int, int]:
+        """The numbers of a text's words, of its tokens, and of the unknown ones among those."""
+        pieces = [self.count(word) for word in _WORD.findall(text)]
+        return len(pieces), sum(count or 1 for count in pieces), pieces.count(None)
+
     def _feed(self, node: int, characters: str) -> tuple[int, int]:
         """The node that the characters lead to, and the pieces popped on the way."""
         edges, pieces = self._edges, 0
@@ -94,10 +98,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     automaton = WordPieceAutomaton(vocabulary)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        @lru_cache(_CACHED_STRETCHES)
-        def count_stretch(stretch: str) -> tuple[int, int, int]:
-            pieces = [automaton.count(word) for word in _WORD.findall(stretch)]
-            return len(pieces), sum(count or 1 for count in pieces), pieces.count(None)
+        count_stretch = remembering_short(automaton.count_text, _CACHED_STRETCHES)
 
         def count(texts: pa.Array) -> pa.Array:
             data, offsets = flat_bytes(texts)
