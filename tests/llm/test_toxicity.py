@@ -4,6 +4,7 @@ All texts here, insults and disguises included, are made up for the tests.
 """
 
 import random
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -21,6 +22,8 @@ DISGUISES = {
     "s c u m": "scum",
     "s.t.u.p.i.d": "stupid",
     "stuuuupiiid": "stupid",
+    "stuupid": "stupid",
+    "iiddiioott": "idiot",
     "5 t u p 1 d": "stupid",
     "id-i*t": "idiot",
     "l000ser": "loser",
@@ -78,6 +81,26 @@ def test_the_decoder_finds_the_cheapest_of_all_readings(model, span):
     assert restorer.best_reading(span) == "".join(written for written, _, _ in best)
 
 
+@pytest.mark.parametrize("steps", [1, 2, 7])
+def test_a_span_is_read_alike_in_parts_of_any_size(model, monkeypatch, steps):
+    span, read = " ".join(DISGUISES).lower(), Restorer(model.characters).best_reading
+    at_once = read(span)
+    monkeypatch.setattr("trayline.llm.deobfuscation._STEPS_AT_ONCE", steps)
+    assert read(span) == at_once
+
+
+def test_a_very_long_word_takes_little_memory_and_is_not_remembered(model):
+    restore, word = Restorer(model.characters), "1d10t" + "kalo" * 25_000
+    tracemalloc.start()
+    try:
+        assert restore(word) == "idiot" + word[5:]
+        peak = tracemalloc.get_traced_memory()[1]
+        largest_kept = max(trace.size for trace in tracemalloc.take_snapshot().traces)
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(word) and largest_kept < len(word)
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_text(spark, model):
     clean = prose(150, 1000)
     texts = [clean, f"{clean} 1d10t kalo s c u m", f"l000ser kalo s.t.u.p.i.d {clean}"]

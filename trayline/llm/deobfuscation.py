@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.llm.arrays import bounded_slices, code_points
-from trayline.llm.frames import whole_text
+from trayline.llm.frames import remembering_short, whole_text
 
 # The letters that a digit or a sign may stand for.
 LEETSPEAK = {
@@ -51,6 +52,8 @@ _LITERAL_SIGN_COST = 2.5
 _DROPPED_SPACER_COST = 0.7
 _KEPT_SPACER_COST = 1.5
 _DROPPED_REPEAT_COST = 0.5
+# A doubled letter is suspect above this cost, which is a chance of about one in a thousand.
+_UNLIKELY_COST = 7.0
 
 # The model's 32 symbols: a gap between words, a to z, any digit, and four classes of other letters.
 _GAP, _DIGIT, _OTHER_LETTERS = 0, 27, 28
@@ -60,6 +63,11 @@ _HISTORY_MASK = _ALPHABET ** (_ORDER - 1) - 1
 
 _LETTER, _LEET, _SPACER, _BLANK = 1, 2, 4, 8
 _CACHED_SPANS = 1 << 16
+_STEPS_AT_ONCE = 1 << 12
+
+# What was written last, and the path before that.
+_Path = tuple[str, "_Path"] | None
+_Paths = dict[int, tuple[float, _Path]]
 
 
 @dataclass(frozen=True)
@@ -97,12 +105,12 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
 
 class Restorer:
-    """Restores texts within one task, and remembers the spans it decoded last."""
+    """Restores texts within one task, and remembers the short spans it decoded last."""
 
     def __init__(self, model: CharacterModel):
         self._model = model
         self._costs = memoryview(model.costs)
-        self._decode = lru_cache(_CACHED_SPANS)(self.best_reading)
+        self._decode = remembering_short(self.best_reading, _CACHED_SPANS)
         self.readings = lru_cache(_CACHED_SPANS)(self._readings)
 
     def __call__(self, text: str) -> str:
@@ -119,8 +127,18 @@ class Restorer:
 
     def best_reading(self, span: str) -> str:
         """The cheapest path through the lattice of some whole words."""
-        paths = {0: (0.0, None)}
-        for earlier, seen in zip(f"\n{span}", f"{span}\n"):
+        paths, line = {0: (0.0, None)}, f"\n{span}\n"
+        starts = range(0, len(line) - 1, _STEPS_AT_ONCE)
+        for start in starts:
+            paths = self._extended(paths, line[start : start + _STEPS_AT_ONCE + 1])
+        return _joined(paths[0][1], len(starts))[0].removesuffix("\n")
+
+    def _extended(self, paths: _Paths, part: str) -> _Paths:
+        """The cheapest path to each history after ``part``, whose first character is already read.
+
+        The new steps are joined into one, so a very long span takes little more than its own size.
+        """
+        for earlier, seen in pairwise(part):
             longer = {}
             for written, symbol, channel_cost in self.readings(seen, seen == earlier):
                 for history, (cost, path) in paths.items():
@@ -132,10 +150,7 @@ class Restorer:
                     if history not in longer or cost < longer[history][0]:
                         longer[history] = cost, (written, path)
             paths = longer
-        reading, path = [], paths[0][1]
-        while path := path[1]:
-            reading.append(path[0])
-        return "".join(reversed(reading))
+        return {end: (cost, _joined(path, len(part) - 1)) for end, (cost, path) in paths.items()}
 
     def _readings(self, seen: str, repeated: bool) -> list[tuple[str, int, float]]:
         """What may have been meant by a character, with its symbol and the channel's cost."""
@@ -150,7 +165,7 @@ class Restorer:
         return [(meant, int(symbols[ord(meant or " ")]), cost) for meant, cost in costs.items()]
 
     def _suspect_spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Words with a sign, a spacer or a tripled letter in them, and rows of lone letters."""
+        """Words with a sign, a spacer or an odd repetition in them, and rows of lone letters."""
         margin = 2
         points = code_points(text.center(len(text) + 2 * margin, "\n"))
         kinds = self._model.kinds.take(points)
@@ -159,7 +174,10 @@ class Restorer:
 
         odd = (here & _LEET > 0) & ((before | after) & _LETTER > 0)
         odd |= (here & (_SPACER | _BLANK) == _SPACER) & glyph[:-2] & glyph[2:]
-        odd |= (here & _LETTER > 0) & (points[:-2] == points[1:-1]) & (points[1:-1] == points[2:])
+        doubled = np.flatnonzero((here & _LETTER > 0) & (points[:-2] == points[1:-1]))
+        odd[doubled] |= (points[doubled + 2] == points[doubled]) | (
+            self._literal_costs(points, doubled + 1) > _UNLIKELY_COST
+        )
         lone = glyph[1:-1] & ~glyph[:-2] & ~glyph[2:]
         between_lone = (points[2:-2] == ord(" ")) & lone[:-2] & lone[2:]
         spaced = 1 + np.flatnonzero(between_lone[:-2] & between_lone[2:])
@@ -172,6 +190,22 @@ class Restorer:
         ends = np.unique(np.searchsorted(edges, np.flatnonzero(odd)))
         return zip((edges[ends - 1] + 2 - margin).tolist(), (edges[ends] + 1 - margin).tolist())
 
+    def _literal_costs(self, points: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What the model charges for the characters at ``places`` if all is read as it stands."""
+        back = np.arange(_ORDER)
+        symbols = self._model.symbols.take(points.take(places[:, None] - back))
+        in_word = np.logical_and.accumulate(symbols != _GAP, axis=1)
+        return self._model.costs.take((symbols * in_word) @ _ALPHABET**back)
+
+
+def _joined(path: _Path, steps: int) -> _Path:
+    """The same path with its last ``steps`` as one."""
+    parts = []
+    for _ in range(steps):
+        written, path = path
+        parts.append(written)
+    return "".join(reversed(parts)), path
+
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
