@@ -117,6 +117,13 @@ def test_windows_keep_to_the_weights_whatever_the_partitioning(spark, tokenizer,
     assert b"".join(row.ids for row in whole) == b"".join(piece.ids for piece in in_order)
 
 
+def test_blocks_of_blocks_give_the_same_pieces(spark, tokenizer, monkeypatch):
+    docs = documents(spark, [(n, prose(n % 30, n), "web" if n % 3 else None) for n in range(300)])
+    in_one_level = pack_documents(docs, tokenizer).collect()
+    monkeypatch.setattr("trayline.llm.packing._LEVEL_BITS", 4)
+    assert in_any_order(pack_documents(docs, tokenizer).collect()) == in_any_order(in_one_level)
+
+
 def test_more_sources_than_queues_are_all_packed(spark, tokenizer):
     rows = [(number, "one two", f"site{number}") for number in range(MAX_QUEUES + 20)]
     pieces = pack_documents(documents(spark, rows), tokenizer, sequence_length=16).collect()

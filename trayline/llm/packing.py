@@ -2,7 +2,7 @@
 
 Every source is a queue of tokens, in the order of a hash of its documents. Running sums give each
 document its place in its queue, and ``Mixture`` turns that place into pieces of sequences. Queues
-are cut into blocks by that hash, so a large source is shared among many tasks.
+are cut by that hash into blocks, and blocks of blocks, so no task sums up a whole large source.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from trayline.llm.mixture import Mixture
 # Without given weights, sources beyond the largest this many share one queue.
 MAX_QUEUES = 128
 
-_BLOCK_TOKENS = 4 << 20
+_TASK_TOKENS = 4 << 20
+_BLOCKS_PER_TASK = 64
+# A block of blocks has this many fewer bits of the hash than its parts.
+_LEVEL_BITS = 14
 _SLICE_BYTES = 4 << 20
 _PIECE_TYPE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -57,7 +60,10 @@ def pack_documents(
     tokens = stage(tokens.withColumns({"size": size, "order": order}))
 
     queue, mixture, total = _plan(tokens, weights, sequence_length * window_sequences)
-    queued = _with_queue_position(tokens.withColumn("queue", queue), total)
+    blocks = task_count(docs.sparkSession, total, _TASK_TOKENS) * _BLOCKS_PER_TASK
+    queued = tokens.withColumn("queue", queue)
+    queued = _with_position(queued, blocks.bit_length(), "doc_id", "source")
+    queued = queued.select("doc_id", "source", "ids", "queue", "position")
     cut = partial(_pieces, mixture=mixture, id_type=tokenizer.id_type, length=sequence_length)
     origin = tokens.select("doc_id", "source").schema.toDDL()
     return queued.mapInArrow(cut, f"{origin}, {_PIECE_TYPE}")
@@ -89,20 +95,23 @@ def _plan(
     return queue, Mixture(sizes, targets, window), sum(sizes)
 
 
-def _with_queue_position(tokens: DataFrame, total: int) -> DataFrame:
-    """Add ``position``: the tokens ahead of each document in its queue."""
-    bits = (task_count(tokens.sparkSession, total, _BLOCK_TOKENS) * 64).bit_length()
-    tokens = tokens.withColumn("block", F.shiftright("order", 64 - bits))
+def _with_position(rows: DataFrame, bits: int, *ties: str) -> DataFrame:
+    """Add ``position``: the ``size`` of all rows ahead in the ``queue``, by ``order`` and ``ties``.
 
-    def ahead(within: list[str], *order: str) -> Column:
-        window = Window.partitionBy(*within).orderBy(*order)
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    blocks = tokens.groupBy("queue", "block").agg(F.sum("size").alias("size"))
-    starts = blocks.select("queue", "block", ahead(["queue"], "block").alias("block_start"))
-    position = F.col("block_start") + ahead(["queue", "block"], "order", "doc_id", "source")
-    placed = tokens.join(starts, ["queue", "block"]).withColumn("position", position)
-    return placed.select("doc_id", "source", "ids", "queue", "position")
+    Rows that agree in the first ``bits`` of their order form a block, and are summed within it. The
+    blocks get their own positions in the same way.
+    """
+    rows = rows.withColumn("block", F.col("order").bitwiseAND(-1 << (64 - bits) if bits else 0))
+    in_block = Window.partitionBy("queue", "block").orderBy("order", *ties)
+    ahead = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    if not bits:
+        return rows.withColumn("position", ahead)
+    blocks = rows.groupBy("queue", F.col("block").alias("order")).agg(F.sum("size").alias("size"))
+    starts = _with_position(blocks, max(bits - _LEVEL_BITS, 0)).select(
+        "queue", F.col("order").alias("block"), F.col("position").alias("block_start")
+    )
+    placed = rows.join(starts, ["queue", "block"])
+    return placed.withColumn("position", F.col("block_start") + ahead)
 
 
 def _pieces(
