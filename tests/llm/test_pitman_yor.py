@@ -97,6 +97,19 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert steps[0, 0] > 2 * steps[1, 0]
 
 
+def test_scores_do_not_depend_on_the_width_of_strips(spark, monkeypatch):
+    chance = random.Random(1)
+    docs = documents(spark, [(n, " ".join(chance.choices("abcdefghijkl", k=9))) for n in range(50)])
+    five_by_five = Sampling(burn_in=0, samples=1, tile_tokens=20)
+
+    def scores():
+        return list(score_texts(docs, F.lit(True), five_by_five).orderBy("doc_id").toPandas().score)
+
+    in_one_strip = scores()
+    monkeypatch.setattr("trayline.llm.pitman_yor._STRIP_TILES", 2)
+    assert scores() == pytest.approx(in_one_strip, rel=1e-12)
+
+
 def test_odd_rows(odd_docs):
     rows = [
         (

@@ -38,6 +38,9 @@ from trayline.sources.scratch import release
 
 # The sums that tiles report to the vocabulary, and the side of the tile that each runs along.
 _MARGINS = {"context_customers": "row", "context_tables": "row", "parent_customers": "column"}
+_ACROSS = {"row": "column", "column": "row"}
+# Rows and columns grow with the corpus, so their tiles meet only in strips of this many.
+_STRIP_TILES = 16
 _PER_DOCUMENT = ["doc_id", "training", "n_tokens", "n_known", "base_score"]
 _CONTEXT_RATES, _PAIR_TABLES, _PARENT_RATE, _PARENT_TABLES, _PARENT_MASSES = range(5)
 
@@ -111,7 +114,8 @@ def _run_chain(
     for sweep in range(1, sampling.burn_in + sampling.samples + 1):
         is_sample = sweep > sampling.burn_in
         reseat = partial(franchise.reseat_pairs, seats.columns, totals, is_sample)
-        earlier, seats = seats, stage(_with_blocks(seats, blocks).mapInArrow(reseat, seats.schema))
+        informed = _with_blocks(seats, blocks, franchise.grid)
+        earlier, seats = seats, stage(informed.mapInArrow(reseat, seats.schema))
         release(earlier, *([] if kept_blocks else [blocks]))
         blocks, totals = _sweep_blocks(seats, franchise, sweep, totals.tables)
         if is_sample:
@@ -126,27 +130,42 @@ def _sweep_blocks(
     def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield franchise.reseat_parent(each_row(batches), sweep, tables)
 
-    margins = [
-        F.struct(F.col(side).alias("block"), F.lit(name).alias("name"), F.col(name).alias("sums"))
-        for name, side in _MARGINS.items()
-    ]
     packed = ", ".join(f"{name} binary" for name in [*_MARGINS, "parent_tables"])
     schema = f"block long, sweep long, customers long, tables long, {packed}, mass double"
-    reported = seats.select(F.inline(F.array(margins))).groupBy("block")
+    reported = _reported_margins(seats, franchise.grid).groupBy("block")
     blocks = stage(reported.applyInArrow(reseat, schema))
     found = blocks.select("block", "customers", "tables", "mass").toArrow().sort_by("block")
     return blocks, _Totals(sweep, *(found[name].to_numpy().sum() for name in _Totals._fields[1:]))
 
 
-def _with_blocks(tiles: DataFrame, blocks: DataFrame) -> DataFrame:
+def _reported_margins(seats: DataFrame, grid: Grid) -> DataFrame:
+    """The ``sums`` per ``block`` and ``name``, added up by strips until one strip's are left."""
+    margins = [F.struct(side, F.lit(name), _ACROSS[side], name) for name, side in _MARGINS.items()]
+    schema = "block long, name string, place long, sums binary"
+    reported = seats.select(F.inline(F.array([m.cast(f"struct<{schema}>") for m in margins])))
+    places = grid.side
+    while places > _STRIP_TILES:
+        strips = reported.withColumn("place", _strip("place")).groupBy("block", "name", "place")
+        reported, places = strips.applyInArrow(_sum_margins, schema), -(-places // _STRIP_TILES)
+    return reported
+
+
+def _strip(place: str) -> Column:
+    return F.floor(F.col(place) / _STRIP_TILES)
+
+
+def _with_blocks(tiles: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
     """Give each tile the seatings, by sweep, of its row's ``contexts`` and column's ``words``."""
+    strips = F.sequence(F.lit(0), F.lit((grid.side - 1) // _STRIP_TILES)).cast("array<long>")
     for side, name, parts in (
         ("row", "contexts", ["context_customers", "context_tables"]),
         ("column", "words", ["parent_customers", "parent_tables"]),
     ):
         seatings = F.array_sort(F.collect_list(F.struct("sweep", *parts))).alias(name)
-        tiles = tiles.join(blocks.groupBy(F.col("block").alias(side)).agg(seatings), side)
-    return tiles
+        copies = blocks.groupBy(F.col("block").alias(side)).agg(seatings)
+        copies = copies.withColumn("strip", F.explode(strips))
+        tiles = tiles.withColumn("strip", _strip(_ACROSS[side])).join(copies, [side, "strip"])
+    return tiles.drop("strip")
 
 
 def _score_chunks(
@@ -163,7 +182,7 @@ def _score_chunks(
     wanted = (F.col("tokens") / franchise.sampling.tile_tokens).cast("int").alias("copies")
     crowded = model.select("tile", wanted).where("copies > 1").orderBy(F.desc("copies"), "tile")
     crowded, copies = F.broadcast(crowded.limit(MAX_BROADCAST_KEYS)), F.coalesce("copies", F.lit(1))
-    model = _with_blocks(model, blocks).join(crowded, "tile", "left")
+    model = _with_blocks(model, blocks, franchise.grid).join(crowded, "tile", "left")
     model = model.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("copies")
     uses = franchise.grid.uses(chunks).join(crowded, "tile", "left")
     uses = uses.withColumn("copy", F.pmod(F.hash("chunk"), copies)).drop("copies")
@@ -302,6 +321,11 @@ def _count_tile(parts: pa.Table, grid: Grid) -> pa.Table:
     return pa.Table.from_pylist([numbers | {name: pack(a) for name, a in arrays.items()}])
 
 
+def _sum_margins(strip: pa.Table) -> pa.Table:
+    total = sum(unpack(sums.as_py()) for sums in strip["sums"])
+    return strip.drop_columns("sums").slice(0, 1).append_column("sums", [[pack(total)]])
+
+
 def _sum_by(places: np.ndarray, values: np.ndarray | None, grid: Grid) -> np.ndarray:
     return np.bincount(places, values, grid.block_size).astype(np.int64)
 
