@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from trayline.llm import queries
-from trayline.llm.licences import RIGHTS_RESERVED, known_licences, scan_licences
+from trayline.llm.licences import RIGHTS_RESERVED, known_licences, read_licences, scan_licences
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,19 @@ def test_an_own_catalogue_with_ties_and_gaps(spark):
     assert found == [("A", ["A", "B"]), (None, []), (None, [])]
 
 
+def test_a_catalogue_of_long_licences_from_a_folder(spark, tmp_path):
+    terms = "\n\n".join(f"{number}. {prose(80, number)}." for number in range(1, 60))
+    files = {"Long-2.0+.txt": terms, "In house.txt": "Ask first.", "Empty.txt": "", "a.md": "Hi."}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    texts = [terms.upper(), f"Preface\n\n{terms}\n\nAsk first!", terms[:-20], "Hi.", ""]
+    assert scan(spark, read_licences(spark, str(tmp_path)), texts) == [
+        ("Long-2.0+", ["Long-2.0+"]),
+        (None, ["In house", "Long-2.0+"]),
+        *[(None, [])] * 3,
+    ]
+
+
 def test_odd_rows(odd_docs, no_docs, catalogue):
     rows = scan_licences(odd_docs, catalogue).collect()
     assert len(rows) == len(set(odd_rows())) and not any(row.licences for row in rows)

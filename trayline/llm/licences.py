@@ -42,6 +42,8 @@ EQUIVALENT_SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
+    "ß": "ss",
+    "ς": "σ",
 }
 
 # How one-line notices name each licence, by SPDX identifier.
@@ -83,7 +85,7 @@ _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] (?!\d)"
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue of ``licence`` and ``text``: short licences, headers and notices.
 
-    Add rows to it for others, such as the full texts of the SPDX licence list.
+    Add rows to it for others, for instance with ``read_licences``.
     """
     rows = [(RIGHTS_RESERVED, "All rights reserved.")]
     for file in files(__package__).joinpath("licence_texts").iterdir():
@@ -101,6 +103,15 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return local_table(spark, rows, "licence string, text string")
 
 
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of files ``<licence>.txt``, as the SPDX licence list ships them."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    # File names come percent-encoded, but a plus sign in them is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    licence = F.regexp_replace(name, r"\.txt$", "")
+    return texts.select(licence.alias("licence"), F.col("value").alias("text"))
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per document: its ``digest``, the ``licence`` that its entire text is, and ``licences``.
 
