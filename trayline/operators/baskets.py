@@ -19,6 +19,11 @@ MAX_GATHERED_LINES = 512
 _TILES_PER_TASK = 64
 
 
+def is_single(lines: str) -> Column:
+    """Whether a gathered basket has one line, given the measure that counts an item's lines."""
+    return (F.size("members") == 1) & (F.col("members")[0][lines] == 1)
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The distinct items of each basket, one row each.
@@ -69,6 +74,12 @@ class Baskets:
         crowded = None if self.crowded is None else materialize(self.crowded)
         return replace(self, usual=usual, crowded=crowded, gathered=gathered)
 
+    def pairing_singles(self, lines: str) -> Baskets:
+        """Let the item of a one-line basket pair with itself, so that pair counts count it too."""
+        members = F.col("members")
+        doubled = F.when(is_single(lines), F.concat(members, members)).otherwise(members)
+        return replace(self, gathered=self._gathered().withColumn("members", doubled))
+
     def keep_items(self, items: DataFrame) -> Baskets:
         """Leave only the items that occur in the ``item`` column of ``items``."""
         return self.transform(lambda rows: rows.join(items.select("item"), "item", "left_semi"))

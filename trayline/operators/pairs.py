@@ -29,20 +29,22 @@ def most_frequent_pairs(baskets: Baskets, k: int, by: Sequence[str] = ()) -> Dat
     frequency that the top ``k`` reach for certain, and an item in fewer baskets than that cannot be
     in a pair that does.
     """
+    counts = pair_frequency(replace(baskets, crowded=None), by)
+    return _best(counts if baskets.crowded is None else materialize(counts), baskets, k, by)
 
-    def ranked(counts: DataFrame) -> DataFrame:
-        return top_k(counts, "frequency", ["first_basket", "item_a", "item_b"], k, "pair_rank", by)
 
-    if baskets.crowded is None:
-        return ranked(pair_frequency(baskets, by))
+def most_frequent_pairs_and_singles(
+    baskets: Baskets, lines: str, k: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``most_frequent_pairs`` without measures, and each ``item``'s ``frequency`` on its own.
 
-    usual_counts = materialize(pair_frequency(replace(baskets, crowded=None), by))
-    floors = ranked(usual_counts).where(F.col("pair_rank") == k).select(*by, "frequency")
-    hopeless = _items_below(baskets.item_counts(by), floors, by)
-    same_item = [baskets.crowded[name].eqNullSafe(hopeless[name]) for name in (*by, "item")]
-    contenders = replace(baskets, crowded=baskets.crowded.join(hopeless, same_item, "left_anti"))
-    both = usual_counts.unionByName(as_pair_counts(contenders.crowded_pairs(), baskets, by))
-    return ranked(add_up_pairs(both, baskets.measures, by))
+    One aggregate of the baskets gives both. ``lines`` is the measure that counts an item's lines.
+    """
+    usual = replace(baskets.pairing_singles(lines), crowded=None, measures=())
+    counts = materialize(pair_frequency(usual, by))
+    alone = F.col("item_a").eqNullSafe(F.col("item_b"))
+    singles = counts.where(alone).select(*by, F.col("item_a").alias("item"), "frequency")
+    return _best(counts.where(~alone), replace(baskets, measures=()), k, by), singles
 
 
 def as_pair_counts(pairs: DataFrame, baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +70,23 @@ def add_up_pairs(
     )
 
 
+def _best(usual_counts: DataFrame, baskets: Baskets, k: int, by: Sequence[str]) -> DataFrame:
+    """The top pairs, given the counts over the usual baskets."""
+
+    def ranked(counts: DataFrame) -> DataFrame:
+        return top_k(counts, "frequency", ["first_basket", "item_a", "item_b"], k, "pair_rank", by)
+
+    if baskets.crowded is None:
+        return ranked(usual_counts)
+
+    floors = ranked(usual_counts).where(F.col("pair_rank") == k).select(*by, "frequency")
+    hopeless = _items_below(baskets.item_counts(by), floors, by)
+    same_item = [baskets.crowded[name].eqNullSafe(hopeless[name]) for name in (*by, "item")]
+    contenders = replace(baskets, crowded=baskets.crowded.join(hopeless, same_item, "left_anti"))
+    both = usual_counts.unionByName(as_pair_counts(contenders.crowded_pairs(), baskets, by))
+    return ranked(add_up_pairs(both, baskets.measures, by))
+
+
 def _items_below(item_counts: DataFrame, floors: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         group = F.struct(*by).alias("_group")

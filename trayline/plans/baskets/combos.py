@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from trayline.functions.aggregates import total
 from trayline.functions.money import ratio
 from trayline.operators.frames import fill_defaults
-from trayline.plans.baskets.contents import name_line_items, split_baskets, top_pairs
+from trayline.operators.pairs import most_frequent_pairs_and_singles
+from trayline.plans.baskets.contents import baskets_of, name_line_items, split_baskets, top_pairs
 from trayline.session import side_by_side
 from trayline.sources.scratch import materialize
 
@@ -61,22 +62,29 @@ def top_pair_items(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sides.groupBy(*by, "item_name").agg(F.min("pair_rank").alias("best_rank"))
 
 
-def solo_sales(named: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per name that was ever bought alone, the number of such baskets as ``single_frequency``."""
-    _, solo = split_baskets(named, by)
-    per_item = solo.groupBy("item_id").count().join(items, "item_id")
-    return per_item.groupBy(*by, "item_name").agg(F.sum("count").alias("single_frequency"))
+def top_pairs_and_solo_sales(
+    named: DataFrame, k: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The ranked top pairs, and the ``single_frequency`` of each name that was ever bought alone.
+
+    The lines are gathered by basket once for both.
+    """
+    baskets = baskets_of(named.withColumn("lines", F.lit(1)), "lines", by=by)
+    pairs, singles = most_frequent_pairs_and_singles(baskets, "lines", k, by)
+    return pairs, singles.toDF(*by, "item_name", "single_frequency")
 
 
-def solo_counts(named: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
+def solo_counts(named: DataFrame, pair_count: int = 10) -> DataFrame:
     """How often each item of the most frequent pairs is bought alone."""
-    return _in_top_pairs(solo_sales(named, items), named, pair_count)
+    pairs, solo = top_pairs_and_solo_sales(named, pair_count)
+    return _in_pairs(solo, pairs)
 
 
 def relevant_solo_baskets(named: DataFrame, items: DataFrame, pair_count: int = 10) -> DataFrame:
     """The one-line baskets whose item belongs to one of the most frequent pairs."""
     _, solo = split_baskets(named)
-    wanted = materialize(_in_top_pairs(items.select("item_id", "item_name"), named, pair_count))
+    pairs = top_pairs(named, pair_count)
+    wanted = materialize(_in_pairs(items.select("item_id", "item_name"), pairs))
     return solo.join(wanted, "item_id").select("transaction_id", "item_name")
 
 
@@ -114,14 +122,14 @@ def scenario_lift(
     named: DataFrame, items: DataFrame, scenarios: Scenarios = Scenarios()
 ) -> DataFrame:
     """The extra profit from each discounted combo under each scenario, and the scenario's sum."""
-    pairs = top_pairs(named, scenarios.pair_count)
-    return lift_by_scenario(pairs, solo_sales(named, items), items, scenarios)
+    pairs, solo = top_pairs_and_solo_sales(named, scenarios.pair_count)
+    return lift_by_scenario(pairs, solo, items, scenarios)
 
 
 def lift_by_scenario(
     pairs: DataFrame, solo: DataFrame, items: DataFrame, scenarios: Scenarios
 ) -> DataFrame:
-    """``scenario_lift`` from the results of ``top_pairs`` and ``solo_sales``."""
+    """``scenario_lift`` from the results of ``top_pairs_and_solo_sales``."""
     pairs = attach_pair_inputs(
         pairs, solo, items, scenarios.solo_pair_count, scenarios.discount_factor
     )
@@ -175,16 +183,16 @@ def attach_pair_inputs(
     return fill_defaults(pairs, {"solo_a": 0, "solo_b": 0})
 
 
-def _in_top_pairs(rows: DataFrame, named: DataFrame, pair_count: int) -> DataFrame:
+def _in_pairs(rows: DataFrame, ranked: DataFrame) -> DataFrame:
     # Two names per pair at most.
-    names = F.broadcast(top_pair_items(top_pairs(named, pair_count)))
+    names = F.broadcast(top_pair_items(ranked))
     return rows.join(names, "item_name", "left_semi")
 
 
 def _offer_lift(
     named: DataFrame, items: DataFrame, offer: Offer, by: Sequence[str] = ()
 ) -> DataFrame:
-    ranked, solo = top_pairs(named, offer.pair_count, by), solo_sales(named, items, by)
+    ranked, solo = top_pairs_and_solo_sales(named, offer.pair_count, by)
     pairs = attach_pair_inputs(ranked, solo, items, offer.pair_count, offer.discount_factor, by)
     return _with_lift(pairs, F.lit(offer.conversion_rate))
 

@@ -78,7 +78,8 @@ def solo_counts(spark: SparkSession, data_dir: str, pair_count: int = 10) -> Dat
 
     One row per such name that was ever the only known line of a basket.
     """
-    return combos.solo_counts(*_named_and_items(spark, data_dir), pair_count)
+    named, _ = _named_and_items(spark, data_dir)
+    return combos.solo_counts(named, pair_count)
 
 
 def combo_lift(spark: SparkSession, data_dir: str, **assumptions: float) -> DataFrame:
