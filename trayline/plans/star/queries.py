@@ -66,10 +66,11 @@ def fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     lines = clean_lines(inputs.pos_lines)
+    checks = lines.groupBy("check_id").count().withColumnRenamed("count", "num_items")
     items, transactions = side_by_side(
         spark,
         lambda: materialize(dimensions.costed_items(lines, _categories(inputs))),
-        lambda: facts.number_checks(lines.select("check_id").distinct()),
+        lambda: facts.number_checks(checks),
     )
     return facts.fact_line_items(lines, items, transactions)
 
