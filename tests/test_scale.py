@@ -5,21 +5,24 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_as_defined, assert_rows
 from trayline.operators.baskets import Baskets
+from trayline.operators.numbering import with_earlier
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.skew import join_counted
 from trayline.plans.baskets.contents import name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
-from trayline.plans.baskets.queries import raw_to_combo_scenarios, top_pairs
+from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import lines
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import healthy_price_gap
 from trayline.plans.sites.checks import join_checks
+from trayline.plans.star.facts import attach_checks
 from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import TableStore
@@ -89,6 +92,25 @@ def test_the_whole_analysis_probes_and_shuffles_the_fact_by_basket_once(
     assert [plan for plan in plans if "item_id:bigint,gross_revenue" in plan] == [main]
 
 
+def test_pairs_and_solo_sales_come_from_one_aggregate_of_the_baskets(spark, small_dir, plans):
+    combo_lift(spark, small_dir).collect()
+    probe, main = [plan for plan in plans if "hashpartitioning(transaction_id" in plan]
+    assert "partial_count" in probe and (shuffles(probe), shuffles(main)) == (1, 2)
+
+
+@pytest.mark.parametrize("combine", [F.sum, F.max])
+def test_running_values_of_a_hot_group_come_from_several_tasks(spark, settings, combine):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 24})
+    rows = spark.range(6000, numPartitions=4).selectExpr(
+        "id", "if(id % 10 = 0, id % 70, NULL) AS site", "nullif(hash(id) % 999, 0) AS amount"
+    )
+    found = with_earlier(rows, ["site"], [F.desc("id")], combine, before=F.col("amount"))
+    earlier = Window.partitionBy("site").orderBy(F.desc("id"))
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    assert set(found.collect()) == set(rows.select("*", combine("amount").over(earlier)).collect())
+    assert largest_share(found.where("before IS NOT NULL"), F.spark_partition_id()) < 0.3
+
+
 def test_hot_keys_leave_tasks_even_without_automatic_broadcasts(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     hot = "if(id % 3 = 0, 0, id)"
@@ -96,7 +118,9 @@ def test_hot_keys_leave_tasks_even_without_automatic_broadcasts(spark, settings)
         "id AS line_item_id", f"{hot} AS transaction_id", f"{hot} AS item_id", "1 AS gross_revenue"
     )
     items = spark.range(30_000).selectExpr("id AS item_id", "string(id) AS item_name")
+    checks = sales.groupBy("transaction_id").agg(F.count("*").alias("num_items"))
     for joined in (
+        attach_checks(sales, checks.withColumn("site", checks[1]), "transaction_id", "site"),
         name_line_items(sales, items),
         join_checks(sales, spark.range(30_000).toDF("transaction_id")),
         join_counted(sales, sales.groupBy("item_id").count(), ["item_id"], "count", sales[0]),

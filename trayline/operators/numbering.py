@@ -1,8 +1,8 @@
-"""Gap-free row numbers over a whole table, without sending it through one task."""
+"""Row numbers and running totals, without sending a whole table or group through one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +54,38 @@ def with_rows_ahead(groups: DataFrame, order: str, size: str, name: str) -> Data
     return stored.withColumn(name, before_part + within_part).drop("_part")
 
 
+def with_earlier(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    combine: Callable[[Column | str], Column],
+    **values: Column,
+) -> DataFrame:
+    """Add each of ``values`` combined over the earlier rows of the ``by`` group; null if none.
+
+    ``combine`` is an aggregate that also applies to its own results, such as ``sum`` or ``max``.
+    ``order`` should tell a group's rows apart. Unlike a window, this cuts a large group into
+    ranges, each of which is led by one extra row that carries what the ranges before it come to.
+    """
+    place = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("part"))
+    stored = materialize(df.repartitionByRange(*by, *order).withColumn("_range", place))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = stored.groupBy("_range").agg(*(combine(v).alias(name) for name, v in values.items()))
+    ranges_before = before.partitionBy("_range.group").orderBy("_range.part")
+    carried = F.struct(*(combine(name).over(ranges_before).alias(name) for name in values))
+    leads = totals.select("_range", carried.alias("_carried"))
+
+    is_row = F.col("_carried").isNull()
+    rows_before = before.partitionBy("_range").orderBy(is_row, *order)
+    running = {
+        name: combine(F.when(is_row, value).otherwise(F.col("_carried")[name])).over(rows_before)
+        for name, value in values.items()
+    }
+    led = stored.unionByName(leads, allowMissingColumns=True)
+    return led.withColumns(running).where(is_row).drop("_range", "_carried")
+
+
 def largest_id(df: DataFrame, name: str) -> int:
     """The largest value of an id column; 0 for an empty table."""
     return df.agg(F.max(name)).first()[0] or 0

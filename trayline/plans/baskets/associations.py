@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.graph import both_directions
 from trayline.operators.itemsets import frequent_itemsets
+from trayline.operators.numbering import with_earlier
 from trayline.operators.pairs import pair_frequency
 from trayline.plans.baskets.contents import basket_count, baskets_of, name_line_items
 from trayline.session import side_by_side
@@ -20,7 +21,7 @@ from trayline.sources.scratch import materialize
 def association_rules(named: DataFrame) -> DataFrame:
     """For every two names that share a basket, in both directions: support, confidence and lift.
 
-    ``add_on_rank`` orders each antecedent's rules; its window holds one row per name at most.
+    ``add_on_rank`` orders each antecedent's rules, the likeliest first.
     """
     baskets = baskets_of(named)
     holding = baskets.item_counts()
@@ -31,15 +32,15 @@ def association_rules(named: DataFrame) -> DataFrame:
         .withColumn("all_baskets", basket_count(named).scalar())
     )
     confidence = F.col("frequency") / F.col("with_antecedent")
-    likeliest_first = Window.partitionBy("item_a").orderBy(F.desc("frequency"), "item_b")
-    return rules.select(
+    likeliest_first = [F.desc("frequency"), "item_b"]
+    return with_earlier(rules, ["item_a"], likeliest_first, F.sum, ahead=F.lit(1)).select(
         F.col("item_a").alias("antecedent"),
         F.col("item_b").alias("consequent"),
         "frequency",
         (F.col("frequency") / F.col("all_baskets")).alias("support"),
         confidence.alias("confidence"),
         (confidence / (F.col("with_consequent") / F.col("all_baskets"))).alias("lift"),
-        F.row_number().over(likeliest_first).cast("bigint").alias("add_on_rank"),
+        (F.zeroifnull("ahead") + 1).alias("add_on_rank"),
     )
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.functions.money import ESTIMATE_TOTAL, ratio
 from trayline.operators.frames import filter_positive
-from trayline.operators.numbering import assign_surrogate_key
+from trayline.operators.numbering import assign_surrogate_key, with_earlier
 from trayline.operators.ranking import top_k
+from trayline.operators.skew import join_dimension
 from trayline.plans.baskets.contents import name_line_items
 from trayline.session import side_by_side
 from trayline.sources.scratch import materialize
@@ -25,7 +26,7 @@ def menu_abc(lines: DataFrame, items: DataFrame) -> DataFrame:
     sales = lines.groupBy("item_id").agg(
         F.count("*").alias("lines"), total("gross_revenue").alias("sales")
     )
-    menu = (
+    menu = materialize(
         items.join(sales, "item_id", "left")
         .groupBy(F.col("item_cost_center").alias("cost_center"), "item_name")
         .agg(
@@ -34,19 +35,19 @@ def menu_abc(lines: DataFrame, items: DataFrame) -> DataFrame:
             total(F.col("sales") * F.col("margin"), ESTIMATE_TOTAL).alias("est_profit"),
         )
     )
-    best_first = Window.partitionBy("cost_center").orderBy(F.desc("est_profit"), "item_name")
-    whole_menu = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     profit = F.col("est_profit")
-    earned_before = F.sum(profit).over(best_first) - profit
-    all_earned = F.sum(F.when(profit > 0, profit)).over(whole_menu).cast(ESTIMATE_TOTAL)
+    earned = total(F.when(profit > 0, profit), ESTIMATE_TOTAL).alias("all_earned")
+    sites = materialize(menu.groupBy("cost_center").agg(earned))
+    best_first = [profit.desc(), "item_name"]
+    ranked = with_earlier(menu, ["cost_center"], best_first, F.sum, ahead=F.lit(1), earned=profit)
+    earned_before = F.zeroifnull("earned").cast(ESTIMATE_TOTAL)
     abc_class = F.when(profit <= 0, "D")
     for name, share in ABC_SHARES.items():
-        abc_class = abc_class.when(earned_before.cast(ESTIMATE_TOTAL) < all_earned * share, name)
-    return menu.withColumns(
-        {
-            "profit_rank": F.row_number().over(best_first).cast("bigint"),
-            "abc_class": abc_class.otherwise("C"),
-        }
+        abc_class = abc_class.when(earned_before < F.col("all_earned") * share, name)
+    return join_dimension(ranked, sites, ["cost_center"]).select(
+        *menu.columns,
+        (F.zeroifnull("ahead") + 1).alias("profit_rank"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
 
 

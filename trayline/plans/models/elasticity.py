@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.functions.money import ratio
 from trayline.functions.times import month_start
 from trayline.operators.frames import filter_positive
 from trayline.operators.ranking import modal_value
+from trayline.operators.skew import join_dimension
 from trayline.plans.sites.checks import join_checks, timed_checks
+from trayline.sources.scratch import materialize
 
 
 def price_elasticity(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
@@ -29,9 +31,11 @@ def price_responses(lines: DataFrame, items: DataFrame, checks: DataFrame) -> Da
     cells = modal_value(by_month, ["item_id", "month"], "gross_revenue", "month_price").join(
         items.select("item_id", "item_cost_center", "category", "sub_category"), "item_id"
     )
-    site_lines = F.sum("row_count").over(Window.partitionBy("item_cost_center", "month"))
+    cells, site_month = materialize(cells), ["item_cost_center", "month"]
+    traffic = materialize(cells.groupBy(*site_month).agg(F.sum("row_count").alias("site_lines")))
     repriced_items = (
-        cells.withColumns({"x": F.log("month_price"), "y": F.log(ratio("row_count", site_lines))})
+        join_dimension(cells, traffic, site_month)
+        .withColumns({"x": F.log("month_price"), "y": F.log(ratio("row_count", "site_lines"))})
         .groupBy("category", "sub_category", "item_id")
         .agg(
             F.count("*").alias("cells"),

@@ -14,6 +14,7 @@ from trayline.functions.grades import HEALTHY_GRADES, UNHEALTHY_GRADES
 from trayline.functions.money import AMOUNT_TOTAL, ESTIMATE, ESTIMATE_TOTAL, ratio
 from trayline.functions.times import month_start
 from trayline.operators.frames import filter_positive
+from trayline.operators.numbering import with_earlier
 from trayline.plans.sites.checks import join_checks, timed_checks
 
 
@@ -66,15 +67,11 @@ def healthier_swaps(lines: DataFrame, graded: DataFrame) -> DataFrame:
         F.struct("line_count", -F.col("item_id"), "item_id", "item_name", "price", "margin"),
     )
     # At an equal price candidates come first, so that they count for the items after them.
-    sweep = Window.partitionBy("item_cost_center", "category").orderBy(
-        "price", "nutri_score", "item_id"
-    )
-    earlier = sweep.rowsBetween(Window.unboundedPreceding, -1)
+    shelf, sweep = ["item_cost_center", "category"], ["price", "nutri_score", "item_id"]
     leader = F.col("leader")
     loser = F.when(candidate["item_name"] != leader["item_name"], F.least(candidate, leader))
-    swept = items.withColumn("leader", F.max(candidate).over(earlier)).withColumn(
-        "runner_up", F.max(loser).over(earlier)
-    )
+    swept = with_earlier(items, shelf, sweep, F.max, leader=candidate)
+    swept = with_earlier(swept, shelf, sweep, F.max, runner_up=loser)
 
     swap = F.when(leader["item_name"] != F.col("item_name"), leader).otherwise(F.col("runner_up"))
     profit_change = swap["price"] * swap["margin"] - F.col("price") * F.col("margin")
