@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from trayline.functions.aggregates import total
 from trayline.functions.money import ratio
-from trayline.operators.frames import fill_defaults
 from trayline.operators.pairs import most_frequent_pairs_and_singles
 from trayline.plans.baskets.contents import baskets_of, name_line_items, split_baskets, top_pairs
-from trayline.session import side_by_side
 from trayline.sources.scratch import materialize
 
 # The share of solo buyers assumed to take the combo, by scenario.
@@ -94,17 +92,18 @@ def combo_lift(named: DataFrame, items: DataFrame, offer: Offer = Offer()) -> Da
     ``lift_a`` comes from the solo buyers of ``item_a`` and ``lift_b`` from those of ``item_b``. An
     item's solo buyers count anew in each of its pairs.
     """
-    lift = _offer_lift(named, items, offer)
-    return lift.select(
+    pair = F.struct(
         "pair_rank", "item_a", "item_b", "frequency", "solo_a", "solo_b",
         "unit_profit_a", "unit_profit_b", "lift_a", "lift_b", "total_lift",
-        combo_lift_total(lift).scalar().alias("overall_lift"),
     )
+    pairs = F.sort_array(F.collect_list(pair)).alias("pairs")
+    gathered = _offer_lift(named, items, offer).agg(pairs, _overall_lift())
+    return gathered.select(F.inline("pairs"), "overall_lift")
 
 
 def combo_lift_total(lift: DataFrame) -> DataFrame:
     """One row: the lift of all combos together, 0 if there are none."""
-    return lift.agg(total("total_lift", "double").alias("overall_lift"))
+    return lift.agg(_overall_lift())
 
 
 def site_combo_lift(lines: DataFrame, items: DataFrame, offer: Offer = Offer()) -> DataFrame:
@@ -164,23 +163,25 @@ def attach_pair_inputs(
     discount_factor: float,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Ranked pairs with each side's solo baskets and discounted unit profit."""
+    """Ranked pairs with each side's solo baskets and discounted unit profit.
+
+    A pair is split into its sides and put together again, so that every input is read once.
+    """
     name_key = [*by, "item_name"]
-    all_names = item_unit_profit(items, by).join(solo_by_name, name_key, "left")
-    pairs, all_names = side_by_side(
-        items.sparkSession, lambda: materialize(ranked), lambda: materialize(all_names)
+    sides = (
+        ranked.withColumn("item_name", F.explode(F.array("item_a", "item_b")))
+        .withColumn("best_rank", F.min("pair_rank").over(Window.partitionBy(*name_key)))
+        .join(item_unit_profit(items, by), name_key)
+        .join(solo_by_name, name_key, "left")
     )
-    names = all_names.join(top_pair_items(pairs, by), name_key)
     solo = F.when(F.col("best_rank") <= solo_pair_count, F.col("single_frequency"))
-    for side in "ab":
-        inputs = names.select(
-            *by,
-            F.col("item_name").alias(f"item_{side}"),
-            solo.alias(f"solo_{side}"),
-            (F.col("unit_profit") * discount_factor).alias(f"unit_profit_{side}"),
-        )
-        pairs = pairs.join(inputs, [*by, f"item_{side}"])
-    return fill_defaults(pairs, {"solo_a": 0, "solo_b": 0})
+    inputs = {"solo": F.zeroifnull(solo), "unit_profit": F.col("unit_profit") * discount_factor}
+    of_each_side = (
+        F.max(F.when(F.col("item_name") == F.col(f"item_{side}"), value)).alias(f"{name}_{side}")
+        for side in "ab"
+        for name, value in inputs.items()
+    )
+    return sides.groupBy(*ranked.columns).agg(*of_each_side)
 
 
 def _in_pairs(rows: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -197,6 +198,10 @@ def _offer_lift(
     return _with_lift(pairs, F.lit(offer.conversion_rate))
 
 
+def _overall_lift() -> Column:
+    return total("total_lift", "double").alias("overall_lift")
+
+
 def _with_lift(pairs: DataFrame, uptake: Column) -> DataFrame:
     lift_a = F.col("solo_a") * F.col("unit_profit_b") * uptake
     lift_b = F.col("solo_b") * F.col("unit_profit_a") * uptake
