@@ -92,10 +92,10 @@ def test_the_whole_analysis_probes_and_shuffles_the_fact_by_basket_once(
     assert [plan for plan in plans if "item_id:bigint,gross_revenue" in plan] == [main]
 
 
-def test_pairs_and_solo_sales_come_from_one_aggregate_of_the_baskets(spark, small_dir, plans):
-    combo_lift(spark, small_dir).collect()
-    probe, main = [plan for plan in plans if "hashpartitioning(transaction_id" in plan]
-    assert "partial_count" in probe and (shuffles(probe), shuffles(main)) == (1, 2)
+def test_pairs_and_solo_sales_share_one_shuffle_by_basket(spark, small_dir, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    plan = plan_of(combo_lift(spark, small_dir))
+    assert plan.count("hashpartitioning(transaction_id") == 1 and "ReusedExchange" in plan
 
 
 @pytest.mark.parametrize("combine", [F.sum, F.max])

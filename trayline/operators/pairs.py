@@ -38,10 +38,12 @@ def most_frequent_pairs_and_singles(
 ) -> tuple[DataFrame, DataFrame]:
     """``most_frequent_pairs`` without measures, and each ``item``'s ``frequency`` on its own.
 
-    One aggregate of the baskets gives both. ``lines`` is the measure that counts an item's lines.
+    A query that uses both shuffles by basket once. The measure ``lines`` counts an item's lines.
     """
     usual = replace(baskets.pairing_singles(lines), crowded=None, measures=())
-    counts = materialize(pair_frequency(usual, by))
+    counts = pair_frequency(usual, by)
+    if baskets.crowded is not None:
+        counts = materialize(counts)
     alone = F.col("item_a").eqNullSafe(F.col("item_b"))
     singles = counts.where(alone).select(*by, F.col("item_a").alias("item"), "frequency")
     return _best(counts.where(~alone), replace(baskets, measures=()), k, by), singles
