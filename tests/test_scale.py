@@ -26,6 +26,7 @@ from trayline.plans.star.facts import attach_checks
 from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import TableStore
+from trayline.streaming.queries import stream_dedupe_lines
 
 
 def shuffles(plan):
@@ -37,6 +38,15 @@ def largest_share(df, task):
     return max(sizes) / sum(sizes)
 
 
+def largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("trayline.operators.partitioning.ROWS_PER_TASK", 1000)
+
+
 @pytest.fixture
 def one_hot_check(spark):
     """Raw rows of which every third is on check 0, with the given expression as item name."""
@@ -198,3 +208,21 @@ def test_grading_survives_the_death_of_a_worker(spark, store):
     graded = grade_items(items, dies_at_first, store, parallel_calls=2)
     assert_rows(graded.select("nutri_score"), [(grade,) for grade in "ABCDE"])
     assert store.read_table("grade_replies").count() == 5
+
+
+def test_streamed_lines_are_kept_in_their_table_alone(spark, odd_dir, store, small_tasks):
+    found = stream_dedupe_lines(spark, odd_dir, store.root)
+    assert_as_defined(found, odd_dir, "stream_dedupe_lines")
+    assert not os.path.exists(f"{store.root}/_stream/state")
+
+
+def test_slices_that_were_written_once_are_read_without_a_shuffle(spark, store):
+    def upsert(start, end, value):
+        rows = spark.range(start, end).withColumn("value", F.lit(value))
+        with store.commit() as commit:
+            commit.upsert("t", rows, ["id"], slices="id DIV 2")
+        return store.read_table("t")
+
+    upsert(0, 2, "a")
+    assert shuffles(plan_of(upsert(2, 4, "b"))) == 0
+    assert_rows(upsert(3, 5, "c"), list(enumerate("aabcc")))

@@ -27,6 +27,7 @@ SALE_KEY = (
     "is_beverage_on_check",
     "cost_center",
 )
+SALE_KEY_BY_DATE = ("sale_date", *(name for name in SALE_KEY if name != "sale_date"))
 LINE_KEY = (*SALE_KEY, "category_key")
 DEDUPED_COLUMNS = (*LINE_KEY, "gross_revenue", "category", "day_part", "item_group", "copies")
 CLEAN_COLUMNS = (

@@ -10,6 +10,7 @@ path ``<root>/exports/<name>``.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -70,8 +71,17 @@ class TableStore:
         return name in self.tables
 
     def read_table(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._current(name, self._scan(name))
+        """The current rows of a table. Versions are compared only in slices that have several."""
+        parts, table = self.locations(name), self.tables[name]
+        if not (table["key"] and table.get("slices") and len(parts) > 1):
+            return self._current(name, _read_parts(self.spark, table, parts))
+        settled, revised = [], []
+        for folders in self._slice_folders(name).values():
+            (revised if len(folders) > 1 else settled).extend(folders)
+        rows = _live(_read_parts(self.spark, table, settled))
+        if not revised:
+            return rows
+        return rows.unionByName(self._current(name, _read_parts(self.spark, table, revised)))
 
     def lookup(self, name: str, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match a row of ``keys``, a written table, on all of its columns.
@@ -130,21 +140,21 @@ class TableStore:
             with self.commit() as commit:
                 commit.replace(name, self.read_table(name), table["key"], table.get("slices"))
 
-    def _scan(self, name: str) -> DataFrame:
-        folders = self.locations(name)
-        return _read_parts(self.spark, self.tables[name], folders)
+    def _slice_folders(self, name: str) -> dict[str, list[str]]:
+        folders = defaultdict(list)
+        for part in self.locations(name):
+            for folder in SharedPath(self.spark, part).names():
+                if folder.startswith(f"{_SLICE}="):
+                    folders[folder].append(f"{part}/{folder}")
+        return folders
 
     def _touched_folders(self, name: str, keys: DataFrame) -> list[str]:
         parts = self.locations(name)
         if not (slices := self.tables[name].get("slices")):
             return parts
         touched = {f"{_SLICE}={value}" for (value,) in keys.selectExpr(slices).distinct().collect()}
-        return [
-            f"{part}/{folder}"
-            for part in parts
-            for folder in SharedPath(self.spark, part).names()
-            if folder in touched
-        ]
+        stored = self._slice_folders(name)
+        return [folder for label in stored if label in touched for folder in stored[label]]
 
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
@@ -152,7 +162,7 @@ class TableStore:
             return rows
         if len(table["parts"]) > 1:
             rows = _newest(rows, table["key"])
-        return rows.where(_LIVE).drop(_VERSION, _LIVE)
+        return _live(rows)
 
     def _export_folder(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
@@ -185,6 +195,7 @@ class Commit:
     """The writes of one commit, at most one per table. Some return a scan of what they wrote.
 
     ``slices`` is a SQL expression of few integer values, by which a table is laid out in folders.
+    In a table with a key, it may use key columns only.
     """
 
     def __init__(self, store: TableStore):
@@ -215,12 +226,16 @@ class Commit:
         key: Sequence[str],
         withdrawn: DataFrame | None = None,
         slices: str | None = None,
+        ranged: bool = False,
     ) -> None:
-        """Add ``rows`` in place of stored rows with the same ``key``, and of any ``withdrawn``."""
+        """Add ``rows`` in place of stored rows with the same ``key``, and of any ``withdrawn``.
+
+        ``ranged`` says that each partition spans few slices, so the rows need no further shuffle.
+        """
         changes = self._versioned(rows, live=True)
         if withdrawn is not None:
             changes = changes.unionByName(self._versioned(withdrawn, live=False))
-        self._write(name, changes, key, slices, extend=True)
+        self._write(name, changes, key, slices, extend=True, ranged=ranged)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as CSV that takes the earlier export's place."""
@@ -237,6 +252,7 @@ class Commit:
         slices: str | None = None,
         kind: str = "parquet",
         extend: bool = False,
+        ranged: bool = False,
     ) -> DataFrame:
         if name in self.tables:
             raise ValueError(f"{name} is already written in this commit.")
@@ -248,7 +264,7 @@ class Commit:
                 raise ValueError(f"The new rows differ from {name} in columns, key or format.")
             kept_parts, slices = self._with_room_for_a_part(name), stored.get("slices")
         table = self.tables[name] = {**shape, "slices": slices}
-        part = self._write_part(name, rows, table)
+        part = self._write_part(name, rows, table, ranged)
         table["parts"] = [*kept_parts, part]
         return _read_parts(self.store.spark, table, [f"{self.store.root}/{name}/{part}"])
 
@@ -266,13 +282,16 @@ class Commit:
         rows = _newest(rows, table["key"]) if table["key"] else rows
         return [*table["parts"][:first], self._write_part(name, rows, table)]
 
-    def _write_part(self, name: str, rows: DataFrame, table: Mapping[str, Any]) -> str:
+    def _write_part(
+        self, name: str, rows: DataFrame, table: Mapping[str, Any], ranged: bool = False
+    ) -> str:
         part = _part_name(self.version)
         folder = f"{self.store.root}/{name}/{part}"
         if table["format"] == "csv":
             export_csv(rows, folder)
         elif table.get("slices"):
-            sliced = rows.withColumn(_SLICE, F.expr(table["slices"])).hint("rebalance", _SLICE)
+            sliced = rows.withColumn(_SLICE, F.expr(table["slices"]))
+            sliced = sliced if ranged else sliced.hint("rebalance", _SLICE)
             sliced.write.partitionBy(_SLICE).parquet(folder)
         else:
             rows.write.parquet(folder)
@@ -283,6 +302,10 @@ def _part_name(version: int) -> str:
     return f"{version:010d}-{uuid4().hex[:8]}"
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(_LIVE).drop(_VERSION, _LIVE)
+
+
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.struct(_VERSION, _LIVE)
     is_newest = age == F.max(age).over(Window.partitionBy(*key))

@@ -8,7 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trayline.functions.aggregates import total
 from trayline.functions.times import hour_start
-from trayline.plans.cleaning.lines import LINE_KEY, identified_sales, sale_moment, with_category_key
+from trayline.operators.partitioning import by_range
+from trayline.plans.cleaning.lines import (
+    LINE_KEY,
+    SALE_KEY_BY_DATE,
+    identified_sales,
+    sale_moment,
+    tally_sales,
+    with_category_key,
+)
 from trayline.sources.scratch import materialize
 from trayline.sources.store import Commit, by_week, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
@@ -23,22 +31,29 @@ def keep_deduplicated_lines(
 ) -> StreamingQuery:
     """Keep ``current_lines``: per line key, its largest amount, its copies and its first row.
 
-    The running values live in Spark's state store, and a batch writes only the keys it changed.
+    The table is the only state. A batch is merged with the stored lines of the checks it touches,
+    and only those checks are written.
     """
-    lines = (
-        with_category_key(identified_sales(raw))
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.max("gross_revenue").alias("gross_revenue"),
-            F.count("*").alias("copies"),
-            F.min("src_row").alias("first_src_row"),
-        )
-    )
 
-    def write_batch(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert(CURRENT_LINES, changed, LINE_KEY)
+    def write_batch(batch: DataFrame, commit: Commit) -> None:
+        tallies = with_category_key(tally_sales(batch)).select(
+            *LINE_KEY, "gross_revenue", "copies", F.col("src_row").alias("first_src_row")
+        )
+        if CURRENT_LINES in commit.store:
+            checks = distinct_keys(batch, "sale_date", "check_id")
+            tallies = tallies.unionByName(commit.store.lookup(CURRENT_LINES, checks))
+        lines = (
+            by_range(tallies, batch.count(), *SALE_KEY_BY_DATE)
+            .groupBy(*LINE_KEY)
+            .agg(
+                F.max("gross_revenue").alias("gross_revenue"),
+                F.sum("copies").alias("copies"),
+                F.min("first_src_row").alias("first_src_row"),
+            )
+        )
+        commit.upsert(CURRENT_LINES, lines, LINE_KEY, slices=by_week("sale_date"), ranged=True)
 
-    return commit_each_batch(lines, output, write_batch, interval, output_mode="update")
+    return commit_each_batch(raw, output, write_batch, interval)
 
 
 def keep_hourly_revenue(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
