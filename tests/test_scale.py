@@ -17,7 +17,7 @@ from trayline.operators.skew import join_counted
 from trayline.plans.baskets.contents import name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
-from trayline.plans.cleaning import lines
+from trayline.plans.cleaning import deliveries, lines
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import healthy_price_gap
@@ -226,3 +226,9 @@ def test_slices_that_were_written_once_are_read_without_a_shuffle(spark, store):
     upsert(0, 2, "a")
     assert shuffles(plan_of(upsert(2, 4, "b"))) == 0
     assert_rows(upsert(3, 5, "c"), list(enumerate("aabcc")))
+
+
+def test_a_delivery_is_merged_and_sliced_by_one_shuffle(spark, odd_dir, store, plans):
+    deliveries.merge_delivery(store, "first", Inputs(spark, odd_dir).pos_lines)
+    (main_plan,) = [plan for plan in plans if "first_exported_at" in plan]
+    assert main_plan.count("rangepartitioning(sale_date") == 1 and "REBALANCE" not in main_plan

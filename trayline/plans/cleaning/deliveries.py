@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.partitioning import by_range
 from trayline.plans.cleaning.lines import (
     DEDUPED_COLUMNS,
     LINE_KEY,
-    SALE_KEY,
+    SALE_KEY_BY_DATE,
     merge_copies,
     tally_sales,
 )
@@ -46,12 +47,15 @@ def merge_delivery(store: TableStore, name: str, delivery: DataFrame) -> bool:
     if LINES_TABLE in store:
         touched = store.lookup(LINES_TABLE, distinct_keys(delivery, "sale_date", "check_id"))
         tallies = tallies.unionByName(touched.select(*tallies.columns))
-    merged = merge_copies(tallies.repartition(*SALE_KEY), **_export_span())
-    progress = _Progress.of(store).plus(delivery)._asdict()
+    before = _Progress.of(store)
+    progress = before.plus(delivery)._asdict()
+    # Ranges of dates serve both the merge and the table's weekly slices.
+    by_date = by_range(tallies, progress["rows"] - before.rows, *SALE_KEY_BY_DATE)
+    merged, weeks = merge_copies(by_date, **_export_span()), by_week("sale_date")
     with store.commit(deliveries=[*applied_deliveries(store), name], merged=progress) as commit:
         side_by_side(
             store.spark,
-            lambda: commit.upsert(LINES_TABLE, merged, LINE_KEY, slices=by_week("sale_date")),
+            lambda: commit.upsert(LINES_TABLE, merged, LINE_KEY, slices=weeks, ranged=True),
             lambda: commit.append(MERGED_ROWS, delivery.select("src_row")),
         )
     return True
