@@ -14,7 +14,7 @@ from trayline.operators.baskets import Baskets
 from trayline.operators.numbering import with_earlier
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.skew import join_counted
-from trayline.plans.baskets.contents import name_line_items
+from trayline.plans.baskets.contents import basket_item_revenue, name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import deliveries, lines
@@ -232,3 +232,12 @@ def test_a_delivery_is_merged_and_sliced_by_one_shuffle(spark, odd_dir, store, p
     deliveries.merge_delivery(store, "first", Inputs(spark, odd_dir).pos_lines)
     (main_plan,) = [plan for plan in plans if "first_exported_at" in plan]
     assert main_plan.count("rangepartitioning(sale_date") == 1 and "REBALANCE" not in main_plan
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_more_baskets_make_more_tasks_rather_than_larger_ones(spark, small_tasks, size):
+    named = spark.range(size).selectExpr(
+        "id DIV 2 AS transaction_id", "string(id % 7) AS item_name", "1 AS gross_revenue"
+    )
+    found = basket_item_revenue(named)
+    assert found.count() == size and largest_task(found) < 1500

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from trayline.operators.partitioning import by_hash
 from trayline.operators.skew import split_crowded
 from trayline.session import task_slots
 from trayline.sources.scratch import materialize
@@ -59,7 +60,8 @@ class Baskets:
 
         lines = lines.select(*key, F.col(item).alias("item"), *measures)
         usual, crowded = split_crowded(lines, key, limit)
-        with_repeats = cls(usual.repartition(*key), crowded, limit, tuple(key), tuple(measures))
+        usual = by_hash(usual, lines.count(), *key)
+        with_repeats = cls(usual, crowded, limit, tuple(key), tuple(measures))
         return with_repeats.transform(merge_repeats)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Baskets:
