@@ -22,7 +22,7 @@ from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import healthy_price_gap
 from trayline.plans.sites.checks import join_checks
-from trayline.plans.star.facts import attach_checks
+from trayline.plans.star.facts import attach_checks, fact_transactions, summarize_checks
 from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import TableStore
@@ -241,3 +241,15 @@ def test_more_baskets_make_more_tasks_rather_than_larger_ones(spark, small_tasks
     )
     found = basket_item_revenue(named)
     assert found.count() == size and largest_task(found) < 1500
+
+
+def test_checks_are_summed_up_and_numbered_by_one_shuffle(one_hot_check, plans):
+    fact_transactions(lines.clean_lines(one_hot_check("'Tea'").where("check_id > 0")))
+    (main_plan,) = [plan for plan in plans if "top_group" in plan]
+    assert shuffles(main_plan) == 1
+
+
+def test_a_huge_check_is_summed_up_like_any_other(one_hot_check, small_tasks):
+    sales = lines.identified_sales(one_hot_check("'Hot - Tea'"))
+    checks = summarize_checks(sales, "src_row", ["day_part"]).where("check_id < 2")
+    assert_rows(checks, [(0, 10_000, 10_000, "Hot", "Lunch"), (1, 1, 1, "Hot", "Lunch")])
