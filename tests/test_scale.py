@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support.plans import assert_scalable, plan_of
 from tests.support.tables import assert_as_defined, assert_rows
 from trayline.operators.baskets import Baskets
-from trayline.operators.numbering import with_earlier
+from trayline.operators.numbering import assign_surrogate_key, with_earlier
 from trayline.operators.pairs import most_frequent_pairs
-from trayline.operators.skew import join_counted
+from trayline.operators.skew import join_counted, join_in_ranges
 from trayline.plans.baskets.contents import basket_item_revenue, name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
@@ -253,3 +253,15 @@ def test_a_huge_check_is_summed_up_like_any_other(one_hot_check, small_tasks):
     sales = lines.identified_sales(one_hot_check("'Hot - Tea'"))
     checks = summarize_checks(sales, "src_row", ["day_part"]).where("check_id < 2")
     assert_rows(checks, [(0, 10_000, 10_000, "Hot", "Lunch"), (1, 1, 1, "Hot", "Lunch")])
+
+
+@pytest.mark.parametrize("huge_check", [0, 3000])
+def test_lines_are_numbered_where_they_meet_their_checks(spark, small_tasks, huge_check):
+    check = f"if(id >= 999 AND id < 999 + {huge_check}, 333, id DIV 3) AS check_id"
+    sales = spark.range(6000).selectExpr("id", check)
+    checks = spark.range(1, 2100, 2).selectExpr("id AS check_id", "-id AS transaction_id")
+    joined = join_in_ranges(sales, checks, "check_id", "id", limit=512)
+    numbered = assign_surrogate_key(joined, ["id"], "number", ranged=True)
+    expected = sorted(sales.join(checks, "check_id").select(*joined.columns).collect())
+    assert_rows(numbered, [(number, *row) for number, row in enumerate(expected, start=1)])
+    assert largest_task(joined) < 1500
