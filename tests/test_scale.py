@@ -18,6 +18,7 @@ from trayline.plans.baskets.contents import basket_item_revenue, name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import deliveries, lines
+from trayline.plans.models.add_ons import basket_completion
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
 from trayline.plans.nutrition.queries import healthy_price_gap
@@ -265,3 +266,19 @@ def test_lines_are_numbered_where_they_meet_their_checks(spark, small_tasks, hug
     expected = sorted(sales.join(checks, "check_id").select(*joined.columns).collect())
     assert_rows(numbered, [(number, *row) for number, row in enumerate(expected, start=1)])
     assert largest_task(joined) < 1500
+
+
+def test_add_on_offers_are_compared_in_tasks_sized_by_their_number(spark, small_tasks, plans):
+    named = spark.range(1200).selectExpr(
+        "id DIV 2 AS transaction_id",
+        "if(id % 2 = 0, 'Tea', 'Soup') AS item_name",
+        "id % 2 AS gross_revenue",
+    )
+    checks = spark.range(600).selectExpr(
+        "id AS transaction_id",
+        "'North' AS transaction_cost_center",
+        "make_timestamp_ntz(2023 + int(id DIV 300), 1, 1, 12, 0, 0) AS sold_at",
+    )
+    assert_rows(basket_completion(named, checks), [(i, "Tea", ["Tea"]) for i in range(300, 600)])
+    (offers,) = [plan for plan in plans if "stands_in" in plan]
+    assert re.search(r"stands_in#\d+, \d+\), REPARTITION_BY_NUM", offers)

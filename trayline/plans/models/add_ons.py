@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayline.operators.partitioning import by_hash
 from trayline.operators.ranking import top_k
 from trayline.operators.skew import join_dimension
 from trayline.plans.baskets.contents import baskets_of
@@ -43,22 +44,21 @@ def basket_completion(
         _meal(F.hour("sold_at")).alias("meal"),
         in_latest_days(checks, test_days).alias("is_test"),
     )
-    members = materialize(baskets_of(named, "gross_revenue").labelled(occasions).members())
-    baskets = materialize(
-        members.groupBy(*occasions.columns)
-        .agg(
-            F.min(F.struct("gross_revenue", "item"))["item"].alias("hidden_item"),
-            (F.count("*") - 1).alias("visible_count"),
-        )
-        .where("visible_count > 0")
+    orders = baskets_of(named, "gross_revenue").labelled(occasions)
+    summary = (
+        F.min(F.struct("gross_revenue", "item"))["item"].alias("hidden_item"),
+        (F.count("*") - 1).alias("visible_count"),
     )
-    visible = members.select("transaction_id", "item").join(baskets, "transaction_id")
-    visible = visible.where("item != hidden_item")
+    summaries = orders.transform(lambda rows: rows.groupBy(*occasions.columns).agg(*summary))
+    baskets = materialize(summaries.members().where("visible_count > 0"))
+    names = orders.transform(lambda rows: rows.select("transaction_id", "item"))
+    visible = names.labelled(baskets).members().where("item != hidden_item")
     cues = materialize(_cues(baskets, visible))
 
-    menus = materialize(members.where("NOT is_test").select("cost_center", "item").distinct())
+    sold = orders.members().where("NOT is_test")
+    menus = materialize(sold.select("cost_center", "item").distinct())
     rules = _learn_rules(cues.where("NOT is_test"))
-    suggestions = _suggest(cues.where("is_test"), visible.where("is_test"), rules, menus, count)
+    suggestions = _suggest(cues.where("is_test"), rules, menus, count)
     return (
         baskets.where("is_test")
         .join(suggestions, "transaction_id", "left")
@@ -93,22 +93,28 @@ def _learn_rules(cues: DataFrame) -> DataFrame:
     return join_dimension(counts, seen, ["kind", "cue"]).withColumn("score", score)
 
 
-def _suggest(
-    cues: DataFrame, visible: DataFrame, rules: DataFrame, menus: DataFrame, count: int
-) -> DataFrame:
+def _suggest(cues: DataFrame, rules: DataFrame, menus: DataFrame, count: int) -> DataFrame:
     """The best ``count`` names per basket that are not on it yet.
 
     Only the top of each cue's list is looked at, and the next entry stands in for all the rest. A
     basket is settled once no such stand-in is among its best; the few others look deeper.
     """
-    settled, depth = [], 2 * count
+    key = ["transaction_id", "item", "stands_in"]
+    on_basket = cues.where("kind = 'item'").select(
+        "transaction_id", F.col("cue").alias("item"), F.lit(False).alias("stands_in")
+    )
+    settled, depth, visible_rows = [], 2 * count, on_basket.count()
     while True:
         offers = join_dimension(cues, _best_add_ons(cues, rules, menus, depth + 1), _CUE_AT_SITE)
         offers = offers.withColumn("stands_in", F.col("place") > depth)
-        on_basket = visible.withColumn("stands_in", F.lit(False))
-        key = ["transaction_id", "item", "stands_in"]
-        candidates = offers.groupBy(*key).agg(F.max("merit").alias("merit"))
-        candidates = candidates.join(on_basket, key, "left_anti")
+        # A name that is on the basket joins its offers as a row without merit, and rules them out.
+        entries = offers.select(*key, "merit").unionByName(on_basket, allowMissingColumns=True)
+        candidates = (
+            by_hash(entries, cues.count() * (depth + 1) + visible_rows, *key)
+            .groupBy(*key)
+            .agg(F.max("merit").alias("merit"), F.max(F.isnull("merit")).alias("is_visible"))
+            .where("NOT is_visible")
+        )
         best = top_k(candidates, "merit", key[1:], count, "rank", by=["transaction_id"])
         found = materialize(
             best.groupBy("transaction_id").agg(
