@@ -18,6 +18,7 @@ from trayline.plans.baskets.contents import basket_item_revenue, name_line_items
 from trayline.plans.baskets.end_to_end import analyse_star
 from trayline.plans.baskets.queries import combo_lift, raw_to_combo_scenarios, top_pairs
 from trayline.plans.cleaning import deliveries, lines
+from trayline.plans.flat.model import flat_transactions
 from trayline.plans.models.add_ons import basket_completion
 from trayline.plans.nutrition.grading import grade_items
 from trayline.plans.nutrition.log import GRADE_KEY
@@ -282,3 +283,10 @@ def test_add_on_offers_are_compared_in_tasks_sized_by_their_number(spark, small_
     assert_rows(basket_completion(named, checks), [(i, "Tea", ["Tea"]) for i in range(300, 600)])
     (offers,) = [plan for plan in plans if "stands_in" in plan]
     assert re.search(r"stands_in#\d+, \d+\), REPARTITION_BY_NUM", offers)
+
+
+def test_flat_checks_are_summed_up_and_indexed_by_one_shuffle(one_hot_check, plans):
+    checks = flat_transactions(one_hot_check("'Tea'").where("check_id IN (2, 10, 100)"))
+    (main_plan,) = [plan for plan in plans if "top_group" in plan]
+    assert shuffles(main_plan) == 1
+    assert_rows(checks.select("row_index", "check_id"), [(0, "10"), (1, "100"), (2, "2")])

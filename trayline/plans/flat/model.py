@@ -48,7 +48,7 @@ def flat_transactions(raw: DataFrame) -> DataFrame:
     """One row per check, repeats counted, indexed by the check number as text."""
     firsts = ("sold_at", "cost_center", "day_part", "is_beverage_on_check")
     checks = summarize_checks(_split(raw), "src_row", firsts)
-    return _indexed(checks, ["check_id"]).select(
+    return _indexed(checks, ["check_id"], ranged=True).select(
         "row_index",
         "check_id",
         "sold_at",
@@ -125,5 +125,5 @@ def _categories_in(rows: DataFrame) -> DataFrame:
     return _indexed(rows.select(*columns).distinct(), columns)
 
 
-def _indexed(rows: DataFrame, order: list[str]) -> DataFrame:
-    return assign_surrogate_key(rows, order, "row_index", start=0)
+def _indexed(rows: DataFrame, order: list[str], ranged: bool = False) -> DataFrame:
+    return assign_surrogate_key(rows, order, "row_index", start=0, ranged=ranged)
