@@ -29,6 +29,7 @@ from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
 from trayline.sources.store import TableStore
 from trayline.streaming.queries import stream_dedupe_lines
+from trayline.streaming.visits import assemble_visits
 
 
 def shuffles(plan):
@@ -290,3 +291,8 @@ def test_flat_checks_are_summed_up_and_indexed_by_one_shuffle(one_hot_check, pla
     (main_plan,) = [plan for plan in plans if "top_group" in plan]
     assert shuffles(main_plan) == 1
     assert_rows(checks.select("row_index", "check_id"), [(0, "10"), (1, "100"), (2, "2")])
+
+
+def test_more_visits_make_more_tasks_rather_than_larger_ones(one_hot_check, small_tasks):
+    found = assemble_visits(one_hot_check("'Tea'").withColumn("sold_at", lines.sale_moment()))
+    assert found.count() == 20_001 and largest_task(found) < 1500

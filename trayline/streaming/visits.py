@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trayline.operators.partitioning import by_hash
 from trayline.operators.skew import split_crowded
 from trayline.plans.cleaning.lines import CROWDED_CHECK_ROWS, sale_moment
 from trayline.sources.scratch import materialize
@@ -50,15 +51,20 @@ def assemble_visits(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     first reduced to minutes, which the calendar bounds, and then look up their minute's visit.
     """
     usual, crowded = split_crowded(rows, _TAB, CROWDED_CHECK_ROWS)
-    numbered = _number_visits(usual, "sold_at", "sold_at", gap_minutes)
-    if crowded is not None:
-        minute = F.struct(F.col("sold_at").cast("date"), F.hour("sold_at"), F.minute("sold_at"))
-        crowded = crowded.withColumn("minute", minute)
-        minutes = crowded.groupBy(*_TAB, "minute").agg(
-            F.min("sold_at").alias("first_at"), F.max("sold_at").alias("last_at")
-        )
-        visits = materialize(_number_visits(minutes, "first_at", "last_at", gap_minutes))
-        numbered = numbered.union(crowded.join(visits, [*_TAB, "minute"]).select(*numbered.columns))
+    usual = by_hash(usual, rows.count(), *_TAB)
+    visits = _sum_up(_number_visits(usual, "sold_at", "sold_at", gap_minutes))
+    if crowded is None:
+        return visits
+    minute = F.struct(F.col("sold_at").cast("date"), F.hour("sold_at"), F.minute("sold_at"))
+    crowded = crowded.withColumn("minute", minute)
+    minutes = crowded.groupBy(*_TAB, "minute").agg(
+        F.min("sold_at").alias("first_at"), F.max("sold_at").alias("last_at")
+    )
+    numbers = materialize(_number_visits(minutes, "first_at", "last_at", gap_minutes))
+    return visits.unionByName(_sum_up(crowded.join(numbers, [*_TAB, "minute"])))
+
+
+def _sum_up(numbered: DataFrame) -> DataFrame:
     return (
         numbered.groupBy(*_TAB, "visit")
         .agg(
