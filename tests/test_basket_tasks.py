@@ -10,6 +10,7 @@ from trayline.catalog import QUERIES
 REPORTS = [
     "item_frequency_in_multi",
     "item_revenue_export",
+    "top_items_in_multi",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
