@@ -11,6 +11,7 @@ REPORTS = [
     "item_frequency_in_multi",
     "item_revenue_export",
     "top_items_in_multi",
+    "stream_pair_counts",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
