@@ -12,6 +12,7 @@ REPORTS = [
     "item_revenue_export",
     "top_items_in_multi",
     "stream_pair_counts",
+    "day_part_top_pairs",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
