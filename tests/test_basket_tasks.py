@@ -13,6 +13,7 @@ REPORTS = [
     "top_items_in_multi",
     "stream_pair_counts",
     "day_part_top_pairs",
+    "beverage_attach_rate",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
