@@ -14,6 +14,7 @@ REPORTS = [
     "stream_pair_counts",
     "day_part_top_pairs",
     "beverage_attach_rate",
+    "site_combo_lift",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
