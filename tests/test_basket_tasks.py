@@ -15,6 +15,7 @@ REPORTS = [
     "day_part_top_pairs",
     "beverage_attach_rate",
     "site_combo_lift",
+    "frequent_combos",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
