@@ -16,6 +16,7 @@ REPORTS = [
     "beverage_attach_rate",
     "site_combo_lift",
     "frequent_combos",
+    "combo_lift",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
