@@ -17,6 +17,7 @@ REPORTS = [
     "site_combo_lift",
     "frequent_combos",
     "combo_lift",
+    "combo_lift_total",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
