@@ -18,6 +18,7 @@ REPORTS = [
     "frequent_combos",
     "combo_lift",
     "combo_lift_total",
+    "scenario_lift",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*transaction_id#\w+, \d+\), REPARTITION_BY_NUM")
 
