@@ -5,6 +5,7 @@ from fractions import Fraction
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -149,3 +150,15 @@ def test_the_sample_documents(spark, small_dir, plain_ids):
             assert (piece.start, piece.doc_tokens, piece.ids_crc32) == (done, len(ids), checksum)
             done += piece.length
         assert done == len(ids)
+
+
+def test_a_later_task_reuses_the_words_that_its_worker_has_encoded(
+    spark, tokenizer, plain_ids, monkeypatch
+):
+    monkeypatch.setattr("trayline.llm.byte_bpe.batch_udf", lambda start, *_: lambda text: start)
+    start_task = tokenizer.encode("text", 0)
+    start_task()(pa.array([" soup and bread"]))
+    later = start_task()
+    monkeypatch.setattr(later, "_tokenizer", None)
+    (ids,) = later(pa.array([" bread and soup"])).to_pylist()
+    assert np.frombuffer(ids, tokenizer.id_type).tolist() == plain_ids(" bread and soup")
