@@ -27,6 +27,7 @@ from trayline.plans.sites.checks import join_checks
 from trayline.plans.star.facts import attach_checks, fact_transactions, summarize_checks
 from trayline.plans.star.queries import star_schema_load
 from trayline.sources.inputs import Inputs
+from trayline.sources.scratch import materialize
 from trayline.sources.store import TableStore
 from trayline.streaming.queries import stream_dedupe_lines
 from trayline.streaming.visits import assemble_visits
@@ -294,5 +295,7 @@ def test_flat_checks_are_summed_up_and_indexed_by_one_shuffle(one_hot_check, pla
 
 
 def test_more_visits_make_more_tasks_rather_than_larger_ones(one_hot_check, small_tasks):
-    found = assemble_visits(one_hot_check("'Tea'").withColumn("sold_at", lines.sale_moment()))
+    # Written down, since Spark would fold the constant site out of the keys.
+    rows = materialize(one_hot_check("'Tea'").withColumn("sold_at", lines.sale_moment()))
+    found = assemble_visits(rows)
     assert found.count() == 20_001 and largest_task(found) < 1500
