@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trayline.operators.partitioning import by_hash
-from trayline.operators.skew import split_crowded
+from trayline.operators.skew import broadcast_if_small, split_crowded
 from trayline.session import task_slots
 from trayline.sources.scratch import materialize
 
@@ -59,8 +59,9 @@ class Baskets:
             return rows.groupBy(*key, "item").agg(*sums) if sums else rows.distinct()
 
         lines = lines.select(*key, F.col(item).alias("item"), *measures)
-        usual, crowded = split_crowded(lines, key, limit)
-        usual = by_hash(usual, lines.count(), *key)
+        line_count = lines.count()
+        usual, crowded = split_crowded(lines, key, limit, line_count)
+        usual = by_hash(usual, line_count, *key)
         with_repeats = cls(usual, crowded, limit, tuple(key), tuple(measures))
         return with_repeats.transform(merge_repeats)
 
@@ -83,8 +84,9 @@ class Baskets:
         return replace(self, gathered=self._gathered().withColumn("members", doubled))
 
     def keep_items(self, items: DataFrame) -> Baskets:
-        """Leave only the items that occur in the ``item`` column of ``items``."""
-        return self.transform(lambda rows: rows.join(items.select("item"), "item", "left_semi"))
+        """Leave only the items that occur in the ``item`` column of ``items``, a written table."""
+        wanted = broadcast_if_small(items.select("item"))
+        return self.transform(lambda rows: rows.join(wanted, "item", "left_semi"))
 
     def labelled(self, labels: DataFrame) -> Baskets:
         """Attach the other columns of a table with one row per key. Baskets without one go."""
@@ -170,7 +172,12 @@ class Baskets:
     def _gathered(self) -> DataFrame:
         if self.gathered is not None:
             return self.gathered
-        return self.usual.groupBy(*self._basket).agg(self._gather(F.lit(True)).alias("members"))
+        # A window sorts once, where an aggregate sorts twice and serialises every basket between.
+        by_item = Window.partitionBy(*self._basket).orderBy("item")
+        whole = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        members = F.collect_list(F.struct("item", *self.measures)).over(whole).alias("members")
+        place = F.row_number().over(by_item).alias("_place")
+        return self.usual.select(*self._basket, members, place).where("_place = 1").drop("_place")
 
     def _tiles(self, copies: DataFrame, axes: list[str], tiles: DataFrame) -> GroupedData:
         # Tiles are few bytes and much work, so their number decides the tasks, not their size.

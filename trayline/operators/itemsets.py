@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.baskets import Baskets
+from trayline.operators.skew import broadcast_if_small
 from trayline.sources.scratch import materialize, release
 
 
@@ -44,7 +45,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
         )
         levels.append(materialize(counted.where(F.col("frequency") >= min_baskets)))
         if size < max_size:
-            frequent = candidates.join(levels[-1], ["stem", "item"], "left_semi")
+            found = broadcast_if_small(levels[-1])
+            frequent = candidates.join(found, ["stem", "item"], "left_semi")
             siblings = [*key, "stem", "stem_total"]
             grouped = Baskets.from_lines(frequent, siblings, "item", [measure], baskets.limit)
             pairs = grouped.basket_pairs()

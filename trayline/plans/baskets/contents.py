@@ -16,7 +16,7 @@ from trayline.functions.money import AMOUNT_TOTAL
 from trayline.operators.baskets import MAX_GATHERED_LINES, Baskets
 from trayline.operators.pairs import most_frequent_pairs
 from trayline.operators.ranking import top_k
-from trayline.operators.skew import join_dimension, join_sparing_crowded
+from trayline.operators.skew import distinct_rows, join_dimension, join_sparing_crowded
 from trayline.sources.scratch import materialize
 
 
@@ -33,7 +33,8 @@ def baskets_of(named: DataFrame, *measures: str, by: Sequence[str] = ()) -> Bask
 
 def basket_count(named: DataFrame) -> DataFrame:
     """One row and one column: the number of baskets."""
-    return named.agg(F.count_distinct("transaction_id").alias("basket_count"))
+    baskets = distinct_rows(named.select("transaction_id"))
+    return baskets.agg(F.count("transaction_id").alias("basket_count"))
 
 
 def build_baskets(named: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trayline.operators.skew import distinct_rows
 from trayline.plans.baskets.contents import baskets_of, name_line_items
+from trayline.sources.scratch import materialize
 from trayline.sources.store import Commit, by_id_range, distinct_keys
 from trayline.streaming.runner import accumulate, commit_each_batch
 
@@ -26,10 +28,11 @@ def keep_pair_counts(
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         named = name_line_items(batch, items).select("transaction_id", "item_name")
-        arrived = commit.append(BASKET_ITEMS, named.distinct(), by_id_range("transaction_id"))
+        arrived = commit.append(BASKET_ITEMS, distinct_rows(named), by_id_range("transaction_id"))
         contents = arrived.withColumn("earlier", F.lit(0))
         if BASKET_ITEMS in commit.store:
-            known = commit.store.lookup(BASKET_ITEMS, distinct_keys(arrived, "transaction_id"))
+            touched = distinct_keys(arrived, "transaction_id")
+            known = materialize(commit.store.lookup(BASKET_ITEMS, touched, sized=True))
             contents = contents.unionByName(known.withColumn("earlier", F.lit(1)))
         baskets, is_new = baskets_of(contents, "earlier"), F.col("earlier") == 0
         among_new = baskets.transform(lambda rows: rows.where(is_new)).basket_pairs()
