@@ -29,3 +29,19 @@ def test_baskets_are_formed_in_tasks_of_bounded_size(spark, small_dir, plans, mo
     monkeypatch.setattr("trayline.operators.partitioning.ROWS_PER_TASK", 600)
     assert_as_defined(QUERIES[name](spark, small_dir), small_dir, name)
     assert any(SIZED_SHUFFLE.search(plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "item_frequency_in_multi",
+    ],
+)
+def test_no_step_groups_baskets_in_a_fixed_number_of_tasks(
+    spark, small_dir, plans, settings, monkeypatch, name
+):
+    monkeypatch.setattr("trayline.operators.partitioning.ROWS_PER_TASK", 600)
+    settings({"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_as_defined(QUERIES[name](spark, small_dir), small_dir, name)
+    widths = re.findall(r"hashpartitioning\([^)]*\btransaction_id#[^)]* (\d+)\)", "".join(plans))
+    assert min(map(int, widths)) > 2
