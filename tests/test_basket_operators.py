@@ -1,11 +1,13 @@
 """Pairs and itemsets against brute force, with limits so low that many baskets are crowded."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
+from tests.support.plans import plan_of
 from tests.support.tables import assert_rows
 from trayline.operators.baskets import Baskets
 from trayline.operators.itemsets import frequent_itemsets
@@ -86,3 +88,11 @@ def test_frequent_itemsets(spark, lines, limit):
     ]
     assert any(len(names) == 4 for names, _, _ in expected)
     assert_rows(frequent_itemsets(make_baskets(spark, lines, limit), 2, 4), expected)
+
+
+def test_items_and_labels_are_each_sorted_once(spark, lines, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    labels = spark.range(90).selectExpr("id AS basket", "string(id % 2) AS label")
+    pairs = make_baskets(spark, lines, 1000).with_gathered().labelled(labels).basket_pairs()
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan_of(pairs), re.MULTILINE)) == 2
+    assert pairs.count() == sum(count for count, _, _ in all_subsets(lines, 2).values())

@@ -32,7 +32,7 @@ class Baskets:
     A row has the ``key`` columns that identify its basket, any ``labels`` that describe the basket,
     ``item``, and the item's ``measures``. ``usual`` holds the baskets of at most ``limit`` lines,
     partitioned by basket. ``crowded`` holds the larger ones, if any, spread over the cluster.
-    ``gathered`` is set by ``stored``, and has each usual basket as one row with its ``members``.
+    ``gathered``, where a step has set it, has each usual basket as one row with its ``members``.
     """
 
     usual: DataFrame
@@ -51,8 +51,13 @@ class Baskets:
         item: str,
         measures: Sequence[str] = (),
         limit: int = MAX_GATHERED_LINES,
+        label_rows: int = 0,
     ) -> Baskets:
-        """Form a basket per ``key``; ``measures`` are summed over an item's lines in a basket."""
+        """Form a basket per ``key``; ``measures`` are summed over an item's lines in a basket.
+
+        ``label_rows`` is the size of a table to be given to ``labelled``. The same tasks sort its
+        rows, so those count towards the number of tasks.
+        """
 
         def merge_repeats(rows: DataFrame) -> DataFrame:
             sums = [F.sum(measure).alias(measure) for measure in measures]
@@ -61,7 +66,7 @@ class Baskets:
         lines = lines.select(*key, F.col(item).alias("item"), *measures)
         line_count = lines.count()
         usual, crowded = split_crowded(lines, key, limit, line_count)
-        usual = by_hash(usual, line_count, *key)
+        usual = by_hash(usual, line_count + label_rows, *key)
         with_repeats = cls(usual, crowded, limit, tuple(key), tuple(measures))
         return with_repeats.transform(merge_repeats)
 
@@ -77,6 +82,10 @@ class Baskets:
         crowded = None if self.crowded is None else materialize(self.crowded)
         return replace(self, usual=usual, crowded=crowded, gathered=gathered)
 
+    def with_gathered(self) -> Baskets:
+        """Gather the baskets now, so that labels attached later are not sorted with every item."""
+        return replace(self, gathered=self._gathered())
+
     def pairing_singles(self, lines: str) -> Baskets:
         """Let the item of a one-line basket pair with itself, so that pair counts count it too."""
         members = F.col("members")
@@ -92,7 +101,8 @@ class Baskets:
         """Attach the other columns of a table with one row per key. Baskets without one go."""
         names = tuple(name for name in labels.columns if name not in self.key)
         joined = self.transform(lambda rows: rows.join(labels, list(self.key)))
-        return replace(joined, labels=self.labels + names)
+        gathered = None if self.gathered is None else self.gathered.join(labels, list(self.key))
+        return replace(joined, labels=self.labels + names, gathered=gathered)
 
     def members(self) -> DataFrame:
         """One row per basket and item."""

@@ -26,9 +26,12 @@ def name_line_items(lines: DataFrame, items: DataFrame, *attributes: str) -> Dat
     return join_dimension(sales, items.select("item_id", "item_name", *attributes), ["item_id"])
 
 
-def baskets_of(named: DataFrame, *measures: str, by: Sequence[str] = ()) -> Baskets:
+def baskets_of(
+    named: DataFrame, *measures: str, by: Sequence[str] = (), label_rows: int = 0
+) -> Baskets:
     """Named lines as baskets. With ``by``, a transaction makes one basket per group."""
-    return Baskets.from_lines(named, [*by, "transaction_id"], "item_name", measures)
+    key = [*by, "transaction_id"]
+    return Baskets.from_lines(named, key, "item_name", measures, label_rows=label_rows)
 
 
 def basket_count(named: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ def day_part_top_pairs(named: DataFrame, checks: DataFrame, k: int = 10) -> Data
     occasions = checks.select(
         "transaction_id", F.col("transaction_cost_center").alias("cost_center"), "day_part"
     )
-    baskets = baskets_of(named, "gross_revenue").labelled(occasions)
+    baskets = baskets_of(named, "gross_revenue", label_rows=occasions.count())
+    baskets = baskets.with_gathered().labelled(occasions)
     return (
         most_frequent_pairs(baskets, k, by=baskets.labels)
         .withColumn("total_revenue", F.col("gross_revenue").cast(AMOUNT_TOTAL))
