@@ -9,7 +9,7 @@ from tests.support.tables import assert_as_defined, read_table, write_table
 from trayline.catalog import QUERIES
 
 
-@pytest.mark.parametrize("name", ["day_part_top_pairs"])
+@pytest.mark.parametrize("name", ["beverage_attach_rate", "day_part_top_pairs"])
 def test_many_checks_beside_few_lines_make_more_tasks(
     spark, small_dir, tmp_path, settings, monkeypatch, name
 ):

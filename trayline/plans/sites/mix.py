@@ -100,7 +100,8 @@ def profit_rollup(lines: DataFrame, items: DataFrame) -> DataFrame:
 def beverage_attach_rate(lines: DataFrame, items: DataFrame, checks: DataFrame) -> DataFrame:
     """Per site and dish, the share of its checks that the till flags as having a drink."""
     flags = site_checks(checks).select("transaction_id", "cost_center", "has_beverage")
-    orders = baskets_of(name_line_items(lines, items.where(~is_beverage()))).labelled(flags)
+    named = name_line_items(lines, items.where(~is_beverage()))
+    orders = baskets_of(named, label_rows=flags.count()).labelled(flags)
     check_count, with_beverage = F.count("*"), F.count_if("has_beverage")
     dishes = (
         orders.members()
