@@ -38,6 +38,7 @@ def test_baskets_are_formed_in_tasks_of_bounded_size(spark, small_dir, plans, mo
         "item_revenue_export",
         "top_items_in_multi",
         "site_combo_lift",
+        "combo_lift",
     ],
 )
 def test_no_step_groups_baskets_in_a_fixed_number_of_tasks(
