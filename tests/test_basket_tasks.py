@@ -39,6 +39,7 @@ def test_baskets_are_formed_in_tasks_of_bounded_size(spark, small_dir, plans, mo
         "top_items_in_multi",
         "site_combo_lift",
         "combo_lift",
+        "combo_lift_total",
     ],
 )
 def test_no_step_groups_baskets_in_a_fixed_number_of_tasks(
