@@ -40,6 +40,7 @@ def test_baskets_are_formed_in_tasks_of_bounded_size(spark, small_dir, plans, mo
         "site_combo_lift",
         "combo_lift",
         "combo_lift_total",
+        "scenario_lift",
     ],
 )
 def test_no_step_groups_baskets_in_a_fixed_number_of_tasks(
