@@ -221,3 +221,13 @@ def test_no_file_name_loads_twice_through_restarts(spark, tmp_path, store):
     write_table(folder, "pos_workbooks", later, "later")
     loaded, _ = catch_up_on_exports(spark, folder, store)
     assert_rows(loaded, [("a.xlsx", 1), ("b.xlsx", 3)])
+
+
+def test_arriving_basket_items_are_merged_and_sliced_by_one_sized_shuffle(
+    spark, small_dir, plans, monkeypatch
+):
+    monkeypatch.setattr("trayline.operators.partitioning.ROWS_PER_TASK", 600)
+    assert_as_defined(queries.stream_pair_counts(spark, small_dir), small_dir, "stream_pair_counts")
+    writes = [plan for plan in plans if "AS slice#" in plan and "item_a" not in plan]
+    assert writes and all("REPARTITION_BY_NUM" in plan for plan in writes)
+    assert not any("REBALANCE" in plan for plan in writes)

@@ -224,9 +224,11 @@ class Commit:
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.store.spark, *writes)))
 
-    def append(self, name: str, rows: DataFrame, slices: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(name, rows, slices=slices, extend=True)
+    def append(
+        self, name: str, rows: DataFrame, slices: str | None = None, ranged: bool = False
+    ) -> DataFrame:
+        """Add ``rows`` to the table. ``ranged`` is as in ``upsert``."""
+        return self._write(name, rows, slices=slices, extend=True, ranged=ranged)
 
     def upsert(
         self,

@@ -28,7 +28,8 @@ def keep_pair_counts(
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         named = name_line_items(batch, items).select("transaction_id", "item_name")
-        arrived = commit.append(BASKET_ITEMS, distinct_rows(named), by_id_range("transaction_id"))
+        arrived = distinct_rows(named, ranged=True)
+        arrived = commit.append(BASKET_ITEMS, arrived, by_id_range("transaction_id"), ranged=True)
         contents = arrived.withColumn("earlier", F.lit(0))
         if BASKET_ITEMS in commit.store:
             touched = distinct_keys(arrived, "transaction_id")
