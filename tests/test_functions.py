@@ -74,6 +74,12 @@ def test_folding_agrees_with_unicode_on_every_character(check):
     check(text.fold_accents, ["string"], cases)
 
 
+def test_folding_agrees_with_unicode_on_each_latin_letter_in_a_word(check):
+    texts = [f"é{chr(code)}x" for code in range(0x300)]
+    cases = {t: "".join(filter(str.isascii, unicodedata.normalize("NFKD", t))) for t in texts}
+    check(text.fold_accents, ["string"], cases)
+
+
 def test_times_of_day(check):
     day = date(2024, 3, 10)
     cases = {
@@ -148,6 +154,8 @@ def test_replies_become_grades(check):
         ([("b", 1), ("a", 3), ("b", 3)], "b"),
         ([(None, 9), ("z", 1)], "z"),
         ([(None, 1), (None, 2)], None),
+        ([("a", 1), (None, 5), ("a", 2)], "a"),
+        ([], None),
     ],
 )
 def test_weighted_mode(spark, votes, winner):

@@ -299,3 +299,13 @@ def test_more_visits_make_more_tasks_rather_than_larger_ones(one_hot_check, smal
     rows = materialize(one_hot_check("'Tea'").withColumn("sold_at", lines.sale_moment()))
     found = assemble_visits(rows)
     assert found.count() == 20_001 and largest_task(found) < 1500
+
+
+def test_the_whole_job_counts_no_single_checks_and_pairs_plain_numbers(
+    spark, small_dir, small_tasks, plans
+):
+    assert_as_defined(raw_to_combo_scenarios(spark, small_dir), small_dir, "raw_to_combo_scenarios")
+    counts = [plan for plan in plans if "partial_count" in plan]
+    assert not [plan for plan in counts if "hashpartitioning(check_id" in plan]
+    (pair_plan, *_) = [plan for plan in plans if "posexplode(members" in plan]
+    assert "members:array<struct<item:bigint" in pair_plan
