@@ -58,17 +58,12 @@ class Baskets:
         ``label_rows`` is the size of a table to be given to ``labelled``. The same tasks sort its
         rows, so those count towards the number of tasks.
         """
-
-        def merge_repeats(rows: DataFrame) -> DataFrame:
-            sums = [F.sum(measure).alias(measure) for measure in measures]
-            return rows.groupBy(*key, "item").agg(*sums) if sums else rows.distinct()
-
         lines = lines.select(*key, F.col(item).alias("item"), *measures)
         line_count = lines.count()
         usual, crowded = split_crowded(lines, key, limit, line_count)
-        usual = by_hash(usual, line_count + label_rows, *key)
-        with_repeats = cls(usual, crowded, limit, tuple(key), tuple(measures))
-        return with_repeats.transform(merge_repeats)
+        usual = _merge_sorted_repeats(by_hash(usual, line_count + label_rows, *key), key, measures)
+        crowded = None if crowded is None else _merge_repeats(crowded, key, measures)
+        return cls(usual, crowded, limit, tuple(key), tuple(measures))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Baskets:
         """Apply a step, such as a filter on items, to the rows of all baskets."""
@@ -205,3 +200,24 @@ class Baskets:
         both = firsts.withColumn("_y", F.explode("_partners"))
         in_order = F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")
         return both.select(*self._basket, *in_order)
+
+
+def _merge_repeats(lines: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per basket and item. Repeats are combined before they are shuffled."""
+    sums = [F.sum(measure).alias(measure) for measure in measures]
+    return lines.groupBy(*key, "item").agg(*sums) if sums else lines.distinct()
+
+
+def _merge_sorted_repeats(
+    lines: DataFrame, key: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """``_merge_repeats`` for lines that are partitioned by basket, holding each of them once.
+
+    Later windows and joins by basket use this same sort. An aggregate would keep nearly every line
+    in two hash tables beside it.
+    """
+    repeats = Window.partitionBy(*key, "item").orderBy("item")
+    whole = repeats.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = (F.sum(measure).over(whole).alias(measure) for measure in measures)
+    place = F.row_number().over(repeats).alias("_place")
+    return lines.select(*key, "item", *sums, place).where("_place = 1").drop("_place")
