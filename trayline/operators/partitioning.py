@@ -1,7 +1,8 @@
 """Shuffles whose number of tasks follows the number of rows.
 
 Spark sizes a shuffle by a fixed count and by compressed bytes. Till data compresses so well that
-a task then sorts or groups millions of rows, and ever more once that count is reached.
+a task then sorts or groups millions of rows, and ever more once that count is reached. Its file
+splits are too large for the same reason, so a wide shuffle also makes the session's splits smaller.
 """
 
 from __future__ import annotations
@@ -10,19 +11,21 @@ import math
 
 from pyspark.sql import DataFrame
 
-from trayline.session import task_slots
+from trayline.session import fit_splits, task_slots
 
 ROWS_PER_TASK = 500_000
+# A task streams its rows to this many others. For more, it holds all of them and sorts them first.
+_MAX_STREAMED_WIDTH = 200
 
 
 def by_hash(df: DataFrame, rows: int, *key: str) -> DataFrame:
     """Partition a table of about ``rows`` rows by a hash of ``key``, in tasks of bounded size."""
-    return df.repartition(*_width(df, rows), *key)
+    return df.repartition(*_fit_tasks(df, rows), *key)
 
 
 def by_range(df: DataFrame, rows: int, *key: str) -> DataFrame:
     """Like ``by_hash``, in ranges. Neighbours stay together, so they compress better on the way."""
-    return df.repartitionByRange(*_width(df, rows), *key)
+    return df.repartitionByRange(*_fit_tasks(df, rows), *key)
 
 
 def fits_one_task(rows: int) -> bool:
@@ -30,9 +33,12 @@ def fits_one_task(rows: int) -> bool:
     return rows <= ROWS_PER_TASK
 
 
-def _width(df: DataFrame, rows: int) -> tuple[int, ...]:
+def _fit_tasks(df: DataFrame, rows: int) -> tuple[int, ...]:
     """Whole waves of tasks. What would fit in one task is left to Spark."""
     if fits_one_task(rows):
         return ()
     slots = task_slots(df.sparkSession)
-    return (slots * math.ceil(rows / (slots * ROWS_PER_TASK)),)
+    width = slots * math.ceil(rows / (slots * ROWS_PER_TASK))
+    if width > _MAX_STREAMED_WIDTH:
+        fit_splits(df.sparkSession)
+    return (width,)
