@@ -1,5 +1,7 @@
 """Crowded keys of a large table are found exactly, without a counter for every key."""
 
+import re
+
 import pytest
 
 from tests.support.tables import assert_rows
@@ -24,3 +26,39 @@ def test_only_baskets_over_the_limit_are_crowded(spark, monkeypatch, few_buckets
     usual, crowded = split_crowded(spark.range(20_000).selectExpr(basket), ["basket"], 512, 20_000)
     assert_rows(crowded.groupBy("basket").count(), [(-1, 513)])
     assert usual.count() == 20_000 - 513
+
+
+def counted_where_read(plans, column):
+    """The plans in which a task counts all values of a column that it reads, however many."""
+    counting = [plan for plan in plans if re.search(rf"Keys \[1\]: \[{column}#", plan)]
+    return [plan for plan in counting if "REPARTITION_BY_NUM" not in plan]
+
+
+def test_a_task_keeps_no_more_counters_as_the_table_grows(spark, plans):
+    basket = "CASE WHEN id < 513 THEN -1 WHEN id < 1025 THEN -2 ELSE id END AS basket"
+    _, crowded = split_crowded(spark.range(140_000).selectExpr(basket), ["basket"], 512, 140_000)
+    bucket_counts = re.findall(r", 42\), (\d+)\) AS _bucket", "".join(plans))
+    assert max(map(int, bucket_counts)) <= 1000
+    assert not counted_where_read(plans, "basket")
+    assert_rows(crowded.groupBy("basket").count(), [(-1, 513)])
+
+
+def test_a_huge_basket_is_found_beside_others_without_shuffling_its_lines(
+    spark, plans, monkeypatch
+):
+    monkeypatch.setattr("trayline.operators.skew._MAX_SHUFFLED_COPIES", 2000)
+    basket = "CASE WHEN id < 9 THEN -1 WHEN id < 17 THEN -2 WHEN id < 9000 THEN -3 ELSE id END"
+    lines = spark.range(20_000).selectExpr(f"{basket} AS basket")
+    usual, crowded = split_crowded(lines, ["basket"], 8, 20_000)
+    assert re.search(r"Join type: LeftAnti.*REPARTITION_BY_NUM", plans[-1], re.DOTALL)
+    assert_rows(crowded.groupBy("basket").count(), [(-1, 9), (-3, 8983)])
+    assert usual.count() == 20_000 - 9 - 8983
+
+
+@pytest.mark.parametrize("few_buckets", [True, False])
+def test_many_suspects_are_counted_in_tasks_of_bounded_size(spark, plans, monkeypatch, few_buckets):
+    monkeypatch.setattr("trayline.operators.skew.is_small", lambda table: few_buckets)
+    lines = spark.range(20_000).selectExpr("if(id < 6000, -(id DIV 600), id) AS basket")
+    _, crowded = split_crowded(lines, ["basket"], 512, 20_000)
+    assert not counted_where_read(plans, "basket")
+    assert_rows(crowded.groupBy("basket").count(), [(-basket, 600) for basket in range(10)])
