@@ -33,6 +33,8 @@ class Baskets:
     ``item``, and the item's ``measures``. ``usual`` holds the baskets of at most ``limit`` lines,
     partitioned by basket. ``crowded`` holds the larger ones, if any, spread over the cluster.
     ``gathered``, where a step has set it, has each usual basket as one row with its ``members``.
+    Until they are stored or transformed, ``lines`` has the ``line_count`` lines that made them.
+    Those tell how often an item can occur at most, without a shuffle by basket.
     """
 
     usual: DataFrame
@@ -42,6 +44,8 @@ class Baskets:
     measures: tuple[str, ...] = ()
     labels: tuple[str, ...] = ()
     gathered: DataFrame | None = None
+    lines: DataFrame | None = None
+    line_count: int = 0
 
     @classmethod
     def from_lines(
@@ -63,39 +67,54 @@ class Baskets:
         usual, crowded = split_crowded(lines, key, limit, line_count)
         usual = _merge_sorted_repeats(by_hash(usual, line_count + label_rows, *key), key, measures)
         crowded = None if crowded is None else _merge_repeats(crowded, key, measures)
-        return cls(usual, crowded, limit, tuple(key), tuple(measures))
+        return cls(
+            usual, crowded, limit, tuple(key), tuple(measures), lines=lines, line_count=line_count
+        )
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Baskets:
         """Apply a step, such as a filter on items, to the rows of all baskets."""
-        crowded = None if self.crowded is None else step(self.crowded)
-        return replace(self, usual=step(self.usual), crowded=crowded, gathered=None)
+        return replace(self._with_rows(step), lines=None)
 
     def stored(self) -> Baskets:
         """Write the baskets down, so that no analysis of them has to shuffle by basket again."""
         gathered = materialize(self._gathered())
         usual = gathered.select(*self._basket, F.inline("members"))
         crowded = None if self.crowded is None else materialize(self.crowded)
-        return replace(self, usual=usual, crowded=crowded, gathered=gathered)
+        return replace(self, usual=usual, crowded=crowded, gathered=gathered, lines=None)
 
     def with_gathered(self) -> Baskets:
         """Gather the baskets now, so that labels attached later are not sorted with every item."""
         return replace(self, gathered=self._gathered())
 
-    def pairing_singles(self, lines: str) -> Baskets:
-        """Let the item of a one-line basket pair with itself, so that pair counts count it too."""
+    def pairing_singles(self, lines: str, wanted: str | None = None) -> Baskets:
+        """Let the item of a one-line basket pair with itself, so that pair counts count it too.
+
+        With the true-or-false measure ``wanted``, larger baskets pair only the items that have it.
+        """
         members = F.col("members")
-        doubled = F.when(is_single(lines), F.concat(members, members)).otherwise(members)
+        paired = members if wanted is None else F.filter(members, lambda member: member[wanted])
+        doubled = F.when(is_single(lines), F.concat(members, members)).otherwise(paired)
         return replace(self, gathered=self._gathered().withColumn("members", doubled))
 
     def keep_items(self, items: DataFrame) -> Baskets:
         """Leave only the items that occur in the ``item`` column of ``items``, a written table."""
         wanted = broadcast_if_small(items.select("item"))
-        return self.transform(lambda rows: rows.join(wanted, "item", "left_semi"))
+        return self._with_rows(lambda rows: rows.join(wanted, "item", "left_semi"))
+
+    def with_measures(self, table: DataFrame, on: Sequence[str]) -> Baskets:
+        """Add as measures the other columns of a written table with one row per ``on``, or none."""
+        names = tuple(name for name in table.columns if name not in on)
+        found = broadcast_if_small(table).withColumnsRenamed({name: f"_{name}" for name in on})
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on]
+        joined = self._with_rows(
+            lambda rows: rows.join(found, same, "left").select(*rows.columns, *names)
+        )
+        return replace(joined, measures=self.measures + names)
 
     def labelled(self, labels: DataFrame) -> Baskets:
         """Attach the other columns of a table with one row per key. Baskets without one go."""
         names = tuple(name for name in labels.columns if name not in self.key)
-        joined = self.transform(lambda rows: rows.join(labels, list(self.key)))
+        joined = self._with_rows(lambda rows: rows.join(labels, list(self.key)))
         gathered = None if self.gathered is None else self.gathered.join(labels, list(self.key))
         return replace(joined, labels=self.labels + names, gathered=gathered)
 
@@ -171,6 +190,10 @@ class Baskets:
     def _basket(self) -> tuple[str, ...]:
         return self.key + self.labels
 
+    def _with_rows(self, step: Callable[[DataFrame], DataFrame]) -> Baskets:
+        crowded = None if self.crowded is None else step(self.crowded)
+        return replace(self, usual=step(self.usual), crowded=crowded, gathered=None)
+
     def _gather(self, wanted: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted, F.struct("item", *self.measures))))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.baskets import Baskets
+from trayline.operators.partitioning import fits_one_task
 from trayline.operators.ranking import top_k
+from trayline.operators.skew import broadcast_if_small, is_small
 from trayline.sources.scratch import materialize
 
 
@@ -27,9 +30,13 @@ def most_frequent_pairs(baskets: Baskets, k: int, by: Sequence[str] = ()) -> Dat
 
     The result is exact, yet crowded baskets are not expanded in full. The usual baskets give a
     frequency that the top ``k`` reach for certain, and an item in fewer baskets than that cannot be
-    in a pair that does.
+    in a pair that does. With many lines, the best sellers do the same for the usual baskets.
     """
-    counts = pair_frequency(replace(baskets, crowded=None), by)
+    usual, contenders = replace(baskets, crowded=None), _contenders(baskets, k, by)
+    if contenders is not None:
+        marked = usual.with_measures(contenders, [*by, "item"])
+        usual = replace(usual, usual=marked.usual.where("_contends"), gathered=None)
+    counts = pair_frequency(usual, by)
     return _best(counts if baskets.crowded is None else materialize(counts), baskets, k, by)
 
 
@@ -38,10 +45,15 @@ def most_frequent_pairs_and_singles(
 ) -> tuple[DataFrame, DataFrame]:
     """``most_frequent_pairs`` without measures, and each ``item``'s ``frequency`` on its own.
 
-    A query that uses both shuffles by basket once. The measure ``lines`` counts an item's lines.
+    Both come from one shuffle by basket. The measure ``lines`` counts an item's lines.
     """
-    usual = replace(baskets.pairing_singles(lines), crowded=None, measures=())
-    counts = pair_frequency(usual, by)
+    contenders = _contenders(baskets, k, by)
+    if contenders is None:
+        paired = baskets.pairing_singles(lines)
+    else:
+        marked = baskets.with_measures(contenders, [*by, "item"])
+        paired = marked.pairing_singles(lines, "_contends")
+    counts = pair_frequency(replace(paired, crowded=None, measures=()), by)
     if baskets.crowded is not None:
         counts = materialize(counts)
     alone = F.col("item_a").eqNullSafe(F.col("item_b"))
@@ -72,28 +84,52 @@ def add_up_pairs(
     )
 
 
-def _best(usual_counts: DataFrame, baskets: Baskets, k: int, by: Sequence[str]) -> DataFrame:
-    """The top pairs, given the counts over the usual baskets."""
+def _contenders(baskets: Baskets, k: int, by: Sequence[str]) -> DataFrame | None:
+    """The items of each group that can be in a top pair, or None where all are to be paired.
+
+    The pairs among a few best sellers are counted first, over all usual baskets. The top ``k`` are
+    at least as frequent as the ``k``-th of those, so an item on fewer lines is in none of them.
+    That floor rises with the sales, so more sales do not make more contenders.
+    """
+    if baskets.lines is None or baskets.labels or fits_one_task(baskets.line_count):
+        return None
+    sold = materialize(_lines_per_item(baskets, by))
+    # So many items make about twice ``k`` pairs.
+    leaders = top_k(sold, "count", ["item"], math.isqrt(4 * max(k, 0)) + 1, "_rank", by)
+    leaders = broadcast_if_small(materialize(leaders))
+    rows = baskets.usual.join(leaders, [*by, "item"], "left_semi")
+    leading = Baskets(rows, None, baskets.limit, baskets.key)
+    with_floor = _with_floor(sold, pair_frequency(leading, by), k, by)
+    found = materialize(with_floor.where("count >= _floor").select(*by, "item"))
+    return found.withColumn("_contends", F.lit(True)) if is_small(found) else None
 
-    def ranked(counts: DataFrame) -> DataFrame:
-        return top_k(counts, "frequency", ["first_basket", "item_a", "item_b"], k, "pair_rank", by)
 
+def _lines_per_item(baskets: Baskets, by: Sequence[str]) -> DataFrame:
+    return baskets.lines.groupBy(*by, "item").count()
+
+
+def _best(usual_counts: DataFrame, baskets: Baskets, k: int, by: Sequence[str]) -> DataFrame:
+    """The top pairs, given the counts over the usual baskets."""
     if baskets.crowded is None:
-        return ranked(usual_counts)
+        return _ranked(usual_counts, k, by)
 
-    floors = ranked(usual_counts).where(F.col("pair_rank") == k).select(*by, "frequency")
-    hopeless = _items_below(baskets.item_counts(by), floors, by)
+    with_floor = _with_floor(baskets.item_counts(by), usual_counts, k, by)
+    hopeless = materialize(with_floor.where("baskets < _floor").select(*by, "item"))
     same_item = [baskets.crowded[name].eqNullSafe(hopeless[name]) for name in (*by, "item")]
     contenders = replace(baskets, crowded=baskets.crowded.join(hopeless, same_item, "left_anti"))
     both = usual_counts.unionByName(as_pair_counts(contenders.crowded_pairs(), baskets, by))
-    return ranked(add_up_pairs(both, baskets.measures, by))
+    return _ranked(add_up_pairs(both, baskets.measures, by), k, by)
 
 
-def _items_below(item_counts: DataFrame, floors: DataFrame, by: Sequence[str]) -> DataFrame:
-    if by:
-        group = F.struct(*by).alias("_group")
-        floors = floors.select(group, "frequency")
-        with_floor = item_counts.select("*", group).join(floors, "_group")
-    else:
-        with_floor = item_counts.withColumn("frequency", floors.scalar())
-    return materialize(with_floor.where("baskets < frequency").select(*by, "item"))
+def _ranked(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    return top_k(counts, "frequency", ["first_basket", "item_a", "item_b"], k, "pair_rank", by)
+
+
+def _with_floor(items: DataFrame, counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """Items with the frequency of their group's ``k``-th pair as ``_floor``, 0 if it has fewer."""
+    floors = _ranked(counts, k, by).where(F.col("pair_rank") == k).select(*by, "frequency")
+    if not by:
+        return items.withColumn("_floor", F.zeroifnull(floors.scalar()))
+    group = F.struct(*by).alias("_group")
+    joined = items.select("*", group).join(floors.select(group, "frequency"), "_group", "left")
+    return joined.select(*items.columns, F.zeroifnull("frequency").alias("_floor"))

@@ -65,7 +65,7 @@ def top_pairs_and_solo_sales(
 ) -> tuple[DataFrame, DataFrame]:
     """The ranked top pairs, and the ``single_frequency`` of each name that was ever bought alone.
 
-    A query that uses both shuffles the lines by basket once.
+    Both come from one shuffle of the lines by basket.
     """
     baskets = baskets_of(named.withColumn("lines", F.lit(1)), "lines", by=by)
     pairs, singles = most_frequent_pairs_and_singles(baskets, "lines", k, by)
