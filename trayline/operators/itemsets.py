@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayline.operators.baskets import Baskets
-from trayline.operators.skew import broadcast_if_small
+from trayline.operators.skew import aggregate_many_keys, broadcast_if_small, fits_counters
 from trayline.sources.scratch import materialize, release
 
 
@@ -19,39 +19,59 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int, max_size: int) -> Data
 
     Sets grow one item at a time, as in the Eclat algorithm (Zaki, 2000). Within a basket, two
     frequent sets that share all but their last item make one candidate. A large basket therefore
-    costs what its frequent sets cost, not what all its subsets would.
+    costs what its frequent sets cost, not what all its subsets would. Until the end items go by
+    numbers, so that a candidate takes the same few bytes however long their names are.
     """
     (measure,) = baskets.measures
     key = baskets.key
-    common = materialize(baskets.item_counts().where(F.col("baskets") >= min_baskets))
-    pairs = baskets.keep_items(common).basket_pairs()
-    pairs = pairs.withColumns({"stem": F.array(), "stem_total": F.lit(0)})
+    common = baskets.item_counts().where(F.col("baskets") >= min_baskets)
+    common = materialize(common.select("item", F.monotonically_increasing_id().alias("_code")))
+    pairs = baskets.keep_items(common).with_measures(common, ["item"]).basket_pairs()
+    coded = {side: F.col(side).withField("item", F.col(side)["_code"]) for side in "ab"}
+    pairs = pairs.withColumns({**coded, "stem": F.array(), "stem_total": F.lit(0)})
 
-    levels, earlier = [], common
+    def add_up(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy("stem", "item").agg(
+            F.count("*").alias("frequency"),
+            F.sum(F.col("stem_total") + F.col(measure)).alias("total"),
+        )
+
+    levels, earlier = [], ()
+    item_count = stem_count = common.count()
     for size in range(2, max_size + 1):
         candidates = materialize(
             pairs.select(
                 *key,
                 F.concat("stem", F.array("a.item")).alias("stem"),
                 (F.col("stem_total") + F.col("a")[measure]).alias("stem_total"),
-                "b.*",
+                "b.item",
+                F.col("b")[measure].alias(measure),
             )
         )
-        release(earlier)
-        earlier = candidates
-        counted = candidates.groupBy("stem", "item").agg(
-            F.count("*").alias("frequency"),
-            F.sum(F.col("stem_total") + F.col(measure)).alias("total"),
-        )
+        release(*earlier)
+        earlier = (candidates,)
+        if fits_counters(stem_count * item_count):
+            counted = add_up(candidates)
+        else:
+            counted = aggregate_many_keys(candidates, ["stem", "item"], add_up)
         levels.append(materialize(counted.where(F.col("frequency") >= min_baskets)))
         if size < max_size:
-            found = broadcast_if_small(levels[-1])
+            found, stem_count = broadcast_if_small(levels[-1]), levels[-1].count()
             frequent = candidates.join(found, ["stem", "item"], "left_semi")
             siblings = [*key, "stem", "stem_total"]
             grouped = Baskets.from_lines(frequent, siblings, "item", [measure], baskets.limit)
             pairs = grouped.basket_pairs()
 
-    release(earlier)
-    return reduce(DataFrame.unionByName, levels).select(
-        F.concat("stem", F.array("item")).alias("items"), "frequency", "total"
+    release(*earlier)
+    return _decoded(reduce(DataFrame.unionByName, levels), common)
+
+
+def _decoded(itemsets: DataFrame, codes: DataFrame) -> DataFrame:
+    whole = itemsets.select(F.concat("stem", F.array("item")).alias("_codes"), "frequency", "total")
+    return (
+        whole.withColumn("_code", F.explode("_codes"))
+        .join(broadcast_if_small(codes), "_code")
+        .groupBy(*whole.columns)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "frequency", "total")
     )
