@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from trayline.operators.baskets import Baskets
 from trayline.operators.partitioning import fits_one_task
 from trayline.operators.ranking import top_k
-from trayline.operators.skew import broadcast_if_small, is_small
+from trayline.operators.skew import aggregate_many_keys, broadcast_if_small, fits_counters, is_small
 from trayline.sources.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def pair_frequency(baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
     ``frequency`` counts the baskets that hold both and ``first_basket`` is the lowest of them by
     the last key column. Each measure is summed over both items in those baskets.
     """
-    return add_up_pairs(as_pair_counts(baskets.basket_pairs(), baskets, by), baskets.measures, by)
+    return _count_pairs(baskets, by)
 
 
 def most_frequent_pairs(baskets: Baskets, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +37,7 @@ def most_frequent_pairs(baskets: Baskets, k: int, by: Sequence[str] = ()) -> Dat
     if contenders is not None:
         marked = usual.with_measures(contenders, [*by, "item"])
         usual = replace(usual, usual=marked.usual.where("_contends"), gathered=None)
-    counts = pair_frequency(usual, by)
+    counts = _count_pairs(usual, by, contenders)
     return _best(counts if baskets.crowded is None else materialize(counts), baskets, k, by)
 
 
@@ -53,7 +54,7 @@ def most_frequent_pairs_and_singles(
     else:
         marked = baskets.with_measures(contenders, [*by, "item"])
         paired = marked.pairing_singles(lines, "_contends")
-    counts = pair_frequency(replace(paired, crowded=None, measures=()), by)
+    counts = _count_pairs(replace(paired, crowded=None, measures=()), by, contenders)
     if baskets.crowded is not None:
         counts = materialize(counts)
     alone = F.col("item_a").eqNullSafe(F.col("item_b"))
@@ -84,6 +85,27 @@ def add_up_pairs(
     )
 
 
+def _count_pairs(baskets: Baskets, by: Sequence[str], items: DataFrame | None = None) -> DataFrame:
+    """Add pairs up where they are formed, unless there can be too many different ones for a task.
+
+    ``items`` lists the items of each group that get paired, if not all of them do.
+    """
+    counts = as_pair_counts(baskets.basket_pairs(), baskets, by)
+    add_up = partial(add_up_pairs, measures=baskets.measures, by=by)
+    if not _has_few_pairs(baskets, by, items):
+        return aggregate_many_keys(materialize(counts), [*by, "item_a", "item_b"], add_up)
+    return add_up(counts)
+
+
+def _has_few_pairs(baskets: Baskets, by: Sequence[str], items: DataFrame | None) -> bool:
+    """Whether the menus allow no more pairs than a task can count; assumed without the lines."""
+    if baskets.lines is None or fits_counters(baskets.line_count * baskets.limit // 2):
+        return True
+    groups = [name for name in by if name in baskets.key]
+    menus = (_lines_per_item(baskets, groups) if items is None else items).groupBy(*groups).count()
+    return fits_counters(menus.agg(F.expr("sum(count * (count + 1) DIV 2)")).first()[0] or 0)
+
+
 def _contenders(baskets: Baskets, k: int, by: Sequence[str]) -> DataFrame | None:
     """The items of each group that can be in a top pair, or None where all are to be paired.
 
