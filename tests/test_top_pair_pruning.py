@@ -52,6 +52,13 @@ def test_the_rare_items_of_a_large_order_are_not_paired(spark, catering_dir, cou
     assert max(table.count() for table in counted) < 200
 
 
+def test_pairs_and_solo_sales_come_from_one_sort(spark, catering_dir, plans):
+    name = "combo_lift_total"
+    assert_as_defined(QUERIES[name](spark, catering_dir), catering_dir, name)
+    with_singles = [plan for plan in plans if "concat(members" in plan]
+    assert "".join(with_singles).count("posexplode(members") == 1
+
+
 @pytest.mark.parametrize(("k", "limit"), [(1, 512), (4, 3), (900, 512)])
 def test_pruning_keeps_ties_nulls_and_every_single(spark, k, limit):
     chance = random.Random(2)

@@ -13,6 +13,7 @@ REPORTS = [
     "pair_revenue",
     "site_combo_lift",
     "combo_lift",
+    "combo_lift_total",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*item_b#\w+, \d+\), REPARTITION_BY_NUM")
 

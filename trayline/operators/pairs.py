@@ -88,13 +88,14 @@ def add_up_pairs(
 def _count_pairs(baskets: Baskets, by: Sequence[str], items: DataFrame | None = None) -> DataFrame:
     """Add pairs up where they are formed, unless there can be too many different ones for a task.
 
-    ``items`` lists the items of each group that get paired, if not all of them do.
+    ``items`` lists the items of each group that get paired, if not all of them do. Their few counts
+    are then written down, so that the lines are not sorted anew for each use of them.
     """
     counts = as_pair_counts(baskets.basket_pairs(), baskets, by)
     add_up = partial(add_up_pairs, measures=baskets.measures, by=by)
     if not _has_few_pairs(baskets, by, items):
         return aggregate_many_keys(materialize(counts), [*by, "item_a", "item_b"], add_up)
-    return add_up(counts)
+    return add_up(counts) if items is None else materialize(add_up(counts))
 
 
 def _has_few_pairs(baskets: Baskets, by: Sequence[str], items: DataFrame | None) -> bool:
