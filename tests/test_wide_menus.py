@@ -14,6 +14,7 @@ REPORTS = [
     "site_combo_lift",
     "combo_lift",
     "combo_lift_total",
+    "scenario_lift",
 ]
 SIZED_SHUFFLE = re.compile(r"hashpartitioning\(.*item_b#\w+, \d+\), REPARTITION_BY_NUM")
 
