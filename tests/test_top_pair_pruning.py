@@ -46,7 +46,9 @@ def catering_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["site_combo_lift", "top_pairs", "scenario_lift"])
+@pytest.mark.parametrize(
+    "name", ["site_combo_lift", "top_pairs", "scenario_lift", "scenario_lift_totals"]
+)
 def test_the_rare_items_of_a_large_order_are_not_paired(spark, catering_dir, counted, name):
     assert_as_defined(QUERIES[name](spark, catering_dir), catering_dir, name)
     assert max(table.count() for table in counted) < 200
